@@ -6,6 +6,13 @@ from pyspark.sql import functions as F
 # Unicode White_Space and the separators U+001C to U+001F. Spark's trim knows only U+0020.
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+# A run of letters, or one Chinese character, since Chinese puts no spaces between words.
+WORD = r"\p{IsHan}|[\p{L}&&[^\p{IsHan}]]+"
+
+# How a missing family and a missing vendor are spelled in the keys of the audit lists.
+NO_FAMILY = "nan"
+NO_VENDOR = "None"
+
 
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends."""
@@ -45,8 +52,5 @@ def concat_strict(*parts: Column | str, separator: str = "") -> Column:
 
 
 def vendor_key(subject: Column | str, vendor: Column | str = "vendor") -> Column:
-    """An item or family followed directly by its vendor, as the audit lists are looked up.
-
-    The key is never null: a missing subject is spelled ``nan`` and a missing vendor ``None``.
-    """
-    return F.concat(fill_null(subject, "nan"), fill_null(vendor, "None"))
+    """An item or family followed directly by its vendor. The key is never null."""
+    return F.concat(fill_null(subject, NO_FAMILY), fill_null(vendor, NO_VENDOR))

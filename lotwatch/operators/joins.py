@@ -1,5 +1,7 @@
 """Joins that do not send a hot key to a single task."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,15 +15,18 @@ HOT_KEY_ROWS = 1_000
 MAX_HOT_KEYS = 1_000
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on equally named keys, with null matching null, and keep one copy of the keys.
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, also: Column | None = None
+) -> DataFrame:
+    """Join on equally named keys, with null matching null, and on the condition ``also``.
 
     A null-safe join never inherits the partitioning of an aggregate below it. Both sides get a
     shuffle of their own, which is the shape in which adaptive execution splits skewed partitions.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    joined = left.join(right.withColumnsRenamed(renamed), equal, how)
+    conditions = equal if also is None else [*equal, also]
+    joined = left.join(right.withColumnsRenamed(renamed), conditions, how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, other) for key, other in renamed.items()})
     return joined.drop(*renamed.values())
@@ -35,6 +40,7 @@ def salted_join(
     *,
     spread_by: Sequence[Column | str],
     census: DataFrame | None = None,
+    also: Column | None = None,
 ) -> DataFrame:
     """``join_on``, with the busiest keys of ``rows`` spread over all tasks.
 
@@ -47,21 +53,31 @@ def salted_join(
     if rows.select(*keys).dtypes != other.select(*keys).dtypes:
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
 
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    hot_hashes = _hot_hashes(rows if census is None else census, keys, max(HOT_KEY_ROWS, salts))
-    if not hot_hashes:
-        return join_on(rows, other, keys, how)
+    tiers = _salt_tiers(rows if census is None else census, keys)
+    if not tiers:
+        return join_on(rows, other, keys, how, also)
+
+    hot = (F.when(F.xxhash64(*keys).isin(hashes), salts) for salts, hashes in tiers.items())
+    salts = F.coalesce(*hot, F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(salted, repeated, [*keys, "_salt"], how, also).drop("_salt")
 
-    spread = F.when(F.xxhash64(*keys).isin(hot_hashes), salts).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), spread))
-    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-    return join_on(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
+def _salt_tiers(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+    """The hashes of the hot keys, by the number of salts that they get.
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str], at_least: int) -> list[int]:
-    counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    busiest = counts.where(F.col("count") >= at_least).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [row.hash for row in busiest.collect()]
+    The keys share a fixed budget in proportion to their rows, which bounds the repeated partners.
+    """
+    counts = rows.groupBy(F.xxhash64(*keys)).agg(F.count("*").alias("size"))
+    busiest = counts.where(F.col("size") >= HOT_KEY_ROWS).orderBy(F.desc("size"))
+    sizes = dict(busiest.limit(MAX_HOT_KEYS).collect())
+    rows_per_salt = sum(sizes.values()) / (4 * shuffle_partitions(rows.sparkSession))
+    tiers = defaultdict(list)
+    for key_hash, size in sizes.items():
+        if size > rows_per_salt:
+            tiers[2 ** math.ceil(math.log2(size / rows_per_salt))].append(key_hash)
+    return tiers
 
 
 def join_adjacent_day(

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch import schemas
@@ -94,12 +94,16 @@ def overdue_vendors(activity: DataFrame, settings: AuditSettings) -> DataFrame:
     return first_per_key(gaps.where(F.col("gap_days") > settings.gap_days), ["vendor"], ["count"])
 
 
+def in_lookback(settings: AuditSettings) -> Column:
+    """Whether a row is less than ``lookback_days`` old. Future dates are."""
+    return F.col("inspection_date") > settings.as_of - timedelta(days=settings.lookback_days)
+
+
 def established_items(inspections: DataFrame, settings: AuditSettings) -> DataFrame:
     """Pairs inspected often enough within the lookback to count as no longer new."""
-    lookback_start = settings.as_of - timedelta(days=settings.lookback_days)
     return (
         dated(inspections)
-        .where(F.col("inspection_date") > lookback_start)
+        .where(in_lookback(settings))
         .groupBy(*PAIR)
         .agg(F.count("*").alias("size"))
         .where(F.col("size") >= settings.min_inspections)

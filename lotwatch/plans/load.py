@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch import schemas
@@ -14,7 +14,7 @@ from lotwatch.operators.columns import column, drop_required, stack
 from lotwatch.operators.joins import salted_join
 from lotwatch.settings import LoadSettings
 from lotwatch.sources import workbooks
-from lotwatch.sources.tables import write_tables
+from lotwatch.sources.tables import read_input, write_tables
 
 # Columns of the export and of the defect reports, and what the history calls them.
 HISTORY_NAMES = {
@@ -39,6 +39,11 @@ class LoadInputs:
     offline: DataFrame
     workbook_quarantine: DataFrame | None = None
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, data_dir: str) -> "LoadInputs":
+        delivered = (schemas.EXPORTS, schemas.REPORTS, schemas.OFFLINE)
+        return cls(*(read_input(spark, data_dir, schema) for schema in delivered))
+
     @classmethod
     def from_workbooks(cls, files: DataFrame) -> "LoadInputs":
         """Decode the ``status``, ``ncmr`` and ``offline`` files, each of them once."""
@@ -102,6 +107,27 @@ def clean_reports(reports: DataFrame) -> DataFrame:
     return standard.withColumn("comments", comment)
 
 
+def not_loaded(rows: DataFrame, loaded: DataFrame, census: DataFrame | None = None) -> DataFrame:
+    """The export rows whose number is not among the ``loaded`` ids."""
+    numbers = loaded.select(F.col("id").cast("bigint").alias("inspection_number"))
+    whole_row = list(map(column, rows.columns))
+    return salted_join(
+        rows, numbers, numbers.columns, "left_anti", spread_by=whole_row, census=census
+    )
+
+
+def with_reports(
+    rows: DataFrame, reports: DataFrame, settings: LoadSettings, census: DataFrame | None = None
+) -> DataFrame:
+    """Each export row once per usable report that it cites, or once without any."""
+    reports = clean_reports(reports)
+    if not settings.match_unnumbered_reports:
+        reports = reports.where(F.isnotnull("ncmr_number"))
+    # Most inspections cite no report, which makes null the hottest key of this join.
+    whole_row = list(map(column, rows.columns))
+    return salted_join(rows, reports, ["ncmr_number"], "left", spread_by=whole_row, census=census)
+
+
 def load_candidates(
     candidates: DataFrame,
     reports: DataFrame,
@@ -109,24 +135,11 @@ def load_candidates(
     settings: LoadSettings,
     census: DataFrame | None = None,
 ) -> LoadResult:
-    """Turn distinct export rows into records, unless their number is among the ``loaded`` ids."""
-    census = candidates if census is None else census
-    whole_row = [column(name) for name in candidates.columns]
-    numbers = loaded.select(F.col("id").cast("bigint").alias("inspection_number"))
-    fresh = salted_join(
-        candidates, numbers, ["inspection_number"], "left_anti", spread_by=whole_row, census=census
-    )
-
-    reports = clean_reports(reports)
-    if not settings.match_unnumbered_reports:
-        reports = reports.where(F.col("ncmr_number").isNotNull())
-    declared = schemas.EXPORT_SHEET.columns
-    sound = fresh.where(~has_impossible_date()).select(*declared)
-    # Most inspections cite no report, which makes null the hottest key of this join.
-    reported = salted_join(
-        sound, reports, ["ncmr_number"], "left", spread_by=declared, census=census
-    )
-    return LoadResult(tidy(_as_records(reported), settings), fresh.where(has_impossible_date()))
+    """Turn distinct export rows into records. Hot keys are looked for in ``census``, if given."""
+    fresh = not_loaded(candidates, loaded, census)
+    sound = fresh.where(~has_impossible_date()).select(*schemas.EXPORT_SHEET.columns)
+    records = _as_records(with_reports(sound, reports, settings, census))
+    return LoadResult(tidy(records, settings), fresh.where(has_impossible_date()))
 
 
 def _as_records(reported: DataFrame) -> DataFrame:

@@ -7,25 +7,11 @@ from lotwatch.plans import audit, cycle, load
 from lotwatch.plans.history import events, family_dimension, inspections, inspections_with_family
 from lotwatch.scratch import new_folder
 from lotwatch.settings import SITE_AUDIT, SITE_LOAD
-from lotwatch.sources.tables import (
-    read_exports,
-    read_family_map,
-    read_history,
-    read_offline,
-    read_reports,
-    read_workbooks,
-    write_tables,
-)
+from lotwatch.sources.tables import read_family_map, read_history, read_reports, read_workbooks
 
 _RECORD_COLUMNS = (*schemas.NEW_RECORDS.columns, "visit_type")
 
 
-def read_load_inputs(spark: SparkSession, data_dir: str) -> load.LoadInputs:
-    return load.LoadInputs(
-        read_exports(spark, data_dir), read_reports(spark, data_dir), read_offline(spark, data_dir)
-    )
-
-
 def _run_load(spark: SparkSession, data_dir: str, inputs: load.LoadInputs) -> DataFrame:
     loaded = load.loaded_ids(read_history(spark, data_dir), SITE_LOAD)
     records = load.run_load(inputs, loaded, new_folder(spark, "load"), SITE_LOAD)
@@ -39,7 +25,7 @@ def clean_ncmr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the load: the cleaned export and offline records that the history should gain."""
-    return _run_load(spark, data_dir, read_load_inputs(spark, data_dir))
+    return _run_load(spark, data_dir, load.LoadInputs.from_tables(spark, data_dir))
 
 
 def load_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,16 +92,14 @@ def audit_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the six lists as named tables, and count the rows written per list and verdict."""
-    history, family_map = read_history(spark, data_dir), read_family_map(spark, data_dir)
-    lists = audit.audit_lists(history, family_map, SITE_AUDIT)
-    written = audit.audit_entries(write_tables(lists, new_folder(spark, "report")))
+    written = audit_status(spark, data_dir)
     return written.groupBy("list_name", "judge").count().withColumnRenamed("count", "row_count")
 
 
 def load_then_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole cycle: load, append to the history, and audit the grown history."""
     lists = cycle.run_cycle(
-        read_load_inputs(spark, data_dir),
+        load.LoadInputs.from_tables(spark, data_dir),
         read_history(spark, data_dir),
         read_family_map(spark, data_dir),
         new_folder(spark, "cycle"),

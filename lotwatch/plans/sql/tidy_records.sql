@@ -1,8 +1,7 @@
 -- Reads the table expression "records".
 SELECT * REPLACE (
   trim(po_number, $whitespace) AS po_number,
-  CASE WHEN regexp_full_match(item_number, '\p{Nd}{1,4}') THEN lpad(item_number, 5, '0')
-       ELSE item_number END AS item_number,
+  $padded_item AS item_number,
   CASE WHEN results = 'A' THEN NULL ELSE reject_code END AS reject_code)
 FROM (SELECT * REPLACE (trim(item_number, $whitespace) AS item_number) FROM records)
 WHERE coalesce(id NOT IN (1, 7923, 125824), true)

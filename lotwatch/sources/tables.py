@@ -54,3 +54,11 @@ def write_tables(tables: Mapping[str, DataFrame], output: str) -> dict[str, Data
     spark = next(iter(tables.values())).sparkSession
     writes = [partial(write_table, rows, output, name) for name, rows in tables.items()]
     return dict(zip(tables, run_together(spark, writes), strict=True))
+
+
+def write_partitions(rows: DataFrame, output: str, name: str, by: str) -> DataFrame:
+    """Write one folder per value of ``by``, replacing only those that ``rows`` has values for."""
+    path = table_path(output, name)
+    writer = rows.hint("rebalance", by).write.partitionBy(by).mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
