@@ -1,0 +1,3 @@
+SELECT created, count(*) AS row_count,
+       created::DATE AS created_on
+FROM offline_records GROUP BY created
