@@ -1,4 +1,8 @@
-"""The ready-made queries by name. Each takes a session and a data folder."""
+"""The ready-made queries by name.
+
+Each takes a session and a data folder. Those that write tables also take an ``output`` folder, and
+without one use a new folder under ``spark.checkpoint.dir``.
+"""
 
 import inspect
 from collections.abc import Callable

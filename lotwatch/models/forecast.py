@@ -2,13 +2,17 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.functions.dates import month_from_number, month_number
 from lotwatch.functions.text import fill_null
 from lotwatch.scratch import materialize
 
+# In a level, each month weighs this much relative to the month after it.
+_SHORT_MEMORY = 0.6
+_LONG_MEMORY = 0.96
+
 
 def _seasonal_indexes(series: DataFrame) -> DataFrame:
     """Each calendar month's volume relative to the year around it, over all divisions together."""
@@ -21,14 +25,12 @@ def _seasonal_indexes(series: DataFrame) -> DataFrame:
     )
 
 
-def forecast_volume(
-    inspections: DataFrame, start: date, months: int = 6, memory: float = 0.6
-) -> DataFrame:
+def forecast_volume(inspections: DataFrame, start: date, months: int = 6) -> DataFrame:
     """Forecast the months from ``start`` on from the earlier ones, beside what really happened.
 
-    The forecast is the mean of two estimates: the same month of the year before, and the
-    division's smoothed level times the season. In that level a month weighs ``memory`` times as
-    much as the next. No trend is extended, as sourcing decisions turn it without notice.
+    The forecast is the mean of three estimates that err in different ways: the same month of the
+    year before, and the division's recent and long-run levels times the season. No trend is
+    extended, as sourcing decisions turn it without notice.
     """
     first = month_number(F.lit(start))
     counts = materialize(
@@ -48,10 +50,15 @@ def forecast_volume(
 
     division = Window.partitionBy("division")
     index = fill_null("index", 1.0)
-    weight = F.when(is_past, F.pow(F.lit(memory), first - F.col("month")))
-    level = F.sum(weight * F.col("count")).over(division) / F.sum(weight * index).over(division)
+
+    def from_level(memory: float) -> Column:
+        weight = F.when(is_past, F.pow(F.lit(memory), first - F.col("month")))
+        level = F.sum(weight * F.col("count")).over(division) / F.sum(weight * index).over(division)
+        return level * index
+
+    recent, long_run = from_level(_SHORT_MEMORY), from_level(_LONG_MEMORY)
     year_before = F.lag(F.when(is_past, F.col("count")), 12).over(division.orderBy("month"))
-    forecast = (level * index + F.coalesce(year_before, level * index)) / 2
+    forecast = (recent + long_run + F.coalesce(year_before, recent)) / 3
     # There are twelve seasons at most.
     return (
         series.join(F.broadcast(_seasonal_indexes(series.where(is_past))), "season", "left")

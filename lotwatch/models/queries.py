@@ -10,7 +10,7 @@ from lotwatch.models.forecast import forecast_volume
 from lotwatch.models.segments import segment_vendors
 from lotwatch.models.themes import theme_trends
 from lotwatch.plans.history import inspections
-from lotwatch.scratch import new_folder
+from lotwatch.scratch import output_folder
 from lotwatch.settings import SITE_AUDIT
 from lotwatch.sources.tables import read_family_map, read_history, read_reports
 
@@ -18,16 +18,18 @@ _THIS_YEAR = date(SITE_AUDIT.as_of.year, 1, 1)
 _TWELVE_MONTHS_AGO = date(SITE_AUDIT.as_of.year - 1, SITE_AUDIT.as_of.month, 1)
 
 
-def reject_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_risk_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The reject risk of the last twelve months' inspections, as learned from earlier ones."""
     inspected = inspections(read_history(spark, data_dir))
-    return reject_risk.train_and_score(inspected, _TWELVE_MONTHS_AGO, new_folder(spark, "model"))
+    return reject_risk.train_and_score(inspected, _TWELVE_MONTHS_AGO, output_folder(spark, output))
 
 
-def defect_code_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def defect_code_classifier(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """A suggested category for this year's defect reports and for those without one."""
     reports = read_reports(spark, data_dir)
-    return defect_codes.train_and_classify(reports, _THIS_YEAR, new_folder(spark, "model"))
+    return defect_codes.train_and_classify(reports, _THIS_YEAR, output_folder(spark, output))
 
 
 def family_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +37,9 @@ def family_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest_families(read_history(spark, data_dir), read_family_map(spark, data_dir))
 
 
-def vendor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Five groups of vendors with similar reject, exemption and offline patterns."""
-    return segment_vendors(read_history(spark, data_dir), new_folder(spark, "model"))
+    return segment_vendors(read_history(spark, data_dir), output_folder(spark, output))
 
 
 def inspection_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

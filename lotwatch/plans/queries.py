@@ -5,16 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwatch import schemas
 from lotwatch.plans import audit, cycle, load
 from lotwatch.plans.history import events, family_dimension, inspections, inspections_with_family
-from lotwatch.scratch import new_folder
+from lotwatch.scratch import output_folder
 from lotwatch.settings import SITE_AUDIT, SITE_LOAD
 from lotwatch.sources.tables import read_family_map, read_history, read_reports, read_workbooks
 
 _RECORD_COLUMNS = (*schemas.NEW_RECORDS.columns, "visit_type")
 
 
-def _run_load(spark: SparkSession, data_dir: str, inputs: load.LoadInputs) -> DataFrame:
+def _run_load(
+    spark: SparkSession, data_dir: str, inputs: load.LoadInputs, output: str | None
+) -> DataFrame:
     loaded = load.loaded_ids(read_history(spark, data_dir), SITE_LOAD)
-    records = load.run_load(inputs, loaded, new_folder(spark, "load"), SITE_LOAD)
+    records = load.run_load(inputs, loaded, output_folder(spark, output), SITE_LOAD)
     return records.select(*_RECORD_COLUMNS)
 
 
@@ -23,15 +25,15 @@ def clean_ncmr(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.clean_reports(read_reports(spark, data_dir))
 
 
-def new_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_inspections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the load: the cleaned export and offline records that the history should gain."""
-    return _run_load(spark, data_dir, load.LoadInputs.from_tables(spark, data_dir))
+    return _run_load(spark, data_dir, load.LoadInputs.from_tables(spark, data_dir), output)
 
 
-def load_from_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_from_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the load straight from the delivered spreadsheet files."""
     inputs = load.LoadInputs.from_workbooks(read_workbooks(spark, data_dir))
-    return _run_load(spark, data_dir, inputs)
+    return _run_load(spark, data_dir, inputs, output)
 
 
 def product_family_dim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,26 +85,26 @@ def stale_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.stale_items(events(read_history(spark, data_dir)), SITE_AUDIT)
 
 
-def audit_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the audit: write the six lists and return all their entries."""
     history, family_map = read_history(spark, data_dir), read_family_map(spark, data_dir)
-    lists = audit.run_audit(history, family_map, new_folder(spark, "audit"), SITE_AUDIT)
+    lists = audit.run_audit(history, family_map, output_folder(spark, output), SITE_AUDIT)
     return audit.audit_entries(lists)
 
 
-def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the six lists as named tables, and count the rows written per list and verdict."""
-    written = audit_status(spark, data_dir)
+    written = audit_status(spark, data_dir, output)
     return written.groupBy("list_name", "judge").count().withColumnRenamed("count", "row_count")
 
 
-def load_then_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_then_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole cycle: load, append to the history, and audit the grown history."""
     lists = cycle.run_cycle(
         load.LoadInputs.from_tables(spark, data_dir),
         read_history(spark, data_dir),
         read_family_map(spark, data_dir),
-        new_folder(spark, "cycle"),
+        output_folder(spark, output),
         SITE_LOAD,
         SITE_AUDIT,
         load_number=1,

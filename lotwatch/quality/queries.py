@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.operators.profile import profile
 from lotwatch.quality import duplicates, keys, reconciliation, validation, vendor_identity
-from lotwatch.scratch import new_folder
+from lotwatch.scratch import output_folder
 from lotwatch.settings import SITE_AUDIT, SITE_LOAD
 from lotwatch.sources.tables import read_exports, read_family_map, read_history, read_reports
 
@@ -14,9 +14,9 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile(read_history(spark, data_dir))
 
 
-def validate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set aside the history rows that break a rule, and list each with its rules."""
-    output = new_folder(spark, "validation")
+    output = output_folder(spark, output)
     return validation.run_validation(read_history(spark, data_dir), output, SITE_AUDIT.as_of)
 
 

@@ -14,7 +14,7 @@ from lotwatch.reports import (
     trends,
     worklist,
 )
-from lotwatch.scratch import new_folder
+from lotwatch.scratch import output_folder
 from lotwatch.settings import SITE_AUDIT, SITE_PREVIOUS_AUDIT_DATE
 from lotwatch.sources.tables import read_exports, read_family_map, read_history, read_reports
 
@@ -23,9 +23,9 @@ def _inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspections(read_history(spark, data_dir))
 
 
-def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the whole history as a register, numbered by vendor, item and date."""
-    return registers.write_register(read_history(spark, data_dir), new_folder(spark, "register"))
+    return registers.write_register(read_history(spark, data_dir), output_folder(spark, output))
 
 
 def vendor_event_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

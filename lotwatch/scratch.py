@@ -29,6 +29,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """The folder that the caller chose for a job's tables, or else a new one."""
+    return output or new_folder(spark, "output")
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in that system's terms."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)

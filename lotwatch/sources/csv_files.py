@@ -7,8 +7,10 @@ empty text.
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lotwatch.operators.columns import column
 from lotwatch.sources.tables import table_path
 
 # Values span lines, so a file cannot be split for reading. This size also fits one worksheet.
@@ -18,6 +20,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -27,9 +30,14 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, output: str, name: str) -> str:
-    """Write the CSV folder ``name`` in ``output``, replacing its last edition; return its path."""
+    """Write the CSV folder ``name`` in ``output``, replacing its last edition; return its path.
+
+    Maps, arrays and structs are written as JSON text.
+    """
     path = table_path(output, name)
-    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).mode("overwrite").csv(path)
+    nested = {field: F.to_json(column(field)) for field, kind in rows.dtypes if "<" in kind}
+    writer = rows.withColumns(nested).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.mode("overwrite").csv(path)
     return path
 
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch import schemas
-from lotwatch.scratch import new_folder
+from lotwatch.scratch import output_folder
 from lotwatch.sources import csv_files, tables, workbooks
 
 
-def _ingest(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def _ingest(spark: SparkSession, data_dir: str, kind: str, output: str | None) -> DataFrame:
     files = tables.read_workbooks(spark, data_dir)
-    rows = workbooks.ingest(files, kind, new_folder(spark, "ingest"))
+    rows = workbooks.ingest(files, kind, output_folder(spark, output))
     return rows.select("file_name", "row_number", *workbooks.LAYOUTS[kind].schema.columns)
 
 
@@ -18,14 +18,16 @@ def _offline_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
     return declared.drop(*schemas.LIST_ONLY_COLUMNS)
 
 
-def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The rows of all inspection export workbooks, typed and traced to file and sheet row."""
-    return _ingest(spark, data_dir, "status")
+    return _ingest(spark, data_dir, "status", output)
 
 
-def ingest_offline_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_offline_workbooks(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The rows of all offline-list workbooks in one table, though their columns differ."""
-    return _ingest(spark, data_dir, "offline")
+    return _ingest(spark, data_dir, "offline", output)
 
 
 def workbook_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +35,16 @@ def workbook_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.intake_report(tables.read_workbooks(spark, data_dir))
 
 
-def records_csv_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+def records_csv_handover(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Hand the offline records over as CSV files, and return what the files read back as."""
     records = _offline_inspections(spark, data_dir)
-    path = csv_files.write_csv(records, new_folder(spark, "handover"), "records")
+    path = csv_files.write_csv(records, output_folder(spark, output), "records")
     return csv_files.read_csv(spark, path, records.schema)
 
 
-def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hand the offline records over as a Parquet table, and return it as written."""
     records = _offline_inspections(spark, data_dir)
-    return tables.write_table(records, new_folder(spark, "handover"), "records")
+    return tables.write_table(records, output_folder(spark, output), "records")

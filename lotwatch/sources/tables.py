@@ -1,12 +1,14 @@
 """Parquet tables: the inputs in a data folder and the results in an output folder."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch import schemas
 from lotwatch.schemas import Schema
+from lotwatch.scratch import materialize
 from lotwatch.session import run_together
 
 
@@ -56,9 +58,18 @@ def write_tables(tables: Mapping[str, DataFrame], output: str) -> dict[str, Data
     return dict(zip(tables, run_together(spark, writes), strict=True))
 
 
-def write_partitions(rows: DataFrame, output: str, name: str, by: str) -> DataFrame:
-    """Write one folder per value of ``by``, replacing only those that ``rows`` has values for."""
+def write_partitions(
+    rows: DataFrame, output: str, name: str, by: str, partitions: Collection[date]
+) -> DataFrame:
+    """Replace the folders of the given days with ``rows``, and return the whole table.
+
+    A day without rows is left with an empty folder. Those of all other days are not touched.
+    """
     path = table_path(output, name)
+    rows = materialize(rows)
     writer = rows.hint("rebalance", by).write.partitionBy(by).mode("overwrite")
     writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+    filled = {day for (day,) in rows.select(by).distinct().collect()}
+    for day in set(partitions) - filled:
+        rows.drop(by).limit(0).write.mode("overwrite").parquet(f"{path}/{by}={day}")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.plans.load import loaded_ids
 from lotwatch.schemas import EXPORTS, HISTORY, REPORTS, Schema
-from lotwatch.scratch import new_folder
+from lotwatch.scratch import output_folder
 from lotwatch.settings import SITE_AUDIT, SITE_LOAD
 from lotwatch.sources.tables import input_path, read_history, read_reports
 from lotwatch.streaming.exports import (
@@ -24,52 +24,62 @@ def _arriving(spark: SparkSession, data_dir: str, schema: Schema) -> DataFrame:
     return read_stream(spark, input_path(data_dir, schema), schema)
 
 
-def stream_new_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_inspections(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Clean export rows as they arrive, and append each new record exactly once."""
     settings = replace(SITE_LOAD, match_unnumbered_reports=False)
     reports = read_reports(spark, data_dir)
     loaded = loaded_ids(read_history(spark, data_dir), settings)
-    job = NewInspections(spark, new_folder(spark, "stream"), reports, loaded, settings)
+    job = NewInspections(spark, output_folder(spark, output), reports, loaded, settings)
     return job.catch_up(_arriving(spark, data_dir, EXPORTS))
 
 
-def stream_item_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_item_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each supplier part's last-five verdict current from the arriving export."""
-    job = PartStatus(spark, new_folder(spark, "stream"), SITE_AUDIT)
+    job = PartStatus(spark, output_folder(spark, output), SITE_AUDIT)
     return job.catch_up(_arriving(spark, data_dir, EXPORTS))
 
 
-def stream_weekly_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_results(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Count passes and failures per division and week, setting aside rows that come too late."""
-    job = WeeklyResults(spark, new_folder(spark, "stream"))
+    job = WeeklyResults(spark, output_folder(spark, output))
     return job.catch_up(_arriving(spark, data_dir, EXPORTS))
 
 
-def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_bursts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Alert when a supplier fails three or more inspections within four weeks."""
-    job = FailureBursts(spark, new_folder(spark, "stream"))
+    job = FailureBursts(spark, output_folder(spark, output))
     return job.catch_up(_arriving(spark, data_dir, EXPORTS))
 
 
-def stream_ncmr_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ncmr_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pair failures with defect reports, and show those without one within 30 days."""
-    job = ReportMatches(spark, new_folder(spark, "stream"))
+    job = ReportMatches(spark, output_folder(spark, output))
     return job.catch_up(_arriving(spark, data_dir, EXPORTS), _arriving(spark, data_dir, REPORTS))
 
 
-def stream_history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_history_dedup(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the deduplicated inspections current while history rows arrive in any order."""
-    job = DeduplicatedHistory(spark, new_folder(spark, "stream"))
+    job = DeduplicatedHistory(spark, output_folder(spark, output))
     return job.catch_up(_arriving(spark, data_dir, HISTORY))
 
 
-def stream_stale_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_stale_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch when each pair was last seen, and report those silent for over 180 days."""
-    job = StaleItems(spark, new_folder(spark, "stream"), SITE_AUDIT)
+    job = StaleItems(spark, output_folder(spark, output), SITE_AUDIT)
     return job.catch_up(_arriving(spark, data_dir, HISTORY))
 
 
-def stream_vendor_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_vendor_spells(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Group each vendor's arriving events into spells separated by gaps of over 90 days."""
-    job = VendorSpells(spark, new_folder(spark, "stream"), SITE_AUDIT)
+    job = VendorSpells(spark, output_folder(spark, output), SITE_AUDIT)
     return job.catch_up(_arriving(spark, data_dir, HISTORY))

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ def month_end_snapshots(
     A pair's standing is worked out only for months in which it was inspected, and carried forward.
     All earlier history collapses into the first month.
     """
+    if first > last:
+        raise ValueError(f"the first month, {first}, comes after the last, {last}")
     month = month_number("inspection_date")
     first_month, last_month = month_number(F.lit(first)), month_number(F.lit(last))
     standings = standing_by_period(
@@ -45,4 +48,5 @@ def backfill(
 ) -> DataFrame:
     """Write those months of ``item_snapshots``, leave its other months, and return the table."""
     snapshots = month_end_snapshots(inspections(history), first, last, settings)
-    return write_partitions(snapshots, output, "item_snapshots", "month_end")
+    month_ends = [month.end_time.date() for month in pd.period_range(first, last, freq="M")]
+    return write_partitions(snapshots, output, "item_snapshots", "month_end", month_ends)

@@ -1,4 +1,4 @@
-"""The upkeep jobs over a data folder. Each builds its tables afresh in the shared folder."""
+"""The upkeep jobs over a data folder, with the site's standing parameters."""
 
 from datetime import date
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.predicates import holds
 from lotwatch.plans.history import family_dimension
-from lotwatch.scratch import new_folder
+from lotwatch.scratch import output_folder
 from lotwatch.settings import SITE_AUDIT, SITE_LOAD, SITE_PREVIOUS_AUDIT_DATE
 from lotwatch.sources.tables import (
     read_exports,
@@ -26,44 +26,48 @@ from lotwatch.upkeep.status_refresh import StoredItemStatus, verdict_changes
 _LAST_YEAR_END = date(SITE_AUDIT.as_of.year - 1, 12, 31)
 
 
-def incremental_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_load_resume(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load the exports up to the end of last year, resume from the stored mark, return the log."""
-    exports, output = read_exports(spark, data_dir), new_folder(spark, "incremental")
+    exports, output = read_exports(spark, data_dir), output_folder(spark, output)
     IncrementalLoad(spark, output, SITE_LOAD).run(exports, through=_LAST_YEAR_END)
     return IncrementalLoad(spark, output, SITE_LOAD).run(exports)
 
 
-def export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The current row of each inspection, after merging this year's exports into earlier ones."""
     exports = read_exports(spark, data_dir)
-    current = CurrentInspections(spark, new_folder(spark, "upsert"))
+    current = CurrentInspections(spark, output_folder(spark, output))
     current.merge(exports.where(F.col("exported_on") <= _LAST_YEAR_END))
     return current.merge(exports.where(F.col("exported_on") > _LAST_YEAR_END))
 
 
-def offline_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def offline_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the offline list into the history: which records were inserted, updated or known."""
     history, offline = read_history(spark, data_dir), read_offline(spark, data_dir)
-    return merge_offline(history, offline, new_folder(spark, "merge"))
+    return merge_offline(history, offline, output_folder(spark, output))
 
 
-def family_map_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def family_map_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the delivered family workbooks to the map: each material's new and old family."""
     families = family_dimension(read_family_map(spark, data_dir))
-    return refresh_families(families, read_workbooks(spark, data_dir), new_folder(spark, "map"))
+    return refresh_families(families, read_workbooks(spark, data_dir), output_folder(spark, output))
 
 
-def item_status_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_status_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the item list of the previous audit, refresh it with all later rows, and compare."""
     history = read_history(spark, data_dir)
     known_then = holds(F.col("inspection_date") < SITE_PREVIOUS_AUDIT_DATE)
-    stored = StoredItemStatus(spark, new_folder(spark, "refresh"), SITE_AUDIT)
+    stored = StoredItemStatus(spark, output_folder(spark, output), SITE_AUDIT)
     before = stored.refresh(history.where(known_then))
     return verdict_changes(before, stored.refresh(history.where(~known_then)))
 
 
-def item_status_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_status_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store, for every finished month since loading began, each vendor's cleared and idle items."""
     last_month_end = date.fromordinal(SITE_AUDIT.as_of.replace(day=1).toordinal() - 1)
-    history, output = read_history(spark, data_dir), new_folder(spark, "backfill")
+    history, output = read_history(spark, data_dir), output_folder(spark, output)
     return backfill(history, output, SITE_LOAD.start_date, last_month_end, SITE_AUDIT)
