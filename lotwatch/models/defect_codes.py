@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
     HashingTF,
     IndexToString,
@@ -22,17 +22,25 @@ from lotwatch.functions.text import WORD
 from lotwatch.scratch import materialize
 from lotwatch.sources.tables import table_path
 
+# The words and word pairs of the whole text. A report opens with its main finding, so the opening
+# ones count once more, as terms of their own.
+_TERMS = """
+SELECT *, concat(
+  words, pairs, transform(concat(slice(words, 1, 8), slice(pairs, 1, 8)), term -> '^' || term)
+) AS terms FROM __THIS__
+"""
+
 
 def train(examples: DataFrame) -> PipelineModel:
-    """Naive Bayes over the words and word pairs of ``description``, to predict ``label``."""
+    """Logistic regression on the words of ``description``, to predict ``label``."""
     labels = StringIndexer(inputCol="label", outputCol="class").fit(examples)
     stages = [
         RegexTokenizer(inputCol="description", outputCol="words", pattern=WORD, gaps=False),
         NGram(n=2, inputCol="words", outputCol="pairs"),
-        SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
+        SQLTransformer(statement=_TERMS),
         # Counting a term once keeps a long, repetitive report from outweighing all others.
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=2**16, binary=True),
-        NaiveBayes(labelCol="class", smoothing=0.05),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=2**14, binary=True),
+        LogisticRegression(labelCol="class", regParam=0.1, maxIter=20),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
     ]
     return Pipeline(stages=stages).fit(labels.transform(examples))

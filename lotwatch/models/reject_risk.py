@@ -1,5 +1,6 @@
 """How likely a delivery is to be rejected, judged by the track records behind it."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -10,54 +11,62 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.functions.codes import is_rejected
+from lotwatch.functions.text import fill_null
 from lotwatch.operators.columns import stack
-from lotwatch.operators.joins import join_adjacent_day
+from lotwatch.operators.joins import salted_join
 from lotwatch.plans.history import PAIR
 from lotwatch.scratch import materialize
 from lotwatch.sources.tables import table_path
 
-# Whose record is kept, and over how many days up to its last inspection; None is for all time.
+_DAY = "inspection_date"
+# Whose records are kept, each with its name and the days that it looks back; None is all time.
 _RECORDS = {
     ("vendor",): {"vendor": None, "vendor_lately": 120},
     PAIR: {"pair": None},
     ("inspector",): {"inspector": None},
 }
-_COUNTS = [
-    f"{name}_{count}"
-    for spans in _RECORDS.values()
-    for name in spans
-    for count in ("inspections", "rejects")
-]
+_NAMES = [name for spans in _RECORDS.values() for name in spans]
+_COUNTS = [f"{name}_{count}" for name in _NAMES for count in ("inspections", "rejects")]
 # A record is weighed against the next broader one as if that were this many inspections.
 _PRIOR_WEIGHT = 25
 
 
-def with_track_records(deliveries: DataFrame, inspections: DataFrame) -> DataFrame:
-    """Add the inspections and rejects of each delivery's vendor, pair and inspector.
+def with_track_records(rows: DataFrame) -> DataFrame:
+    """Add the inspections and rejects of each dated row's vendor, pair and inspector.
 
-    Only earlier days count, so a delivery's own outcome can never inform its risk.
+    ``rows`` holds the inspections and, with a null result, any deliveries still to be scored. Only
+    earlier days count, so no outcome can inform a risk of its own day.
     """
-    day = "inspection_date"
+    known = materialize(rows.dropna(subset=_DAY).select("seq", *PAIR, "inspector", _DAY, "results"))
+    joined = known
     for keys, spans in _RECORDS.items():
-        timeline = Window.partitionBy(*keys).orderBy(F.unix_date(day))
-        totals = {}
-        for name, span in spans.items():
-            frame = timeline.rangeBetween(-span if span else Window.unboundedPreceding, 0)
-            totals[f"{name}_inspections"] = F.sum(F.count("*")).over(frame)
-            totals[f"{name}_rejects"] = F.sum(F.count_if(is_rejected())).over(frame)
-        daily = inspections.dropna(subset=day).groupBy(*keys, day)
-        records = daily.agg(*(total.alias(name) for name, total in totals.items()))
-        deliveries = materialize(
-            join_adjacent_day(deliveries, records, keys, day, spread_by=["seq"])
-        )
-    return deliveries.fillna(0, _COUNTS)
+        records = _daily_records(known, keys, spans)
+        joined = salted_join(joined, records, [*keys, _DAY], "left", spread_by=["seq"], census=known)
+    return joined
+
+
+def _daily_records(
+    rows: DataFrame, keys: Sequence[str], spans: Mapping[str, int | None]
+) -> DataFrame:
+    timeline = Window.partitionBy(*keys).orderBy(F.unix_date(_DAY))
+    counts = {"inspections": F.count("results"), "rejects": F.count_if(is_rejected())}
+    totals = []
+    for name, span in spans.items():
+        for counted, count in counts.items():
+            earlier = F.sum(count).over(timeline.rangeBetween(Window.unboundedPreceding, -1))
+            if span:
+                too_old = timeline.rangeBetween(Window.unboundedPreceding, -span - 1)
+                earlier -= fill_null(F.sum(count).over(too_old), 0)
+            totals.append(fill_null(earlier, 0).alias(f"{name}_{counted}"))
+    return rows.groupBy(*keys, _DAY).agg(*totals)
 
 
 def _feature_step(overall_rate: float) -> SQLTransformer:
-    """Log odds of each record, shrunk towards the next broader one. Saved with the model."""
+    """How far each record moves the log odds from the next broader one. Saved with the model."""
 
     def rate(name: str, prior: str) -> str:
-        return f"(({name}_rejects + {_PRIOR_WEIGHT} * {prior}) / ({name}_inspections + {_PRIOR_WEIGHT}))"
+        weight = _PRIOR_WEIGHT
+        return f"(({name}_rejects + {weight} * {prior}) / ({name}_inspections + {weight}))"
 
     def logit(value: str) -> str:
         return f"ln({value} / (1 - {value}))"
@@ -71,14 +80,13 @@ def _feature_step(overall_rate: float) -> SQLTransformer:
 
 def train(examples: DataFrame) -> PipelineModel:
     """Fit a logistic regression to inspections that have their track records."""
-    # Laplace's rule: one pass and one reject without a record keep any fit finite and defined.
-    laplace = examples.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("double").alias("label"))
-    labelled = examples.select(is_rejected().cast("double").alias("label"), *_COUNTS)
+    labelled = examples.select(is_rejected().cast("bigint").alias("label"), *_COUNTS)
+    # Laplace's rule: one pass and one reject without any record keep the fit finite and defined.
+    laplace = examples.sparkSession.range(0, 2, numPartitions=1).toDF("label")
     training = stack([labelled, laplace]).fillna(0, _COUNTS)
-    odds = [f"{name}_odds" for spans in _RECORDS.values() for name in spans]
     stages = [
         _feature_step(training.agg(F.avg("label")).first()[0]),
-        VectorAssembler(inputCols=odds, outputCol="features"),
+        VectorAssembler(inputCols=[f"{name}_odds" for name in _NAMES], outputCol="features"),
         LogisticRegression(regParam=1e-3),
     ]
     return Pipeline(stages=stages).fit(training)
@@ -92,13 +100,8 @@ def score(model: PipelineModel, deliveries: DataFrame) -> DataFrame:
 
 def train_and_score(inspections: DataFrame, cutoff: date, output: str) -> DataFrame:
     """Save ``reject_risk_model`` as learned before ``cutoff``, and score the inspections since."""
-    known = materialize(
-        inspections.dropna(subset="inspection_date").select(
-            "seq", *PAIR, "inspector", "inspection_date", "results"
-        )
-    )
-    examples = with_track_records(known, known)
-    model = train(examples.where(F.col("inspection_date") < cutoff))
+    examples = materialize(with_track_records(inspections).select("seq", _DAY, "results", *_COUNTS))
+    model = train(examples.where(F.col(_DAY) < cutoff))
     model.write().overwrite().save(table_path(output, "reject_risk_model"))
-    scored = score(model, examples.where(F.col("inspection_date") >= cutoff))
+    scored = score(model, examples.where(F.col(_DAY) >= cutoff))
     return scored.select("seq", is_rejected().alias("rejected"), "risk")

@@ -33,7 +33,8 @@ def segment_vendors(history: DataFrame, output: str, segments: int = 5, seed: in
         assigned = vendors.withColumn("segment", F.lit(0))
     else:
         points = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(vendors)
-        kmeans = KMeans(k=segments, seed=seed, maxIter=100, predictionCol="segment")
+        # The block solver fails when there are fewer distinct points than segments.
+        kmeans = KMeans(k=segments, seed=seed, maxIter=100, solver="row", predictionCol="segment")
         assigned = kmeans.fit(points).transform(points).drop("features")
     means = (F.avg(name).alias(name) for name in FEATURES)
     centres = assigned.groupBy("segment").agg(*means, F.count("*").alias("vendors"))

@@ -9,32 +9,30 @@ theme that it contains. No word list is needed, in any language.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwatch.functions.codes import DEFECT_KEYWORDS, defect_category, is_rejected
+from lotwatch.functions.codes import defect_category, defect_name, is_rejected
 from lotwatch.functions.dates import month_number
-from lotwatch.functions.text import WORD, fill_null, strip
+from lotwatch.functions.text import WORD, fill_null
 from lotwatch.operators.joins import join_on, salted_join
 from lotwatch.plans.history import dated
 from lotwatch.scratch import materialize
 
 NO_THEME = "(none)"
-OTHER_CATEGORY = "Other"
 _PHRASE_LENGTHS = range(2, 7)
+# A text may list several failures but has one code, which mostly belongs to the opening sentence.
+# That sentence gets the first weight, and all the others share the second.
+_OPENING_WEIGHT = 10_000
+_REST_WEIGHT = 2_500
+_PERIOD = ("vendor", "quarter_start")
 
 
-def _sentences(text: Column) -> Column:
+def _sentences(text: str) -> Column:
     """A text's distinct sentences, each reduced to its words in lower case."""
 
     def words(sentence: Column) -> Column:
         return F.array_join(F.regexp_extract_all(sentence, F.lit(WORD), 0), " ")
 
-    return F.array_remove(F.array_distinct(F.transform(F.split(F.lower(text), r"[.!?;\n。]"), words)), "")
-
-
-def _category(code: Column) -> Column:
-    """The standard category of a reject code or defect code; null only if there is no code."""
-    tidy = F.initcap(strip(code))
-    named = F.when(tidy.isin(*DEFECT_KEYWORDS.values()), tidy).otherwise(defect_category(code))
-    return F.when(code.isNotNull(), fill_null(named, OTHER_CATEGORY))
+    sentences = F.transform(F.split(F.lower(text), r"[.!?;\n。]"), words)
+    return F.array_remove(F.array_distinct(sentences), "").alias("sentences")
 
 
 def _with_phrases(sentences: DataFrame) -> DataFrame:
@@ -50,38 +48,69 @@ def _with_phrases(sentences: DataFrame) -> DataFrame:
     return split.withColumn("phrase", F.explode(phrases)).drop("words", "sentence")
 
 
-def find_themes(sentences: DataFrame, min_support: int, min_purity: float) -> DataFrame:
-    """The phrases of coded sentences that recur and keep to one ``category``, with a ``strength``.
+def find_themes(texts: DataFrame, min_texts: int, min_purity: float) -> DataFrame:
+    """The phrases that recur and keep to one ``defect``, with their ``strength``.
 
-    Purity is how far a phrase's main category rises from its usual share towards certainty.
+    Purity is how far a phrase's main defect rises from its usual share towards certainty.
     """
-    coded = sentences.where(F.isnotnull("category"))
-    sizes = dict(coded.groupBy("category").agg(F.sum("count")).collect())
-    usual = F.coalesce(
-        *(F.when(F.col("category") == name, n / sum(sizes.values())) for name, n in sizes.items()),
-        F.lit(1.0),
+    shared = F.ceil(_REST_WEIGHT / (F.col("length") - 1))
+    weight = F.when(F.col("place") == 0, _OPENING_WEIGHT).otherwise(shared)
+    sentences = materialize(
+        texts.where(F.isnotnull("defect"))
+        .withColumn("length", F.size("sentences"))
+        .select("defect", "length", F.posexplode("sentences").alias("place", "sentence"))
+        .groupBy("defect", "sentence")
+        .agg(F.sum(weight).alias("weight"))
     )
-    share = F.col("count") / F.col("support")
-    return (
-        _with_phrases(coded)
-        .groupBy("phrase", "category")
-        .agg(F.sum("count").alias("count"))
+    defects = (
+        sentences.groupBy("defect")
+        .agg(F.sum("weight").alias("usual"))
+        .withColumn("usual", F.col("usual") / sentences.agg(F.sum("weight")).scalar())
+    )
+    phrases = (
+        _with_phrases(sentences)
+        .groupBy("phrase", "defect")
+        .agg(F.sum("weight").alias("weight"))
         .groupBy("phrase")
-        .agg(F.sum("count").alias("support"), F.max(F.struct("count", "category")).alias("main"))
+        .agg(F.sum("weight").alias("support"), F.max(F.struct("weight", "defect")).alias("main"))
         .select("phrase", "support", "main.*")
-        .where(F.col("count") >= min_support)
+        .where(F.col("weight") >= min_texts * _OPENING_WEIGHT)
+    )
+    share, usual = F.col("weight") / F.col("support"), F.col("usual")
+    return (
+        join_on(phrases, defects, ["defect"], "left")
         .where(F.try_divide(share - usual, 1 - usual) >= min_purity)
-        .select("phrase", "category", (F.col("count") * F.log(share / usual)).alias("strength"))
+        .select("phrase", "defect", (F.col("weight") * F.log(share / usual)).alias("strength"))
+    )
+
+
+def _mentions(rejects: DataFrame, themes: DataFrame) -> DataFrame:
+    """Each reject once per theme that it mentions, or once with none."""
+    said = rejects.withColumn("sentence", F.explode_outer("sentences"))
+    said = said.withColumn("sentence_id", F.sha1("sentence"))
+    # Stock sentences repeat endlessly, so each is looked at only once.
+    phrases = _with_phrases(said.select("sentence_id", "sentence").distinct())
+    best = F.max(F.struct("strength", F.length("phrase"), "phrase", "defect"))
+    themed = (
+        join_on(phrases, themes, ["phrase"], "inner")
+        .groupBy("sentence_id")
+        .agg(best.alias("mention"))
+    )
+    return (
+        salted_join(said, themed, ["sentence_id"], "left", spread_by=["seq"])
+        .groupBy("seq", *_PERIOD)
+        .agg(F.explode_outer(F.collect_set("mention")).alias("mention"))
+        .select(*_PERIOD, fill_null("mention.phrase", NO_THEME).alias("theme"), "mention.defect")
     )
 
 
 def theme_trends(
-    inspections: DataFrame, reports: DataFrame, min_support: int = 5, min_purity: float = 0.5
+    inspections: DataFrame, reports: DataFrame, min_texts: int = 5, min_purity: float = 0.7
 ) -> DataFrame:
-    """Per vendor, quarter and theme: the rejects that mention it, their share, and the change.
+    """Per vendor, quarter and theme: the rejects that mention it, now and in the quarter before.
 
-    Defect reports add to the text that themes are learned from. A reject can mention several
-    themes; one that mentions none is counted under ``NO_THEME``.
+    ``share`` is their part of the vendor's described rejects. Defect reports add to the text that
+    themes are learned from. A reject that mentions no theme is counted under ``NO_THEME``.
     """
     rejects = materialize(
         dated(inspections)
@@ -90,47 +119,23 @@ def theme_trends(
             "seq",
             "vendor",
             F.trunc("inspection_date", "quarter").alias("quarter_start"),
-            _category(F.col("reject_code")).alias("category"),
-            _sentences(F.col("reject_description")).alias("sentences"),
+            defect_name("reject_code").alias("defect"),
+            _sentences("reject_description"),
         )
     )
-    reported = reports.select(
-        _category(F.col("defect_code")).alias("category"),
-        _sentences(F.col("description")).alias("sentences"),
-    )
-    sentences = materialize(
-        reported.unionByName(rejects.select(*reported.columns))
-        .select("category", F.explode("sentences").alias("sentence"))
-        .groupBy("category", "sentence")
-        .count()
-        .withColumn("sentence_id", F.sha1("sentence"))
-    )
-
-    themes = find_themes(sentences, min_support, min_purity)
-    best = F.max(F.struct("strength", F.length("phrase"), "phrase", "category"))
-    phrases = _with_phrases(sentences.select("sentence_id", "sentence").distinct())
-    themed = (
-        join_on(phrases, themes, ["phrase"], "inner")
-        .groupBy("sentence_id")
-        .agg(best["phrase"].alias("theme"), best["category"].alias("category"))
-    )
-
-    period = ["vendor", "quarter_start"]
-    said = rejects.select("seq", *period, F.explode_outer("sentences").alias("sentence"))
-    said = said.select("seq", *period, F.sha1("sentence").alias("sentence_id"))
-    mention = F.when(F.isnotnull("theme"), F.struct("theme", "category"))
+    reported_defect = F.lower(defect_category(F.col("defect_code"))).alias("defect")
+    reported = reports.select(reported_defect, _sentences("description"))
+    texts = reported.unionByName(rejects.select(*reported.columns))
     counts = (
-        salted_join(said, themed, ["sentence_id"], "left", spread_by=["seq"])
-        .groupBy("seq", *period)
-        .agg(F.explode_outer(F.collect_set(mention)).alias("mention"))
-        .groupBy(*period, fill_null("mention.theme", NO_THEME).alias("theme"), "mention.category")
+        _mentions(rejects, find_themes(texts, min_texts, min_purity))
+        .groupBy(*_PERIOD, "theme", "defect")
         .agg(F.count("*").alias("rejects"))
     )
-    quarter_before = (
-        Window.partitionBy("vendor", "theme").orderBy(month_number("quarter_start")).rangeBetween(-3, -3)
-    )
-    return counts.join(rejects.groupBy(*period).count(), period).select(
+
+    timeline = Window.partitionBy("vendor", "theme").orderBy(month_number("quarter_start"))
+    previous = F.sum("rejects").over(timeline.rangeBetween(-3, -3))
+    return join_on(counts, rejects.groupBy(*_PERIOD).count(), _PERIOD, "left").select(
         *counts.columns,
         (F.col("rejects") / F.col("count")).alias("share"),
-        fill_null(F.sum("rejects").over(quarter_before), 0).alias("previous_rejects"),
+        fill_null(previous, 0).alias("previous_rejects"),
     )

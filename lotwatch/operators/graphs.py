@@ -6,6 +6,7 @@ Every step is written to the shared folder, so a lost executor costs one step at
 import heapq
 import sys
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -55,7 +56,8 @@ def _relabel(rows: DataFrame, name: str, components: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame, block_size: int = 2**18) -> DataFrame:
     """Each ``node`` that a source reaches, with its ``distance`` in edges and that ``source``.
 
-    ``sources`` has the text columns ``node`` and ``source``; the lowest source wins a tie.
+    Nodes are structs. ``sources`` gives each starting ``node`` a ``source`` text, and the lowest
+    wins a tie.
 
     The edges are sorted and cut into blocks of at most ``block_size``, whatever the graph's shape.
     Each step searches the blocks that got news to their ends, and then passes improved distances
@@ -64,50 +66,48 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, block_size: int = 2**1
     in_order = edges.select("a", "b").repartitionByRange("a", "b").sortWithinPartitions("a", "b")
     block = F.expr(f"monotonically_increasing_id() div {block_size}")
     blocks = materialize(in_order.withColumn("block", block))
-    members = blocks.select(F.explode(F.array("a", "b")).alias("node"), "block").distinct()
+    members = blocks.select(F.explode(F.array("a", "b")).alias("node"), "block")
 
-    label = ("distance", "source", "is_news", "found_in")
+    label = F.struct("distance", "source", "is_news", "found_in")
     start = {"distance": F.lit(0), "is_news": F.lit(True), "found_in": F.lit(-1).cast("bigint")}
-    best = sources.withColumns(start).groupBy("node").agg(F.min(F.struct(*label)).alias("label"))
+    labels = sources.withColumns(start)
     while True:
-        best = materialize(best.select("node", "label.*"))
-        offers = join_on(best.where("is_news"), members, ["node"], "inner")
-        seeds = materialize(offers.where(F.col("block") != F.col("found_in")))
+        best = labels.groupBy("node").agg(F.min(label).alias("label")).select("node", "label.*")
+        best = materialize(best)
+        offers = join_on(members, best.where("is_news"), ["node"], "inner")
+        seeds = materialize(offers.where(F.col("block") != F.col("found_in")).distinct())
         if seeds.isEmpty():
             return best.select("node", "distance", "source")
         reached = (
             blocks.join(seeds.select("block").distinct(), "block", "left_semi")
             .groupBy("block")
             .cogroup(seeds.groupBy("block"))
-            .applyInArrow(_search_block, "node string, distance int, source string, found_in long")
-            .withColumn("is_news", F.lit(True))
+            .applyInArrow(_search_block, best.schema)
         )
-        known = best.withColumn("is_news", F.lit(False))
-        best = known.unionByName(reached).groupBy("node").agg(F.min(F.struct(*label)).alias("label"))
+        labels = best.withColumn("is_news", F.lit(False)).unionByName(reached)
+
+
+def _as_tuples(nodes: pa.ChunkedArray) -> Iterator[tuple]:
+    return zip(*(field.to_numpy() for field in nodes.flatten()), strict=True)
 
 
 def _search_block(edges: pa.Table, seeds: pa.Table) -> pa.Table:
     """Shortest paths from the seeds within one block."""
     neighbours = defaultdict(list)
-    for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist(), strict=True):
+    for a, b in zip(_as_tuples(edges["a"]), _as_tuples(edges["b"]), strict=True):
         neighbours[a].append(b)
         neighbours[b].append(a)
 
-    queue = sorted((seed["distance"], seed["source"], seed["node"]) for seed in seeds.to_pylist())
+    labels = (seeds[name].to_pylist() for name in ("distance", "source"))
+    queue = sorted(zip(*labels, _as_tuples(seeds["node"]), strict=True))
     settled = {}
     while queue:
         distance, source, node = heapq.heappop(queue)
         if node not in settled:
-            settled[node] = (distance, source)
+            settled[node] = {"node": node, "distance": distance, "source": source}
             for neighbour in neighbours[node]:
                 heapq.heappush(queue, (distance + 1, source, neighbour))
 
-    distances, origins = zip(*settled.values(), strict=True)
-    return pa.table(
-        {
-            "node": list(settled),
-            "distance": pa.array(distances, pa.int32()),
-            "source": origins,
-            "found_in": pa.repeat(seeds["block"][0], len(settled)),
-        }
-    )
+    news = {"is_news": True, "found_in": seeds["block"][0].as_py()}
+    found = [label | news for label in settled.values()]
+    return pa.Table.from_pylist(found, seeds.drop_columns("block").schema)

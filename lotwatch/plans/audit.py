@@ -139,22 +139,25 @@ class Evidence:
     Attributes:
         inspections: Every inspection.
         recent_events: The newest inspections and the newest exemptions of each pair.
-        recent_inspections: The inspections among those, with their item and family keys.
+        recent_inspections: The inspections among those, with their ``item_key``.
+        recent_with_family: The same, with their ``product_family_key`` too.
     """
 
     inspections: DataFrame
     recent_events: DataFrame
     recent_inspections: DataFrame
+    recent_with_family: DataFrame
 
     def lists(self, settings: AuditSettings) -> dict[str, DataFrame]:
         """The six lists by name, for the settings that the evidence was gathered with."""
+        newest_events = self.recent_events.where(F.col("position") == 1)
         return {
             "items": key_status(self.recent_inspections, "item_key", settings),
-            "product_family": key_status(self.recent_inspections, "product_family_key", settings),
+            "product_family": key_status(self.recent_with_family, "product_family_key", settings),
             "rek_key": functional_rejects(self.recent_inspections, settings),
             "overdue": overdue_vendors(self.recent_events, settings),
             "unNewItem": established_items(self.inspections, settings),
-            "overdue_6month": stale_items(self.recent_events, settings),
+            "overdue_6month": stale_items(newest_events, settings),
         }
 
 
@@ -166,7 +169,7 @@ def gather_evidence(history: DataFrame, family_map: DataFrame, settings: AuditSe
     depth = max(settings.recent_n, settings.events_to_clear)
     recent = materialize(first_n_per_key(activity, [*PAIR, inspected], newest_first(), depth))
     keyed = recent.where(inspected).withColumn("item_key", vendor_key("item_number"))
-    return Evidence(activity.where(inspected), recent, with_family(keyed, family_map))
+    return Evidence(activity.where(inspected), recent, keyed, with_family(keyed, family_map))
 
 
 def audit_lists(

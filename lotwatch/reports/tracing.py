@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions import codes
 from lotwatch.functions.dates import days_between
-from lotwatch.functions.text import blank_to_null, normalize_key, strip
+from lotwatch.functions.text import normalize_key, strip
 from lotwatch.operators.graphs import nearest_sources
 from lotwatch.operators.joins import join_adjacent_day, salted_join
 
@@ -80,25 +80,21 @@ def lot_trace(history: DataFrame, reject_code: str) -> DataFrame:
     Lots and orders are both nodes, so a large order adds one link per lot and not one per pair.
     """
 
-    def node(kind: str, number: Column) -> Column:
-        return F.to_json(F.array("vendor_code", F.lit(kind), number))
+    def node(number: Column, is_lot: bool) -> Column:
+        return F.struct("vendor_code", number.alias("number"), F.lit(is_lot).alias("is_lot"))
 
     # Entries without a digit, such as MIXED, name no particular lot.
     rows = history.where(F.isnotnull("vendor_code") & F.col("lot_number").rlike("[0-9]"))
-    lot, order_number = node("lot", F.col("lot_number")), blank_to_null(strip("po_number"))
-    links = rows.where(order_number.isNotNull()).select(
-        node("order", order_number).alias("a"), lot.alias("b")
-    )
-    sources = rows.where(codes.is_rejected_for(reject_code)).select(
-        lot.alias("node"), F.col("lot_number").alias("source")
-    )
-    parts = F.from_json("node", "array<string>")
+    lot, order = node(F.col("lot_number"), is_lot=True), node(strip("po_number"), is_lot=False)
+    links = rows.where(strip("po_number") != "").select(order.alias("a"), lot.alias("b"))
+    rejected = rows.where(codes.is_rejected_for(reject_code))
+    sources = rejected.select(lot.alias("node"), F.col("lot_number").alias("source"))
     return (
         nearest_sources(links.distinct(), sources)
-        .where(parts[1] == "lot")
+        .where(F.col("node.is_lot"))
         .select(
-            parts[0].alias("vendor_code"),
-            parts[2].alias("lot_number"),
+            "node.vendor_code",
+            F.col("node.number").alias("lot_number"),
             (F.col("distance") / 2).cast("int").alias("hops"),
             F.col("source").alias("source_lot"),
         )

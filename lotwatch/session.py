@@ -16,6 +16,8 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and iterations repeat their plans; the default cache forgets the code in between.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression slows plan building down severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams never forget a key, so their state belongs on disk and not on the heap.

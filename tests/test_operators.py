@@ -137,7 +137,8 @@ def test_nearest_sources_equal_a_plain_search(spark, graph, block_size):
         for node, distance in distances_from(start, graph).items():
             expected[node] = min(expected.get(node, (math.inf, "")), (distance, start))
 
-    edges = spark.createDataFrame(graph, "a string, b string")
-    sources = spark.createDataFrame([(s, s) for s in starts * 2], "node string, source string")
-    found = values(nearest_sources(edges, sources, block_size))
-    assert found == sorted((node, *label) for node, label in expected.items())
+    node = "struct<name: string>"
+    edges = spark.createDataFrame([((a,), (b,)) for a, b in graph], f"a {node}, b {node}")
+    sources = spark.createDataFrame([((s,), s) for s in starts * 2], f"node {node}, source string")
+    found = values(nearest_sources(edges, sources, block_size), "node.name", "distance", "source")
+    assert found == sorted((name, *label) for name, label in expected.items())
