@@ -108,8 +108,8 @@ def _load_inputs(spark: SparkSession, args: Namespace) -> LoadInputs:
         folders = {"status": args.exports, "ncmr": args.reports, "offline": args.offline}
         return LoadInputs.from_workbooks(workbooks.list_folders(spark, folders))
     return LoadInputs(
-        read_table(spark, args.exports, schemas.EXPORTS),
-        read_table(spark, args.reports, schemas.REPORTS),
+        read_table(spark, args.exports, schemas.EXPORT_SHEET),
+        read_table(spark, args.reports, schemas.REPORT_SHEET),
         read_table(spark, args.offline, schemas.OFFLINE),
     )
 

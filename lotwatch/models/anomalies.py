@@ -65,6 +65,25 @@ def _rarities(records: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _combine(compared: DataFrame, flag_at: float) -> DataFrame:
+    """Join the four scores like the sides of a box into its diagonal. A missing one counts as 0."""
+    columns = {reason: f"{reason}_score" for reason in _AMOUNTS + _CHOICES}
+    parts = (F.round(fill_null(name, 0.0), 3).alias(name) for name in columns.values())
+    score = F.sqrt(sum(F.col(name) * F.col(name) for name in columns.values()))
+    strongest = F.greatest(
+        *(
+            F.struct(F.col(name).alias("score"), F.lit(reason).alias("reason"))
+            for reason, name in columns.items()
+        )
+    )
+    verdict = {
+        "score": score,
+        "main_reason": F.when(score > 0, strongest["reason"]),
+        "flagged": score >= flag_at,
+    }
+    return compared.select("seq", *_SOURCE, "inspection_date", *parts).withColumns(verdict)
+
+
 def unusual_records(history: DataFrame, flag_at: float = 4.0) -> DataFrame:
     """Every record's scores in standard deviations, their combined ``score`` and its main reason.
 
@@ -92,22 +111,8 @@ def unusual_records(history: DataFrame, flag_at: float = 4.0) -> DataFrame:
     for keys, table in usual.items():
         compared = salted_join(compared, table, keys, "left", spread_by=["seq"], census=records)
 
-    scores = {n: F.coalesce(_deviation(n, "source"), _deviation(n, "vendor")) for n in _AMOUNTS}
-    scores |= {name: F.col(f"{name}_score") for name in _CHOICES}
-    parts = {name: F.col(f"{name}_score") for name in scores}
-    total = F.sqrt(sum(part * part for part in parts.values()))
-    strongest = F.greatest(
-        *(F.struct(part.alias("score"), F.lit(name).alias("name")) for name, part in parts.items())
-    )
-    return compared.select(
-        "seq",
-        *_SOURCE,
-        "inspection_date",
-        *(F.round(fill_null(value, 0.0), 3).alias(f"{name}_score") for name, value in scores.items()),
-    ).withColumns(
-        {
-            "score": total,
-            "main_reason": F.when(total > 0, strongest["name"]),
-            "flagged": total >= flag_at,
-        }
-    )
+    deviations = {
+        f"{name}_score": F.coalesce(_deviation(name, "source"), _deviation(name, "vendor"))
+        for name in _AMOUNTS
+    }
+    return _combine(compared.withColumns(deviations), flag_at)

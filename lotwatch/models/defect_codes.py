@@ -20,7 +20,7 @@ from lotwatch.functions.codes import defect_category
 from lotwatch.functions.predicates import holds
 from lotwatch.functions.text import WORD
 from lotwatch.scratch import materialize
-from lotwatch.sources.tables import table_path
+from lotwatch.sources.editions import publish
 
 # The words and word pairs of the whole text. A report opens with its main finding, so the opening
 # ones count once more, as terms of their own.
@@ -53,10 +53,10 @@ def classify(model: PipelineModel, reports: DataFrame) -> DataFrame:
 
 
 def train_and_classify(reports: DataFrame, cutoff: date, output: str) -> DataFrame:
-    """Save ``defect_code_model`` as learned from coded reports before ``cutoff``; label the rest."""
+    """Save ``defect_code_model`` as learned from reports before ``cutoff``; label the rest."""
     label = defect_category(F.col("defect_code")).alias("label")
-    described = reports.where(F.isnotnull("description"))
-    rows = materialize(described.select("ncmr_number", "description", label, "opened_on").distinct())
+    labelled = reports.select("ncmr_number", "description", label, "opened_on")
+    rows = materialize(labelled.where(F.isnotnull("description")).distinct())
     is_example = F.isnotnull("label") & holds(F.col("opened_on") < cutoff)
     examples, others = rows.where(is_example), rows.where(~is_example)
     if examples.isEmpty():
@@ -65,5 +65,5 @@ def train_and_classify(reports: DataFrame, cutoff: date, output: str) -> DataFra
             {"predicted": nothing.cast("string"), "confidence": nothing.cast("double")}
         )
     model = train(examples)
-    model.write().overwrite().save(table_path(output, "defect_code_model"))
+    publish(examples.sparkSession, output, "defect_code_model", model.save)
     return classify(model, others)

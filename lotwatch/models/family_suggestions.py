@@ -1,80 +1,94 @@
-"""Suggesting a product family for an item from the items that resemble it."""
+"""Suggesting a product family for an item from the items that resemble it.
+
+A clue, such as the item number's letters or a vendor, votes for the commonest family of the other
+items that share it, the more strongly the more they agree. An item's own family is taken out of
+every count, so the mapped items measure how good the suggestions are.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.functions.text import blank_to_null, normalize_key
+from lotwatch.functions.text import blank_to_null, fill_null, normalize_key
 from lotwatch.operators.joins import join_on, salted_join
 from lotwatch.operators.ranking import first_n_per_key
 from lotwatch.plans.history import family_dimension
 from lotwatch.scratch import materialize
 
+_ITEM = ("item_number", "known_family")
+
 
-def _clues() -> Column:
-    """What a history row says about its item, as hashes. The last clue is common to all items."""
+def _item_clues(history: DataFrame) -> DataFrame:
+    """Each item with the hashes of its clues. The last kind of clue is common to all items."""
     letters = blank_to_null(F.regexp_extract("item_number", r"\A\p{L}*", 0))
     vendor, division = F.col("vendor_code"), F.col("division")
     kinds = [(letters,), (letters, division), (vendor,), (vendor, division), (division,), ()]
-    return F.array_compact(
-        F.array(
-            *(
-                F.when(F.isnotnull(F.concat(*parts)), F.xxhash64(F.lit(kind), *parts))
-                for kind, parts in enumerate(kinds)
-            )
-        )
-    )
-
-
-def suggest_families(history: DataFrame, family_map: DataFrame) -> DataFrame:
-    """Each item's known family, and the family that its clues vote for.
-
-    A clue, such as the item number's letters or a vendor, votes for the commonest family of the
-    other items that share it, the more strongly the more they agree. An item's own family is taken
-    out of every count, so the mapped items measure how good the suggestions are. That can demote
-    only one family, so a clue's two leading families are all it takes.
-    """
-    known = family_dimension(family_map.where(F.isnotnull("material_number"))).select(
-        F.col("material_number").alias("item_number"),
-        blank_to_null(F.col("product_family")).alias("known_family"),
-    )
-    sightings = (
+    clues = [
+        F.when(F.isnotnull(F.concat(*parts)), F.xxhash64(F.lit(kind), *parts))
+        for kind, parts in enumerate(kinds)
+    ]
+    return (
         history.where(F.isnotnull("item_number"))
-        .select(normalize_key("item_number").alias("item_number"), "vendor_code", "division")
+        .select(normalize_key("item_number").alias("item_number"), vendor, division)
         .distinct()
-        .select("item_number", F.explode(_clues()).alias("clue"))
+        .select("item_number", F.explode(F.array(*clues)).alias("clue"))
+        .where(F.isnotnull("clue"))
         .distinct()
     )
-    clues = materialize(join_on(sightings, known, ["item_number"], "left"))
 
+
+def _leading_families(clues: DataFrame) -> DataFrame:
+    """Per clue: its ``mapped`` items and its two commonest families.
+
+    Leaving an item out can demote only one family, so the winner is always one of these two.
+    """
     mapped = clues.where(F.isnotnull("known_family"))
     tallies = mapped.groupBy("clue", F.col("known_family").alias("family")).count()
-    leaders = (
+    return (
         first_n_per_key(tallies, ["clue"], [F.desc("count"), "family"], 2)
         .groupBy("clue")
         .agg(F.collect_list(F.struct("family", "count")).alias("leaders"))
         .join(tallies.groupBy("clue").agg(F.sum("count").alias("mapped")), "clue")
     )
 
+
+def _votes(clues: DataFrame) -> DataFrame:
+    """Per item and clue: the ``family`` of most other items, and the share of them that agree."""
+
     def without_own(leader: Column) -> Column:
         own = leader["family"].eqNullSafe(F.col("known_family")).cast("int")
-        return F.struct((own - leader["count"]).alias("minus_count"), leader["family"].alias("family"))
+        return F.struct((own - leader["count"]).alias("minus"), leader["family"].alias("family"))
 
-    choice = F.array_min(F.transform("leaders", without_own))
+    agreeing = -F.col("choice.minus")
     others = F.col("mapped") - F.isnotnull("known_family").cast("int")
-    agreeing = -F.col("choice.minus_count")
-    # One imagined dissenter keeps a clue that few items share from being certain.
-    agreement = agreeing / (others + 1)
-    votes = (
-        salted_join(clues, leaders, ["clue"], "left", spread_by=["item_number"])
-        .withColumn("choice", choice)
-        .groupBy("item_number", "known_family", F.when(agreeing > 0, F.col("choice.family")).alias("family"))
-        .agg(
-            F.sum((-F.log1p(-agreement)).cast("decimal(18, 9)")).alias("strength"),
-            F.max(agreement).alias("agreement"),
+    return (
+        salted_join(clues, _leading_families(clues), ["clue"], "left", spread_by=["item_number"])
+        .withColumn("choice", F.array_min(F.transform("leaders", without_own)))
+        .select(
+            *_ITEM,
+            F.when(agreeing > 0, F.col("choice.family")).alias("family"),
+            # One imagined dissenter keeps a clue that few items share from being certain.
+            (agreeing / (others + 1)).alias("agreement"),
         )
     )
+
+
+def suggest_families(history: DataFrame, family_map: DataFrame) -> DataFrame:
+    """Each item's known family, the family that its clues vote for, and their best agreement."""
+    known = family_dimension(family_map.where(F.isnotnull("material_number"))).select(
+        F.col("material_number").alias("item_number"),
+        blank_to_null(F.col("product_family")).alias("known_family"),
+    )
+    clues = materialize(join_on(_item_clues(history), known, ["item_number"], "left"))
+    # Decimals add up the same in any order, so ties always fall the same way.
+    strength = F.sum((-F.log1p(-F.col("agreement"))).cast("decimal(18, 9)"))
     winner = F.max(F.struct("strength", "family", "agreement"))
-    return votes.groupBy("item_number", "known_family").agg(
-        winner["family"].alias("suggested_family"),
-        F.coalesce(winner["agreement"], F.lit(0.0)).alias("confidence"),
+    return (
+        _votes(clues)
+        .groupBy(*_ITEM, "family")
+        .agg(strength.alias("strength"), F.max("agreement").alias("agreement"))
+        .groupBy(*_ITEM)
+        .agg(
+            winner["family"].alias("suggested_family"),
+            fill_null(winner["agreement"], 0.0).alias("confidence"),
+        )
     )

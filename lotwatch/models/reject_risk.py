@@ -16,7 +16,7 @@ from lotwatch.operators.columns import stack
 from lotwatch.operators.joins import salted_join
 from lotwatch.plans.history import PAIR
 from lotwatch.scratch import materialize
-from lotwatch.sources.tables import table_path
+from lotwatch.sources.editions import publish
 
 _DAY = "inspection_date"
 # Whose records are kept, each with its name and the days that it looks back; None is all time.
@@ -40,8 +40,8 @@ def with_track_records(rows: DataFrame) -> DataFrame:
     known = materialize(rows.dropna(subset=_DAY).select("seq", *PAIR, "inspector", _DAY, "results"))
     joined = known
     for keys, spans in _RECORDS.items():
-        records = _daily_records(known, keys, spans)
-        joined = salted_join(joined, records, [*keys, _DAY], "left", spread_by=["seq"], census=known)
+        daily = _daily_records(known, keys, spans)
+        joined = salted_join(joined, daily, [*keys, _DAY], "left", spread_by=["seq"], census=known)
     return joined
 
 
@@ -102,6 +102,6 @@ def train_and_score(inspections: DataFrame, cutoff: date, output: str) -> DataFr
     """Save ``reject_risk_model`` as learned before ``cutoff``, and score the inspections since."""
     examples = materialize(with_track_records(inspections).select("seq", _DAY, "results", *_COUNTS))
     model = train(examples.where(F.col(_DAY) < cutoff))
-    model.write().overwrite().save(table_path(output, "reject_risk_model"))
+    publish(examples.sparkSession, output, "reject_risk_model", model.save)
     scored = score(model, examples.where(F.col(_DAY) >= cutoff))
     return scored.select("seq", is_rejected().alias("rejected"), "risk")

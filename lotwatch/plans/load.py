@@ -128,15 +128,10 @@ def with_reports(
     return salted_join(rows, reports, ["ncmr_number"], "left", spread_by=whole_row, census=census)
 
 
-def load_candidates(
-    candidates: DataFrame,
-    reports: DataFrame,
-    loaded: DataFrame,
-    settings: LoadSettings,
-    census: DataFrame | None = None,
+def convert_exports(
+    fresh: DataFrame, reports: DataFrame, settings: LoadSettings, census: DataFrame | None = None
 ) -> LoadResult:
     """Turn distinct export rows into records. Hot keys are looked for in ``census``, if given."""
-    fresh = not_loaded(candidates, loaded, census)
     sound = fresh.where(~has_impossible_date()).select(*schemas.EXPORT_SHEET.columns)
     records = _as_records(with_reports(sound, reports, settings, census))
     return LoadResult(tidy(records, settings), fresh.where(has_impossible_date()))
@@ -176,8 +171,10 @@ def plan_load(inputs: LoadInputs, loaded: DataFrame, settings: LoadSettings) ->
     offline = drop_required(
         schemas.OFFLINE.conform(inputs.offline), schemas.LIST_ONLY_COLUMNS, schemas.OFFLINE.name
     )
-    candidates = increment.drop("exported_on").distinct()
-    exported = load_candidates(candidates, inputs.reports, loaded, settings, census=increment)
+    # Ids at or below the mark cannot match, so they are not even fetched.
+    above_mark = loaded.where(F.col("id") > settings.high_water_mark)
+    fresh = not_loaded(increment.drop("exported_on").distinct(), above_mark, census=increment)
+    exported = convert_exports(fresh, inputs.reports, settings, census=increment)
     return LoadResult(stack([exported.records, tidy(offline, settings)]), exported.quarantine)
 
 

@@ -78,9 +78,8 @@ def late_rows_missed(exports: DataFrame, history: DataFrame, settings: LoadSetti
 
 def report_reconciliation(exports: DataFrame, reports: DataFrame) -> DataFrame:
     """Per report number: how often it is cited and reported, and what the load makes of that."""
-    mentions = stack(
-        [exports.select("ncmr_number"), reports.withColumn("usable", holds(codes.is_usable_report()))]
-    )
+    reported = reports.select("ncmr_number", holds(codes.is_usable_report()).alias("usable"))
+    mentions = stack([exports.select("ncmr_number"), reported])
     state = (
         F.when(F.col("reports") == 0, "no_report")
         .when(F.col("export_rows") == 0, "not_cited")

@@ -1,4 +1,4 @@
--- Moving the earlier rows forward by the days between the audits is the same as moving the audit back.
+-- Moving the earlier rows forward by the days between the audits equals moving the audit back.
 WITH moved AS (
   SELECT * REPLACE (inspection_date + ($as_of - DATE '2024-04-01')::INTEGER AS inspection_date)
   FROM ($history_at_previous_audit)

@@ -57,7 +57,8 @@ def reinspection_outcomes(exports: DataFrame, within_days: int = 90) -> DataFram
         .distinct()
     )
     first_of_day = F.min(F.struct("inspection_number", "result", "date")).alias("next")
-    second_looks = decided.where(~codes.is_first_inspection()).groupBy(*lot, "date").agg(first_of_day)
+    repeated = decided.where(~codes.is_first_inspection())
+    second_looks = repeated.groupBy(*lot, "date").agg(first_of_day)
     followed = join_adjacent_day(
         failures, second_looks, lot, "date", spread_by=["inspection_number"], later=True
     )

@@ -23,7 +23,7 @@ def priority_worklist(
     """Every pair with its reasons for attention, ranked within its vendor."""
     evidence = gather_evidence(history, family_map, settings)
     lists = evidence.lists(settings)
-    newest = evidence.recent_inspections.where((F.col("position") == 1) & F.isnotnull("vendor"))
+    newest = evidence.recent_with_family.where((F.col("position") == 1) & F.isnotnull("vendor"))
     pairs = materialize(newest.select(*PAIR, "item_key", "product_family_key"))
 
     def listed(name: str, keys: list[str]) -> DataFrame:
@@ -60,7 +60,7 @@ def priority_worklist(
 def audit_changes(
     history: DataFrame, family_map: DataFrame, since: date, settings: AuditSettings
 ) -> DataFrame:
-    """What entered, left or changed verdict, against an audit of the rows dated before ``since``."""
+    """What entered, left or changed verdict, against an audit of the rows before ``since``."""
     known_then = history.where(F.col("inspection_date") < since)
     audits = [
         partial(audit_lists, known_then, family_map, replace(settings, as_of=since)),

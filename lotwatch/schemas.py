@@ -157,13 +157,17 @@ OFFLINE = Schema(
 WORKBOOKS = Schema("export_workbooks", _WORKBOOK_TYPES, tuple(_WORKBOOK_TYPES))
 
 # A sheet is what one workbook holds; its table adds where or when each row came from.
-EXPORT_SHEET = Schema("export_rows", {**_EXPORT_TYPES, "remarks": "string"}, tuple(_EXPORT_TYPES))
+EXPORT_SHEET = Schema("export", {**_EXPORT_TYPES, "remarks": "string"}, tuple(_EXPORT_TYPES))
+REPORT_SHEET = Schema("defect_reports", _REPORT_TYPES, tuple(_REPORT_TYPES))
+FAMILY_SHEET = Schema("family_sheet", _FAMILY_TYPES, tuple(_FAMILY_TYPES))
 EXPORTS = Schema(
-    "inspection_status", {**EXPORT_SHEET.types, "exported_on": "date"}, EXPORT_SHEET.required
+    "inspection_status",
+    {**EXPORT_SHEET.types, "exported_on": "date"},
+    required=(*_EXPORT_TYPES, "exported_on"),
+)
+REPORTS = Schema(
+    "ncmr_reports", {**_REPORT_TYPES, "opened_on": "date"}, required=(*_REPORT_TYPES, "opened_on")
 )
-REPORT_SHEET = Schema("report_rows", _REPORT_TYPES, tuple(_REPORT_TYPES))
-REPORTS = Schema("ncmr_reports", {**_REPORT_TYPES, "opened_on": "date"}, REPORT_SHEET.required)
-FAMILY_SHEET = Schema("family_rows", _FAMILY_TYPES, tuple(_FAMILY_TYPES))
 FAMILY_MAP = Schema(
-    "product_family_map", {"seq": "bigint", **_FAMILY_TYPES}, ("seq", *_FAMILY_TYPES)
+    "product_family_map", {"seq": "bigint", **_FAMILY_TYPES}, required=("seq", *_FAMILY_TYPES)
 )

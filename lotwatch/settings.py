@@ -1,4 +1,4 @@
-"""Parameters of the load and the audit. No job reads the clock, so every run can be repeated."""
+"""Parameters of the load and the audit. No result depends on the clock."""
 
 from dataclasses import dataclass
 from datetime import date

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotwatch.operators.columns import column
-from lotwatch.sources.tables import table_path
+from lotwatch.sources.editions import publish
 
 # Values span lines, so a file cannot be split for reading. This size also fits one worksheet.
 ROWS_PER_FILE = 1_000_000
@@ -34,11 +34,9 @@ def write_csv(rows: DataFrame, output: str, name: str) -> str:
 
     Maps, arrays and structs are written as JSON text.
     """
-    path = table_path(output, name)
     nested = {field: F.to_json(column(field)) for field, kind in rows.dtypes if "<" in kind}
     writer = rows.withColumns(nested).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.mode("overwrite").csv(path)
-    return path
+    return publish(rows.sparkSession, output, name, writer.csv)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

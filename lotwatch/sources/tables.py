@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch import schemas
 from lotwatch.schemas import Schema
-from lotwatch.scratch import materialize
 from lotwatch.session import run_together
+from lotwatch.sources.editions import publish
 
 
 def input_path(data_dir: str, schema: Schema) -> str:
@@ -34,20 +34,12 @@ read_family_map = partial(read_input, schema=schemas.FAMILY_MAP)
 read_workbooks = partial(read_input, schema=schemas.WORKBOOKS)
 
 
-def table_path(output: str, name: str) -> str:
-    """A table's own folder inside ``output``. The name cannot lead anywhere else."""
-    if not name.isidentifier():
-        raise ValueError(f"not a table name: {name!r}")
-    return f"{output}/{name}"
-
-
 def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
     """Write the table ``name`` in the output folder, replacing its last edition, and read it back.
 
     Nothing else in the folder is touched. An empty result is written with its types.
     """
-    path = table_path(output, name)
-    rows.write.mode("overwrite").parquet(path)
+    path = publish(rows.sparkSession, output, name, rows.write.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -58,18 +50,11 @@ def write_tables(tables: Mapping[str, DataFrame], output: str) -> dict[str, Data
     return dict(zip(tables, run_together(spark, writes), strict=True))
 
 
-def write_partitions(
-    rows: DataFrame, output: str, name: str, by: str, partitions: Collection[date]
+def write_days(
+    rows: DataFrame, output: str, name: str, by: str, days: Collection[date]
 ) -> DataFrame:
-    """Replace the folders of the given days with ``rows``, and return the whole table.
-
-    A day without rows is left with an empty folder. Those of all other days are not touched.
-    """
-    path = table_path(output, name)
-    rows = materialize(rows)
-    writer = rows.hint("rebalance", by).write.partitionBy(by).mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
-    filled = {day for (day,) in rows.select(by).distinct().collect()}
-    for day in set(partitions) - filled:
-        rows.drop(by).limit(0).write.mode("overwrite").parquet(f"{path}/{by}={day}")
+    """Replace the given days of a table that has one folder per day, and read all of it back."""
+    writer = rows.hint("rebalance", by).write.partitionBy(by)
+    folders = [f"{by}={day}" for day in days]
+    path = publish(rows.sparkSession, output, name, writer.parquet, folders)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -11,7 +11,8 @@ from lotwatch.functions.text import normalize_key, pad_item
 from lotwatch.operators.columns import stack
 from lotwatch.operators.joins import salted_join
 from lotwatch.operators.ranking import first_n_per_key
-from lotwatch.plans.load import is_increment, load_candidates
+from lotwatch.plans.load import convert_exports, is_increment, not_loaded
+from lotwatch.scratch import cached
 from lotwatch.settings import AuditSettings, LoadSettings
 from lotwatch.sources.batches import BatchTable
 from lotwatch.streaming.job import StreamJob, first_arrivals
@@ -50,9 +51,10 @@ class NewInspections(StreamJob):
         return first_arrivals(exports.where(is_increment(self.settings)).drop("exported_on"))
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        loaded = load_candidates(changes, self.reports, self.loaded, self.settings)
-        self.quarantine.commit(loaded.quarantine, batch)
-        self.table.commit(loaded.records, batch)
+        with cached(not_loaded(changes, self.loaded)) as fresh:
+            converted = convert_exports(fresh, self.reports, self.settings)
+            self.quarantine.commit(converted.quarantine, batch)
+            self.table.commit(converted.records, batch)
 
 
 class PartStatus(StreamJob):
@@ -155,7 +157,8 @@ class FailureBursts(StreamJob):
 
     def changes(self, exports: DataFrame) -> DataFrame:
         failed = exports.where(_is_failure() & codes.is_first_inspection())
-        return first_arrivals(failed.select("supplier_number", "inspection_number", "date").dropna())
+        failures = failed.select("supplier_number", "inspection_number", "date").dropna()
+        return first_arrivals(failures)
 
     def store(self, changes: DataFrame, batch: int) -> None:
         mondays = (F.date_sub(F.trunc("date", "week"), 7 * back) for back in range(self.weeks))
@@ -190,6 +193,7 @@ class ReportMatches(StreamJob):
 
     name = "report_matches"
     keys = ("inspection_number", "failed_on", "ncmr_number")
+    _report = ("ncmr_number", "opened_on", "defect_code")
 
     def __init__(self, spark: SparkSession, output: str, within_days: int = 30) -> None:
         super().__init__(spark, output)
@@ -199,8 +203,7 @@ class ReportMatches(StreamJob):
     def changes(self, exports: DataFrame, reports: DataFrame) -> DataFrame:
         failed = _decided(exports).where(_is_failure()).withColumnRenamed("date", "failed_on")
         opened = reports.dropna(subset=["ncmr_number", "opened_on"])
-        sides = [failed.select(*self.keys), opened.select("ncmr_number", "opened_on", "defect_code")]
-        return first_arrivals(stack(sides))
+        return first_arrivals(stack([failed.select(*self.keys), opened.select(*self._report)]))
 
     def store(self, changes: DataFrame, batch: int) -> None:
         self.seen.commit(changes, batch)
@@ -225,7 +228,7 @@ class ReportMatches(StreamJob):
         reach = F.sequence(bucket(F.date_sub("opened_on", self.within_days)), bucket("opened_on"))
         return salted_join(
             failures.withColumn("bucket", bucket("failed_on")),
-            reports.select("ncmr_number", "opened_on", "defect_code", F.explode(reach).alias("bucket")),
+            reports.select(*self._report, F.explode(reach).alias("bucket")),
             ["ncmr_number", "bucket"],
             "left",
             spread_by=self.keys,

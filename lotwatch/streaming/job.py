@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lotwatch.schemas import Schema, require_columns
-from lotwatch.scratch import hadoop_path
+from lotwatch.scratch import cached, hadoop_path
 from lotwatch.sources.batches import BatchTable
 
 
@@ -56,6 +56,7 @@ class StreamJob(ABC):
 
     name: str
     keys: tuple[str, ...] = ()
+    compact_every = 100
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.output = output
@@ -75,7 +76,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Run at the interval ``every``, or until all that has arrived is taken in."""
         writer = self._writer(self.changes(*streams), self.name, every).outputMode("update")
-        return [writer.foreachBatch(self._store_cached).start()]
+        return [writer.foreachBatch(self._take_batch).start()]
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Take in all that has arrived since the last run, stop, and return the result."""
@@ -93,10 +94,11 @@ class StreamJob(ABC):
         checkpoint = f"{self.output}/checkpoints/{name}"
         return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
-    def _store_cached(self, changes: DataFrame, batch: int) -> None:
+    def _take_batch(self, changes: DataFrame, batch: int) -> None:
+        if batch < self.table.last_batch():
+            raise RuntimeError(f"{self.table.path} is ahead of its stream's checkpoint")
         # State advances only if the whole batch is computed, even when the table skips it.
-        changes.persist().count()
-        try:
+        with cached(changes):
             self.store(changes, batch)
-        finally:
-            changes.unpersist()
+        if self.keys and (batch + 1) % self.compact_every == 0:
+            self.table.compact()

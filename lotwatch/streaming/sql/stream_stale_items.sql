@@ -1,4 +1,5 @@
-SELECT trim(h.vendor, $whitespace) AS vendor, upper(trim(h.item_number, $whitespace)) AS item_number,
+SELECT trim(h.vendor, $whitespace) AS vendor,
+       upper(trim(h.item_number, $whitespace)) AS item_number,
        max(inspection_date) AS last_seen, $as_of - last_seen AS days_silent,
        last_seen + 181 AS stale_from
 FROM inspection_history h

@@ -10,7 +10,7 @@ from lotwatch.functions.dates import days_between, month_from_number, month_numb
 from lotwatch.plans.history import PAIR, dated, inspections
 from lotwatch.reports.standing import standing_by_period
 from lotwatch.settings import AuditSettings
-from lotwatch.sources.tables import write_partitions
+from lotwatch.sources.tables import write_days
 
 
 def month_end_snapshots(
@@ -49,4 +49,4 @@ def backfill(
     """Write those months of ``item_snapshots``, leave its other months, and return the table."""
     snapshots = month_end_snapshots(inspections(history), first, last, settings)
     month_ends = [month.end_time.date() for month in pd.period_range(first, last, freq="M")]
-    return write_partitions(snapshots, output, "item_snapshots", "month_end", month_ends)
+    return write_days(snapshots, output, "item_snapshots", "month_end", month_ends)

@@ -1,20 +1,16 @@
 """Applying newly delivered family workbooks to the material-to-family table."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch import schemas
 from lotwatch.plans.history import clean_family_rows
-from lotwatch.session import run_together
 from lotwatch.sources import workbooks
-from lotwatch.sources.batches import BatchTable
-from lotwatch.sources.tables import write_table
+from lotwatch.sources.tables import write_table, write_tables
 
 
 def family_changes(families: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """Each material's family after and before the update. The latest row of the latest file wins."""
+    """Each material's family after and before the update. The last row of the latest file wins."""
     latest = F.max_by(F.struct("product_family"), F.struct(*workbooks.ORIGIN_COLUMNS))
     updates = clean_family_rows(sheet_rows).groupBy("material_number").agg(latest.alias("new"))
     current = families.select("material_number", F.struct("product_family").alias("old"))
@@ -27,21 +23,14 @@ def family_changes(families: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def family_table(spark: SparkSession, output: str) -> BatchTable:
-    return BatchTable(spark, f"{output}/product_families")
-
-
 def refresh_families(families: DataFrame, files: DataFrame, output: str) -> DataFrame:
-    """Write a new version of ``product_families``, the skipped files and the changes.
+    """Write ``family_changes``, the merged ``product_families`` and the ``family_quarantine``.
 
-    ``families`` has one row per cleaned material, and may be the table's previous version.
+    ``families`` has one row per cleaned material, and may be the merged table's previous edition.
+    Returns the changes.
     """
-    spark = files.sparkSession
     sheets = workbooks.read_sheets(files, ["family"])["family"]
     changes = write_table(family_changes(families, sheets.rows), output, "family_changes")
-    writes = [
-        partial(family_table(spark, output).replace, changes.select(*schemas.FAMILY_SHEET.columns)),
-        partial(write_table, sheets.quarantine, output, "family_quarantine"),
-    ]
-    run_together(spark, writes)
+    merged = changes.select(*schemas.FAMILY_SHEET.columns)
+    write_tables({"product_families": merged, "family_quarantine": sheets.quarantine}, output)
     return changes

@@ -3,7 +3,7 @@
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwatch.plans.load import is_eligible
@@ -36,6 +36,20 @@ def _above_mark() -> Column:
     return F.col("inspection_number") > F.col("mark_before")
 
 
+def _log_entries(exports: DataFrame, settings: LoadSettings) -> DataFrame:
+    marks = export_marks(exports, settings)
+    eligible = is_eligible(settings)
+    return (
+        exports.distinct()
+        .join(F.broadcast(marks), "exported_on")
+        .groupBy(*marks.columns)
+        .agg(
+            F.count_if(eligible & _above_mark()).alias("rows_taken"),
+            F.count_if(eligible & ~_above_mark()).alias("rows_skipped"),
+        )
+    )
+
+
 class IncrementalLoad:
     """The taken export rows and the log of the exports that they came from.
 
@@ -54,30 +68,15 @@ class IncrementalLoad:
         waiting = exports if through is None else exports.where(F.col("exported_on") <= through)
         settings = self.settings
         if last := self._last_entry():
-            waiting = waiting.where(F.col("exported_on") > last["exported_on"])
-            settings = replace(settings, high_water_mark=last["mark_after"])
+            waiting = waiting.where(F.col("exported_on") > last.exported_on)
+            settings = replace(settings, high_water_mark=last.mark_after)
         if not self.log.exists() or not waiting.isEmpty():
-            self.log.commit(self._log_entries(waiting, settings))
+            self.log.commit(_log_entries(waiting, settings))
             self._append_logged_rows(waiting)
         return self.log.read()
 
-    def _last_entry(self) -> dict | None:
-        last = self.log.exists() and self.log.read().orderBy(F.desc("exported_on")).first()
-        return last.asDict() if last else None
-
-    @staticmethod
-    def _log_entries(exports: DataFrame, settings: LoadSettings) -> DataFrame:
-        marks = export_marks(exports, settings)
-        eligible = is_eligible(settings)
-        return (
-            exports.distinct()
-            .join(F.broadcast(marks), "exported_on")
-            .groupBy(*marks.columns)
-            .agg(
-                F.count_if(eligible & _above_mark()).alias("rows_taken"),
-                F.count_if(eligible & ~_above_mark()).alias("rows_skipped"),
-            )
-        )
+    def _last_entry(self) -> Row | None:
+        return self.log.read().orderBy(F.desc("exported_on")).first() if self.log.exists() else None
 
     def _append_logged_rows(self, exports: DataFrame) -> None:
         batch = self.log.last_batch()
@@ -85,4 +84,4 @@ class IncrementalLoad:
             marks = self.log.read_batch(batch).select("exported_on", "mark_before")
             logged = exports.join(F.broadcast(marks), "exported_on")
             taken = logged.where(is_eligible(self.settings) & _above_mark())
-            self.taken.commit(taken.drop("mark_before").distinct(), batch)
+            self.taken.commit(taken.select(*exports.columns).distinct(), batch)

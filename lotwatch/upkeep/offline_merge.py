@@ -1,6 +1,6 @@
 """Merging the offline list into the history by business key, instead of appending it again."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch import schemas
@@ -12,7 +12,7 @@ from lotwatch.operators.ranking import first_per_key
 from lotwatch.plans.cycle import as_history_rows
 from lotwatch.plans.history import BUSINESS_KEY
 from lotwatch.scratch import materialize
-from lotwatch.sources.batches import BatchTable
+from lotwatch.sources.tables import write_table
 
 # The business key, with vendor and item compared in their cleaned form.
 _KEY = ("lot_number", "clean_vendor", "clean_item", "inspector", "inspection_date")
@@ -20,8 +20,8 @@ _RECORD = [name for name in schemas.HISTORY.columns if name != "seq"]
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
-    cleaned = {"clean_vendor": strip("vendor"), "clean_item": pad_item(normalize_key("item_number"))}
-    return rows.withColumns(cleaned)
+    item = pad_item(normalize_key("item_number"))
+    return rows.withColumns({"clean_vendor": strip("vendor"), "clean_item": item})
 
 
 def _boxed_results() -> Column:
@@ -73,15 +73,11 @@ def apply_actions(history: DataFrame, actions: DataFrame) -> DataFrame:
     return stack(parts).select(*history.columns)
 
 
-def merged_history(spark: SparkSession, output: str) -> BatchTable:
-    return BatchTable(spark, f"{output}/merged_history")
-
-
 def merge_offline(history: DataFrame, offline: DataFrame, output: str) -> DataFrame:
-    """Write a new version of ``merged_history`` and return what became of each offered record.
+    """Write ``merged_history`` and return what became of each offered record.
 
-    ``history`` may be that table's previous version.
+    ``history`` may be that table's previous edition.
     """
     actions = materialize(merge_actions(history, offline))
-    merged_history(history.sparkSession, output).replace(apply_actions(history, actions))
+    write_table(apply_actions(history, actions), output, "merged_history")
     return actions.select(*BUSINESS_KEY, "id", "results", "action", "target_rows")

@@ -89,7 +89,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Same column names, types and rows, in any row order. Doubles may differ in the last digits."""
+    """Same column names, types and rows, in any order. Doubles may differ in the last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert actual.schema.names == expected.schema.names, (actual.schema, expected.schema)
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)

@@ -55,7 +55,7 @@ def test_wrong_table_stops_with_a_plain_message(spark, empty_dir, output, capsys
     wrong = ["--reports", f"{empty_dir}/{schemas.FAMILY_MAP.name}.parquet"]
     with pytest.raises(SystemExit, match="1"):
         main(["load", *load_options(empty_dir), *wrong, "--output", output], spark)
-    assert "ncmr_reports lacks required columns: ncmr_number" in capsys.readouterr().err
+    assert "defect_reports lacks required columns: ncmr_number" in capsys.readouterr().err
 
 
 @pytest.mark.parametrize("name", ["clean_ncmr", "validate_history"])

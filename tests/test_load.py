@@ -53,7 +53,8 @@ def test_loaded_ids_hold_back_export_rows_but_not_offline_records(spark):
     stored = [{"id": 11}, {"id": 12, "path": "QIM-2"}, {"id": 13, "inspection_date": None}]
     exports = [{"inspection_number": number} for number in (11, 12, 13)]
     result = load(spark, stored=stored, exports=exports, offline=[{"id": 11}, {}, {"id": 99}])
-    assert values(result.records, "id", "path") == [(11, None), (12, "QIM"), (13, "QIM"), (None, None)]
+    found = values(result.records, "id", "path")
+    assert found == [(11, None), (12, "QIM"), (13, "QIM"), (None, None)]
 
 
 def test_reports_are_attached_and_passes_lose_the_code(spark):

@@ -46,8 +46,9 @@ def test_risk_beats_the_vendors_rate_and_the_saved_model_scores_open_deliveries(
     baseline = scored.vendor.map(rates).fillna(training.rejected.mean())
 
     assert len(scored) == len(known) - len(training)
-    assert area_under_curve(scored.rejected, scored.risk) > area_under_curve(scored.rejected, baseline)
-    assert scored.risk.mean() == pytest.approx(scored.rejected.mean(), abs=0.03)
+    truth = scored.rejected
+    assert area_under_curve(truth, scored.risk) > area_under_curve(truth, baseline)
+    assert scored.risk.mean() == pytest.approx(truth.mean(), abs=0.03)
 
     is_open = F.col("seq") == int(scored.seq[0])
     undecided = inspected.withColumn("results", F.when(~is_open, F.col("results")))
@@ -83,8 +84,9 @@ def test_classifier_is_accurate_on_later_reports_and_is_saved(spark, sample_dir,
 
 @pytest.mark.parametrize(("code", "expected"), [("Visual", ("Visual", 1.0)), ("?", (None, None))])
 def test_classifier_with_one_category_to_learn_or_none(spark, output, code, expected):
-    rows = [{"description": "a", "defect_code": code, "opened_on": days_ago(9)}, {"description": ""}]
-    found = defect_codes.train_and_classify(table(spark, schemas.REPORTS, rows), days_ago(0), output)
+    example = {"description": "a", "defect_code": code, "opened_on": days_ago(9)}
+    reports = table(spark, schemas.REPORTS, [example, {"description": ""}])
+    found = defect_codes.train_and_classify(reports, days_ago(0), output)
     assert values(found.where("description = ''"), "predicted", "confidence") == [expected]
 
 
@@ -196,6 +198,7 @@ def test_planted_oddities_get_the_highest_scores(spark):
 def test_themes_are_the_failures_and_not_the_parts_or_circumstances(spark):
     # The descriptions are made up for the test.
     failures = {"leaks badly": "Functional", "will not lock": "Functional", "划 痕": "Visual"}
+    parts, places = ["Cap", "Inner bag"], ["at the dock", "in two cartons"]
     rows = [
         {
             "results": "R",
@@ -203,9 +206,7 @@ def test_themes_are_the_failures_and_not_the_parts_or_circumstances(spark):
             "reject_description": f"{part} {failure} {where}. 3 of 50 pieces.",
             "inspection_date": day,
         }
-        for part, failure, where, day in product(
-            ["Cap", "Inner bag"], failures, ["at the dock", "in two cartons"], map(days_ago, (1, 99))
-        )
+        for part, failure, where, day in product(parts, failures, places, map(days_ago, (1, 99)))
     ]
     rows.append({"results": "R", "reject_description": "Lot held. " * 999 + "Tip leaks badly! 划痕"})
     rows.append({"results": "R", "reject_description": ""})

@@ -113,4 +113,8 @@ def test_typing_errors_are_found_anywhere_in_a_long_name(spark):
     swapped = "ba" + name[2:]
     vendors = [name, name[1:], name[:-1] + "z", swapped]
     matches = name_matches(history(spark, [{"vendor": vendor} for vendor in vendors]))
-    assert values(matches, "name_a", "name_b") == [(name, name[:-1] + "z"), (name, name[1:]), (swapped, name[1:])]
+    assert values(matches, "name_a", "name_b") == [
+        (name, name[:-1] + "z"),
+        (name, name[1:]),
+        (swapped, name[1:]),
+    ]

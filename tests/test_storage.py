@@ -32,6 +32,15 @@ def test_writing_a_table_leaves_the_rest_of_the_folder_alone(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_table_can_be_derived_from_its_last_edition_which_a_failure_leaves_in_place(spark, output):
+    first = write_table(entries(spark, ("a", 1)), output, "entries")
+    with pytest.raises(Exception, match="made-up failure"):
+        write_table(first.where(F.raise_error("made-up failure").isNull()), output, "entries")
+    second = write_table(first.withColumn("value", F.col("value") + 1), output, "entries")
+    assert values(second) == [("a", 2)]
+    assert values(spark.read.parquet(f"{output}/_superseded/entries-*")) == [("a", 1)]
+
+
 def test_repeated_batch_is_skipped(spark, output):
     log = BatchTable(spark, output)
     for batch, value in [(3, 1), (3, 2), (2, 3), (None, 1)]:
@@ -61,8 +70,8 @@ def test_failed_commit_leaves_the_table_as_it_was(spark, output):
     with pytest.raises(Exception, match="made-up failure"):
         keyed.commit(failing)
     # What a job leaves behind when it is killed between writing files and marking them finished.
-    unfinished = Path(output, "batch-0000000001")
-    unfinished.mkdir(exist_ok=True)
+    unfinished = Path(output, "batch-0000000001-killed")
+    unfinished.mkdir()
     (unfinished / "part-00000.parquet").write_bytes(b"half a file")
     assert values(keyed.read()) == [("a", 1)]
 

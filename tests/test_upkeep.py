@@ -12,9 +12,9 @@ from lotwatch.sources.tables import read_exports, read_history, read_offline
 from lotwatch.sqltext import sql_text
 from lotwatch.upkeep.backfill import backfill
 from lotwatch.upkeep.export_upsert import CurrentInspections
-from lotwatch.upkeep.family_refresh import family_table, refresh_families
+from lotwatch.upkeep.family_refresh import refresh_families
 from lotwatch.upkeep.incremental_load import IncrementalLoad
-from lotwatch.upkeep.offline_merge import merge_offline, merged_history
+from lotwatch.upkeep.offline_merge import merge_offline
 from lotwatch.upkeep.status_refresh import StoredItemStatus
 from tests.spreadsheets import workbook
 from tests.support import assert_same_rows, days_ago, history, run_sql, table, values
@@ -70,7 +70,8 @@ def test_offline_merge_touches_only_matched_offline_rows(spark, output):
     ]
     report = merge_offline(history(spark, stored), table(spark, schemas.OFFLINE, offline), output)
     assert values(report, "id", "action", "target_rows") == [(9, "updated", 2), (10, "inserted", 0)]
-    assert values(merged_history(spark, output).read(), "seq", "vendor", "item_number", "results") == [
+    merged = spark.read.parquet(f"{output}/merged_history")
+    assert values(merged, "seq", "vendor", "item_number", "results") == [
         (1, " V", "00012", None),
         (2, "V", "12", None),
         (3, "V", "12", "A"),
@@ -82,9 +83,10 @@ def test_offline_merge_touches_only_matched_offline_rows(spark, output):
 def test_second_offline_merge_changes_nothing(spark, awkward_dir, output):
     offline = read_offline(spark, awkward_dir)
     merge_offline(read_history(spark, awkward_dir), offline, output)
-    once = merged_history(spark, output).read()
+    once = spark.read.parquet(f"{output}/merged_history")
+    expected = once.toArrow()
     assert set(values(merge_offline(once, offline, output), "action")) == {"unchanged"}
-    assert_same_rows(merged_history(spark, output).read(), once)
+    assert_same_rows(spark.read.parquet(f"{output}/merged_history"), expected)
 
 
 def test_family_workbooks_apply_in_order_and_only_once(spark, output):
@@ -115,9 +117,9 @@ def test_family_workbooks_apply_in_order_and_only_once(spark, output):
     skipped = spark.read.parquet(f"{output}/family_quarantine")
     assert values(skipped, "file_name", "reason") == [("w", "missing headers: product_family")]
 
-    again = refresh_families(family_table(spark, output).read(), files, output)
+    again = refresh_families(spark.read.parquet(f"{output}/product_families"), files, output)
     assert set(values(again, "action")) == {"unchanged"}
-    assert values(family_table(spark, output).read()) == [row[:2] for row in changes]
+    assert values(spark.read.parquet(f"{output}/product_families")) == [row[:2] for row in changes]
 
 
 def test_refreshed_item_list_equals_a_rebuild_despite_stops_and_repeats(spark, awkward_dir, output):

@@ -163,6 +163,7 @@ def test_tables_saved_as_workbooks_load_to_the_same_records(spark, small_dir):
     loaded = loaded_ids(read_history(spark, small_dir), SITE_LOAD)
     records = plan_load(LoadInputs.from_workbooks(delivered), loaded, SITE_LOAD).records
     records = records.drop("extra_columns")
-    expected = spark.createDataFrame(run_sql(small_dir, sql_text("new_inspections")), records.schema)
+    from_tables = run_sql(small_dir, sql_text("new_inspections"))
+    expected = spark.createDataFrame(from_tables, records.schema)
     # In a sheet, empty text is a missing value.
     assert_same_rows(records, expected.replace("", None))
