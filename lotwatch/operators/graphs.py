@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.operators.joins import join_on
+from lotwatch.operators.joins import HotKeys, salted_join
 from lotwatch.scratch import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,8 +34,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = F.min(F.least(_draw("a", step), _draw("b", step)))["node"]
         leaders = links.groupBy(F.col("a").alias("node")).agg(lowest.alias("component"))
         merges.append(materialize(leaders))
-        contracted = _relabel(_relabel(links, "a", merges[-1]), "b", merges[-1])
-        links = materialize(contracted.where(F.col("a") != F.col("b")).distinct())
+        # Links run both ways, so the hubs are the same at either end.
+        hubs = HotKeys.of(links, ["a"])
+        for end in ("a", "b"):
+            links = _relabel(links, end, merges[-1], hubs)
+        links = materialize(links.where(F.col("a") != F.col("b")).distinct())
 
     components = merges.pop()
     while merges:
@@ -47,9 +50,11 @@ def _draw(node: str, step: int) -> Column:
     return F.struct(F.xxhash64(F.lit(step), node).alias("hash"), F.col(node).alias("node"))
 
 
-def _relabel(rows: DataFrame, name: str, components: DataFrame) -> DataFrame:
+def _relabel(
+    rows: DataFrame, name: str, components: DataFrame, hubs: HotKeys | None = None
+) -> DataFrame:
     labels = components.select(F.col("node").alias(name), F.col("component").alias("_label"))
-    joined = join_on(rows, labels, [name], "left")
+    joined = salted_join(rows, labels, [name], "left", spread_by=rows.columns, census=hubs)
     return joined.withColumn(name, F.coalesce("_label", name)).drop("_label")
 
 
@@ -67,6 +72,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, block_size: int = 2**1
     block = F.expr(f"monotonically_increasing_id() div {block_size}")
     blocks = materialize(in_order.withColumn("block", block))
     members = blocks.select(F.explode(F.array("a", "b")).alias("node"), "block")
+    hubs = HotKeys.of(members, ["node"])
 
     label = F.struct("distance", "source", "is_news", "found_in")
     start = {"distance": F.lit(0), "is_news": F.lit(True), "found_in": F.lit(-1).cast("bigint")}
@@ -74,7 +80,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, block_size: int = 2**1
     while True:
         best = labels.groupBy("node").agg(F.min(label).alias("label")).select("node", "label.*")
         best = materialize(best)
-        offers = join_on(members, best.where("is_news"), ["node"], "inner")
+        news = best.where("is_news")
+        offers = salted_join(members, news, ["node"], "inner", spread_by=["block"], census=hubs)
         seeds = materialize(offers.where(F.col("block") != F.col("found_in")).distinct())
         if seeds.isEmpty():
             return best.select("node", "distance", "source")

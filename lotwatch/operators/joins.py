@@ -2,7 +2,8 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from lotwatch.session import shuffle_partitions
 HOT_KEY_ROWS = 1_000
 # Keys beyond the busiest thousand each hold under 0.1% of the rows, and are joined unsalted.
 MAX_HOT_KEYS = 1_000
+# Salts land on partitions by chance, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 4
 
 
 def join_on(
@@ -32,6 +35,35 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of a table's busiest keys, by the number of salts that each is spread over.
+
+    The keys share a fixed budget of salts in proportion to their rows, which bounds the partners
+    that have to be repeated.
+    """
+
+    by_salts: Mapping[int, list[int]]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        counts = rows.groupBy(F.xxhash64(*keys)).agg(F.count("*").alias("size"))
+        busiest = counts.where(F.col("size") >= HOT_KEY_ROWS).orderBy(F.desc("size"))
+        sizes = dict(busiest.limit(MAX_HOT_KEYS).collect())
+        budget = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        rows_per_salt = sum(sizes.values()) / budget
+        by_salts = defaultdict(list)
+        for key_hash, size in sizes.items():
+            if size > rows_per_salt:
+                by_salts[2 ** math.ceil(math.log2(size / rows_per_salt))].append(key_hash)
+        return cls(by_salts)
+
+    def salts(self, keys: Sequence[str]) -> Column:
+        """The number of salts of a row's key, which is 1 unless the key is hot."""
+        hot = (F.when(F.xxhash64(*keys).isin(hashes), n) for n, hashes in self.by_salts.items())
+        return F.coalesce(*hot, F.lit(1))
+
+
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
@@ -39,47 +71,34 @@ def salted_join(
     how: str,
     *,
     spread_by: Sequence[Column | str],
-    census: DataFrame | None = None,
+    census: DataFrame | HotKeys | None = None,
     also: Column | None = None,
 ) -> DataFrame:
     """``join_on``, with the busiest keys of ``rows`` spread over all tasks.
 
-    The keys are counted at once, in ``census`` if that is a cheaper stand-in for ``rows``. Rows of
-    a hot key are salted by ``spread_by``, and only their partners in ``other`` are repeated. The
-    salt is a hash and not a random number, so a retried task sends each row to the same place.
+    Rows of a hot key are salted by ``spread_by``, and only their partners in ``other`` are
+    repeated. The salt is a hash and not a random number, so a retried task sends each row to the
+    same place.
+
+    The keys are counted when this is called. ``census`` may be a cheaper stand-in for ``rows``, or
+    an earlier count. It only decides how evenly the work is spread, and never the result.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of the other side")
     if rows.select(*keys).dtypes != other.select(*keys).dtypes:
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
 
-    tiers = _salt_tiers(rows if census is None else census, keys)
-    if not tiers:
+    if not isinstance(census, HotKeys):
+        census = HotKeys.of(rows if census is None else census, keys)
+    if not census.by_salts:
         return join_on(rows, other, keys, how, also)
 
-    hot = (F.when(F.xxhash64(*keys).isin(hashes), salts) for salts, hashes in tiers.items())
-    salts = F.coalesce(*hot, F.lit(1))
+    salts = census.salts(keys)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, repeated, [*keys, "_salt"], how, also).drop("_salt")
 
 
-def _salt_tiers(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
-    """The hashes of the hot keys, by the number of salts that they get.
-
-    The keys share a fixed budget in proportion to their rows, which bounds the repeated partners.
-    """
-    counts = rows.groupBy(F.xxhash64(*keys)).agg(F.count("*").alias("size"))
-    busiest = counts.where(F.col("size") >= HOT_KEY_ROWS).orderBy(F.desc("size"))
-    sizes = dict(busiest.limit(MAX_HOT_KEYS).collect())
-    rows_per_salt = sum(sizes.values()) / (4 * shuffle_partitions(rows.sparkSession))
-    tiers = defaultdict(list)
-    for key_hash, size in sizes.items():
-        if size > rows_per_salt:
-            tiers[2 ** math.ceil(math.log2(size / rows_per_salt))].append(key_hash)
-    return tiers
-
-
 def join_adjacent_day(
     rows: DataFrame,
     daily: DataFrame,

@@ -60,7 +60,9 @@ def name_matches(history: DataFrame, min_length: int = 8) -> DataFrame:
     codes_b = uses.dropna(subset="vendor_code").select(
         F.col("name").alias("name_b"), "vendor_code", F.lit(True).alias("shared")
     )
-    with_codes = join_on(pairs.where(confirmed), codes_a, ["name_a"], "inner")
+    with_codes = salted_join(
+        codes_a, pairs.where(confirmed), ["name_a"], "inner", spread_by=["vendor_code"]
+    )
     return (
         join_on(with_codes, codes_b, ["name_b", "vendor_code"], "left")
         .groupBy("name_a", "name_b", "rows_a", "rows_b")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotwatch import schemas
 from lotwatch.functions import codes
 from lotwatch.functions.text import fill_null
-from lotwatch.operators.joins import join_on
+from lotwatch.operators.joins import join_on, salted_join
 from lotwatch.operators.running import running_totals
 from lotwatch.scratch import materialize
 
@@ -73,7 +73,7 @@ def associations(history: DataFrame, min_share: Fraction = Fraction(1, 100)) ->
     # A rare defect is in no frequent set. Leaving it out keeps a busy vendor's basket small.
     common = sightings.groupBy("defect").count().where(F.col("count") >= needed)
     baskets = (
-        join_on(sightings, common, ["defect"], "left")
+        salted_join(sightings, common, ["defect"], "left", spread_by=basket)
         .groupBy(*basket)
         .agg(F.collect_list(F.when(F.isnotnull("count"), F.col("defect"))).alias("items"))
     )
