@@ -3,12 +3,13 @@
 from lotwatch.plans.audit import audit_lists, run_audit
 from lotwatch.plans.cycle import run_cycle
 from lotwatch.plans.load import LoadInputs, plan_load, run_load
-from lotwatch.settings import AuditSettings, LoadSettings
+from lotwatch.settings import AuditSettings, LoadSettings, ReportRules
 
 __all__ = [
     "AuditSettings",
     "LoadInputs",
     "LoadSettings",
+    "ReportRules",
     "audit_lists",
     "plan_load",
     "run_audit",

@@ -83,6 +83,11 @@ def _cycle(spark: SparkSession, args: Namespace) -> None:
     _hand_over(lists, args)
 
 
+def _ingest(spark: SparkSession, args: Namespace) -> None:
+    files = workbooks.list_folders(spark, {args.kind: args.folder})
+    _hand_over({f"{args.kind}_rows": workbooks.ingest(files, args.kind, args.output)}, args)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     query = ready_made_queries()[args.name]
     writes_tables = "output" in inspect.signature(query).parameters
@@ -136,9 +141,11 @@ def _parser() -> ArgumentParser:
     load = commands.add_parser("load", help="write the records that the history lacks")
     audit = commands.add_parser("audit", help="write the six lists of what to inspect next")
     cycle = commands.add_parser("cycle", help="load, append to the history, and audit")
+    ingest = commands.add_parser("ingest", help="turn a folder of workbooks into one table")
     query = commands.add_parser("query", help="run a ready-made query over a data folder")
 
-    for command, run in ((load, _load), (audit, _audit), (cycle, _cycle), (query, _query)):
+    jobs = {load: _load, audit: _audit, cycle: _cycle, ingest: _ingest, query: _query}
+    for command, run in jobs.items():
         command.set_defaults(run=run)
         command.add_argument("--output", required=True, help="folder for the job's tables")
         command.add_argument("--csv", action="store_true", help="also write the results as CSV")
@@ -159,6 +166,8 @@ def _parser() -> ArgumentParser:
     cycle.add_argument(
         "--load-number", type=int, required=True, help="rises per delivery; repeat it to restart"
     )
+    ingest.add_argument("kind", choices=workbooks.LAYOUTS)
+    ingest.add_argument("--folder", required=True, help="the XLSX files")
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="see 'list'")
     query.add_argument("--data", required=True, help="folder that holds the input tables")
     return parser

@@ -1,6 +1,6 @@
 """The vocabulary of inspection records: results, sources, defects and dispositions."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -67,8 +67,8 @@ def is_first_inspection() -> Column:
     return not_in(F.col("re_inspection"), ["Yes"])
 
 
-def is_usable_report() -> Column:
-    return F.col("current_phase").isin(*USABLE_PHASES)
+def is_usable_report(phases: Collection[str] = USABLE_PHASES) -> Column:
+    return F.col("current_phase").isin(list(phases))
 
 
 def verdict(accepts: Column, needed: int) -> Column:
@@ -85,8 +85,8 @@ def recode_result(result: Column) -> Column:
     return recode(result, EXPORT_RESULTS)
 
 
-def recode_disposition(disposition: Column) -> Column:
-    return recode(disposition, DISPOSITIONS, UNKNOWN_DISPOSITION)
+def recode_disposition(disposition: Column, known: Mapping[str, str] = DISPOSITIONS) -> Column:
+    return recode(disposition, known, UNKNOWN_DISPOSITION)
 
 
 def division_number(division: Column | str) -> Column:
@@ -99,15 +99,17 @@ def code_unless_accepted(reject_code: Column, results: Column) -> Column:
     return F.when(not_in(results, [ACCEPTED]), reject_code)
 
 
-def defect_category(text: Column) -> Column:
+def defect_category(text: Column, keywords: Mapping[str, str] = DEFECT_KEYWORDS) -> Column:
     """The most serious category that the text names, or null. Case matters."""
-    return F.coalesce(*(F.when(text.contains(word), to) for word, to in DEFECT_KEYWORDS.items()))
+    named = (F.when(text.contains(word), category) for word, category in keywords.items())
+    return F.coalesce(*named, F.lit(None))
 
 
-def canonical_defect(code: Column | str) -> Column:
+def canonical_defect(code: Column | str, keywords: Mapping[str, str] = DEFECT_KEYWORDS) -> Column:
     """Reduce each line of a defect code to its category. Lines that name none stay."""
-    lines = F.transform(F.split(code, "\n"), lambda line: F.coalesce(defect_category(line), line))
-    return F.array_join(lines, "\n")
+    lines = F.split(code, "\n")
+    reduced = F.transform(lines, lambda line: F.coalesce(defect_category(line, keywords), line))
+    return F.array_join(reduced, "\n")
 
 
 def defect_name(reject_code: Column | str) -> Column:

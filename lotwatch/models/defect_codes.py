@@ -65,5 +65,5 @@ def train_and_classify(reports: DataFrame, cutoff: date, output: str) -> DataFra
             {"predicted": nothing.cast("string"), "confidence": nothing.cast("double")}
         )
     model = train(examples)
-    publish(examples.sparkSession, output, "defect_code_model", model.save)
+    publish(examples.sparkSession, output, {"defect_code_model": model.save})
     return classify(model, others)

@@ -102,6 +102,6 @@ def train_and_score(inspections: DataFrame, cutoff: date, output: str) -> DataFr
     """Save ``reject_risk_model`` as learned before ``cutoff``, and score the inspections since."""
     examples = materialize(with_track_records(inspections).select("seq", _DAY, "results", *_COUNTS))
     model = train(examples.where(F.col(_DAY) < cutoff))
-    publish(examples.sparkSession, output, "reject_risk_model", model.save)
+    publish(examples.sparkSession, output, {"reject_risk_model": model.save})
     scored = score(model, examples.where(F.col(_DAY) >= cutoff))
     return scored.select("seq", is_rejected().alias("rejected"), "risk")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from lotwatch.session import shuffle_partitions
 
+# The part of a table in which hot keys are looked for. The join itself always gets every row.
+CENSUS_SHARE = 0.02
 # A key with fewer rows is never worth salting.
 HOT_KEY_ROWS = 1_000
 # Keys beyond the busiest thousand each hold under 0.1% of the rows, and are joined unsalted.
@@ -47,7 +49,9 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        counts = rows.groupBy(F.xxhash64(*keys)).agg(F.count("*").alias("size"))
+        """Estimate them, as Spark estimates range bounds, so that rare keys cost no shuffle."""
+        size = (F.count("*") / CENSUS_SHARE).alias("size")
+        counts = rows.sample(CENSUS_SHARE, seed=0).groupBy(F.xxhash64(*keys)).agg(size)
         busiest = counts.where(F.col("size") >= HOT_KEY_ROWS).orderBy(F.desc("size"))
         sizes = dict(busiest.limit(MAX_HOT_KEYS).collect())
         budget = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)

@@ -12,7 +12,7 @@ from lotwatch.functions.predicates import matches, not_in
 from lotwatch.functions.text import concat_strict, pad_item, strip
 from lotwatch.operators.columns import column, drop_required, stack
 from lotwatch.operators.joins import salted_join
-from lotwatch.settings import LoadSettings
+from lotwatch.settings import LoadSettings, ReportRules
 from lotwatch.sources import workbooks
 from lotwatch.sources.tables import read_input, write_tables
 
@@ -93,14 +93,15 @@ def loaded_ids(history: DataFrame, settings: LoadSettings) -> DataFrame:
     return history.where(from_load & in_period & F.col("id").isNotNull()).select("id").distinct()
 
 
-def clean_reports(reports: DataFrame) -> DataFrame:
+def clean_reports(reports: DataFrame, rules: ReportRules) -> DataFrame:
     """The defect reports that count, with standard codes and the comment that records carry."""
-    usable = schemas.REPORT_SHEET.conform(reports).where(codes.is_usable_report())
+    usable = schemas.REPORT_SHEET.conform(reports).where(codes.is_usable_report(rules.phases))
+    disposition = codes.recode_disposition(F.col("disposition_type"), rules.dispositions)
     standard = usable.select(
         "ncmr_number",
         "description",
-        codes.canonical_defect("defect_code").alias("defect_code"),
-        codes.recode_disposition(F.col("disposition_type")).alias("disposition_type"),
+        codes.canonical_defect("defect_code", rules.keywords).alias("defect_code"),
+        disposition.alias("disposition_type"),
         "current_phase",
     )
     comment = concat_strict("ncmr_number", "disposition_type", "defect_code", separator=",")
@@ -120,7 +121,7 @@ def with_reports(
     rows: DataFrame, reports: DataFrame, settings: LoadSettings, census: DataFrame | None = None
 ) -> DataFrame:
     """Each export row once per usable report that it cites, or once without any."""
-    reports = clean_reports(reports)
+    reports = clean_reports(reports, settings.report_rules)
     if not settings.match_unnumbered_reports:
         reports = reports.where(F.isnotnull("ncmr_number"))
     # Most inspections cite no report, which makes null the hottest key of this join.

@@ -22,7 +22,7 @@ def _run_load(
 
 def clean_ncmr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The defect reports that count, with standard disposition, category and comment."""
-    return load.clean_reports(read_reports(spark, data_dir))
+    return load.clean_reports(read_reports(spark, data_dir), SITE_LOAD.report_rules)
 
 
 def new_inspections(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,8 +1,26 @@
 """Parameters of the load and the audit. No result depends on the clock."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
+from lotwatch.functions import codes
+
+
+@dataclass(frozen=True)
+class ReportRules:
+    """How defect reports are read.
+
+    Attributes:
+        phases: Workflow phases in which a report counts.
+        keywords: Keyword in a defect code and its category, most serious first.
+        dispositions: Disposition as reported and as recorded; all others become unknown.
+    """
+
+    phases: tuple[str, ...] = codes.USABLE_PHASES
+    keywords: Mapping[str, str] = field(default_factory=codes.DEFECT_KEYWORDS.copy)
+    dispositions: Mapping[str, str] = field(default_factory=codes.DISPOSITIONS.copy)
+
 
 @dataclass(frozen=True)
 class LoadSettings:
@@ -16,6 +34,7 @@ class LoadSettings:
         item_width: All-digit item numbers are zero-padded to this length.
         match_unnumbered_reports: Whether an inspection that cites no defect report is paired with
             every report that has no number.
+        report_rules: How defect reports are read.
     """
 
     start_date: date
@@ -24,6 +43,7 @@ class LoadSettings:
     excluded_inspectors: str | None = None
     item_width: int = 5
     match_unnumbered_reports: bool = True
+    report_rules: ReportRules = field(default_factory=ReportRules)
 
 
 @dataclass(frozen=True)

@@ -36,7 +36,8 @@ def write_csv(rows: DataFrame, output: str, name: str) -> str:
     """
     nested = {field: F.to_json(column(field)) for field, kind in rows.dtypes if "<" in kind}
     writer = rows.withColumns(nested).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    return publish(rows.sparkSession, output, name, writer.csv)
+    publish(rows.sparkSession, output, {name: writer.csv})
+    return f"{output}/{name}"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

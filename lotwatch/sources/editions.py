@@ -6,40 +6,41 @@ the old one readable, and a run may read what it replaces. The old edition is ke
 """
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from datetime import UTC, datetime
+from functools import partial
+from itertools import product
 
 from pyspark.sql import SparkSession
 
 from lotwatch.scratch import hadoop_path
+from lotwatch.session import run_together
 
 
 def publish(
     spark: SparkSession,
     output: str,
-    name: str,
-    write: Callable[[str], None],
-    parts: Collection[str] | None = None,
-) -> str:
-    """Have ``write`` create a folder, make that the result ``name``, and return the result's path.
-
-    With ``parts``, only those subfolders are replaced. One that ``write`` does not create is left
-    out of the result.
+    writers: Mapping[str, Callable[[str], None]],
+    parts: Collection[str] = ("",),
+) -> None:
+    """Have each writer create a folder, side by side, and make those the results of their names.
+
+    No result is replaced until all are written. With ``parts``, only those subfolders of a result
+    are replaced, and one that the writer does not create is left out.
     """
-    if not name.isidentifier():
-        raise ValueError(f"not a table name: {name!r}")
-    path = f"{output}/{name}"
-    if not _exists(spark, path):
-        write(path)
-        return path
-
-    edition = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    draft, superseded = f"{output}/_drafts/{edition}", f"{output}/_superseded/{edition}"
-    write(draft)
-    for part in [""] if parts is None else parts:
-        _move(spark, f"{path}/{part}", f"{superseded}/{part}")
-        _move(spark, f"{draft}/{part}", f"{path}/{part}")
-    return path
+    for name in writers:
+        if not name.isidentifier():
+            raise ValueError(f"not a table name: {name!r}")
+    edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    drafts, superseded = f"{output}/_drafts/{edition}", f"{output}/_superseded/{edition}"
+    replaced = [name for name in writers if _exists(spark, f"{output}/{name}")]
+
+    # A first edition is written in place, which spares object stores a copy.
+    targets = {name: f"{drafts if name in replaced else output}/{name}" for name in writers}
+    run_together(spark, [partial(write, targets[name]) for name, write in writers.items()])
+    for name, part in product(replaced, parts):
+        _move(spark, f"{output}/{name}/{part}", f"{superseded}/{name}/{part}")
+        _move(spark, f"{drafts}/{name}/{part}", f"{output}/{name}/{part}")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

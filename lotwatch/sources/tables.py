@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch import schemas
 from lotwatch.schemas import Schema
-from lotwatch.session import run_together
 from lotwatch.sources.editions import publish
 
 
@@ -34,20 +33,18 @@ read_family_map = partial(read_input, schema=schemas.FAMILY_MAP)
 read_workbooks = partial(read_input, schema=schemas.WORKBOOKS)
 
 
-def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
-    """Write the table ``name`` in the output folder, replacing its last edition, and read it back.
+def write_tables(tables: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
+    """Write tables under their names, replacing their last editions, and read them back.
 
-    Nothing else in the folder is touched. An empty result is written with its types.
+    Nothing else in the output folder is touched. An empty result is written with its types.
     """
-    path = publish(rows.sparkSession, output, name, rows.write.parquet)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = next(iter(tables.values())).sparkSession
+    publish(spark, output, {name: rows.write.parquet for name, rows in tables.items()})
+    return {name: _read_back(rows, f"{output}/{name}") for name, rows in tables.items()}
 
 
-def write_tables(tables: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
-    """``write_table`` for several results, side by side."""
-    spark = next(iter(tables.values())).sparkSession
-    writes = [partial(write_table, rows, output, name) for name, rows in tables.items()]
-    return dict(zip(tables, run_together(spark, writes), strict=True))
+def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
+    return write_tables({name: rows}, output)[name]
 
 
 def write_days(
@@ -55,6 +52,9 @@ def write_days(
 ) -> DataFrame:
     """Replace the given days of a table that has one folder per day, and read all of it back."""
     writer = rows.hint("rebalance", by).write.partitionBy(by)
-    folders = [f"{by}={day}" for day in days]
-    path = publish(rows.sparkSession, output, name, writer.parquet, folders)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    publish(rows.sparkSession, output, {name: writer.parquet}, [f"{by}={day}" for day in days])
+    return _read_back(rows, f"{output}/{name}").select(*rows.columns)
+
+
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -51,6 +51,16 @@ def test_cycle_from_folders_of_workbooks(spark, empty_dir, tmp_path, output):
     assert values(spark.read.parquet(f"{output}/product_family")) == [("GLOVESV", "N")]
 
 
+def test_ingest_accounts_for_every_file_in_the_folder(spark, tmp_path, output):
+    folder = tmp_path / "delivered"
+    folder.mkdir()
+    (folder / "map.xlsx").write_bytes(workbook([["Material Number", "Product Family"], [7, "A"]]))
+    (folder / "hollow.xlsx").touch()
+    main(["ingest", "family", "--folder", str(folder), "--output", output, "--csv"], spark)
+    assert values(spark.read.parquet(f"{output}/family_rows"), "material_number") == ["7"]
+    assert values(spark.read.parquet(f"{output}/family_quarantine"), "file_name") == ["hollow.xlsx"]
+
+
 def test_wrong_table_stops_with_a_plain_message(spark, empty_dir, output, capsys):
     wrong = ["--reports", f"{empty_dir}/{schemas.FAMILY_MAP.name}.parquet"]
     with pytest.raises(SystemExit, match="1"):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lotwatch import LoadInputs, LoadSettings, plan_load, run_cycle, run_load, schemas
 from lotwatch.plans import cycle
 from lotwatch.plans.load import loaded_ids
-from lotwatch.settings import SITE_AUDIT
+from lotwatch.settings import SITE_AUDIT, ReportRules
 from tests.support import days_ago, history, table, values
 
 SETTINGS = LoadSettings(date(2022, 1, 1), 10, excluded_ids=(99,), excluded_inspectors="Guest|Temp")
@@ -75,6 +75,17 @@ def test_reports_are_attached_and_passes_lose_the_code(spark):
     ]
 
 
+def test_a_site_can_read_reports_by_its_own_rules(spark):
+    rules = ReportRules(phases=("Closed",), keywords={"Leak": "Seal"}, dispositions={})
+    reports = [
+        {"ncmr_number": "N1", "defect_code": "Visual Leak", "current_phase": phase}
+        for phase in ("Closed", "Completed")
+    ]
+    settings = replace(SETTINGS, report_rules=rules)
+    result = load(spark, settings, exports=[{"ncmr_number": "N1"}], reports=reports)
+    assert values(result.records, "comments") == ["N1,unknown,Seal"]
+
+
 @pytest.mark.parametrize(("matching", "codes"), [(True, ["a", "b"]), (False, [None])])
 def test_reports_without_a_number(spark, matching, codes):
     settings = replace(SETTINGS, match_unnumbered_reports=matching)

@@ -12,7 +12,7 @@ from lotwatch.schemas import Schema
 from lotwatch.scratch import materialize, shared_folder
 from lotwatch.sources.batches import BatchTable
 from lotwatch.sources.csv_files import read_csv, write_csv
-from lotwatch.sources.tables import write_table
+from lotwatch.sources.tables import write_table, write_tables
 from tests.support import assert_same_rows, configured, table, values
 
 ENTRIES = Schema("entries", {"key": "string", "value": "bigint"}, ())
@@ -32,13 +32,20 @@ def test_writing_a_table_leaves_the_rest_of_the_folder_alone(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
-def test_table_can_be_derived_from_its_last_edition_which_a_failure_leaves_in_place(spark, output):
+def test_table_can_be_derived_from_its_last_edition_which_is_kept(spark, output):
     first = write_table(entries(spark, ("a", 1)), output, "entries")
-    with pytest.raises(Exception, match="made-up failure"):
-        write_table(first.where(F.raise_error("made-up failure").isNull()), output, "entries")
     second = write_table(first.withColumn("value", F.col("value") + 1), output, "entries")
     assert values(second) == [("a", 2)]
-    assert values(spark.read.parquet(f"{output}/_superseded/entries-*")) == [("a", 1)]
+    assert values(spark.read.parquet(f"{output}/_superseded/*/entries")) == [("a", 1)]
+
+
+def test_no_table_is_replaced_if_one_fails(spark, output):
+    old, new = entries(spark, ("a", 1)), entries(spark, ("a", 2))
+    write_tables({"sound": old, "broken": old}, output)
+    failing = new.where(F.raise_error("made-up failure").isNull())
+    with pytest.raises(Exception, match="made-up failure"):
+        write_tables({"sound": new, "broken": failing}, output)
+    assert values(spark.read.parquet(f"{output}/sound", f"{output}/broken")) == [("a", 1)] * 2
 
 
 def test_repeated_batch_is_skipped(spark, output):

@@ -116,6 +116,13 @@ def test_rows_set_aside_are_kept(spark, output, empty_dir, tmp_path):
     assert values(load.quarantine.read(), "inspection_number") == [100_001]
 
 
+def test_stream_without_its_checkpoint_does_not_skip_batches_silently(spark, output, empty_dir):
+    job = StaleItems(spark, output, SITE_AUDIT)
+    job.table.commit(spark.range(1), batch=7)
+    with pytest.raises(StreamingQueryException, match="ahead of its stream's checkpoint"):
+        job.catch_up(read_stream(spark, f"{empty_dir}/{HISTORY.name}.parquet", HISTORY))
+
+
 def test_stream_of_the_wrong_table_is_refused(spark, empty_dir):
     with pytest.raises(MissingColumnsError, match="inspection_number"):
         read_stream(spark, f"{empty_dir}/{HISTORY.name}.parquet", EXPORTS)
