@@ -1,5 +1,6 @@
 """Calendar arithmetic. Nothing here passes through a timestamp, so time zones do not matter."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
@@ -35,3 +36,21 @@ def month_number(day: Column | str) -> Column:
 def month_from_number(number: Column | str) -> Column:
     """The first day of the month with that ``month_number``."""
     return F.add_months(F.lit(date(1970, 1, 1)), number)
+
+
+@dataclass(frozen=True)
+class DateBuckets:
+    """Turns "from ``before`` days earlier to ``after`` days later" into an equality to join on.
+
+    If a day lies in that range around another, its bucket is among the other's two at most.
+    """
+
+    before: int
+    after: int
+
+    def of(self, day: Column | str) -> Column:
+        return F.floor(F.unix_date(day) / (self.before + self.after + 1))
+
+    def around(self, day: Column | str) -> Column:
+        first, last = F.date_sub(day, self.before), F.date_add(day, self.after)
+        return F.sequence(self.of(first), self.of(last))

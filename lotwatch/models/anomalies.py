@@ -4,7 +4,8 @@ Each record is compared with the *other* records of its group, so that it cannot
 group's own average. Everything rests on counts and sums, which combine before any shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,25 +29,39 @@ def _signed_log(value: Column) -> Column:
     return F.signum(value) * F.log1p(F.abs(value.cast("double")))
 
 
-def _moments(records: DataFrame, keys: Sequence[str], level: str) -> DataFrame:
-    return records.groupBy(*keys).agg(
-        *(
-            F.struct(
-                F.count(name).alias("count"),
-                F.sum(name).alias("sum"),
-                F.sum(F.col(name) * F.col(name)).alias("squares"),
-            ).alias(f"{name}_at_{level}")
-            for name in _AMOUNTS
-        )
+def _usual_amounts(records: DataFrame) -> DataFrame:
+    """Per vendor and item: each amount's count, sum and squares, or the vendor's if it has few."""
+
+    def sums(name: str, terms: Mapping[str, Column]) -> Column:
+        return F.struct(*(F.sum(term).alias(part) for part, term in terms.items())).alias(name)
+
+    def of_rows(name: str) -> Column:
+        value = F.col(name)
+        counted = value.isNotNull().cast("int")
+        return sums(name, {"count": counted, "sum": value, "squares": value * value})
+
+    def of_items(name: str) -> Column:
+        return sums(f"vendor_{name}", {p: F.col(name)[p] for p in ("count", "sum", "squares")})
+
+    items = records.where(F.isnotnull("vendor_code")).groupBy(*_SOURCE).agg(*map(of_rows, _AMOUNTS))
+    vendors = items.groupBy(*_VENDOR).agg(*map(of_items, _AMOUNTS))
+    chosen = (
+        F.when(F.col(name)["count"] > _MIN_OTHERS, F.col(name))
+        .otherwise(F.col(f"vendor_{name}"))
+        .alias(f"usual_{name}")
+        for name in _AMOUNTS
     )
+    return salted_join(
+        items, vendors, _VENDOR, "left", spread_by=["item_number"], census=records
+    ).select(*_SOURCE, *chosen)
 
 
-def _deviation(name: str, level: str) -> Column:
+def _deviation(name: str) -> Column:
     """Standard deviations between an amount and the mean of the others; null if they are few."""
-    value, moments = F.col(name), F.col(f"{name}_at_{level}")
-    others = F.when(moments["count"] > _MIN_OTHERS, moments["count"] - 1)
-    mean = (moments["sum"] - value) / others
-    variance = (moments["squares"] - value * value) / others - mean * mean
+    value, usual = F.col(name), F.col(f"usual_{name}")
+    others = F.when(usual["count"] > _MIN_OTHERS, usual["count"] - 1)
+    mean = (usual["sum"] - value) / others
+    variance = (usual["squares"] - value * value) / others - mean * mean
     return F.abs(value - mean) / F.sqrt(variance + _MIN_SPREAD**2)
 
 
@@ -102,17 +117,10 @@ def unusual_records(history: DataFrame, flag_at: float = 4.0) -> DataFrame:
             normalize_key("inspector").alias("inspector"),
         )
     )
-    usual = {
-        _SOURCE: _moments(records.dropna(subset=list(_SOURCE)), _SOURCE, "source"),
-        _VENDOR: _moments(records.dropna(subset=list(_VENDOR)), _VENDOR, "vendor"),
-        **{(*_VENDOR, name): _rarities(records, name) for name in _CHOICES},
-    }
+    look_up = partial(salted_join, how="left", spread_by=["seq"], census=records)
     compared = records
-    for keys, table in usual.items():
-        compared = salted_join(compared, table, keys, "left", spread_by=["seq"], census=records)
-
-    deviations = {
-        f"{name}_score": F.coalesce(_deviation(name, "source"), _deviation(name, "vendor"))
-        for name in _AMOUNTS
-    }
+    for name in _CHOICES:
+        compared = look_up(compared, _rarities(records, name), [*_VENDOR, name])
+    compared = look_up(compared, _usual_amounts(records), _SOURCE)
+    deviations = {f"{name}_score": _deviation(name) for name in _AMOUNTS}
     return _combine(compared.withColumns(deviations), flag_at)

@@ -3,10 +3,12 @@
 A reject (1) or pass (0) is modelled as the overall rate plus a vendor effect plus an inspector
 effect, fitted by ridge regression. Given the inspectors' effects, each vendor's has a closed form.
 Putting that in leaves a linear system in the inspectors alone, which conjugate gradients solve.
-All vectors are tables; only two sums per step leave the cluster.
+All vectors are tables; only three numbers per step leave the cluster.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.codes import is_rejected
@@ -29,17 +31,16 @@ def _solve(cells: DataFrame, state: DataFrame, penalty: float, tolerance: float)
     """Add the ``effect`` that removes each inspector's ``residual``.
 
     This is the preconditioned iteration of Chronopoulos and Gear (1989), which needs one matrix
-    product and one set of sums per step.
+    product and one set of sums per step. The probe is the change that would remove a residual if
+    the vendors' effects stood still; its ``response`` is how much it really removes.
     """
-    diagonal: Column = F.col("inspections") + penalty
-    probe = F.col("residual") / diagonal
-    state = state.withColumns(dict.fromkeys(("effect", "direction", "pushed"), F.lit(0.0)))
-    last_size = step = None
+    probe = F.col("residual") / (F.col("inspections") + penalty)
+    start = dict.fromkeys(("effect", "direction", "direction_response"), F.lit(0.0))
+    state = state.withColumns(start)
+    last_size, step = math.inf, 1.0
     while True:
-        probes = state.select("inspector", probe.alias("probe"))
-        excess = join_on(cells, probes, ["inspector"], "inner").withColumn(
-            "excess", F.col("n") * F.col("probe")
-        )
+        probed = join_on(cells, state.withColumn("probe", probe), ["inspector"], "inner")
+        excess = probed.withColumn("excess", F.col("n") * F.col("probe"))
         state = materialize(
             state.join(_absorbed(cells, excess, penalty), "inspector")
             .withColumn("response", F.col("residual") - F.col("absorbed"))
@@ -48,20 +49,19 @@ def _solve(cells: DataFrame, state: DataFrame, penalty: float, tolerance: float)
         size, curvature, largest = state.agg(
             F.sum(probe * F.col("residual")), F.sum(probe * F.col("response")), F.max(F.abs(probe))
         ).first()
-        if not largest or largest < tolerance:
+        if largest is None or largest <= tolerance:
             return state
 
-        keep = size / last_size if last_size else 0.0
-        step = size / (curvature - keep * size / step if keep else curvature)
-        last_size = size
-        direction = probe + keep * F.col("direction")
-        pushed = F.col("response") + keep * F.col("pushed")
+        momentum, last_size = size / last_size, size
+        step = size / (curvature - momentum * size / step)
+        direction = probe + momentum * F.col("direction")
+        direction_response = F.col("response") + momentum * F.col("direction_response")
         state = state.withColumns(
             {
                 "direction": direction,
-                "pushed": pushed,
+                "direction_response": direction_response,
                 "effect": F.col("effect") + step * direction,
-                "residual": F.col("residual") - step * pushed,
+                "residual": F.col("residual") - step * direction_response,
             }
         )
 

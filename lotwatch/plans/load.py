@@ -12,6 +12,7 @@ from lotwatch.functions.predicates import matches, not_in
 from lotwatch.functions.text import concat_strict, pad_item, strip
 from lotwatch.operators.columns import column, drop_required, stack
 from lotwatch.operators.joins import salted_join
+from lotwatch.scratch import materialize
 from lotwatch.settings import LoadSettings, ReportRules
 from lotwatch.sources import workbooks
 from lotwatch.sources.tables import read_input, write_tables
@@ -49,7 +50,7 @@ class LoadInputs:
         """Decode the ``status``, ``ncmr`` and ``offline`` files, each of them once."""
         sheets = workbooks.read_sheets(files, ("status", "ncmr", "offline"))
         return cls(
-            exports=sheets["status"].rows.select(*schemas.EXPORT_SHEET.columns),
+            exports=materialize(sheets["status"].rows.select(*schemas.EXPORT_SHEET.columns)),
             reports=sheets["ncmr"].rows,
             offline=sheets["offline"].rows.drop(*workbooks.ORIGIN_COLUMNS),
             workbook_quarantine=stack(sheet.quarantine for sheet in sheets.values()),

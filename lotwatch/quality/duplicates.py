@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.codes import is_accepted, is_from_system
-from lotwatch.functions.dates import days_between
+from lotwatch.functions.dates import DateBuckets, days_between
 from lotwatch.operators.joins import join_on, salted_join
 from lotwatch.plans.history import (
     NO_ITEM,
@@ -47,8 +47,7 @@ def cross_source_duplicates(history: DataFrame, within_days: int = 3) -> DataFra
     an offline row sees a handful of candidates however often its lot was inspected.
     """
     lot = ("lot_number", *PAIR)
-    day = F.unix_date("inspection_date")
-    bucket_days = 2 * within_days + 1
+    buckets = DateBuckets(before=within_days, after=within_days)
 
     def traceable(rows: DataFrame) -> DataFrame:
         known = F.isnotnull("lot_number") & (F.col("item_number") != NO_ITEM)
@@ -56,15 +55,14 @@ def cross_source_duplicates(history: DataFrame, within_days: int = 3) -> DataFra
 
     system_days = (
         traceable(history.where(is_from_system()))
-        .groupBy(*lot, day.alias("system_day"))
+        .groupBy(*lot, F.col("inspection_date").alias("system_date"))
         .agg(F.min("seq").alias("qim_seq"), F.min_by(is_accepted(), "seq").alias("passed"))
-        .withColumn("bucket", F.floor(F.col("system_day") / bucket_days))
+        .withColumn("bucket", buckets.of("system_date"))
     )
-    first, last = (F.floor((day + shift) / bucket_days) for shift in (-within_days, within_days))
     offline = traceable(history.where(~is_from_system()))
-    bucketed = offline.withColumn("bucket", F.explode(F.sequence(first, last)))
+    bucketed = offline.withColumn("bucket", F.explode(buckets.around("inspection_date")))
 
-    apart = F.abs(day - F.col("system_day")).cast("bigint")
+    apart = F.abs(days_between("system_date", "inspection_date"))
     same = is_accepted() == F.col("passed")
     match = F.struct(apart.alias("days_apart"), "qim_seq", same.alias("same_results"))
     return (

@@ -1,10 +1,10 @@
 """Following a reject outward: nearby deliveries, related lots and re-inspections."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions import codes
-from lotwatch.functions.dates import days_between
+from lotwatch.functions.dates import DateBuckets, days_between
 from lotwatch.functions.text import normalize_key, strip
 from lotwatch.operators.graphs import nearest_sources
 from lotwatch.operators.joins import join_adjacent_day, salted_join
@@ -13,35 +13,39 @@ from lotwatch.operators.joins import join_adjacent_day, salted_join
 def reject_exposure(history: DataFrame, reject_code: str, within_days: int = 30) -> DataFrame:
     """Released deliveries near a day on which their item and vendor were rejected for that code.
 
-    Days are compared with days and only then joined to deliveries, never deliveries with rejects.
+    Each reject day is listed under the date buckets that it reaches into. A delivery looks up the
+    one short list of its own bucket, so deliveries are never paired with rejects.
     """
     source = ["vendor_code", "item_number"]
-    place = [*source, "inspection_date"]
-    rows = history.dropna(subset=place).withColumn("item_number", normalize_key("item_number"))
-    is_released = F.col("results").isin(codes.ACCEPTED, *codes.EXEMPT_RESULTS)
-    is_reject = codes.is_rejected_for(reject_code)
+    complete = history.dropna(subset=[*source, "inspection_date"])
+    rows = complete.withColumn("item_number", normalize_key("item_number"))
+    buckets = DateBuckets(before=within_days, after=within_days)
+    listed = (
+        rows.where(codes.is_rejected_for(reject_code))
+        .select(*source, "inspection_date")
+        .distinct()
+        .withColumn("bucket", F.explode(buckets.around("inspection_date")))
+        .groupBy(*source, "bucket")
+        .agg(F.collect_list("inspection_date").alias("reject_dates"))
+    )
+
+    def with_distance(day: Column) -> Column:
+        return F.struct(F.abs(F.datediff(day, "inspection_date")).alias("apart"), day.alias("day"))
 
-    day = F.unix_date("inspection_date")
-    timeline = Window.partitionBy(*source).orderBy(day)
-    so_far = timeline.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    ahead = timeline.rangeBetween(Window.currentRow, within_days)
-    around = timeline.rangeBetween(-within_days, within_days)
-    earlier, later = F.max("reject_day").over(so_far), F.min("reject_day").over(ahead)
-    nearest = F.when(later - day < day - earlier, later).otherwise(F.coalesce(earlier, later))
-    exposed_days = (
-        rows.where(is_released | is_reject)
-        .groupBy(*place)
-        .agg(F.max(F.when(is_reject, day)).alias("reject_day"))
+    measured = F.transform("reject_dates", with_distance)
+    released = rows.where(F.col("results").isin(codes.ACCEPTED, *codes.EXEMPT_RESULTS))
+    bucketed = released.withColumn("bucket", buckets.of("inspection_date"))
+    return (
+        salted_join(bucketed, listed, [*source, "bucket"], "inner", spread_by=["seq"])
+        .withColumn("near", F.filter(measured, lambda reject: reject["apart"] <= within_days))
+        .where(F.size("near") > 0)
         .select(
-            *place,
-            F.count("reject_day").over(around).alias("reject_days"),
-            F.date_from_unix_date(nearest).alias("nearest_reject_date"),
+            "seq",
+            F.size("near").cast("bigint").alias("reject_days"),
+            F.array_min("near")["day"].alias("nearest_reject_date"),
+            "shipping_destination",
+            "qty_ea",
         )
-        .where(F.col("reject_days") > 0)
-    )
-    exposed = salted_join(rows.where(is_released), exposed_days, place, "inner", spread_by=["seq"])
-    return exposed.select(
-        "seq", "reject_days", "nearest_reject_date", "shipping_destination", "qty_ea"
     )
 
 

@@ -28,6 +28,7 @@ _ROWS_PER_BATCH = 10_000
 
 # Built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+_ESCAPE = re.compile("_x(00[0-9A-Fa-f]{2})_")
 
 # A cell's text, and whether it is a date cell.
 Cell = tuple[str, bool]
@@ -120,8 +121,13 @@ def _elements(package: ZipFile, part: str | None, tag: str) -> Iterator[ElementT
 
 def _text(item: ElementTree.Element) -> str:
     """The runs of a string, without phonetic hints and with ``_x000D_`` escapes resolved."""
-    text = "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
-    return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text)
+    text = ""
+    for part in item:
+        if part.tag.endswith("}t"):
+            text += _ESCAPE.sub(lambda escape: chr(int(escape[1], 16)), part.text or "")
+        elif part.tag.endswith(("}r", "}is")):
+            text += _text(part)
+    return text
 
 
 def _date_styles(package: ZipFile, part: str | None) -> set[str]:
@@ -148,8 +154,8 @@ def _cell(
 ) -> Cell:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
-        return "".join(map(_text, cell)), False
-    value = cell.findtext("{*}v")
+        return _text(cell), False
+    value = cell.findtext(cell.tag.removesuffix("c") + "v")
     if not value:
         return "", False
     if kind == "s":

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotwatch import schemas
 from lotwatch.functions import codes
-from lotwatch.functions.dates import days_between
+from lotwatch.functions.dates import DateBuckets, days_between
 from lotwatch.functions.text import normalize_key, pad_item
 from lotwatch.operators.columns import stack
 from lotwatch.operators.joins import salted_join
@@ -221,14 +221,10 @@ class ReportMatches(StreamJob):
 
     def _pair(self, failures: DataFrame, reports: DataFrame) -> DataFrame:
         """Meet in date buckets, so that a much-cited number is not compared across all time."""
-
-        def bucket(day: Column | str) -> Column:
-            return F.floor(F.unix_date(day) / (self.within_days + 1))
-
-        reach = F.sequence(bucket(F.date_sub("opened_on", self.within_days)), bucket("opened_on"))
+        buckets = DateBuckets(before=self.within_days, after=0)
         return salted_join(
-            failures.withColumn("bucket", bucket("failed_on")),
-            reports.select(*self._report, F.explode(reach).alias("bucket")),
+            failures.withColumn("bucket", buckets.of("failed_on")),
+            reports.select(*self._report, F.explode(buckets.around("opened_on")).alias("bucket")),
             ["ncmr_number", "bucket"],
             "left",
             spread_by=self.keys,

@@ -1,6 +1,6 @@
 """The upkeep jobs over a data folder, with the site's standing parameters."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +68,6 @@ def item_status_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store, for every finished month since loading began, each vendor's cleared and idle items."""
-    last_month_end = date.fromordinal(SITE_AUDIT.as_of.replace(day=1).toordinal() - 1)
+    last_month_end = SITE_AUDIT.as_of.replace(day=1) - timedelta(days=1)
     history, output = read_history(spark, data_dir), output_folder(spark, output)
     return backfill(history, output, SITE_LOAD.start_date, last_month_end, SITE_AUDIT)
