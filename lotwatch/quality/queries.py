@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.operators.profile import profile
-from lotwatch.quality import duplicates, keys, reconciliation, validation, vendor_identity
+from lotwatch.quality import duplicates, impact, keys, reconciliation, validation, vendor_identity
 from lotwatch.scratch import output_folder
 from lotwatch.settings import SITE_AUDIT, SITE_LOAD
 from lotwatch.sources.tables import read_exports, read_family_map, read_history, read_reports
@@ -71,3 +71,13 @@ def vendor_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that belong to one vendor through chains of renamings and recodings."""
     return vendor_identity.identity_clusters(read_history(spark, data_dir))
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item verdicts that would change if later corrections of an inspection were kept."""
+    return impact.correction_impact(read_history(spark, data_dir), SITE_AUDIT)
+
+
+def spelling_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item verdicts that would change if all spellings of a vendor's name counted as one."""
+    return impact.spelling_impact(read_history(spark, data_dir), SITE_AUDIT)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch import schemas
+from lotwatch.operators.columns import stack
 from lotwatch.scratch import output_folder
 from lotwatch.sources import csv_files, tables, workbooks
 
@@ -35,6 +36,12 @@ def workbook_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.intake_report(tables.read_workbooks(spark, data_dir))
 
 
+def workbook_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered file and sheet row that cannot be loaded, with the reason to send back."""
+    sheets = workbooks.read_sheets(tables.read_workbooks(spark, data_dir), list(workbooks.LAYOUTS))
+    return stack(kind.quarantine for kind in sheets.values()).drop("cells")
+
+
 def records_csv_handover(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

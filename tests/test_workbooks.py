@@ -10,6 +10,7 @@ from lotwatch.plans.history import family_dimension
 from lotwatch.plans.load import loaded_ids
 from lotwatch.settings import SITE_LOAD
 from lotwatch.sources import workbooks
+from lotwatch.sources.queries import workbook_quarantine
 from lotwatch.sources.tables import read_history, read_input, read_workbooks
 from lotwatch.sqltext import sql_text
 from tests.spreadsheets import Raw, sheet_of, workbook
@@ -134,9 +135,12 @@ def test_undeclared_repeated_and_unnamed_columns_are_kept_as_text(spark):
 def test_every_delivered_row_is_either_kept_or_quarantined(spark, sample_dir):
     delivered = read_workbooks(spark, sample_dir)
     sheets = workbooks.read_sheets(delivered, list(workbooks.LAYOUTS)).values()
-    handled = sum(s.rows.count() + s.quarantine.dropna(subset="row_number").count() for s in sheets)
-    loadable = workbooks.intake_report(delivered).where("state = 'ok'")
-    assert handled == sum(values(loadable, "data_rows")) > 0
+    faults = workbook_quarantine(spark, sample_dir)
+    report = workbooks.intake_report(delivered)
+    handled = sum(kind.rows.count() for kind in sheets) + faults.dropna().count()
+    assert handled == sum(values(report.where("state = 'ok'"), "data_rows")) > 0
+    bad_files = values(faults.where(F.isnull("row_number")), "file_name")
+    assert bad_files == values(report.where("state != 'ok'"), "file_name") != []
 
 
 def test_folder_of_family_workbooks_becomes_a_map(spark, tmp_path):
