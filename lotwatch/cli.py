@@ -16,7 +16,7 @@ from lotwatch.plans.audit import run_audit
 from lotwatch.plans.cycle import run_cycle
 from lotwatch.plans.history import with_derived_seq
 from lotwatch.plans.load import LoadInputs, loaded_ids, run_load
-from lotwatch.session import build_session
+from lotwatch.session import build_session, size_shuffles
 from lotwatch.settings import AuditSettings, LoadSettings
 from lotwatch.sources import workbooks
 from lotwatch.sources.csv_files import write_csv
@@ -25,6 +25,7 @@ from lotwatch.sources.tables import read_table, write_table
 
 Settings = TypeVar("Settings", LoadSettings, AuditSettings)
 
+_INPUT_PATHS = ("history", "exports", "reports", "offline", "family_map", "folder", "data")
 _AUDIT_THRESHOLDS = {
     "recent_n": "passes in a row that clear an item or family",
     "gap_days": "a vendor silent for longer has a gap",
@@ -39,11 +40,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, query in ready_made_queries().items():
-            print(f"{name:28}{inspect.getdoc(query)}")
+        queries = ready_made_queries().items()
+        print("\n".join(f"{name:28}{inspect.getdoc(query)}" for name, query in queries))
         return
+    if spark is None:
+        spark = build_session(f"lotwatch {args.command}")
+        # The size of a database's table is not known.
+        if not getattr(args, "jdbc_url", None):
+            size_shuffles(spark, [getattr(args, name) for name in _INPUT_PATHS if name in args])
     try:
-        args.run(spark or build_session(f"lotwatch {args.command}"), args)
+        args.run(spark, args)
     except schemas.MissingColumnsError as error:
         parser.exit(1, f"lotwatch: {error}\n")
 

@@ -55,7 +55,7 @@ class HotKeys:
         busiest = counts.where(F.col("size") >= HOT_KEY_ROWS).orderBy(F.desc("size"))
         sizes = dict(busiest.limit(MAX_HOT_KEYS).collect())
         budget = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        rows_per_salt = sum(sizes.values()) / budget
+        rows_per_salt = max(sum(sizes.values()) / budget, HOT_KEY_ROWS / 16)
         by_salts = defaultdict(list)
         for key_hash, size in sizes.items():
             if size > rows_per_salt:

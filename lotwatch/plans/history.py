@@ -66,11 +66,16 @@ def duplicate_group() -> Column:
 
 
 def survivor_order() -> list[Column]:
-    """Values that are lowest for the copy to keep: earliest date, smallest id, stored last.
+    """Puts the copy to keep first: earliest date, smallest id, stored last. Nulls count as lowest.
 
     Copies agree on the id or on the date, so one order serves both branches.
     """
-    return [F.col("inspection_date"), F.col("id"), F.bitwise_not("seq")]
+    return [F.asc_nulls_first("inspection_date"), F.asc_nulls_first("id"), F.desc("seq")]
+
+
+def of_survivor(value: Column) -> Column:
+    """An aggregate: the value in the row that ``survivor_order`` puts first."""
+    return F.min_by(value, F.struct("inspection_date", "id", F.bitwise_not("seq")))
 
 
 def drop_copies(inspected: DataFrame) -> DataFrame:

@@ -14,14 +14,14 @@ from lotwatch.plans.history import (
     duplicate_group,
     inspected_rows,
     inspections,
-    survivor_order,
+    of_survivor,
 )
 
 
 def discarded_duplicates(history: DataFrame) -> DataFrame:
     """Each dropped copy with the row kept in its place, which shows corrections that are lost."""
     rows = inspected_rows(history).withColumn("group", duplicate_group())
-    survivor = F.min_by(F.struct("seq", "results", "inspection_date"), F.struct(*survivor_order()))
+    survivor = of_survivor(F.struct("seq", "results", "inspection_date"))
     contested = (
         rows.groupBy("group")
         .agg(survivor.alias("kept"), F.count("*").alias("copies"))

@@ -1,9 +1,10 @@
-"""Starting a Spark session, and running several jobs in it at once."""
+"""Starting and sizing a Spark session, and running several jobs in it at once."""
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
@@ -27,15 +28,39 @@ RECOMMENDED_CONFIG = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# This much compressed history becomes about 200 MB of shuffle, which a task sorts in under 1 GB.
+INPUT_BYTES_PER_PARTITION = 128 * 2**20
+# Beyond this many, tiny shuffle blocks cost more than spilling does.
+MAX_SHUFFLE_PARTITIONS = 100_000
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(name: str = "lotwatch", config: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; sizing is left to ``config`` or spark-submit."""
+    """A session with the recommended settings. Memory is left to ``config`` or spark-submit."""
     settings = {**RECOMMENDED_CONFIG, **(config or {})}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in that system's terms."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+def size_shuffles(spark: SparkSession, inputs: Sequence[str]) -> None:
+    """Fit the number of shuffle partitions to the input files, unless it has been chosen."""
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None:
+        return
+    size = 0
+    for file_system, pattern in (hadoop_path(spark, path) for path in inputs):
+        for found in file_system.globStatus(pattern) or []:
+            size += file_system.getContentSummary(found.getPath()).getLength()
+    wanted = min(size // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, max(wanted, spark.sparkContext.defaultParallelism))
 
 
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], Result]]) -> list[Result]:

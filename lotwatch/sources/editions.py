@@ -13,8 +13,7 @@ from itertools import product
 
 from pyspark.sql import SparkSession
 
-from lotwatch.scratch import hadoop_path
-from lotwatch.session import run_together
+from lotwatch.session import hadoop_path, run_together
 
 
 def publish(

@@ -12,7 +12,7 @@ from lotwatch.plans.history import (
     dated,
     duplicate_group,
     inspected_rows,
-    survivor_order,
+    of_survivor,
 )
 from lotwatch.settings import AuditSettings
 from lotwatch.streaming.job import StreamJob
@@ -33,7 +33,7 @@ class DeduplicatedHistory(StreamJob):
         return (
             inspected_rows(history)
             .groupBy(duplicate_group().alias("duplicate_group"))
-            .agg(F.min_by(row, F.struct(*survivor_order())).alias("survivor"))
+            .agg(of_survivor(row).alias("survivor"))
             .select(*self.keys, "survivor.*")
         )
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lotwatch.schemas import Schema, require_columns
-from lotwatch.scratch import cached, hadoop_path
+from lotwatch.scratch import cached
+from lotwatch.session import hadoop_path
 from lotwatch.sources.batches import BatchTable
 
 

@@ -91,7 +91,10 @@ def test_csv_keeps_every_mix_of_troublesome_characters(spark, output):
     texts = [None, "null", "NULL", "x" * 100_000, *map("".join, product(alphabet, repeat=3))]
     schema = Schema("texts", {"first": "string", "middle": "string", "last": "string"}, ())
     rows = table(spark, schema, (dict.fromkeys(schema.columns, text) for text in texts))
-    assert_same_rows(read_csv(spark, write_csv(rows, output, "texts"), rows.schema), rows)
+    read_back = read_csv(spark, write_csv(rows, output, "texts"), rows.schema)
+    assert_same_rows(read_back, rows)
+    assert read_back.count() == len(texts)
+    assert values(read_back.where("middle = ''"), "last") == [""]
 
 
 def test_csv_times_do_not_depend_on_the_time_zone(spark, output):
