@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.text import blank_to_null, fill_null, normalize_key
-from lotwatch.operators.joins import join_on, salted_join
+from lotwatch.operators.joins import salted_join
 from lotwatch.operators.ranking import first_n_per_key
 from lotwatch.plans.history import family_dimension
 from lotwatch.scratch import materialize
@@ -17,7 +17,7 @@ from lotwatch.scratch import materialize
 _ITEM = ("item_number", "known_family")
 
 
-def _item_clues(history: DataFrame) -> DataFrame:
+def _item_clues(sightings: DataFrame) -> DataFrame:
     """Each item with the hashes of its clues. The last kind of clue is common to all items."""
     letters = blank_to_null(F.regexp_extract("item_number", r"\A\p{L}*", 0))
     vendor, division = F.col("vendor_code"), F.col("division")
@@ -27,8 +27,7 @@ def _item_clues(history: DataFrame) -> DataFrame:
         for kind, parts in enumerate(kinds)
     ]
     return (
-        history.where(F.isnotnull("item_number"))
-        .select(normalize_key("item_number").alias("item_number"), vendor, division)
+        sightings.select("item_number", vendor, division)
         .distinct()
         .select("item_number", F.explode(F.array(*clues)).alias("clue"))
         .where(F.isnotnull("clue"))
@@ -78,7 +77,11 @@ def suggest_families(history: DataFrame, family_map: DataFrame) -> DataFrame:
         F.col("material_number").alias("item_number"),
         blank_to_null(F.col("product_family")).alias("known_family"),
     )
-    clues = materialize(join_on(_item_clues(history), known, ["item_number"], "left"))
+    item = ["item_number"]
+    seen = history.dropna(subset=item).withColumn("item_number", normalize_key("item_number"))
+    clues = materialize(
+        salted_join(_item_clues(seen), known, item, "left", spread_by=["clue"], census=seen)
+    )
     # Decimals add up the same in any order, so ties always fall the same way.
     strength = F.sum((-F.log1p(-F.col("agreement"))).cast("decimal(18, 9)"))
     winner = F.max(F.struct("strength", "family", "agreement"))

@@ -12,37 +12,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.codes import is_rejected
-from lotwatch.operators.joins import join_on
+from lotwatch.operators.joins import HotKeys, salted_join
 from lotwatch.scratch import materialize
 
+_SIDES = ["vendor", "inspector"]
 
-def _absorbed(cells: DataFrame, excess: DataFrame, penalty: float) -> DataFrame:
-    """Per inspector: how much of the ``excess`` in the cells their vendors' effects account for."""
-    effect = F.sum("excess") / (F.sum("n") + penalty)
-    vendors = excess.groupBy("vendor").agg(effect.alias("vendor_effect"))
-    return (
-        join_on(cells, vendors, ["vendor"], "inner")
-        .groupBy("inspector")
-        .agg(F.sum(F.col("n") * F.col("vendor_effect")).alias("absorbed"))
-    )
 
+class _Cells:
+    """The inspections ``n`` and the ``rejects`` of each vendor and inspector, joined many times."""
+
+    def __init__(self, inspections: DataFrame, penalty: float) -> None:
+        self.rows = materialize(
+            inspections.dropna(subset=_SIDES)
+            .groupBy(*_SIDES)
+            .agg(F.count("*").alias("n"), F.count_if(is_rejected()).alias("rejects"))
+        )
+        self.hot = {side: HotKeys.of(self.rows, [side]) for side in _SIDES}
+        self.penalty = penalty
+
+    def with_values(self, values: DataFrame, side: str) -> DataFrame:
+        hot = self.hot[side]
+        return salted_join(self.rows, values, [side], "left", spread_by=_SIDES, census=hot)
 
-def _solve(cells: DataFrame, state: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    def absorbed(self, excess: DataFrame) -> DataFrame:
+        """Per inspector: how much of the cells' ``excess`` their vendors' effects account for."""
+        effect = F.sum("excess") / (F.sum("n") + self.penalty)
+        vendors = excess.groupBy("vendor").agg(effect.alias("vendor_effect"))
+        return (
+            self.with_values(vendors, "vendor")
+            .groupBy("inspector")
+            .agg(F.sum(F.col("n") * F.col("vendor_effect")).alias("absorbed"))
+        )
+
+
+def _solve(cells: _Cells, state: DataFrame, tolerance: float) -> DataFrame:
     """Add the ``effect`` that removes each inspector's ``residual``.
 
     This is the preconditioned iteration of Chronopoulos and Gear (1989), which needs one matrix
     product and one set of sums per step. The probe is the change that would remove a residual if
     the vendors' effects stood still; its ``response`` is how much it really removes.
     """
-    probe = F.col("residual") / (F.col("inspections") + penalty)
+    probe = F.col("residual") / (F.col("inspections") + cells.penalty)
     start = dict.fromkeys(("effect", "direction", "direction_response"), F.lit(0.0))
     state = state.withColumns(start)
     last_size, step = math.inf, 1.0
     while True:
-        probed = join_on(cells, state.withColumn("probe", probe), ["inspector"], "inner")
+        probed = cells.with_values(state.select("inspector", probe.alias("probe")), "inspector")
         excess = probed.withColumn("excess", F.col("n") * F.col("probe"))
         state = materialize(
-            state.join(_absorbed(cells, excess, penalty), "inspector")
+            state.join(cells.absorbed(excess), "inspector")
             .withColumn("response", F.col("residual") - F.col("absorbed"))
             .drop("absorbed")
         )
@@ -70,13 +88,9 @@ def inspector_severity(
     inspections: DataFrame, penalty: float = 50.0, tolerance: float = 1e-12
 ) -> DataFrame:
     """Each inspector's reject rate as observed, and as it would be with average vendors."""
-    cells = materialize(
-        inspections.dropna(subset=["vendor", "inspector"])
-        .groupBy("vendor", "inspector")
-        .agg(F.count("*").alias("n"), F.count_if(is_rejected()).alias("rejects"))
-    )
-    overall = cells.agg(F.sum("rejects") / F.sum("n")).first()[0] or 0.0
-    excess = cells.withColumn("excess", F.col("rejects") - overall * F.col("n"))
+    cells = _Cells(inspections, penalty)
+    overall = cells.rows.agg(F.sum("rejects") / F.sum("n")).first()[0] or 0.0
+    excess = cells.rows.withColumn("excess", F.col("rejects") - overall * F.col("n"))
     inspectors = materialize(
         excess.groupBy("inspector")
         .agg(
@@ -84,10 +98,10 @@ def inspector_severity(
             (F.sum("rejects") / F.sum("n")).alias("raw_rate"),
             F.sum("excess").alias("excess"),
         )
-        .join(_absorbed(cells, excess, penalty), "inspector")
+        .join(cells.absorbed(excess), "inspector")
         .withColumn("residual", F.col("excess") - F.col("absorbed"))
         .drop("excess", "absorbed")
     )
-    solved = _solve(cells, inspectors, penalty, tolerance)
+    solved = _solve(cells, inspectors, tolerance)
     adjusted = (overall + F.col("effect")).alias("adjusted_rate")
     return solved.select("inspector", "inspections", "raw_rate", adjusted)

@@ -78,7 +78,7 @@ def find_themes(texts: DataFrame, min_texts: int, min_purity: float) -> DataFram
     )
     share, usual = F.col("weight") / F.col("support"), F.col("usual")
     return (
-        join_on(phrases, defects, ["defect"], "left")
+        salted_join(phrases, defects, ["defect"], "left", spread_by=["phrase"], census=sentences)
         .where(F.try_divide(share - usual, 1 - usual) >= min_purity)
         .select("phrase", "defect", (F.col("weight") * F.log(share / usual)).alias("strength"))
     )

@@ -52,7 +52,7 @@ class LoadInputs:
         return cls(
             exports=materialize(sheets["status"].rows.select(*schemas.EXPORT_SHEET.columns)),
             reports=sheets["ncmr"].rows,
-            offline=sheets["offline"].rows.drop(*workbooks.ORIGIN_COLUMNS),
+            offline=workbooks.spread_extras(sheets["offline"].rows.drop(*workbooks.ORIGIN_COLUMNS)),
             workbook_quarantine=stack(sheet.quarantine for sheet in sheets.values()),
         )
 

@@ -1,11 +1,13 @@
 """How each vendor-item pair stands under the passes-in-a-row rule, today and on any past day."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.functions.codes import CLEARED, FAILED, PASSED, is_accepted, verdict
 from lotwatch.functions.text import fill_null, normalize_key, pad_item, strip
-from lotwatch.operators.joins import join_adjacent_day, join_on, salted_join
+from lotwatch.operators.joins import join_adjacent_day, salted_join
 from lotwatch.operators.ranking import first_n_per_key
 from lotwatch.plans.history import NO_ITEM, PAIR, clean_pair, dated, newest_first
 from lotwatch.scratch import materialize
@@ -111,9 +113,9 @@ def triage(exports: DataFrame, inspections: DataFrame, settings: AuditSettings)
         .dropna()
     )
     number = ["inspection_number"]
-    still_open = join_on(pending.distinct(), closed.select(number).distinct(), number, "left_anti")
-    verdicts = pair_status(inspections, settings)
-    judged = salted_join(still_open, verdicts, PAIR, "left", spread_by=number, census=pending)
+    look_up = partial(salted_join, spread_by=pending.columns, census=pending)
+    still_open = look_up(pending.distinct(), closed.select(number).distinct(), number, "left_anti")
+    judged = look_up(still_open, pair_status(inspections, settings), PAIR, "left")
     advice = F.when(F.isnull("judge"), "first_time").when(F.col("judge") == CLEARED, "skip")
     return judged.select("inspection_number", *PAIR, advice.otherwise("inspect").alias("advice"))
 
@@ -132,7 +134,10 @@ def alternate_sources(inspections: DataFrame, settings: AuditSettings) -> DataFr
         .agg(F.count("*").alias("alternatives"), most_proven.alias("best_vendor"))
     )
     troubled = status.where(F.col("reason") == "rejected")
-    return join_on(troubled, cleared, ["item_number"], "left").select(
+    offers = salted_join(
+        troubled, cleared, ["item_number"], "left", spread_by=["vendor"], census=rows
+    )
+    return offers.select(
         *PAIR,
         (F.col("inspections") - F.col("accepts")).alias("recent_rejects"),
         fill_null("alternatives", 0).alias("alternatives"),

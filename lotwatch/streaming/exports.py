@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotwatch import schemas
 from lotwatch.functions import codes
 from lotwatch.functions.dates import DateBuckets, days_between
 from lotwatch.functions.text import normalize_key, pad_item
@@ -31,7 +30,7 @@ def _is_failure() -> Column:
 class NewInspections(StreamJob):
     """The load, run continuously: every new record is appended exactly once."""
 
-    name = schemas.NEW_RECORDS.name
+    name = "streamed_records"
 
     def __init__(
         self,
@@ -42,7 +41,7 @@ class NewInspections(StreamJob):
         settings: LoadSettings,
     ) -> None:
         super().__init__(spark, output)
-        self.quarantine = BatchTable(spark, f"{output}/date_quarantine")
+        self.quarantine = BatchTable(spark, f"{output}/streamed_quarantine")
         self.reports = reports
         self.loaded = loaded
         self.settings = settings

@@ -29,7 +29,7 @@ class StoredItemStatus:
     """
 
     def __init__(self, spark: SparkSession, output: str, settings: AuditSettings) -> None:
-        self.survivors = BatchTable(spark, f"{output}/inspections", [_GROUP])
+        self.survivors = BatchTable(spark, f"{output}/judged_inspections", [_GROUP])
         self.verdicts = BatchTable(spark, f"{output}/item_status", ["item_key"])
         self.settings = settings
 

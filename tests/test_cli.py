@@ -1,8 +1,11 @@
 """The commands, from arguments to written tables."""
 
+from pathlib import Path
+
 import pytest
 
 from lotwatch import schemas
+from lotwatch.catalog import ready_made_queries
 from lotwatch.cli import main
 from lotwatch.sources.csv_files import read_csv
 from lotwatch.sources.workbooks import LAYOUTS
@@ -79,3 +82,8 @@ def test_list_describes_each_query_on_one_line(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert any(line.startswith("item_status ") for line in lines)
     assert all(line.endswith(".") for line in lines)
+
+
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in ready_made_queries() if f"| `{name}` |" not in page] == []

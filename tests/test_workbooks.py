@@ -124,12 +124,15 @@ def test_intake_report(spark, delivery):
     ]
 
 
-def test_undeclared_repeated_and_unnamed_columns_are_kept_as_text(spark):
-    headers = ["Document Links", "Item Type", "Combine inspection", "ID", "Site Code", "ID"]
-    sheet = [headers, [None, None, None, 1, 42, 2, "stray"]]
-    row = read(spark, "offline", a=workbook(sheet)).rows.first()
+def test_undeclared_repeated_and_unnamed_columns_are_kept_as_text(spark, output):
+    headers = ["Document Links", "Item Type", "Combine inspection", "ID", "Site No.", "ID"]
+    content = workbook([headers, [None, None, None, 1, 42, 2, "stray"]])
+    row = workbooks.ingest(files(spark, "offline", a=content), "offline", output).first()
     assert (row.id, row.vendor) == (1, None)
-    assert row.extra_columns == {"site_code": "42", "id_6": "2", "unnamed_7": "stray"}
+    assert (row["site_no."], row.id_6, row.unnamed_7) == ("42", "2", "stray")
+
+    row = workbooks.spread_extras(read(spark, "offline", a=content).rows, at_most=2).first()
+    assert (row.id_6, row.extra_columns) == ("2", {"unnamed_7": "stray"})
 
 
 def test_every_delivered_row_is_either_kept_or_quarantined(spark, sample_dir):
@@ -166,7 +169,6 @@ def test_tables_saved_as_workbooks_load_to_the_same_records(spark, small_dir):
 
     loaded = loaded_ids(read_history(spark, small_dir), SITE_LOAD)
     records = plan_load(LoadInputs.from_workbooks(delivered), loaded, SITE_LOAD).records
-    records = records.drop("extra_columns")
     from_tables = run_sql(small_dir, sql_text("new_inspections"))
     expected = spark.createDataFrame(from_tables, records.schema)
     # In a sheet, empty text is a missing value.
