@@ -7,6 +7,7 @@ import heapq
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,6 +19,9 @@ from lotwatch.scratch import materialize
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Finding the components costs about as much as this many search steps.
+_STEPS_BEFORE_REGROUPING = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, which is named after one of its nodes.
@@ -64,27 +68,39 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, block_size: int = 2**1
     Nodes are structs. ``sources`` gives each starting ``node`` a ``source`` text, and the lowest
     wins a tie.
 
-    The edges are sorted and cut into blocks of at most ``block_size``, whatever the graph's shape.
-    Each step searches the blocks that got news to their ends, and then passes improved distances
-    across block borders. So the steps grow with the borders that a chain crosses, not its length.
+    The edges are sorted and cut into blocks of ``block_size``, whatever the graph's shape. Each
+    step searches the blocks that got news to their ends, and then passes improved distances across
+    block borders. So the steps grow with the borders that a chain crosses, not with its length. If
+    chains keep crossing, each component that fits is moved into a single block.
     """
     in_order = edges.select("a", "b").repartitionByRange("a", "b").sortWithinPartitions("a", "b")
     block = F.expr(f"monotonically_increasing_id() div {block_size}")
     blocks = materialize(in_order.withColumn("block", block))
+    start = sources.withColumn("distance", F.lit(0))
+    found, is_final = _search(blocks, start, max_steps=_STEPS_BEFORE_REGROUPING)
+    if not is_final:
+        found, _ = _search(_regroup(blocks, block_size), found)
+    return found
+
+
+def _search(
+    blocks: DataFrame, start: DataFrame, max_steps: int | None = None
+) -> tuple[DataFrame, bool]:
+    """The best distances found from the ``start`` nodes, and whether none can improve further."""
     members = blocks.select(F.explode(F.array("a", "b")).alias("node"), "block")
     hubs = HotKeys.of(members, ["node"])
-
+    # Between equal findings the old one wins, so that it is not passed on again.
     label = F.struct("distance", "source", "is_news", "found_in")
-    start = {"distance": F.lit(0), "is_news": F.lit(True), "found_in": F.lit(-1).cast("bigint")}
-    labels = sources.withColumns(start)
-    while True:
+    labels = start.withColumns({"is_news": F.lit(True), "found_in": F.lit(None).cast("bigint")})
+    for step in count():
         best = labels.groupBy("node").agg(F.min(label).alias("label")).select("node", "label.*")
         best = materialize(best)
         news = best.where("is_news")
         offers = salted_join(members, news, ["node"], "inner", spread_by=["block"], census=hubs)
-        seeds = materialize(offers.where(F.col("block") != F.col("found_in")).distinct())
-        if seeds.isEmpty():
-            return best.select("node", "distance", "source")
+        seeds = materialize(offers.where(~F.col("block").eqNullSafe(F.col("found_in"))).distinct())
+        is_final = seeds.isEmpty()
+        if is_final or step == max_steps:
+            break
         reached = (
             blocks.join(seeds.select("block").distinct(), "block", "left_semi")
             .groupBy("block")
@@ -92,6 +108,20 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, block_size: int = 2**1
             .applyInArrow(_search_block, best.schema)
         )
         labels = best.withColumn("is_news", F.lit(False)).unionByName(reached)
+    return best.select("node", "distance", "source"), is_final
+
+
+def _regroup(blocks: DataFrame, block_size: int) -> DataFrame:
+    """Deal the components that fit a block out whole. Larger ones keep their blocks."""
+    components = connected_components(blocks).withColumnRenamed("node", "a")
+    edges = materialize(salted_join(blocks, components, ["a"], "left", spread_by=["b"]))
+    sizes = edges.groupBy("component").count()
+    # New blocks get negative numbers, to keep them apart from the old.
+    hands = blocks.select("block").distinct().count()
+    dealt = -1 - F.pmod(F.xxhash64("component"), F.lit(hands))
+    block = F.when(F.col("count") <= block_size, dealt).otherwise(F.col("block"))
+    sized = salted_join(edges, sizes, ["component"], "left", spread_by=["a", "b"])
+    return materialize(sized.select("a", "b", block.alias("block")))
 
 
 def _as_tuples(nodes: pa.ChunkedArray) -> Iterator[tuple]:

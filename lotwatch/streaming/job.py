@@ -9,14 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lotwatch.schemas import Schema, require_columns
 from lotwatch.scratch import cached
-from lotwatch.session import hadoop_path
+from lotwatch.session import INPUT_BYTES_PER_PARTITION, hadoop_path, shuffle_partitions
 from lotwatch.sources.batches import BatchTable
 
 
-def read_stream(spark: SparkSession, path: str, schema: Schema, **options: object) -> DataFrame:
+def read_stream(
+    spark: SparkSession, path: str, schema: Schema, batch_bytes: int | None = None
+) -> DataFrame:
     """The Parquet files that arrive in a folder, or a single file, with the declared types.
 
-    ``options`` go to the file source; ``maxBytesPerTrigger`` takes a backlog in portions.
+    A backlog is taken in batches of ``batch_bytes``; by default, what the shuffle partitions hold.
     """
     try:
         require_columns(spark.read.parquet(path), schema.required, schema.name)
@@ -28,7 +30,8 @@ def read_stream(spark: SparkSession, path: str, schema: Schema, **options: objec
     if file_system.isFile(located):
         # The source takes only folders and patterns.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema.ddl).options(**options).parquet(path)
+    portion = batch_bytes or INPUT_BYTES_PER_PARTITION * shuffle_partitions(spark)
+    return spark.readStream.schema(schema.ddl).option("maxBytesPerTrigger", portion).parquet(path)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

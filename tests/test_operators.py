@@ -1,6 +1,7 @@
 """The skew-proof operators against their plain counterparts, and the spread that they achieve."""
 
 import math
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwatch.operators import graphs
 from lotwatch.operators.graphs import connected_components, nearest_sources
 from lotwatch.operators.joins import join_adjacent_day, join_on, salted_join
 from lotwatch.operators.running import number_rows, running_totals
@@ -142,3 +144,15 @@ def test_nearest_sources_equal_a_plain_search(spark, graph, block_size):
     sources = spark.createDataFrame([((s,), s) for s in starts * 2], f"node {node}, source string")
     found = values(nearest_sources(edges, sources, block_size), "node.name", "distance", "source")
     assert found == sorted((name, *label) for name, label in expected.items())
+
+
+def test_scrambled_chain_does_not_take_a_step_per_link(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_STEPS_BEFORE_REGROUPING", 1)
+    # A search is cut off after two steps, so it is complete only if regrouping did its work.
+    monkeypatch.setattr(graphs, "count", lambda: range(3))
+    chain = [(str(n),) for n in Random(1).sample(range(400), 400)]
+    node = "struct<name: string>"
+    edges = spark.createDataFrame(list(pairwise(chain)), f"a {node}, b {node}")
+    sources = spark.createDataFrame([(chain[0], "start")], f"node {node}, source string")
+    found = values(nearest_sources(edges, sources), "distance", "node.name")
+    assert found == [(distance, name) for distance, (name,) in enumerate(chain)]

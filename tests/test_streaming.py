@@ -100,6 +100,18 @@ def test_late_day_joins_two_spells_in_a_running_stream(spark, output, tmp_path):
         query.stop()
 
 
+def test_backlog_is_taken_in_portions_and_compacted_on_the_way(spark, output, tmp_path):
+    for age in (400, 200, 300):
+        row = {"vendor": "V", "item_number": "X", "results": "A", "inspection_date": days_ago(age)}
+        write_parquet(tmp_path / "backlog" / f"{age}.parquet", HISTORY, [row])
+    job = StaleItems(spark, output, SITE_AUDIT)
+    job.compact_every = 2
+    stale = job.catch_up(read_stream(spark, f"{tmp_path}/backlog", HISTORY, batch_bytes=1))
+    assert values(stale, "days_silent") == [200]
+    assert job.table.last_batch() == 2
+    assert any("snapshot-" in file for file in stale.inputFiles())
+
+
 def test_rows_set_aside_are_kept(spark, output, empty_dir, tmp_path):
     usual = {"result": "PASS", "exported_on": days_ago(0)}
     rows = [
