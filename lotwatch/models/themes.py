@@ -77,25 +77,40 @@ def find_themes(texts: DataFrame, min_texts: int, min_purity: float) -> DataFram
         .where(F.col("weight") >= min_texts * _OPENING_WEIGHT)
     )
     share, usual = F.col("weight") / F.col("support"), F.col("usual")
+    purity = F.try_divide(share - usual, 1 - usual)
+    strength = F.col("weight") * F.log(share / usual) * purity**2
     return (
         salted_join(phrases, defects, ["defect"], "left", spread_by=["phrase"], census=sentences)
-        .where(F.try_divide(share - usual, 1 - usual) >= min_purity)
-        .select("phrase", "defect", (F.col("weight") * F.log(share / usual)).alias("strength"))
+        .where(purity >= min_purity)
+        .select("phrase", "defect", strength.alias("strength"))
     )
 
 
+def _sentence_themes(sentences: DataFrame, themes: DataFrame) -> DataFrame:
+    """Each distinct sentence with the strongest theme in it, as ``mention``.
+
+    A stump such as "has a" can be strong enough to win over rare failures, though it loses in most
+    sentences that contain it. Such phrases are found in a trial run and withdrawn.
+    """
+    contenders = materialize(join_on(_with_phrases(sentences), themes, ["phrase"], "inner"))
+    best = F.max(F.struct("strength", F.length("phrase"), "phrase", "defect")).alias("mention")
+    winners = contenders.groupBy("sentence_id").agg(best)
+    stumps = (
+        winners.groupBy("mention.phrase")
+        .agg(F.count("*").alias("wins"))
+        .join(contenders.groupBy("phrase").count(), "phrase")
+        .where(F.col("wins") < F.col("count") / 2)
+    )
+    kept = salted_join(contenders, stumps, ["phrase"], "left_anti", spread_by=["sentence_id"])
+    return kept.groupBy("sentence_id").agg(best)
+
+
 def _mentions(rejects: DataFrame, themes: DataFrame) -> DataFrame:
     """Each reject once per theme that it mentions, or once with none."""
     said = rejects.withColumn("sentence", F.explode_outer("sentences"))
     said = said.withColumn("sentence_id", F.sha1("sentence"))
     # Stock sentences repeat endlessly, so each is looked at only once.
-    phrases = _with_phrases(said.select("sentence_id", "sentence").distinct())
-    best = F.max(F.struct("strength", F.length("phrase"), "phrase", "defect"))
-    themed = (
-        join_on(phrases, themes, ["phrase"], "inner")
-        .groupBy("sentence_id")
-        .agg(best.alias("mention"))
-    )
+    themed = _sentence_themes(said.select("sentence_id", "sentence").distinct(), themes)
     return (
         salted_join(said, themed, ["sentence_id"], "left", spread_by=["seq"])
         .groupBy("seq", *_PERIOD)
@@ -105,7 +120,7 @@ def _mentions(rejects: DataFrame, themes: DataFrame) -> DataFrame:
 
 
 def theme_trends(
-    inspections: DataFrame, reports: DataFrame, min_texts: int = 5, min_purity: float = 0.7
+    inspections: DataFrame, reports: DataFrame, min_texts: int = 5, min_purity: float = 0.4
 ) -> DataFrame:
     """Per vendor, quarter and theme: the rejects that mention it, now and in the quarter before.
 
