@@ -88,6 +88,17 @@ def inspections(history: DataFrame) -> DataFrame:
     return drop_copies(inspected_rows(history)).withColumn("item_key", vendor_key("item_number"))
 
 
+def system_inspections(history: DataFrame) -> DataFrame:
+    """The inspections of the system's branch alone: the earliest row of each id."""
+    return first_per_key(inspected_rows(history.where(is_from_system())), ["id"], survivor_order())
+
+
+def offline_inspections(history: DataFrame) -> DataFrame:
+    """The inspections of the offline branch alone: the smallest id of each business key."""
+    offline = inspected_rows(history.where(~is_from_system()))
+    return first_per_key(offline, BUSINESS_KEY, survivor_order())
+
+
 def exemptions(history: DataFrame) -> DataFrame:
     """The exempted deliveries exactly as stored: neither cleaned nor deduplicated."""
     exempt = history.where(F.col("results").isin(*EXEMPT_RESULTS))

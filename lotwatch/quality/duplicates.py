@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.functions.codes import is_accepted, is_from_system
+from lotwatch.functions.codes import is_accepted
 from lotwatch.functions.dates import DateBuckets, days_between
 from lotwatch.operators.joins import join_on, salted_join
 from lotwatch.plans.history import (
@@ -13,8 +13,9 @@ from lotwatch.plans.history import (
     dated,
     duplicate_group,
     inspected_rows,
-    inspections,
     of_survivor,
+    offline_inspections,
+    system_inspections,
 )
 
 
@@ -48,18 +49,15 @@ def cross_source_duplicates(history: DataFrame, within_days: int = 3) -> DataFra
     """
     lot = ("lot_number", *PAIR)
     buckets = DateBuckets(before=within_days, after=within_days)
-
-    def traceable(rows: DataFrame) -> DataFrame:
-        known = F.isnotnull("lot_number") & (F.col("item_number") != NO_ITEM)
-        return dated(inspections(rows)).where(known)
-
+    traceable = F.isnotnull("lot_number") & (F.col("item_number") != NO_ITEM)
     system_days = (
-        traceable(history.where(is_from_system()))
+        dated(system_inspections(history))
+        .where(traceable)
         .groupBy(*lot, F.col("inspection_date").alias("system_date"))
         .agg(F.min("seq").alias("qim_seq"), F.min_by(is_accepted(), "seq").alias("passed"))
         .withColumn("bucket", buckets.of("system_date"))
     )
-    offline = traceable(history.where(~is_from_system()))
+    offline = dated(offline_inspections(history)).where(traceable)
     bucketed = offline.withColumn("bucket", F.explode(buckets.around("inspection_date")))
 
     apart = F.abs(days_between("system_date", "inspection_date"))

@@ -10,7 +10,7 @@ from lotwatch.functions.predicates import holds
 from lotwatch.operators.columns import stack
 from lotwatch.operators.joins import salted_join
 from lotwatch.plans import load
-from lotwatch.plans.history import SYSTEM_BRANCH, inspections
+from lotwatch.plans.history import system_inspections
 from lotwatch.settings import LoadSettings
 from lotwatch.upkeep.incremental_load import export_marks
 
@@ -108,8 +108,7 @@ def result_drift(exports: DataFrame, history: DataFrame) -> DataFrame:
         .agg(F.max(decision).alias("export"))
     )
     return (
-        inspections(history)
-        .where(F.col("branch") == SYSTEM_BRANCH)
+        system_inspections(history)
         .join(newest, "id")
         .where(F.col("results") != F.col("export.results"))
         .select(

@@ -53,14 +53,12 @@ def join_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inspection system's rows, reduced to the earliest of each id."""
-    from_system = F.col("branch") == history.SYSTEM_BRANCH
-    return _inspections(spark, data_dir).where(from_system).select(*_SHOWN)
+    return history.system_inspections(read_history(spark, data_dir)).select(*_SHOWN)
 
 
 def dedup_business_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offline rows, reduced to the smallest id per lot, vendor, item, inspector and date."""
-    offline = F.col("branch") == history.OFFLINE_BRANCH
-    return _inspections(spark, data_dir).where(offline).select(*_SHOWN)
+    return history.offline_inspections(read_history(spark, data_dir)).select(*_SHOWN)
 
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from lotwatch.catalog import ready_made_queries
-from tests.support import physical_plan
+from tests.support import configured, physical_plan
 
 QUERIES = ready_made_queries()
 
@@ -27,6 +27,13 @@ def test_item_list_scans_the_history_once_and_narrowly(spark, small_dir):
     assert "reject_description" not in plan and "po_number" not in plan
 
 
+def test_drift_check_reads_only_the_systems_rows_and_shuffles_each_side_once(spark, small_dir):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = physical_plan(QUERIES["export_history_drift"](spark, small_dir))
+    assert "StringStartsWith(path,QIM)" in plan and "vendor" not in plan
+    assert plan.count("Exchange ") == 2
+
+
 @pytest.mark.parametrize(
     "name",
     [
