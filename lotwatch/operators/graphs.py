@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not merges or not links.isEmpty():
         step = len(merges)
-        lowest = F.min(F.least(_draw("a", step), _draw("b", step)))["node"]
+        lowest = F.min(F.least(_priority("a", step), _priority("b", step)))["node"]
         leaders = links.groupBy(F.col("a").alias("node")).agg(lowest.alias("component"))
         merges.append(materialize(leaders))
         # Links run both ways, so the hubs are the same at either end.
@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _draw(node: str, step: int) -> Column:
+def _priority(node: str, step: int) -> Column:
     return F.struct(F.xxhash64(F.lit(step), node).alias("hash"), F.col(node).alias("node"))
 
 
@@ -62,7 +62,7 @@ def _relabel(
     return joined.withColumn(name, F.coalesce("_label", name)).drop("_label")
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame, block_size: int = 2**18) -> DataFrame:
+def nearest_sources(edges: DataFrame, sources: DataFrame, block_size: int = 2**16) -> DataFrame:
     """Each ``node`` that a source reaches, with its ``distance`` in edges and that ``source``.
 
     Nodes are structs. ``sources`` gives each starting ``node`` a ``source`` text, and the lowest
@@ -112,14 +112,14 @@ def _search(
 
 
 def _regroup(blocks: DataFrame, block_size: int) -> DataFrame:
-    """Deal the components that fit a block out whole. Larger ones keep their blocks."""
+    """Hash each component that fits a block into one. Larger components keep their blocks."""
     components = connected_components(blocks).withColumnRenamed("node", "a")
     edges = materialize(salted_join(blocks, components, ["a"], "left", spread_by=["b"]))
     sizes = edges.groupBy("component").count()
     # New blocks get negative numbers, to keep them apart from the old.
-    hands = blocks.select("block").distinct().count()
-    dealt = -1 - F.pmod(F.xxhash64("component"), F.lit(hands))
-    block = F.when(F.col("count") <= block_size, dealt).otherwise(F.col("block"))
+    block_count = blocks.select("block").distinct().count()
+    shared_block = -1 - F.pmod(F.xxhash64("component"), F.lit(block_count))
+    block = F.when(F.col("count") <= block_size, shared_block).otherwise(F.col("block"))
     sized = salted_join(edges, sizes, ["component"], "left", spread_by=["a", "b"])
     return materialize(sized.select("a", "b", block.alias("block")))
 

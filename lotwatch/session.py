@@ -47,6 +47,11 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    file_system, located = hadoop_path(spark, path)
+    return file_system.exists(located)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 

@@ -13,7 +13,7 @@ from itertools import product
 
 from pyspark.sql import SparkSession
 
-from lotwatch.session import hadoop_path, run_together
+from lotwatch.session import hadoop_path, path_exists, run_together
 
 
 def publish(
@@ -32,7 +32,7 @@ def publish(
             raise ValueError(f"not a table name: {name!r}")
     edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     drafts, superseded = f"{output}/_drafts/{edition}", f"{output}/_superseded/{edition}"
-    replaced = [name for name in writers if _exists(spark, f"{output}/{name}")]
+    replaced = [name for name in writers if path_exists(spark, f"{output}/{name}")]
 
     # A first edition is written in place, which spares object stores a copy.
     targets = {name: f"{drafts if name in replaced else output}/{name}" for name in writers}
@@ -42,13 +42,8 @@ def publish(
         _move(spark, f"{drafts}/{name}/{part}", f"{output}/{name}/{part}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    file_system, located = hadoop_path(spark, path)
-    return file_system.exists(located)
-
-
 def _move(spark: SparkSession, source: str, target: str) -> None:
-    if not _exists(spark, source):
+    if not path_exists(spark, source):
         return
     (file_system, origin), (_, goal) = hadoop_path(spark, source), hadoop_path(spark, target)
     if not (file_system.mkdirs(goal.getParent()) and file_system.rename(origin, goal)):

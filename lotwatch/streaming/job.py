@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lotwatch.schemas import Schema, require_columns
 from lotwatch.scratch import cached
-from lotwatch.session import INPUT_BYTES_PER_PARTITION, hadoop_path, shuffle_partitions
+from lotwatch.session import INPUT_BYTES_PER_PARTITION, hadoop_path, path_exists, shuffle_partitions
 from lotwatch.sources.batches import BatchTable
 
 
@@ -96,11 +96,13 @@ class StreamJob(ABC):
     def _writer(self, rows: DataFrame, name: str, every: str | None) -> DataStreamWriter:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = f"{self.output}/checkpoints/{name}"
+        spark, target = rows.sparkSession, f"{self.output}/{name}"
+        if path_exists(spark, target) and not path_exists(spark, checkpoint):
+            # Batch numbers would start again, and the new batches would be skipped as repeats.
+            raise RuntimeError(f"{target} exists, but its stream's checkpoint is gone")
         return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
     def _take_batch(self, changes: DataFrame, batch: int) -> None:
-        if batch < self.table.last_batch():
-            raise RuntimeError(f"{self.table.path} is ahead of its stream's checkpoint")
         # State advances only if the whole batch is computed, even when the table skips it.
         with cached(changes):
             self.store(changes, batch)

@@ -1,6 +1,7 @@
 """Each stream gives the batch answer, whatever the arrival order and wherever it was stopped."""
 
 from dataclasses import replace
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -62,11 +63,12 @@ def test_shuffled_arrivals_and_a_crash_after_the_commit(
 ):
     job, tables = jobs[name]
 
-    def deliver_and_run(part: int):
-        for schema in tables:
+    def deliver_and_run(*parts: int):
+        for schema, part in product(tables, parts):
             file = tmp_path / schema.name / f"{part}.parquet"
-            write_parquet(file, schema, awkward.rows(schema)[part::3])
-        return job.catch_up(*(read_stream(spark, f"{tmp_path}/{s.name}", s) for s in tables))
+            write_parquet(file, schema, awkward.rows(schema)[part::4])
+        streams = (read_stream(spark, f"{tmp_path}/{s.name}", s, batch_bytes=1) for s in tables)
+        return job.catch_up(*streams)
 
     def store_and_crash(changes, batch):
         type(job).store(job, changes, batch)
@@ -77,7 +79,7 @@ def test_shuffled_arrivals_and_a_crash_after_the_commit(
         patch.setattr(job, "store", store_and_crash)
         deliver_and_run(1)
     job.table.compact()
-    assert_same_rows(deliver_and_run(2), run_sql(awkward_dir, sql_text(name)))
+    assert_same_rows(deliver_and_run(2, 3), run_sql(awkward_dir, sql_text(name)))
 
 
 def test_late_day_joins_two_spells_in_a_running_stream(spark, output, tmp_path):
@@ -130,8 +132,8 @@ def test_rows_set_aside_are_kept(spark, output, empty_dir, tmp_path):
 
 def test_stream_without_its_checkpoint_does_not_skip_batches_silently(spark, output, empty_dir):
     job = StaleItems(spark, output, SITE_AUDIT)
-    job.table.commit(spark.range(1), batch=7)
-    with pytest.raises(StreamingQueryException, match="ahead of its stream's checkpoint"):
+    job.table.commit(spark.range(1))
+    with pytest.raises(RuntimeError, match="checkpoint is gone"):
         job.catch_up(read_stream(spark, f"{empty_dir}/{HISTORY.name}.parquet", HISTORY))
 
 
