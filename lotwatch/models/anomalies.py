@@ -83,7 +83,8 @@ def _rarities(records: DataFrame, name: str) -> DataFrame:
 def _combine(compared: DataFrame, flag_at: float) -> DataFrame:
     """The overall score is the Euclidean length of the four. A missing one counts as 0."""
     columns = {reason: f"{reason}_score" for reason in _AMOUNTS + _CHOICES}
-    parts = (F.round(fill_null(name, 0.0), 3).alias(name) for name in columns.values())
+    # Three decimals hide the noise of summing in any order.
+    parts = ((F.rint(fill_null(name, 0.0) * 1000) / 1000).alias(name) for name in columns.values())
     score = F.sqrt(sum(F.col(name) * F.col(name) for name in columns.values()))
     strongest = F.greatest(
         *(
