@@ -40,9 +40,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(materialize(leaders))
         # Links run both ways, so the hubs are the same at either end.
         hubs = HotKeys.of(links, ["a"])
+        # Relabelling one end can make a hub's links identical. Their origin still spreads them.
+        links = links.withColumn("origin", F.hash("a", "b"))
         for end in ("a", "b"):
             links = _relabel(links, end, merges[-1], hubs)
-        links = materialize(links.where(F.col("a") != F.col("b")).distinct())
+        links = materialize(links.where(F.col("a") != F.col("b")).drop("origin").distinct())
 
     components = merges.pop()
     while merges:
