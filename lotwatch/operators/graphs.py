@@ -9,13 +9,15 @@ from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.operators.joins import HotKeys, salted_join
-from lotwatch.scratch import materialize
+from lotwatch.scratch import materialize, release
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -23,17 +25,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _STEPS_BEFORE_REGROUPING = 8
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, block_size: int = 2**19) -> DataFrame:
     """Each ``node`` with its ``component``, which is named after one of its nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of
     its neighbours and itself has the lowest hash. The graph shrinks by a constant factor per step,
-    so even a long chain takes few steps.
+    so even a long chain takes few steps. One task settles the last ``block_size`` links, for which
+    further steps would mostly wait.
     """
-    mirrored = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
-    links = materialize(edges.select("a", "b").unionByName(mirrored).distinct())
+    links = materialize(_both_ways(edges).distinct())
     merges = []
-    while not merges or not links.isEmpty():
+    while links.count() > block_size:
         step = len(merges)
         lowest = F.min(F.least(_priority("a", step), _priority("b", step)))["node"]
         leaders = links.groupBy(F.col("a").alias("node")).agg(lowest.alias("component"))
@@ -41,17 +43,52 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Links run both ways, so the hubs are the same at either end.
         hubs = HotKeys.of(links, ["a"])
         # Relabelling one end can make a hub's links identical. Their origin still spreads them.
-        links = links.withColumn("origin", F.hash("a", "b"))
+        merged = links.withColumn("origin", F.hash("a", "b"))
         for end in ("a", "b"):
-            links = _relabel(links, end, merges[-1], hubs)
-        links = materialize(links.where(F.col("a") != F.col("b")).drop("origin").distinct())
-
-    components = merges.pop()
+            merged = _relabel(merged, end, merges[-1], hubs)
+        merged = materialize(merged.where(F.col("a") != F.col("b")).drop("origin").distinct())
+        release(links)
+        links = merged
+
+    labelled = links.toDF("node", "component")
+    components = materialize(links.coalesce(1).mapInArrow(_settle_block, labelled.schema))
+    release(links)
     while merges:
-        components = _relabel(merges.pop(), "component", components)
+        leaders, later = merges.pop(), components
+        components = materialize(_relabel(leaders, "component", later))
+        release(leaders, later)
     return components
 
 
+def lowest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``size - 1``, the lowest that the edges ``(a, b)`` lead to."""
+    lowest = np.arange(size)
+    while len(a):
+        np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(further := lowest[lowest], lowest):
+            lowest = further
+        apart = lowest[a] != lowest[b]
+        a, b = lowest[a[apart]], lowest[b[apart]]
+    return lowest
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    mirrored = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    return edges.select(F.inline(F.array(F.struct("a", "b"), mirrored)))
+
+
+def _settle_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = list(batches)
+    if not batches:
+        return
+    ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches])
+    fields = pa.table({"node": ends}).flatten().to_pandas(types_mapper=pd.ArrowDtype)
+    numbers = fields.groupby(list(fields.columns), dropna=False).ngroup().to_numpy()
+    nodes = ends.take(np.unique(numbers, return_index=True)[1])
+    lowest = lowest_reachable(len(nodes), *numbers.reshape(2, -1))
+    yield pa.record_batch({"node": nodes, "component": nodes.take(lowest)})
+
+
 def _priority(node: str, step: int) -> Column:
     return F.struct(F.xxhash64(F.lit(step), node).alias("hash"), F.col(node).alias("node"))
 

@@ -37,6 +37,12 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of a table's busiest keys, by the number of salts that each is spread over.
@@ -84,7 +90,8 @@ def salted_join(
     repeated. The salt is a hash and not a random number, so a retried task sends each row to the
     same place.
 
-    The keys are counted when this is called. ``census`` may be a cheaper stand-in for ``rows``, or
+    If ``other`` is small enough to broadcast, ``rows`` are not shuffled and need no salt. Otherwise
+    the keys are counted when this is called. ``census`` may be a cheaper stand-in for ``rows``, or
     an earlier count. It only decides how evenly the work is spread, and never the result.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -92,6 +99,8 @@ def salted_join(
     if rows.select(*keys).dtypes != other.select(*keys).dtypes:
         raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
 
+    if fits_broadcast(other):
+        return join_on(rows, other, keys, how, also)
     if not isinstance(census, HotKeys):
         census = HotKeys.of(rows if census is None else census, keys)
     if not census.by_salts:
@@ -100,7 +109,8 @@ def salted_join(
     salts = census.salts(keys)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(salted, repeated, [*keys, "_salt"], how, also).drop("_salt")
+    # Spark's size check does not count the repeats, so it must not choose a broadcast.
+    return join_on(salted, repeated.hint("merge"), [*keys, "_salt"], how, also).drop("_salt")
 
 
 def join_adjacent_day(

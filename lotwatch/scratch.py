@@ -5,11 +5,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.session import hadoop_path
 
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -48,7 +51,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     file_system, written = hadoop_path(spark, path)
     file_system.deleteOnExit(written)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned and nothing reads any more. Others are ignored."""
+    for table in tables:
+        if path := _written.pop(table, None):
+            file_system, written = hadoop_path(table.sparkSession, path)
+            file_system.delete(written, True)
+            file_system.cancelDeleteOnExit(written)
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within a block, have Spark free each action's shuffle files as soon as it ends.
+
+    Otherwise they stay until the next garbage collection, and those of several steps add up.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    previous = spark.conf.get(setting)
+    spark.conf.set(setting, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, previous)
 
 
 @contextmanager
