@@ -20,10 +20,12 @@ from lotwatch.scratch import materialize, release
 _STEM_LENGTHS = range(4, 9)
 # A candidate term is in this many toxic examples, which are this share of all that have it.
 _MIN_SUPPORT = 3
-_MIN_PRECISION = 0.6
+_MIN_PRECISION = 0.5
 _CANDIDATES_PER_TERM = 10
 # What an example is still worth to further terms once a chosen term is in it.
 _WORTH_WHEN_COVERED = 0.4
+# What a clean example costs a term. It is little, since one weak hit does not make a text toxic.
+_COST_OF_CLEAN = 0.3
 # A term in this share of the toxic examples is chosen even if others cover them all.
 _COMMON_SHARE = 0.05
 # The assumed share of abusive words that are misspelled.
@@ -138,7 +140,8 @@ def _cover(candidates: pa.Table, at_most: int) -> Iterator[tuple[str, int, int]]
     is_common = support - clean >= max(2 * _MIN_SUPPORT, _COMMON_SHARE * len(worth))
     assured = np.where(is_common, _MIN_SUPPORT + (support - clean) / len(worth), 0)
     for _ in range(min(at_most, len(terms))):
-        gains = np.maximum(np.add.reduceat(worth[examples], starts[:-1]) - clean, assured)
+        covered = np.add.reduceat(worth[examples], starts[:-1])
+        gains = np.maximum(covered - _COST_OF_CLEAN * clean, assured)
         best = int(np.argmax(gains * preference))
         if not preference[best] or gains[best] < _MIN_SUPPORT:
             return

@@ -1,6 +1,7 @@
 """All insults here, and their misspellings, are made up for the tests."""
 
 import random
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -114,7 +115,12 @@ def test_examples_that_teach_nothing_give_low_scores(spark):
 
 def test_held_out_sample_documents(spark, large_dir):
     scores = by_id(toxicity_scores(spark, large_dir))
-    labels = sample_rows(large_dir, "labels", ["doc_id", "toxic"])
-    outcomes = [(toxic, scores[n]["predicted"]) for n, toxic in labels if scores[n]["held_out"]]
-    caught = outcomes.count((1, 1))
-    assert outcomes.count((1, 0)) <= 0.05 * caught and outcomes.count((0, 1)) <= 0.05 * caught
+    labels = sample_rows(large_dir, "labels", ["doc_id", "toxic", "quality"])
+    outcomes = Counter(
+        (toxic, scores[n]["predicted"], good) for n, toxic, good in labels if scores[n]["held_out"]
+    )
+    caught = outcomes[1, 1, 0] + outcomes[1, 1, 1]
+    assert outcomes[0, 1, 0] + outcomes[0, 1, 1] <= 0.05 * caught
+    assert outcomes[1, 0, 1] <= 0.05 * outcomes[1, 1, 1]
+    # Some of the sample's junk is labelled toxic although none of its words is.
+    assert outcomes[1, 0, 0] + outcomes[1, 0, 1] <= 0.1 * caught
