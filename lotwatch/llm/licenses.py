@@ -23,11 +23,14 @@ _UNKNOWN_TERM = 2.0
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*|\.lesser|\.lib)?(\.(txt|md|rst))?$"
 _SENTENCE_END = r"[\r\n]+|(?<=[.!?])\s++(?=\p{Lu})"
+# What a sentence says before "licensed under" and the like, which no template can foresee.
+_SUBJECT = r"(?i)\A.*?(?=\b\p{L}++ under\b)"
 # A line of nothing but white space and comment signs ends a paragraph.
 _PARAGRAPH_END = r"\n[ \t\r#*/;-]*+\n"
 _COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;).*+\R?)++"
 # Clauses are often set apart, so up to this many paragraphs in a row are also read as one passage.
 _LONGEST_NOTICE = 4
+_SPELLINGS = {"licenc": "licens", r"\.0\b": "", "gplv": "gpl ", r"\bv\.? ?(?=\d)": "version "}
 
 
 def scan_licenses(
@@ -85,6 +88,9 @@ def _passages(files: DataFrame) -> DataFrame:
     def with_cue(pieces: Column) -> Column:
         return F.filter(pieces, _speaks_of_licensing)
 
+    def with_clause(sentence: Column) -> Column:
+        return F.array(sentence, F.regexp_replace(sentence, _SUBJECT, ""))
+
     def runs(paragraphs: Column) -> Column:
         def starting_at(_: Column, index: Column) -> Column:
             lengths = range(1, _LONGEST_NOTICE + 1)
@@ -93,7 +99,7 @@ def _passages(files: DataFrame) -> DataFrame:
         return F.flatten(F.transform(paragraphs, starting_at))
 
     pieces = F.concat(
-        with_cue(F.split("text", _SENTENCE_END)),
+        F.flatten(F.transform(with_cue(F.split("text", _SENTENCE_END)), with_clause)),
         F.flatten(F.transform(F.array(with_cue(F.split("text", _PARAGRAPH_END))), runs)),
         with_cue(F.regexp_extract_all("text", F.lit(_COMMENT_BLOCK), 0)),
     )
@@ -105,9 +111,10 @@ def _passages(files: DataFrame) -> DataFrame:
 
 
 def _terms(text: str) -> Column:
-    """The words and word pairs of a text, with both spellings of licence and 2.0 as 2."""
-    respelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    plain = F.regexp_replace(respelled, r"\.0\b", "")
+    """The words and word pairs of a text, in their usual spellings."""
+    plain = F.lower(text)
+    for pattern, usual in _SPELLINGS.items():
+        plain = F.regexp_replace(plain, pattern, usual)
     words = F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
 
     def with_pairs(words: Column) -> Column:
