@@ -1,15 +1,20 @@
-"""Replacing a result in an output folder without deleting anything.
+"""Replacing the results in an output folder together, without deleting anything.
 
-A new edition is finished in ``_drafts`` before it takes the old one's place, so a failed run leaves
-the old one readable, and a run may read what it replaces. The old edition is kept in
-``_superseded``, for as long as the folder's retention policy says.
+A new edition is finished in ``_drafts``, so a failed run leaves the old one as it was, and a run
+may read what it replaces. It takes effect with one rename, which puts a list of its folders at
+``_pending``. These are then moved into place; until they are, ``locate`` finds them where they lie.
+The next run finishes moves that were interrupted. The old edition is kept in ``_superseded``, for
+as long as the folder's retention policy says.
+
+The file system has to rename a folder in one step, as HDFS and hierarchical object stores do.
 """
 
 import uuid
 from collections.abc import Callable, Collection, Mapping
+from contextlib import closing
 from datetime import UTC, datetime
 from functools import partial
-from itertools import product
+from json import dumps, loads
 
 from pyspark.sql import SparkSession
 
@@ -24,27 +29,60 @@ def publish(
 ) -> None:
     """Have each writer create a folder, side by side, and make those the results of their names.
 
-    No result is replaced until all are written. With ``parts``, only those subfolders of a result
-    are replaced, and one that the writer does not create is left out.
+    With ``parts``, only those subfolders of a result are replaced, and one that the writer does not
+    create is left out.
     """
     for name in writers:
         if not name.isidentifier():
             raise ValueError(f"not a table name: {name!r}")
     edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    drafts, superseded = f"{output}/_drafts/{edition}", f"{output}/_superseded/{edition}"
-    replaced = [name for name in writers if path_exists(spark, f"{output}/{name}")]
+    drafts = f"{output}/_drafts/{edition}"
+    run_together(spark, [partial(write, f"{drafts}/{name}") for name, write in writers.items()])
+    # Only now, since the writers may have been reading an interrupted edition where it lay.
+    _finish_moves(spark, output)
 
-    # A first edition is written in place, which spares object stores a copy.
-    targets = {name: f"{drafts if name in replaced else output}/{name}" for name in writers}
-    run_together(spark, [partial(write, targets[name]) for name, write in writers.items()])
-    for name, part in product(replaced, parts):
-        _move(spark, f"{output}/{name}/{part}", f"{superseded}/{name}/{part}")
-        _move(spark, f"{drafts}/{name}/{part}", f"{output}/{name}/{part}")
+    replaced = {name: parts if path_exists(spark, f"{output}/{name}") else [""] for name in writers}
+    folders = [f"{name}/{part}".rstrip("/") for name, own in replaced.items() for part in own]
+    drafted = {folder: path_exists(spark, f"{drafts}/{folder}") for folder in folders}
+    file_system, listing = hadoop_path(spark, f"{drafts}/_pending")
+    with closing(file_system.create(listing)) as stream:
+        stream.write(dumps({"edition": edition, "drafted": drafted}).encode())
+    _move(spark, f"{drafts}/_pending", f"{output}/_pending")
+    _finish_moves(spark, output)
 
 
-def _move(spark: SparkSession, source: str, target: str) -> None:
-    if not path_exists(spark, source):
+def locate(spark: SparkSession, output: str, name: str) -> str:
+    """The folder that holds the current edition of a result, even after an interrupted run."""
+    if pending := _pending(spark, output):
+        draft = f"{output}/_drafts/{pending['edition']}/{name}"
+        if name in pending["drafted"] and path_exists(spark, draft):
+            return draft
+    return f"{output}/{name}"
+
+
+def _pending(spark: SparkSession, output: str) -> dict | None:
+    file_system, listing = hadoop_path(spark, f"{output}/_pending")
+    if not file_system.exists(listing):
+        return None
+    with closing(file_system.open(listing)) as stream:
+        return loads(stream.readAllBytes())
+
+
+def _finish_moves(spark: SparkSession, output: str) -> None:
+    """Can be repeated after a stop at any point: a draft that is gone is in place already."""
+    if not (pending := _pending(spark, output)):
         return
+    drafts, superseded = (f"{output}/{n}/{pending['edition']}" for n in ("_drafts", "_superseded"))
+    for folder, is_drafted in pending["drafted"].items():
+        if not is_drafted or path_exists(spark, f"{drafts}/{folder}"):
+            _move(spark, f"{output}/{folder}", f"{superseded}/{folder}")
+            _move(spark, f"{drafts}/{folder}", f"{output}/{folder}")
+    _move(spark, f"{output}/_pending", f"{drafts}/_published")
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
     (file_system, origin), (_, goal) = hadoop_path(spark, source), hadoop_path(spark, target)
+    if not file_system.exists(origin):
+        return
     if not (file_system.mkdirs(goal.getParent()) and file_system.rename(origin, goal)):
         raise OSError(f"could not move {source} to {target}")

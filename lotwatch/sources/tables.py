@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch import schemas
 from lotwatch.schemas import Schema
-from lotwatch.sources.editions import publish
+from lotwatch.sources.editions import locate, publish
 
 
 def input_path(data_dir: str, schema: Schema) -> str:
@@ -43,6 +43,11 @@ def write_tables(tables: Mapping[str, DataFrame], output: str) -> dict[str, Data
     return {name: _read_back(rows, f"{output}/{name}") for name, rows in tables.items()}
 
 
+def read_results(spark: SparkSession, output: str, names: Collection[str]) -> dict[str, DataFrame]:
+    """Tables that were written together, all of one edition even if their last run was stopped."""
+    return {name: spark.read.parquet(locate(spark, output, name)) for name in names}
+
+
 def write_table(rows: DataFrame, output: str, name: str) -> DataFrame:
     return write_tables({name: rows}, output)[name]
 
