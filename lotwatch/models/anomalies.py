@@ -4,7 +4,6 @@ Each record is compared with the *other* records of its group, so that it cannot
 group's own average. Everything rests on counts and sums, which combine before any shuffle.
 """
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -12,15 +11,16 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.dates import days_between
 from lotwatch.functions.text import fill_null, normalize_key
-from lotwatch.operators.joins import join_on, salted_join
+from lotwatch.operators.joins import salted_join
 from lotwatch.scratch import materialize
 
 _VENDOR = ("vendor_code",)
 _SOURCE = ("vendor_code", "item_number")
 _AMOUNTS = ("quantity", "age")
 _CHOICES = ("destination", "inspector")
-# With fewer other records to compare with, a group says nothing.
-_MIN_OTHERS = 8
+# A group is taken to hold this many further records that are typical of the wider group.
+_BORROWED_RECORDS = 1.0
+_MOMENTS = ("count", "sum", "squares")
 # The least spread assumed on the log scale, so that a very regular group does not flag trifles.
 _MIN_SPREAD = 0.35
 
@@ -30,39 +30,39 @@ def _signed_log(value: Column) -> Column:
 
 
 def _usual_amounts(records: DataFrame) -> DataFrame:
-    """Per vendor and item: each amount's count, sum and squares, or the vendor's if it has few."""
-
-    def sums(name: str, terms: Mapping[str, Column]) -> Column:
-        return F.struct(*(F.sum(term).alias(part) for part, term in terms.items())).alias(name)
+    """Per vendor and item: each amount's count, sum and squares there, at the vendor and in all."""
 
     def of_rows(name: str) -> Column:
-        value = F.col(name)
-        counted = value.isNotNull().cast("int")
-        return sums(name, {"count": counted, "sum": value, "squares": value * value})
+        sums = (F.sum(F.col(name) ** n).alias(moment) for n, moment in enumerate(_MOMENTS))
+        return F.struct(*sums).alias(f"item_{name}")
 
     def of_items(name: str) -> Column:
-        return sums(f"vendor_{name}", {p: F.col(name)[p] for p in ("count", "sum", "squares")})
-
-    items = records.where(F.isnotnull("vendor_code")).groupBy(*_SOURCE).agg(*map(of_rows, _AMOUNTS))
-    vendors = items.groupBy(*_VENDOR).agg(*map(of_items, _AMOUNTS))
-    chosen = (
-        F.when(F.col(name)["count"] > _MIN_OTHERS, F.col(name))
-        .otherwise(F.col(f"vendor_{name}"))
-        .alias(f"usual_{name}")
-        for name in _AMOUNTS
-    )
-    return salted_join(
-        items, vendors, _VENDOR, "left", spread_by=["item_number"], census=records
-    ).select(*_SOURCE, *chosen)
+        return F.struct(*(F.sum(f"item_{name}.{moment}").alias(moment) for moment in _MOMENTS))
+
+    items = materialize(records.groupBy(*_SOURCE).agg(*map(of_rows, _AMOUNTS)))
+    vendors = items.groupBy(*_VENDOR).agg(*(of_items(n).alias(f"vendor_{n}") for n in _AMOUNTS))
+    overall = {f"all_{name}": items.agg(of_items(name)).scalar() for name in _AMOUNTS}
+    joined = salted_join(items, vendors, _VENDOR, "left", spread_by=["item_number"])
+    return joined.withColumns(overall)
 
 
 def _deviation(name: str) -> Column:
-    """Standard deviations between an amount and the mean of the others; null if they are few."""
-    value, usual = F.col(name), F.col(f"usual_{name}")
-    others = F.when(usual["count"] > _MIN_OTHERS, usual["count"] - 1)
-    mean = (usual["sum"] - value) / others
-    variance = (usual["squares"] - value * value) / others - mean * mean
-    return F.abs(value - mean) / F.sqrt(variance + _MIN_SPREAD**2)
+    """Standard deviations between an amount and what the others lead one to expect.
+
+    Mean and variance shrink from the item towards the vendor and on towards all records, the more
+    the fewer others a group has. Only a missing amount, or the only one there is, has no score.
+    """
+    value = F.col(name)
+
+    def others(group: str) -> list[Column]:
+        return [F.col(f"{group}_{name}")[moment] - value**n for n, moment in enumerate(_MOMENTS)]
+
+    count, total, squares = others("all")
+    mean, mean_square = F.try_divide(total, count), F.try_divide(squares, count)
+    for count, total, squares in map(others, ("vendor", "item")):
+        mean = (total + _BORROWED_RECORDS * mean) / (count + _BORROWED_RECORDS)
+        mean_square = (squares + _BORROWED_RECORDS * mean_square) / (count + _BORROWED_RECORDS)
+    return F.abs(value - mean) / F.sqrt(mean_square - mean * mean + _MIN_SPREAD**2)
 
 
 def _rarities(records: DataFrame, name: str) -> DataFrame:
@@ -75,17 +75,18 @@ def _rarities(records: DataFrame, name: str) -> DataFrame:
     count = F.col("count").cast("double")
     habits = uses.groupBy(*_VENDOR).agg((F.sum(count * count) / F.sum(count)).alias("typical"))
     rarity = F.sqrt(2 * F.log(F.greatest(F.col("typical") / count, F.lit(1.0))))
-    return join_on(uses, habits, _VENDOR, "inner").select(
+    return salted_join(uses, habits, _VENDOR, "inner", spread_by=[name], census=records).select(
         *_VENDOR, name, rarity.alias(f"{name}_score")
     )
 
 
 def _combine(compared: DataFrame, flag_at: float) -> DataFrame:
-    """The overall score is the Euclidean length of the four. A missing one counts as 0."""
+    """The overall score is the Euclidean length of those of the four that exist, if any does."""
     columns = {reason: f"{reason}_score" for reason in _AMOUNTS + _CHOICES}
     # Three decimals hide the noise of summing in any order.
-    parts = ((F.rint(fill_null(name, 0.0) * 1000) / 1000).alias(name) for name in columns.values())
-    score = F.sqrt(sum(F.col(name) * F.col(name) for name in columns.values()))
+    parts = ((F.rint(F.col(name) * 1000) / 1000).alias(name) for name in columns.values())
+    length = F.sqrt(sum(fill_null(F.col(name) * F.col(name), 0.0) for name in columns.values()))
+    score = F.when(F.coalesce(*columns.values()).isNotNull(), length)
     strongest = F.greatest(
         *(
             F.struct(F.col(name).alias("score"), F.lit(reason).alias("reason"))
@@ -95,7 +96,7 @@ def _combine(compared: DataFrame, flag_at: float) -> DataFrame:
     verdict = {
         "score": score,
         "main_reason": F.when(score > 0, strongest["reason"]),
-        "flagged": score >= flag_at,
+        "flagged": length >= flag_at,
     }
     return compared.select("seq", *_SOURCE, "inspection_date", *parts).withColumns(verdict)
 
@@ -103,8 +104,9 @@ def _combine(compared: DataFrame, flag_at: float) -> DataFrame:
 def unusual_records(history: DataFrame, flag_at: float = 4.0) -> DataFrame:
     """Every record's scores in standard deviations, their combined ``score`` and its main reason.
 
-    Quantity and age of the goods are compared within vendor and item, or within the vendor where
-    the item is too new. Destination and inspector are compared with the vendor's habits.
+    Quantity and age of the goods are compared within vendor and item, leaning on wider groups where
+    these have few records. Destination and inspector are compared with the vendor's habits. A
+    missing value has a null score.
     """
     records = materialize(
         history.select(

@@ -7,19 +7,27 @@ All vectors are tables; only three numbers per step leave the cluster.
 """
 
 import math
+from contextlib import closing
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.codes import is_rejected
-from lotwatch.operators.joins import HotKeys, salted_join
-from lotwatch.scratch import materialize
+from lotwatch.operators.joins import HotKeys
+from lotwatch.scratch import materialize, release
+from lotwatch.session import shuffle_partitions
 
 _SIDES = ["vendor", "inspector"]
+# The fit has stalled when this many steps in a row fail to halve its error.
+_PATIENCE = 25
 
 
 class _Cells:
-    """The inspections ``n`` and the ``rejects`` of each vendor and inspector, joined many times."""
+    """The inspections ``n`` and the ``rejects`` of each vendor and inspector, joined many times.
+
+    They are partitioned and cached once for either side, so that a step moves only the vectors.
+    Lost partitions are read again from the stored table.
+    """
 
     def __init__(self, inspections: DataFrame, penalty: float) -> None:
         self.rows = materialize(
@@ -27,12 +35,24 @@ class _Cells:
             .groupBy(*_SIDES)
             .agg(F.count("*").alias("n"), F.count_if(is_rejected()).alias("rejects"))
         )
-        self.hot = {side: HotKeys.of(self.rows, [side]) for side in _SIDES}
         self.penalty = penalty
+        self.salts = {side: HotKeys.of(self.rows, [side]).salts([side]) for side in _SIDES}
+        self.placed = {
+            side: self.rows.withColumn("salt", F.pmod(F.hash(*_SIDES), salts))
+            .repartition(shuffle_partitions(inspections.sparkSession), side, "salt")
+            .sortWithinPartitions(side, "salt")
+            .persist()
+            for side, salts in self.salts.items()
+        }
+
+    def close(self) -> None:
+        for rows in self.placed.values():
+            rows.unpersist()
+        release(self.rows)
 
     def with_values(self, values: DataFrame, side: str) -> DataFrame:
-        hot = self.hot[side]
-        return salted_join(self.rows, values, [side], "left", spread_by=_SIDES, census=hot)
+        repeated = values.withColumn("salt", F.explode(F.sequence(F.lit(0), self.salts[side] - 1)))
+        return self.placed[side].join(repeated.hint("merge"), [side, "salt"], "left")
 
     def absorbed(self, excess: DataFrame) -> DataFrame:
         """Per inspector: how much of the cells' ``excess`` their vendors' effects account for."""
@@ -54,9 +74,10 @@ def _solve(cells: _Cells, state: DataFrame, tolerance: float) -> DataFrame:
     """
     probe = F.col("residual") / (F.col("inspections") + cells.penalty)
     start = dict.fromkeys(("effect", "direction", "direction_response"), F.lit(0.0))
-    state = state.withColumns(start)
+    stored, state = state, state.withColumns(start)
     last_size, step = math.inf, 1.0
-    while True:
+    goal, idle_steps = math.inf, 0
+    while idle_steps < _PATIENCE:
         probed = cells.with_values(state.select("inspector", probe.alias("probe")), "inspector")
         excess = probed.withColumn("excess", F.col("n") * F.col("probe"))
         state = materialize(
@@ -64,14 +85,20 @@ def _solve(cells: _Cells, state: DataFrame, tolerance: float) -> DataFrame:
             .withColumn("response", F.col("residual") - F.col("absorbed"))
             .drop("absorbed")
         )
+        release(stored)
+        stored = state
         size, curvature, largest = state.agg(
             F.sum(probe * F.col("residual")), F.sum(probe * F.col("response")), F.max(F.abs(probe))
         ).first()
         if largest is None or largest <= tolerance:
             return state
 
+        goal, idle_steps = (size / 2, 0) if size < goal else (goal, idle_steps + 1)
         momentum, last_size = size / last_size, size
-        step = size / (curvature - momentum * size / step)
+        curvature -= momentum * size / step
+        if not (size > 0 and curvature > 0):
+            break
+        step = size / curvature
         direction = probe + momentum * F.col("direction")
         direction_response = F.col("response") + momentum * F.col("direction_response")
         state = state.withColumns(
@@ -82,13 +109,18 @@ def _solve(cells: _Cells, state: DataFrame, tolerance: float) -> DataFrame:
                 "residual": F.col("residual") - step * direction_response,
             }
         )
+    raise ArithmeticError(f"the fit stalled with a change of {largest} still to make")
 
 
 def inspector_severity(
     inspections: DataFrame, penalty: float = 50.0, tolerance: float = 1e-12
 ) -> DataFrame:
     """Each inspector's reject rate as observed, and as it would be with average vendors."""
-    cells = _Cells(inspections, penalty)
+    with closing(_Cells(inspections, penalty)) as cells:
+        return _adjusted_rates(cells, tolerance)
+
+
+def _adjusted_rates(cells: _Cells, tolerance: float) -> DataFrame:
     overall = cells.rows.agg(F.sum("rejects") / F.sum("n")).first()[0] or 0.0
     excess = cells.rows.withColumn("excess", F.col("rejects") - overall * F.col("n"))
     inspectors = materialize(

@@ -4,6 +4,9 @@ A description names a part, a failure and its circumstances. Parts and circumsta
 every reject code alike, but the words for a failure keep to one. So a theme is a phrase that recurs
 and gives its code away, such as "leaks under pressure", and a sentence belongs to the strongest
 theme that it contains. No word list is needed, in any language.
+
+Where codes are missing or all the same, they tell nothing. Themes are then the whole phrases that
+open many of the descriptions and set them apart from the rest. These rank below the others.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from lotwatch.functions.codes import defect_category, defect_name, is_rejected
 from lotwatch.functions.dates import month_number
 from lotwatch.functions.text import WORD, fill_null
-from lotwatch.operators.joins import join_on, salted_join
+from lotwatch.operators.joins import salted_join
 from lotwatch.plans.history import dated
 from lotwatch.scratch import materialize
 
@@ -49,40 +52,51 @@ def _with_phrases(sentences: DataFrame) -> DataFrame:
 
 
 def find_themes(texts: DataFrame, min_texts: int, min_purity: float) -> DataFrame:
-    """The phrases that recur and keep to one ``defect``, with their ``strength``.
+    """The phrases that recur and keep to one ``defect`` or have none, with their ``strength``.
 
     Purity is how far a phrase's main defect rises from its usual share towards certainty.
     """
     shared = F.ceil(_REST_WEIGHT / (F.col("length") - 1))
     weight = F.when(F.col("place") == 0, _OPENING_WEIGHT).otherwise(shared)
     sentences = materialize(
-        texts.where(F.isnotnull("defect"))
-        .withColumn("length", F.size("sentences"))
+        texts.withColumn("length", F.size("sentences"))
         .select("defect", "length", F.posexplode("sentences").alias("place", "sentence"))
         .groupBy("defect", "sentence")
-        .agg(F.sum(weight).alias("weight"))
-    )
-    defects = (
-        sentences.groupBy("defect")
-        .agg(F.sum("weight").alias("usual"))
-        .withColumn("usual", F.col("usual") / sentences.agg(F.sum("weight")).scalar())
+        .agg(
+            F.sum(F.when(F.isnotnull("defect"), weight).otherwise(0)).alias("weight"),
+            F.count_if(F.col("place") == 0).alias("openings"),
+        )
     )
+    all_weight, all_openings = sentences.agg(F.sum("weight"), F.sum("openings")).first()
+    defects = sentences.groupBy("defect").agg((F.sum("weight") / (all_weight or 1)).alias("usual"))
+    is_coded_often = F.col("weight") >= min_texts * _OPENING_WEIGHT
+    opens_often = F.col("openings") >= min_texts
     phrases = (
         _with_phrases(sentences)
         .groupBy("phrase", "defect")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight").alias("weight"), F.sum("openings").alias("openings"))
         .groupBy("phrase")
-        .agg(F.sum("weight").alias("support"), F.max(F.struct("weight", "defect")).alias("main"))
-        .select("phrase", "support", "main.*")
-        .where(F.col("weight") >= min_texts * _OPENING_WEIGHT)
+        .agg(
+            F.sum("weight").alias("support"),
+            F.sum("openings").alias("openings"),
+            F.max(F.struct("weight", "defect")).alias("main"),
+        )
+        .select("phrase", "support", "openings", "main.*")
+        .where(is_coded_often | opens_often)
     )
-    share, usual = F.col("weight") / F.col("support"), F.col("usual")
+    share, usual = F.try_divide("weight", "support"), F.col("usual")
     purity = F.try_divide(share - usual, 1 - usual)
-    strength = F.col("weight") * F.log(share / usual) * purity**2
+    by_code = F.col("weight") * F.log(share / usual) * purity**2
+    # A phrase ties with those of its parts that never stand without it, and the longer one wins.
+    reach = F.col("openings") / (all_openings or 1)
+    codes_tell_nothing = (F.col("support") == 0) | (usual == 1)
+    strength = F.when(is_coded_often & (purity >= min_purity), by_code).when(
+        opens_often & codes_tell_nothing, reach * (1 - reach)
+    )
     return (
         salted_join(phrases, defects, ["defect"], "left", spread_by=["phrase"], census=sentences)
-        .where(purity >= min_purity)
         .select("phrase", "defect", strength.alias("strength"))
+        .where(F.isnotnull("strength"))
     )
 
 
@@ -92,7 +106,9 @@ def _sentence_themes(sentences: DataFrame, themes: DataFrame) -> DataFrame:
     A stump such as "has a" can be strong enough to win over rare failures, though it loses in most
     sentences that contain it. Such phrases are found in a trial run and withdrawn.
     """
-    contenders = materialize(join_on(_with_phrases(sentences), themes, ["phrase"], "inner"))
+    phrases = _with_phrases(sentences)
+    contenders = salted_join(phrases, themes, ["phrase"], "inner", spread_by=["sentence_id"])
+    contenders = materialize(contenders)
     best = F.max(F.struct("strength", F.length("phrase"), "phrase", "defect")).alias("mention")
     winners = contenders.groupBy("sentence_id").agg(best)
     stumps = (
@@ -142,14 +158,15 @@ def theme_trends(
     reported = reports.select(reported_defect, _sentences("description"))
     texts = reported.unionByName(rejects.select(*reported.columns))
     counts = (
-        _mentions(rejects, find_themes(texts, min_texts, min_purity))
+        _mentions(rejects, materialize(find_themes(texts, min_texts, min_purity)))
         .groupBy(*_PERIOD, "theme", "defect")
         .agg(F.count("*").alias("rejects"))
     )
 
     timeline = Window.partitionBy("vendor", "theme").orderBy(month_number("quarter_start"))
     previous = F.sum("rejects").over(timeline.rangeBetween(-3, -3))
-    return join_on(counts, rejects.groupBy(*_PERIOD).count(), _PERIOD, "left").select(
+    totals = rejects.groupBy(*_PERIOD).count()
+    return salted_join(counts, totals, _PERIOD, "left", spread_by=["theme"], census=rejects).select(
         *counts.columns,
         (F.col("rejects") / F.col("count")).alias("share"),
         fill_null(previous, 0).alias("previous_rejects"),

@@ -218,3 +218,31 @@ def test_themes_are_the_failures_and_not_the_parts_or_circumstances(spark):
         ("will not lock", "functional", 4, 4 / 14, 4),
         ("划 痕", "visual", 5, 5 / 14, 4),
     ]
+
+
+@pytest.mark.parametrize("code", ["Functional", None])
+def test_failures_under_one_code_or_none_are_still_told_apart(spark, code):
+    # The descriptions are made up for the test.
+    failures = ["leaks under pressure", "will not lock"]
+    rows = [
+        {"results": "R", "reject_code": code, "reject_description": f"{part} {failure}. Lot held."}
+        for part, failure in product(["Cap", "The valve", "Inner bag"] * 20, failures)
+    ]
+    found = theme_trends(inspections(history(spark, rows)), table(spark, schemas.REPORTS))
+    assert values(found, "theme", "rejects") == [(failure, 60) for failure in failures]
+
+
+def test_gross_outliers_are_flagged_at_vendors_of_any_size(spark):
+    rows = [{"vendor_code": "large", "qty_ea": 10 * n} for n in range(1, 300)]
+    for size in (1, 3, 8, 9):
+        rows += [{"vendor_code": str(size), "qty_ea": 100 if n else 10**9} for n in range(size)]
+    found = unusual_records(history(spark, [*rows, {"vendor_code": "9"}]))
+    assert values(found.where("flagged AND vendor_code != 'large'"), "vendor_code") == list("1389")
+    missing = found.where(F.col("seq") > len(rows))
+    assert values(missing, "quantity_score", "score", "flagged") == [(None, None, False)]
+
+
+def test_severity_fit_that_cannot_converge_is_an_error(spark):
+    rows = [{"inspector": "Ana"}, {"inspector": "Bo", "results": "R"}]
+    with pytest.raises(ArithmeticError, match="stalled"):
+        inspector_severity(inspections(history(spark, rows)), penalty=float("nan"))
