@@ -7,6 +7,7 @@ import heapq
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.operators.columns import stack
 from lotwatch.operators.joins import HotKeys, salted_join
 from lotwatch.scratch import materialize, release
 
@@ -118,25 +120,32 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, block_size: int = 2**1
     start = sources.withColumn("distance", F.lit(0))
     found, is_final = _search(blocks, start, max_steps=_STEPS_BEFORE_REGROUPING)
     if not is_final:
-        found, _ = _search(_regroup(blocks, block_size), found)
+        regrouped, so_far = _regroup(blocks, block_size), found
+        found, _ = _search(regrouped, so_far)
+        release(regrouped, so_far)
+    release(blocks)
     return found
 
 
 def _search(
     blocks: DataFrame, start: DataFrame, max_steps: int | None = None
 ) -> tuple[DataFrame, bool]:
-    """The best distances found from the ``start`` nodes, and whether none can improve further."""
+    """The best distances found from the ``start`` nodes, and whether none can improve further.
+
+    Only nodes that lie in several blocks are followed from step to step. What is found inside a
+    block is put aside, and reduced once at the end.
+    """
     members = blocks.select(F.explode(F.array("a", "b")).alias("node"), "block")
-    hubs = HotKeys.of(members, ["node"])
-    # Between equal findings the old one wins, so that it is not passed on again.
-    label = F.struct("distance", "source", "is_news", "found_in")
-    labels = start.withColumns({"is_news": F.lit(True), "found_in": F.lit(None).cast("bigint")})
+    members = materialize(members.distinct())
+    join = partial(salted_join, keys=["node"], census=HotKeys.of(members, ["node"]))
+    borders = materialize(members.groupBy("node").count().where("count > 1").select("node"))
+    crossings = materialize(join(members, borders, how="left_semi", spread_by=["block"]))
+
+    start = start.select("node", "distance", "source").distinct()
+    start = start.withColumns({"is_news": F.lit(True), "found_in": F.lit(None).cast("bigint")})
+    seeds = materialize(join(members, start, how="inner", spread_by=["block"]))
+    found, known = [start], start.limit(0)
     for step in count():
-        best = labels.groupBy("node").agg(F.min(label).alias("label")).select("node", "label.*")
-        best = materialize(best)
-        news = best.where("is_news")
-        offers = salted_join(members, news, ["node"], "inner", spread_by=["block"], census=hubs)
-        seeds = materialize(offers.where(~F.col("block").eqNullSafe(F.col("found_in"))).distinct())
         is_final = seeds.isEmpty()
         if is_final or step == max_steps:
             break
@@ -144,23 +153,40 @@ def _search(
             blocks.join(seeds.select("block").distinct(), "block", "left_semi")
             .groupBy("block")
             .cogroup(seeds.groupBy("block"))
-            .applyInArrow(_search_block, best.schema)
+            .applyInArrow(_search_block, seeds.drop("block").schema)
         )
-        labels = best.withColumn("is_news", F.lit(False)).unionByName(reached)
-    return best.select("node", "distance", "source"), is_final
+        found.append(materialize(reached))
+        spent = (seeds, known)
+        at_borders = join(found[-1], borders, how="left_semi", spread_by=["found_in"])
+        known = materialize(_best([known.withColumn("is_news", F.lit(False)), at_borders]))
+        offers = join(crossings, known.where("is_news"), how="inner", spread_by=["block"])
+        seeds = materialize(offers.where(F.col("block") != F.col("found_in")))
+        release(*spent)
+    best = materialize(_best(found).select("node", "distance", "source"))
+    release(members, borders, crossings, seeds, known, *found)
+    return best, is_final
+
+
+def _best(findings: list[DataFrame]) -> DataFrame:
+    """Between equal findings the old one wins, so that it is not passed on again."""
+    label = F.min(F.struct("distance", "source", "is_news", "found_in")).alias("label")
+    return stack(findings).groupBy("node").agg(label).select("node", "label.*")
 
 
 def _regroup(blocks: DataFrame, block_size: int) -> DataFrame:
     """Hash each component that fits a block into one. Larger components keep their blocks."""
-    components = connected_components(blocks).withColumnRenamed("node", "a")
-    edges = materialize(salted_join(blocks, components, ["a"], "left", spread_by=["b"]))
+    components = connected_components(blocks)
+    labels = components.withColumnRenamed("node", "a")
+    edges = materialize(salted_join(blocks, labels, ["a"], "left", spread_by=["b"]))
     sizes = edges.groupBy("component").count()
     # New blocks get negative numbers, to keep them apart from the old.
     block_count = blocks.select("block").distinct().count()
     shared_block = -1 - F.pmod(F.xxhash64("component"), F.lit(block_count))
     block = F.when(F.col("count") <= block_size, shared_block).otherwise(F.col("block"))
     sized = salted_join(edges, sizes, ["component"], "left", spread_by=["a", "b"])
-    return materialize(sized.select("a", "b", block.alias("block")))
+    regrouped = materialize(sized.select("a", "b", block.alias("block")))
+    release(components, edges)
+    return regrouped
 
 
 def _as_tuples(nodes: pa.ChunkedArray) -> Iterator[tuple]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotwatch import schemas
 from lotwatch.functions import codes
 from lotwatch.functions.text import fill_null
-from lotwatch.operators.joins import join_on, salted_join
+from lotwatch.operators.joins import salted_join
 from lotwatch.operators.running import running_totals
 from lotwatch.scratch import materialize
 
@@ -89,7 +89,8 @@ def associations(history: DataFrame, min_share: Fraction = Fraction(1, 100)) ->
         .withColumn("alone", F.array("consequent"))
     )
     for part in ("given", "alone"):
-        rules = join_on(rules, frequent.toDF(part, f"{part}_baskets"), [part], "inner")
+        counts = frequent.toDF(part, f"{part}_baskets")
+        rules = salted_join(rules, counts, [part], "inner", spread_by=["set"])
     confidence = F.col("baskets") / F.col("given_baskets")
     return rules.select(
         F.array_join("given", "|").alias("antecedent"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lotwatch.functions.codes import is_rejected
 from lotwatch.functions.dates import days_between, month_number
 from lotwatch.operators.joins import salted_join
+from lotwatch.operators.running import running_totals
 from lotwatch.plans.history import PAIR, dated
 from lotwatch.scratch import materialize
 
@@ -46,9 +47,9 @@ def vendor_scorecard(inspections: DataFrame) -> DataFrame:
 
     # Vendors share few distinct rates, so the rates are ranked and not the vendors.
     level = ["quarter_start", "reject_rate"]
-    from_worst = Window.partitionBy("quarter_start").orderBy(F.desc("reject_rate"))
-    rank = F.sum("count").over(from_worst) - F.col("count") + 1
-    ranks = cards.groupBy(*level).count().select(*level, rank.alias("quarter_rank"))
+    levels = cards.groupBy(*level).count()
+    counted = running_totals(levels, level[:1], [F.desc("reject_rate")], as_bad=F.col("count"))
+    ranks = counted.select(*level, (F.col("as_bad") - F.col("count") + 1).alias("quarter_rank"))
     return salted_join(cards, ranks, level, "left", spread_by=["vendor"])
 
 

@@ -2,6 +2,7 @@
 
 import math
 from itertools import pairwise
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -13,6 +14,7 @@ from lotwatch.operators import graphs
 from lotwatch.operators.graphs import connected_components, nearest_sources
 from lotwatch.operators.joins import join_adjacent_day, join_on, salted_join
 from lotwatch.operators.running import number_rows, running_totals
+from lotwatch.scratch import shared_folder
 from tests.support import assert_same_rows, configured, physical_plan, values
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 16}
@@ -34,7 +36,9 @@ def largest_share(rows: DataFrame) -> float:
 def test_salting_changes_no_result(spark, skewed, how):
     partners = [(0, "a"), (0, "b"), (4, "c"), (-1, "d"), *([(None, "e")] if how == "left" else [])]
     other = spark.createDataFrame(partners, "key bigint, label string")
-    salted = salted_join(skewed, other, ["key"], how, spread_by=["id"])
+    with configured(spark, NO_BROADCAST):
+        salted = salted_join(skewed, other, ["key"], how, spread_by=["id"])
+    assert "explode" in physical_plan(salted) and "Broadcast" not in physical_plan(salted)
     plain = skewed.join(other.toDF("other", "label"), F.expr("key <=> other"), how).drop("other")
     assert_same_rows(salted, plain)
 
@@ -123,8 +127,12 @@ def distances_from(start: str, edges: list[tuple[str, str]]) -> dict[str, int]:
     return found
 
 
-def test_components_equal_a_plain_search(spark, graph):
-    components = values(connected_components(spark.createDataFrame(graph, "a string, b string")))
+@pytest.mark.parametrize("block_size", [0, 300, 10_000])
+def test_components_equal_a_plain_search_and_leave_one_table(spark, graph, block_size):
+    edges, shared = spark.createDataFrame(graph, "a string, b string"), Path(shared_folder(spark))
+    before = set(shared.glob("intermediate-*"))
+    components = values(connected_components(edges, block_size))
+    assert len(set(shared.glob("intermediate-*")) - before) == 1
     assert [node for node, _ in components] == sorted({node for edge in graph for node in edge})
     for label in {label for _, label in components}:
         members = {node for node, component in components if component == label}
