@@ -1,6 +1,6 @@
 """Supplier quality inspection jobs for Apache Spark."""
 
-from lotwatch.plans.audit import audit_lists, run_audit
+from lotwatch.plans.audit import audit_lists, read_audit, run_audit
 from lotwatch.plans.cycle import run_cycle
 from lotwatch.plans.load import LoadInputs, plan_load, run_load
 from lotwatch.settings import AuditSettings, LoadSettings, ReportRules
@@ -12,6 +12,7 @@ __all__ = [
     "ReportRules",
     "audit_lists",
     "plan_load",
+    "read_audit",
     "run_audit",
     "run_cycle",
     "run_load",

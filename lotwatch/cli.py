@@ -1,6 +1,7 @@
 """The command line: ``python -m lotwatch --help``."""
 
 import inspect
+import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from dataclasses import fields
@@ -13,14 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwatch import schemas
 from lotwatch.catalog import ready_made_queries
 from lotwatch.plans.audit import run_audit
-from lotwatch.plans.cycle import run_cycle
-from lotwatch.plans.history import with_derived_seq
+from lotwatch.plans.cycle import run_cycle, settled_history
 from lotwatch.plans.load import LoadInputs, loaded_ids, run_load
 from lotwatch.session import build_session, size_shuffles
 from lotwatch.settings import AuditSettings, LoadSettings
 from lotwatch.sources import workbooks
 from lotwatch.sources.csv_files import write_csv
-from lotwatch.sources.database import DatabaseTable, read_database_history, snapshot_history
+from lotwatch.sources.database import DatabaseTable, read_database_history
 from lotwatch.sources.tables import read_table, write_table
 
 Settings = TypeVar("Settings", LoadSettings, AuditSettings)
@@ -55,23 +55,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    settings = _settings(LoadSettings, args)
-    if args.jdbc_url:
-        history = read_database_history(spark, _database(args))
-    else:
-        history = read_table(spark, args.history, schemas.HISTORY_SNAPSHOT)
+    settings, history = _settings(LoadSettings, args), _history(spark, args)
+    if isinstance(history, DatabaseTable):
+        history = read_database_history(spark, history)
     loaded = loaded_ids(history, settings)
     records = run_load(_load_inputs(spark, args), loaded, args.output, settings)
     _hand_over({schemas.NEW_RECORDS.name: records}, args)
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
-    if args.jdbc_url:
-        history = snapshot_history(spark, _database(args), args.output)
-    else:
-        history = read_table(spark, args.history, schemas.HISTORY_SNAPSHOT)
-    if "seq" not in history.columns:
-        history = with_derived_seq(history)
+    history = settled_history(spark, _history(spark, args), args.output)
     settings = _settings(AuditSettings, args)
     _hand_over(run_audit(history, _family_map(spark, args), args.output, settings), args)
 
@@ -79,7 +72,7 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
 def _cycle(spark: SparkSession, args: Namespace) -> None:
     lists = run_cycle(
         _load_inputs(spark, args),
-        read_table(spark, args.history, schemas.HISTORY),
+        _history(spark, args),
         _family_map(spark, args),
         args.output,
         _settings(LoadSettings, args),
@@ -91,7 +84,8 @@ def _cycle(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     files = workbooks.list_folders(spark, {args.kind: args.folder})
-    _hand_over({f"{args.kind}_rows": workbooks.ingest(files, args.kind, args.output)}, args)
+    rows = workbooks.ingest(files, args.kind, args.output, args.promoted)
+    _hand_over({f"{args.kind}_rows": rows}, args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -102,9 +96,10 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _hand_over(tables: dict[str, DataFrame], args: Namespace) -> None:
+    headers = json.loads(args.headers.read_text(encoding="utf-8")) if args.headers else None
     for name, rows in tables.items():
-        if args.csv:
-            write_csv(rows, args.output, f"{name}_csv")
+        if args.csv or headers:
+            write_csv(rows, args.output, f"{name}_csv", headers)
         print(f"{args.output}/{name}: {rows.count()} rows")
 
 
@@ -117,7 +112,8 @@ def _settings(kind: type[Settings], args: Namespace) -> Settings:
 def _load_inputs(spark: SparkSession, args: Namespace) -> LoadInputs:
     if args.workbooks:
         folders = {"status": args.exports, "ncmr": args.reports, "offline": args.offline}
-        return LoadInputs.from_workbooks(workbooks.list_folders(spark, folders))
+        files = workbooks.list_folders(spark, folders)
+        return LoadInputs.from_workbooks(files, args.compare_undeclared, args.promoted)
     return LoadInputs(
         read_table(spark, args.exports, schemas.EXPORT_SHEET),
         read_table(spark, args.reports, schemas.REPORT_SHEET),
@@ -132,7 +128,9 @@ def _family_map(spark: SparkSession, args: Namespace) -> DataFrame:
     return workbooks.as_family_map(workbooks.ingest(files, "family", args.output))
 
 
-def _database(args: Namespace) -> DatabaseTable:
+def _history(spark: SparkSession, args: Namespace) -> DataFrame | DatabaseTable:
+    if not args.jdbc_url:
+        return read_table(spark, args.history, schemas.HISTORY_SNAPSHOT)
     lines = args.jdbc_properties.read_text().splitlines() if args.jdbc_properties else []
     properties = dict(line.split("=", 1) for line in lines if "=" in line and line[0] != "#")
     return DatabaseTable(
@@ -155,20 +153,30 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         command.add_argument("--output", required=True, help="folder for the job's tables")
         command.add_argument("--csv", action="store_true", help="also write the results as CSV")
+        command.add_argument(
+            "--headers", type=Path, help="write CSV under this JSON file's column-to-header map"
+        )
     for command in (load, audit, cycle):
         command.add_argument(
             "--workbooks",
             action="store_true",
             help="inputs other than the history are XLSX files or folders of them, not Parquet",
         )
-    for command in (load, audit):
         _add_history_options(command)
+    for command in (load, cycle, ingest):
+        command.add_argument(
+            "--promote",
+            dest="promoted",
+            action="append",
+            default=[],
+            metavar="COLUMN",
+            help="give an undeclared workbook column a column of its own",
+        )
     for command in (load, cycle):
         _add_load_options(command)
     for command in (audit, cycle):
         _add_audit_options(command)
 
-    cycle.add_argument("--history", required=True, help="the history as Parquet; never modified")
     cycle.add_argument(
         "--load-number", type=int, required=True, help="rises per delivery; repeat it to restart"
     )
@@ -181,11 +189,11 @@ def _parser() -> ArgumentParser:
 
 def _add_history_options(command: ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
-    source.add_argument("--history", help="the history as Parquet")
+    source.add_argument("--history", help="the history as Parquet; never modified")
     source.add_argument("--jdbc-url", help="the database that holds the history")
     add = command.add_argument_group("database").add_argument
     add("--jdbc-table", default=schemas.HISTORY.name)
-    add("--jdbc-split-column", default="seq", help="integer column whose ranges are read at once")
+    add("--jdbc-split-column", help="integer column read in ranges (default: seq, or else id)")
     add("--jdbc-connections", type=int, default=8)
     add("--jdbc-properties", type=Path, help="file of key=value lines, such as user and password")
 
@@ -200,6 +208,11 @@ def _add_load_options(command: ArgumentParser) -> None:
     add("--exclude-id", dest="excluded_ids", type=int, action="append", metavar="ID")
     add("--exclude-inspectors", dest="excluded_inspectors", metavar="REGEX")
     add("--item-width", type=int, help="zero-pad all-digit items to this length")
+    add(
+        "--compare-undeclared",
+        action="store_true",
+        help="workbook rows are repeats only if their undeclared columns agree too",
+    )
     add(
         "--numbered-reports-only",
         dest="match_unnumbered_reports",

@@ -4,21 +4,28 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwatch import schemas
 from lotwatch.functions.codes import is_accepted, verdict
 from lotwatch.functions.dates import age_days, days_between
-from lotwatch.functions.predicates import not_in
+from lotwatch.functions.predicates import holds, not_in
 from lotwatch.functions.text import fill_null, vendor_key
 from lotwatch.operators.columns import stack
 from lotwatch.operators.profile import profile
 from lotwatch.operators.ranking import first_n_per_key, first_per_key
-from lotwatch.plans.history import EXEMPT_BRANCH, PAIR, dated, events, newest_first, with_family
+from lotwatch.plans.history import (
+    EXEMPT_BRANCH,
+    PAIR,
+    dated,
+    events_in_one_scan,
+    newest_first,
+    with_family,
+)
 from lotwatch.scratch import materialize
 from lotwatch.settings import AuditSettings
-from lotwatch.sources.tables import write_tables
+from lotwatch.sources.tables import read_results, write_tables
 
 _ENTRIES = schemas.Schema(
     "audit_entries",
@@ -111,13 +118,18 @@ def established_items(inspections: DataFrame, settings: AuditSettings) -> DataFr
     )
 
 
+def is_stale(settings: AuditSettings) -> Column:
+    """Whether a row is more than ``stale_days`` old. An undated one is not."""
+    return holds(age_days("inspection_date", settings.as_of) > settings.stale_days)
+
+
 def stale_items(activity: DataFrame, settings: AuditSettings) -> DataFrame:
     """Pairs whose newest event is too old, with that event."""
     known = dated(activity).where(F.col("item_number").isNotNull())
     age = age_days("inspection_date", settings.as_of)
     return (
         first_per_key(known, PAIR, newest_first())
-        .where(age > settings.stale_days)
+        .where(is_stale(settings))
         .select(
             "id",
             *PAIR,
@@ -164,7 +176,7 @@ class Evidence:
 def gather_evidence(history: DataFrame, family_map: DataFrame, settings: AuditSettings) -> Evidence:
     """Deduplicate and rank the history, and store both results in the shared folder."""
     family_map = schemas.FAMILY_MAP.conform(family_map)
-    activity = materialize(events(schemas.HISTORY.conform(history)))
+    activity = materialize(events_in_one_scan(schemas.HISTORY.conform(history)))
     inspected = F.col("branch") != EXEMPT_BRANCH
     depth = max(settings.recent_n, settings.events_to_clear)
     recent = materialize(first_n_per_key(activity, [*PAIR, inspected], newest_first(), depth))
@@ -189,6 +201,11 @@ def run_audit(
     return {name: written[name] for name in lists}
 
 
+def read_audit(spark: SparkSession, output: str) -> dict[str, DataFrame]:
+    """The six lists in an output folder, all from one run even if the last was stopped."""
+    return read_results(spark, output, _ENTRY_COLUMNS)
+
+
 def audit_entries(lists: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of the lists in one table, neither merged nor ranked."""
     named = (

@@ -4,13 +4,19 @@ An *inspection* is an accepted or rejected row, cleaned and counted once. An *ev
 inspection or a delivery that was exempted from inspection.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwatch.functions.codes import EXEMPT_RESULTS, INSPECTED_RESULTS, is_from_system
+from lotwatch.functions.codes import (
+    EXEMPT_RESULTS,
+    INSPECTED_RESULTS,
+    KNOWN_RESULTS,
+    is_from_system,
+)
 from lotwatch.functions.text import normalize_key, strip, vendor_key
 from lotwatch.operators.joins import salted_join
 from lotwatch.operators.ranking import first_per_key
+from lotwatch.schemas import AUDIT_COLUMNS
 
 # Values of the ``branch`` column. On the same day a lower branch counts as newer.
 SYSTEM_BRANCH = 0
@@ -24,6 +30,7 @@ NO_MATERIAL = "NAN"
 PAIR = ("vendor", "item_number")
 # What identifies an offline inspection, whose id cannot be relied on.
 BUSINESS_KEY = ("lot_number", "vendor", "item_number", "inspector", "inspection_date")
+_EVENT_COLUMNS = ("seq", "id", *PAIR, "inspection_date", "results", "reject_code", "branch")
 
 
 def newest_first() -> list[Column]:
@@ -36,18 +43,23 @@ def newest_first() -> list[Column]:
     ]
 
 
+def _clean_pair() -> dict[str, Column]:
+    return {"vendor": strip("vendor"), "item_number": normalize_key("item_number", NO_ITEM)}
+
+
+def _source_branch() -> Column:
+    return F.when(is_from_system(), SYSTEM_BRANCH).otherwise(OFFLINE_BRANCH)
+
+
 def clean_pair(rows: DataFrame) -> DataFrame:
     """Strip vendor and item, and upper-case the item."""
-    return rows.withColumns(
-        {"vendor": strip("vendor"), "item_number": normalize_key("item_number", NO_ITEM)}
-    )
+    return rows.withColumns(_clean_pair())
 
 
 def inspected_rows(history: DataFrame) -> DataFrame:
     """The accepted and rejected rows, cleaned and tagged with their branch, repeats included."""
-    branch = F.when(is_from_system(), SYSTEM_BRANCH).otherwise(OFFLINE_BRANCH)
     decided = history.where(F.col("results").isin(*INSPECTED_RESULTS))
-    return clean_pair(decided).withColumn("branch", branch)
+    return clean_pair(decided).withColumn("branch", _source_branch())
 
 
 def _duplicate_key() -> list[Column]:
@@ -107,8 +119,25 @@ def exemptions(history: DataFrame) -> DataFrame:
 
 def events(history: DataFrame) -> DataFrame:
     """Everything that counts as a vendor's activity."""
-    columns = ("seq", "id", *PAIR, "inspection_date", "results", "reject_code", "branch")
-    return inspections(history).select(*columns).unionByName(exemptions(history).select(*columns))
+    exempt = exemptions(history).select(*_EVENT_COLUMNS)
+    return inspections(history).select(*_EVENT_COLUMNS).unionByName(exempt)
+
+
+def events_in_one_scan(history: DataFrame) -> DataFrame:
+    """The same as ``events``, for a job that stores them all and so gains nothing from pruning."""
+    is_inspected = F.col("results").isin(*INSPECTED_RESULTS)
+    cleaned = {n: F.when(is_inspected, new).otherwise(F.col(n)) for n, new in _clean_pair().items()}
+    branch = F.when(is_inspected, _source_branch()).otherwise(EXEMPT_BRANCH)
+    # Identical rows may share a derived seq. Exempt ones then tie for first place, and all stay.
+    copy = F.when(is_inspected, F.monotonically_increasing_id())
+    group = Window.partitionBy(*_duplicate_key(), F.when(~is_inspected, F.col("seq")))
+    return (
+        history.where(F.col("results").isin(*KNOWN_RESULTS))
+        .withColumns({**cleaned, "branch": branch, "copy": copy})
+        .withColumn("place", F.rank().over(group.orderBy(*survivor_order(), "copy")))
+        .where(F.col("place") == 1)
+        .select(*_EVENT_COLUMNS)
+    )
 
 
 def dated(rows: DataFrame) -> DataFrame:
@@ -126,10 +155,16 @@ def clean_family_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def deciding_entries(family_map: DataFrame) -> DataFrame:
+    """Each material's last entry in the map, cleaned, even if its family is null."""
+    last = F.max("seq").alias("seq"), F.max_by("product_family", "seq").alias("product_family")
+    entries = clean_family_rows(family_map).groupBy("material_number").agg(*last)
+    return entries.select("seq", "material_number", "product_family")
+
+
 def family_dimension(family_map: DataFrame) -> DataFrame:
-    """One row per material, with the family of its last entry even if that is null."""
-    last_family = F.max_by("product_family", "seq").alias("product_family")
-    return clean_family_rows(family_map).groupBy("material_number").agg(last_family)
+    """One row per material, with its family."""
+    return deciding_entries(family_map).drop("seq")
 
 
 def with_family(
@@ -145,10 +180,13 @@ def inspections_with_family(history: DataFrame, family_map: DataFrame) -> DataFr
     return with_family(inspections(history), family_map, census=inspected_rows(history))
 
 
-def with_derived_seq(snapshot: DataFrame) -> DataFrame:
+def with_seq(history: DataFrame) -> DataFrame:
     """Give a history that has no storage order a ``seq`` that depends on each row's values alone.
 
     Ties then fall the same way in every run. Only identical rows share a value, so it suits the
-    audit, but not the reports that identify rows by ``seq``.
+    audit, but not the reports that identify rows by ``seq``. Room is left above it for new rows.
     """
-    return snapshot.withColumn("seq", F.xxhash64(F.to_json(F.struct("*"))))
+    if "seq" in history.columns:
+        return history
+    derived = F.shiftright(F.xxhash64(F.to_json(F.struct(*AUDIT_COLUMNS))), 1)
+    return history.withColumn("seq", derived)

@@ -1,5 +1,6 @@
 """The load: from the inspection export and the offline list to new records for the history."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,13 +47,23 @@ class LoadInputs:
         return cls(*(read_input(spark, data_dir, schema) for schema in delivered))
 
     @classmethod
-    def from_workbooks(cls, files: DataFrame) -> "LoadInputs":
-        """Decode the ``status``, ``ncmr`` and ``offline`` files, each of them once."""
+    def from_workbooks(
+        cls, files: DataFrame, compare_undeclared: bool = False, promoted: Sequence[str] = ()
+    ) -> "LoadInputs":
+        """Decode the ``status``, ``ncmr`` and ``offline`` files, each of them once.
+
+        With ``compare_undeclared``, export rows are repeats only if their undeclared cells agree
+        too. Offline records keep theirs in ``extra_columns``, and the ``promoted`` ones as columns.
+        """
         sheets = workbooks.read_sheets(files, ("status", "ncmr", "offline"))
+        compared = schemas.EXPORT_SHEET.columns
+        if compare_undeclared:
+            compared.append(workbooks.filled_cells("extra_columns").alias("extra_cells"))
+        offline = sheets["offline"].rows.drop(*workbooks.ORIGIN_COLUMNS)
         return cls(
-            exports=materialize(sheets["status"].rows.select(*schemas.EXPORT_SHEET.columns)),
+            exports=materialize(sheets["status"].rows.select(*compared)),
             reports=sheets["ncmr"].rows,
-            offline=workbooks.spread_extras(sheets["offline"].rows.drop(*workbooks.ORIGIN_COLUMNS)),
+            offline=workbooks.promote_extras(offline, promoted),
             workbook_quarantine=stack(sheet.quarantine for sheet in sheets.values()),
         )
 
@@ -118,28 +129,28 @@ def not_loaded(rows: DataFrame, loaded: DataFrame, census: DataFrame | None = No
     )
 
 
-def with_reports(
-    rows: DataFrame, reports: DataFrame, settings: LoadSettings, census: DataFrame | None = None
-) -> DataFrame:
-    """Each export row once per usable report that it cites, or once without any."""
-    reports = clean_reports(reports, settings.report_rules)
-    if not settings.match_unnumbered_reports:
-        reports = reports.where(F.isnotnull("ncmr_number"))
+def citable_reports(reports: DataFrame, settings: LoadSettings) -> DataFrame:
+    """The cleaned reports that the load attaches to export rows."""
+    cleaned = clean_reports(reports, settings.report_rules)
+    return cleaned if settings.match_unnumbered_reports else cleaned.dropna(subset="ncmr_number")
+
+
+def with_reports(rows: DataFrame, citable: DataFrame, census: DataFrame | None = None) -> DataFrame:
+    """Each export row once per report that it cites, or once without any."""
     # Most inspections cite no report, which makes null the hottest key of this join.
     whole_row = list(map(column, rows.columns))
-    return salted_join(rows, reports, ["ncmr_number"], "left", spread_by=whole_row, census=census)
+    return salted_join(rows, citable, ["ncmr_number"], "left", spread_by=whole_row, census=census)
 
 
-def convert_exports(
-    fresh: DataFrame, reports: DataFrame, settings: LoadSettings, census: DataFrame | None = None
-) -> LoadResult:
-    """Turn distinct export rows into records. Hot keys are looked for in ``census``, if given."""
+def convert_exports(fresh: DataFrame, citable: DataFrame, settings: LoadSettings) -> LoadResult:
+    """Turn distinct export rows, which are read more than once, into records."""
     sound = fresh.where(~has_impossible_date()).select(*schemas.EXPORT_SHEET.columns)
-    records = _as_records(with_reports(sound, reports, settings, census))
+    records = as_records(with_reports(sound, citable))
     return LoadResult(tidy(records, settings), fresh.where(has_impossible_date()))
 
 
-def _as_records(reported: DataFrame) -> DataFrame:
+def as_records(reported: DataFrame) -> DataFrame:
+    """Export rows with their reports, in the columns and codes of the history."""
     made = month_start(F.col("manufacturing_year"), F.col("manufacturing_month"))
     records = reported.withColumnsRenamed(HISTORY_NAMES).withColumns(
         {
@@ -176,7 +187,8 @@ def plan_load(inputs: LoadInputs, loaded: DataFrame, settings: LoadSettings) ->
     # Ids at or below the mark cannot match, so they are not even fetched.
     above_mark = loaded.where(F.col("id") > settings.high_water_mark)
     fresh = not_loaded(increment.drop("exported_on").distinct(), above_mark, census=increment)
-    exported = convert_exports(fresh, inputs.reports, settings, census=increment)
+    citable = citable_reports(inputs.reports, settings)
+    exported = convert_exports(materialize(fresh), citable, settings)
     return LoadResult(stack([exported.records, tidy(offline, settings)]), exported.quarantine)
 
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch import schemas
+from lotwatch.operators.profile import control_totals
 from lotwatch.plans import audit, cycle, load
 from lotwatch.plans.history import events, family_dimension, inspections, inspections_with_family
 from lotwatch.scratch import output_folder
-from lotwatch.settings import SITE_AUDIT, SITE_LOAD
+from lotwatch.settings import SITE_AUDIT, SITE_HEADERS, SITE_LOAD
+from lotwatch.sources.csv_files import read_csv, write_csv
 from lotwatch.sources.tables import read_family_map, read_history, read_reports, read_workbooks
 
 _RECORD_COLUMNS = (*schemas.NEW_RECORDS.columns, "visit_type")
@@ -36,6 +38,14 @@ def load_from_workbooks(spark: SparkSession, data_dir: str, output: str | None =
     return _run_load(spark, data_dir, inputs, output)
 
 
+def load_handover(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Deliver the new records as CSV under the site's headers, with the files' control totals."""
+    output = output_folder(spark, output)
+    records = new_inspections(spark, data_dir, output)
+    folder = write_csv(records, output, "new_inspections_csv", SITE_HEADERS)
+    return control_totals(read_csv(spark, folder, records.withColumnsRenamed(SITE_HEADERS).schema))
+
+
 def product_family_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each material's family, by its last entry in the map."""
     return family_dimension(read_family_map(spark, data_dir))

@@ -4,9 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.operators.profile import profile
 from lotwatch.quality import duplicates, impact, keys, reconciliation, validation, vendor_identity
+from lotwatch.quality.conflicts import row_conflicts
 from lotwatch.scratch import output_folder
 from lotwatch.settings import SITE_AUDIT, SITE_LOAD
-from lotwatch.sources.tables import read_exports, read_family_map, read_history, read_reports
+from lotwatch.sources.tables import (
+    read_exports,
+    read_family_map,
+    read_history,
+    read_reports,
+    read_workbooks,
+)
+from lotwatch.sources.workbooks import read_sheets
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +89,9 @@ def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def spelling_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item verdicts that would change if all spellings of a vendor's name counted as one."""
     return impact.spelling_impact(read_history(spark, data_dir), SITE_AUDIT)
+
+
+def workbook_row_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inspections whose export rows differ in any workbook column, undeclared ones included."""
+    sheets = read_sheets(read_workbooks(spark, data_dir), ["status"])
+    return row_conflicts(sheets["status"].rows)

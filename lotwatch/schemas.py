@@ -3,9 +3,11 @@
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.functions.conversion import or_raise, parse_date, parse_whole_number
+
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that a job cannot do without."""
@@ -38,17 +40,25 @@ class Schema:
     def conform(self, rows: DataFrame) -> DataFrame:
         """Cast to the declared types and add absent optional columns as nulls.
 
-        Undeclared columns pass through. A missing required column raises.
+        Undeclared columns pass through. A missing required column raises, and so does text that
+        should be a number or a date and is none.
         """
         require_columns(rows, self.required, self.name)
         found = dict(rows.dtypes)
         changes = {
-            name: (F.col(name) if name in found else F.lit(None)).cast(kind)
+            name: self._converted(name, found.get(name))
             for name, kind in self.types.items()
             if found.get(name) != kind
         }
         return rows.withColumns(changes) if changes else rows
 
+    def _converted(self, name: str, stored_as: str | None) -> Column:
+        value, kind = F.col(name) if stored_as else F.lit(None), self.types[name]
+        if stored_as != "string" or kind not in ("int", "bigint", "date"):
+            return value.cast(kind)
+        parsed = parse_date(value) if kind == "date" else parse_whole_number(value, kind)
+        return or_raise(parsed, value, f"{self.name}.{name}")
+
 
 # The history columns that the audit reads.
 AUDIT_COLUMNS = (

@@ -92,3 +92,13 @@ SITE_AUDIT = AuditSettings(
     exempt_item_keys=("HXA1012Ovrinthe Molding Ltd",),
 )
 SITE_PREVIOUS_AUDIT_DATE = date(2024, 4, 1)
+# The headers of the site's history table, in its order, by the columns that they stand for.
+SITE_HEADERS = {
+    header.lower().replace(" ", "_"): header
+    for header in (
+        "ID, PO Number, Lot Number, Vendor Code, Vendor, Factory, Division, Inspection Date, "
+        "Inspector, Manufacture Date, Item Number, Qty EA, Results, Reject Code, "
+        "Reject Description, Comments, Created, Created By, Modified, Modified By, Path, "
+        "Shipping Destination, Current Phase"
+    ).split(", ")
+}

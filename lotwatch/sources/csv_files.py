@@ -5,6 +5,7 @@ empty text.
 """
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +30,19 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, output: str, name: str) -> str:
+def write_csv(
+    rows: DataFrame, output: str, name: str, headers: Mapping[str, str] | None = None
+) -> str:
     """Write the CSV folder ``name`` in ``output``, replacing its last edition; return its path.
 
-    Maps, arrays and structs are written as JSON text.
+    Columns that ``headers`` names come first, in its order and under its headers. The others follow
+    under their own names. Maps, arrays and structs are written as JSON text.
     """
     nested = {field: F.to_json(column(field)) for field, kind in rows.dtypes if "<" in kind}
-    writer = rows.withColumns(nested).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    mapped = {field: header for field, header in (headers or {}).items() if field in rows.columns}
+    mapped |= {field: field for field in rows.columns if field not in mapped}
+    headed = rows.withColumns(nested).select(*map(column, mapped)).toDF(*mapped.values())
+    writer = headed.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
     publish(rows.sparkSession, output, {name: writer.csv})
     return f"{output}/{name}"
 

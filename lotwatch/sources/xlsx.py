@@ -25,6 +25,8 @@ DECODED = pa.schema(
     }
 )
 _ROWS_PER_BATCH = 10_000
+# The characters of a header that usually become underscores.
+SEPARATORS = " -"
 
 # Built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -34,26 +36,26 @@ _ESCAPE = re.compile("_x(00[0-9A-Fa-f]{2})_")
 Cell = tuple[str, bool]
 
 
-def column_name(header: str) -> str:
+def column_name(header: str, separators: str = SEPARATORS) -> str:
     """``Re-Inspection`` as a column name: ``re_inspection``."""
-    return re.sub("[ -]", "_", header.lower())
+    return re.sub(f"[{re.escape(separators)}]", "_", header.lower())
 
 
 def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: replace each file's ``content`` and ``header_row`` by its rows."""
+    """For ``mapInArrow``: replace ``content``, ``header_row`` and ``separators`` by the rows."""
+    inputs = ["content", "header_row", "separators"]
     for files in batches:
-        origin = files.drop_columns(["content", "header_row"])
+        origin = files.drop_columns(inputs)
         for index in range(files.num_rows):
-            content, header_row = files["content"][index], files["header_row"][index]
-            for rows in _decode(content.as_py(), header_row.as_py()):
+            for rows in _decode(*(files[name][index].as_py() for name in inputs)):
                 columns = origin.take([index] * rows.num_rows).columns + rows.columns
                 yield pa.RecordBatch.from_arrays(columns, origin.schema.names + DECODED.names)
 
 
-def _decode(content: bytes, header_row: int) -> list[pa.RecordBatch]:
+def _decode(content: bytes, header_row: int, separators: str) -> list[pa.RecordBatch]:
     """All of a file's rows or, if it breaks off anywhere, only the error."""
     try:
-        rows = _named_rows(content, header_row)
+        rows = _named_rows(content, header_row, separators)
         chunks = iter(lambda: list(islice(rows, _ROWS_PER_BATCH)), [])
         return [pa.RecordBatch.from_pylist(chunk, DECODED) for chunk in chunks]
     except MemoryError:
@@ -63,12 +65,12 @@ def _decode(content: bytes, header_row: int) -> list[pa.RecordBatch]:
         return [pa.RecordBatch.from_pylist([{"error": repr(error)}], DECODED)]
 
 
-def _named_rows(content: bytes, header_row: int) -> Iterator[dict]:
+def _named_rows(content: bytes, header_row: int, separators: str) -> Iterator[dict]:
     names: dict[int, str] = {}
     for number, cells in _first_sheet(content):
         if number == header_row:
             for place, (header, _) in cells.items():
-                name = column_name(header)
+                name = column_name(header, separators)
                 names[place] = f"{name}_{place}" if name in names.values() else name
         elif number > header_row and cells:
             named = {names.get(place, f"unnamed_{place}"): cell for place, cell in cells.items()}

@@ -41,8 +41,7 @@ def split_by_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entry of the family map that decides each material's family."""
-    entries = history.clean_family_rows(read_family_map(spark, data_dir))
-    return first_per_key(entries, ["material_number"], [F.desc("seq")])
+    return history.deciding_entries(read_family_map(spark, data_dir))
 
 
 def join_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +62,7 @@ def dedup_business_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both deduplicated branches together. An inspection recorded in both appears twice."""
-    return dedup_earliest(spark, data_dir).unionByName(dedup_business_key(spark, data_dir))
+    return _inspections(spark, data_dir).select(*_SHOWN)
 
 
 def last_n_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,6 +121,7 @@ def first_match_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_group_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored row with the newest date of its vendor, as that is spelled in the row."""
     rows = read_history(spark, data_dir).where(F.isnotnull("vendor"))
-    heads = rows.groupBy("vendor").agg(F.max("inspection_date").alias("latest_date"))
+    newest_days = vendor_days(rows, SITE_AUDIT.as_of).where(F.col("first_position") == 1)
+    heads = newest_days.select("vendor", "latest_date")
     joined = salted_join(rows, heads, ["vendor"], "left", spread_by=["seq"])
     return joined.select("seq", "vendor", "inspection_date", "latest_date")

@@ -52,8 +52,9 @@ def join_anti(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct export rows with the defect reports that they cite; null matches null."""
-    rows, reports = distinct_rows(spark, data_dir), read_reports(spark, data_dir)
-    joined = load.with_reports(rows, reports, SITE_LOAD, census=read_exports(spark, data_dir))
+    rows = distinct_rows(spark, data_dir)
+    reports = load.citable_reports(read_reports(spark, data_dir), SITE_LOAD)
+    joined = load.with_reports(rows, reports, census=read_exports(spark, data_dir))
     return joined.select("inspection_number", "result", "ncmr_number", "defect_code", "comments")
 
 
@@ -65,11 +66,9 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export rows with the columns that only offline records fill, and with their path."""
     unfilled = ("factory", "created", "created_by", "modified", "modified_by")
-    return read_exports(spark, data_dir).select(
-        "inspection_number",
-        *(F.lit(None).cast(schemas.NEW_RECORDS.types[name]).alias(name) for name in unfilled),
-        F.lit(codes.SYSTEM_PATH).alias("path"),
-    )
+    unreported = read_exports(spark, data_dir).withColumn("defect_code", F.lit(None))
+    records = load.as_records(unreported)
+    return records.select(F.col("id").alias("inspection_number"), *unfilled, "path")
 
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.functions import codes, dates, text
+from lotwatch.functions import codes, conversion, dates, text
+from lotwatch.plans.audit import is_stale
 from lotwatch.plans.history import inspected_rows
 from lotwatch.settings import SITE_AUDIT, SITE_LOAD
 from lotwatch.sources.tables import (
@@ -12,7 +13,9 @@ from lotwatch.sources.tables import (
     read_history,
     read_offline,
     read_reports,
+    read_workbooks,
 )
+from lotwatch.sources.workbooks import cell_texts
 
 
 def _effect(rows: DataFrame, *stored: str, **derived: Column) -> DataFrame:
@@ -97,9 +100,15 @@ def month_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The times at which offline records were typed in, as the dates that the jobs work with."""
-    created_on = F.col("created").cast("date")
-    return _effect(read_offline(spark, data_dir), "created", created_on=created_on)
+    """The ids and dates of the offline workbooks as text, and as the jobs convert such text."""
+    sheets = cell_texts(read_workbooks(spark, data_dir), ["offline"]).dropna(subset="row_number")
+    return _effect(
+        sheets.selectExpr("cells['id'] AS id_text", "cells['inspection_date'] AS date_text"),
+        "id_text",
+        "date_text",
+        id=conversion.parse_whole_number(F.col("id_text")),
+        inspection_date=conversion.parse_date(F.col("date_text")),
+    )
 
 
 def age_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,5 +119,4 @@ def age_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which inspection dates are old enough to make an item stale. A missing one is not."""
-    stale = text.fill_null(F.col("age_days") > SITE_AUDIT.stale_days, False)
-    return age_days(spark, data_dir).withColumn("stale", stale)
+    return age_days(spark, data_dir).withColumn("stale", is_stale(SITE_AUDIT))

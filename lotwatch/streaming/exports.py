@@ -10,12 +10,14 @@ from lotwatch.functions.text import normalize_key, pad_item
 from lotwatch.operators.columns import stack
 from lotwatch.operators.joins import salted_join
 from lotwatch.operators.ranking import first_n_per_key
-from lotwatch.plans.load import convert_exports, is_increment, not_loaded
-from lotwatch.scratch import cached
+from lotwatch.plans.load import citable_reports, convert_exports, is_increment, not_loaded
+from lotwatch.scratch import cached, materialize
 from lotwatch.settings import AuditSettings, LoadSettings
 from lotwatch.sources.batches import BatchTable
 from lotwatch.streaming.job import StreamJob, first_arrivals
 
+_DAYS_PER_PART = 64
+
 
 def _decided(exports: DataFrame) -> DataFrame:
     """The rows that say when which inspection passed or failed."""
@@ -28,7 +30,11 @@ def _is_failure() -> Column:
 
 
 class NewInspections(StreamJob):
-    """The load, run continuously: every new record is appended exactly once."""
+    """The load, run continuously: every new record is appended exactly once.
+
+    The reports and the loaded ids are read once, when the job is made. The ids are stored in order,
+    so that a batch skips all but those within the range of its own numbers.
+    """
 
     name = "streamed_records"
 
@@ -42,15 +48,18 @@ class NewInspections(StreamJob):
     ) -> None:
         super().__init__(spark, output)
         self.quarantine = BatchTable(spark, f"{output}/streamed_quarantine")
-        self.reports = reports
-        self.loaded = loaded
+        self.reports = materialize(citable_reports(reports, settings))
+        above_mark = loaded.where(F.col("id") > settings.high_water_mark)
+        self.loaded = materialize(above_mark.orderBy("id"))
         self.settings = settings
 
     def changes(self, exports: DataFrame) -> DataFrame:
         return first_arrivals(exports.where(is_increment(self.settings)).drop("exported_on"))
 
     def store(self, changes: DataFrame, batch: int) -> None:
-        with cached(not_loaded(changes, self.loaded)) as fresh:
+        low, high = changes.agg(F.min("inspection_number"), F.max("inspection_number")).first()
+        in_range = self.loaded.where(F.col("id").between(low, high))
+        with cached(not_loaded(changes, in_range)) as fresh:
             converted = convert_exports(fresh, self.reports, self.settings)
             self.quarantine.commit(converted.quarantine, batch)
             self.table.commit(converted.records, batch)
@@ -187,7 +196,8 @@ class ReportMatches(StreamJob):
     """Failed inspections paired with the defect reports opened soon after, whichever comes first.
 
     A failure shows as unmatched at once, and is rewritten when a report for it arrives. An outer
-    join of two streams would have to wait for a watermark, and could not take that back.
+    join of two streams would have to wait for a watermark, and could not take that back. What has
+    arrived is filed by date, and a batch reads only the periods that its own days can reach.
     """
 
     name = "report_matches"
@@ -196,7 +206,8 @@ class ReportMatches(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, within_days: int = 30) -> None:
         super().__init__(spark, output)
-        self.seen = BatchTable(spark, f"{output}/failures_and_reports")
+        period = F.floor(F.unix_date(F.coalesce("failed_on", "opened_on")) / _DAYS_PER_PART)
+        self.seen = BatchTable(spark, f"{output}/failures_and_reports", split_by=period)
         self.within_days = within_days
 
     def changes(self, exports: DataFrame, reports: DataFrame) -> DataFrame:
@@ -206,7 +217,11 @@ class ReportMatches(StreamJob):
 
     def store(self, changes: DataFrame, batch: int) -> None:
         self.seen.commit(changes, batch)
-        arrived, seen = self.seen.read_batch(batch), self.seen.read()
+        arrived = self.seen.read_batch(batch)
+        first = F.coalesce("failed_on", F.date_sub("opened_on", self.within_days)).alias("first")
+        days = F.explode(F.sequence("first", F.date_add("first", self.within_days)))
+        reach = arrived.select(first).distinct().select(days.alias("failed_on"))
+        seen = self.seen.read(parts=self.seen.parts_of(reach.withColumn("opened_on", F.lit(None))))
         is_report = F.isnotnull("opened_on")
         newly_reported = salted_join(
             seen.where(~is_report & F.isnotnull("ncmr_number")),

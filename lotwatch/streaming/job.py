@@ -73,6 +73,10 @@ class StreamJob(ABC):
     def store(self, changes: DataFrame, batch: int) -> None:
         self.table.commit(changes, batch)
 
+    def tables(self) -> list[BatchTable]:
+        """The job's table, and those that it keeps beside it."""
+        return [member for member in vars(self).values() if isinstance(member, BatchTable)]
+
     def result(self) -> DataFrame:
         """The job's answer for everything stored so far."""
         return self.table.read()
@@ -106,5 +110,6 @@ class StreamJob(ABC):
         # State advances only if the whole batch is computed, even when the table skips it.
         with cached(changes):
             self.store(changes, batch)
-        if self.keys and (batch + 1) % self.compact_every == 0:
-            self.table.compact()
+        if (batch + 1) % self.compact_every == 0:
+            for table in self.tables():
+                table.compact()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.predicates import holds
 from lotwatch.plans.history import family_dimension
+from lotwatch.plans.load import clean_reports
 from lotwatch.scratch import output_folder
 from lotwatch.settings import SITE_AUDIT, SITE_LOAD, SITE_PREVIOUS_AUDIT_DATE
 from lotwatch.sources.tables import (
@@ -14,9 +15,12 @@ from lotwatch.sources.tables import (
     read_family_map,
     read_history,
     read_offline,
+    read_reports,
     read_workbooks,
 )
 from lotwatch.upkeep.backfill import backfill
+from lotwatch.upkeep.code_backfill import backfill_codes
+from lotwatch.upkeep.compaction import compact_history
 from lotwatch.upkeep.export_upsert import CurrentInspections
 from lotwatch.upkeep.family_refresh import refresh_families
 from lotwatch.upkeep.incremental_load import IncrementalLoad
@@ -71,3 +75,17 @@ def item_status_backfill(
     last_month_end = SITE_AUDIT.as_of.replace(day=1) - timedelta(days=1)
     history, output = read_history(spark, data_dir), output_folder(spark, output)
     return backfill(history, output, SITE_LOAD.start_date, last_month_end, SITE_AUDIT)
+
+
+def reject_code_backfill(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Fill in loaded rejects' missing codes, and show which items the watch list had missed."""
+    history, exports = read_history(spark, data_dir), read_exports(spark, data_dir)
+    reports = clean_reports(read_reports(spark, data_dir), SITE_LOAD.report_rules)
+    return backfill_codes(history, exports, reports, output_folder(spark, output), SITE_AUDIT)
+
+
+def history_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rewrite the history by year without its piled-up copies, leaving every list as it was."""
+    return compact_history(read_history(spark, data_dir), output_folder(spark, output))

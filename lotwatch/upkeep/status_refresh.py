@@ -1,52 +1,66 @@
 """Keeping the item list current from newly arrived history rows, without a full rebuild."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lotwatch.functions.codes import is_accepted, verdict
 from lotwatch.operators.joins import join_on, salted_join
-from lotwatch.operators.ranking import first_per_key
-from lotwatch.plans.audit import key_status
-from lotwatch.plans.history import duplicate_group, inspections, survivor_order
+from lotwatch.operators.ranking import first_n_per_key, first_per_key
+from lotwatch.plans.history import duplicate_group, inspections, newest_first, survivor_order
+from lotwatch.scratch import materialize, release
 from lotwatch.settings import AuditSettings
 from lotwatch.sources.batches import BatchTable
 
 _GROUP = "duplicate_group"
+_ENTRY = ("inspection_date", "branch", "id", "seq", "results")
+
+
+def _age_class() -> Column:
+    """Files system groups by the size of their id and offline ones by date. New rows meet few."""
+    by_id = -1 - F.floor(4 * F.log2(F.col(f"{_GROUP}.id")))
+    by_date = F.floor(F.unix_date(f"{_GROUP}.inspection_date") / 256)
+    return F.coalesce(by_id, by_date, F.lit(0))
 
 
 def _settle_contests(contenders: DataFrame) -> DataFrame:
-    """Choose between a group's stored and arriving survivor, noting the item keys of both."""
-    both_keys = F.collect_set("item_key").over(Window.partitionBy(_GROUP))
-    noted = contenders.withColumn("touched_keys", both_keys)
-    return first_per_key(noted, [_GROUP], survivor_order())
+    """Choose between a group's stored and arriving survivor, noting both as ``touched``."""
+    both = F.collect_set(F.struct("item_key", "seq")).over(Window.partitionBy(_GROUP))
+    return first_per_key(contenders.withColumn("touched", both), [_GROUP], survivor_order())
 
 
 class StoredItemStatus:
     """The item list, stored with the inspections behind it.
 
     An arriving row can displace a stored copy that belongs to another item key, so both keys are
-    judged again. Inspections are committed first and verdicts under the same batch number; a
-    refresh that stops in between is completed by the next.
+    judged again. Each verdict keeps twice the inspections that it needs, so a key's older ones are
+    only searched for if more than half of those are displaced.
+
+    Inspections are committed first and verdicts under the same batch number; a refresh that stops
+    in between is completed by the next.
     """
 
     def __init__(self, spark: SparkSession, output: str, settings: AuditSettings) -> None:
-        self.survivors = BatchTable(spark, f"{output}/judged_inspections", [_GROUP])
+        self.survivors = BatchTable(spark, f"{output}/judged_inspections", [_GROUP], _age_class())
         self.verdicts = BatchTable(spark, f"{output}/item_status", ["item_key"])
         self.settings = settings
 
     def read(self) -> DataFrame:
         """The list as it stands. A key that left it is stored with a null verdict."""
-        return self.verdicts.read().where(F.col("judge").isNotNull())
+        return self.verdicts.read().select("item_key", "judge").dropna()
 
     def refresh(self, arrivals: DataFrame) -> DataFrame:
         """Take in history rows, new or seen before, and return the list."""
         self._judge_touched_keys()
         arrived = inspections(arrivals).select(
             duplicate_group().alias(_GROUP),
-            *("item_key", "inspection_date", "branch", "id", "seq", "results"),
-            F.array("item_key").alias("touched_keys"),
+            "item_key",
+            *_ENTRY,
+            F.array(F.struct("item_key", "seq")).alias("touched"),
         )
         if self.survivors.exists():
+            arrived = materialize(arrived)
             self.survivors.merge(arrived, _settle_contests)
+            release(arrived)
         else:
             self.survivors.commit(arrived)
         self._judge_touched_keys()
@@ -57,15 +71,44 @@ class StoredItemStatus:
         if batch <= self.verdicts.last_batch():
             return
         changed = self.survivors.read_batch(batch)
+        entries = changed.select("item_key", *_ENTRY)
         if not self.verdicts.exists():
-            self.verdicts.commit(key_status(changed, "item_key", self.settings), batch)
+            self.verdicts.commit(self._judge(entries), batch)
             return
-        touched = changed.select(F.explode("touched_keys").alias("item_key")).distinct()
-        affected = salted_join(
-            self.survivors.read(), touched, ["item_key"], "left_semi", spread_by=["seq"]
+        touched = changed.select(F.inline("touched"))
+        stored = self.verdicts.read(among=touched).select("item_key", F.inline("recent"))
+        intact = join_on(stored, touched, ["item_key", "seq"], "left_anti", F.isnotnull("results"))
+        judged = first_try = materialize(self._judge(entries.union(intact.drop("position"))))
+
+        unsure = judged.where(~F.col("is_sure")).select("item_key")
+        if not unsure.isEmpty():
+            everything = self.survivors.read()
+            older = salted_join(everything, unsure, ["item_key"], "left_semi", spread_by=["seq"])
+            judged = judged.where("is_sure").unionByName(self._judge(older))
+        keys = touched.select("item_key").distinct()
+        self.verdicts.commit(join_on(keys, judged, ["item_key"], "left"), batch)
+        release(first_try)
+
+    def _judge(self, entries: DataFrame) -> DataFrame:
+        """Each key's ``judge`` and its ``recent`` entries.
+
+        An entry without results marks where the known ones end: from there on, some may be missing.
+        """
+        needed, position = self.settings.recent_n, F.col("position")
+        order = [*newest_first(), F.asc_nulls_first("results")]
+        end = F.min(F.when(F.isnull("results"), position))
+        listed = F.sort_array(F.collect_list(F.struct("position", *_ENTRY)))
+        accepts = F.count_if(is_accepted() & (position <= needed))
+        return (
+            first_n_per_key(entries, ["item_key"], order, 2 * needed + 1)
+            .withColumn("results", F.when(position <= 2 * needed, F.col("results")))
+            .groupBy("item_key")
+            .agg(
+                F.when(accepts > 0, verdict(accepts, needed)).alias("judge"),
+                F.slice(listed, 1, F.coalesce(end, F.count("*")).cast("int")).alias("recent"),
+                (end.isNull() | (end > needed)).alias("is_sure"),
+            )
         )
-        judged = key_status(affected, "item_key", self.settings)
-        self.verdicts.commit(join_on(touched, judged, ["item_key"], "left"), batch)
 
 
 def verdict_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def table(spark: SparkSession, schema: Schema, rows: Iterable[Mapping] = ()) ->
     return spark.createDataFrame(_arrow_table(schema, rows), schema.ddl)
 
 
-def history(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+def history_rows(rows: Iterable[Mapping]) -> list[dict]:
     """History rows that are, unless they say otherwise, distinct passes of one item."""
     usual = {
         "vendor": "V",
@@ -63,8 +63,11 @@ def history(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
         "results": "A",
         "path": "QIM",
     }
-    numbered = ({"seq": n, "id": n, **usual, **row} for n, row in enumerate(rows, start=1))
-    return table(spark, schemas.HISTORY, numbered)
+    return [{"seq": n, "id": n, **usual, **row} for n, row in enumerate(rows, start=1)]
+
+
+def history(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+    return table(spark, schemas.HISTORY, history_rows(rows))
 
 
 def values(rows: DataFrame, *columns: str) -> list:
@@ -118,3 +121,16 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def record_writes(spark: SparkSession, monkeypatch) -> list[DataFrame]:
+    """A list that gets every table that is written from now on, intermediate ones included."""
+    written, frame = [], type(spark.range(0))
+    writer_of = frame.write.fget
+
+    def recording(rows: DataFrame):
+        written.append(rows)
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame, "write", property(recording))
+    return written

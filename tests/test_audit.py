@@ -6,7 +6,7 @@ import pytest
 
 from lotwatch import AuditSettings, audit_lists, run_audit, schemas
 from lotwatch.plans.audit import audit_entries
-from lotwatch.plans.history import family_dimension, inspections, with_derived_seq
+from lotwatch.plans.history import family_dimension, inspections, with_seq
 from lotwatch.settings import SITE_AUDIT
 from lotwatch.sources.tables import read_family_map, read_history
 from tests.support import assert_same_rows, days_ago, history, table, values
@@ -144,7 +144,7 @@ def test_history_without_storage_order_gives_the_same_lists_in_any_layout(spark,
     snapshot = read_history(spark, awkward_dir).select(*schemas.AUDIT_COLUMNS)
     families = read_family_map(spark, awkward_dir)
     first, second = (
-        audit_entries(audit_lists(with_derived_seq(rows), families, SITE_AUDIT))
+        audit_entries(audit_lists(with_seq(rows), families, SITE_AUDIT))
         for rows in (snapshot, snapshot.repartition(7).sortWithinPartitions("po_number"))
     )
     assert_same_rows(first, second)

@@ -5,7 +5,10 @@ import re
 import pytest
 
 from lotwatch.catalog import ready_made_queries
-from tests.support import configured, physical_plan
+from lotwatch.operators.joins import HotKeys
+from lotwatch.plans.history import events, events_in_one_scan, with_seq
+from lotwatch.sources.tables import read_history
+from tests.support import assert_same_rows, configured, physical_plan, record_writes
 
 QUERIES = ready_made_queries()
 
@@ -53,3 +56,25 @@ def test_drift_check_reads_only_the_systems_rows_and_shuffles_each_side_once(spa
 def test_no_pairing_of_all_rows_no_single_task_and_no_python(spark, small_dir, name):
     plan = physical_plan(QUERIES[name](spark, small_dir))
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|InArrow|InPandas", plan)
+
+
+def test_load_reads_exports_and_history_once_for_all_its_tables(spark, small_dir, monkeypatch):
+    written = record_writes(spark, monkeypatch)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        QUERIES["new_inspections"](spark, small_dir)
+        plans = "".join(map(physical_plan, written))
+    assert plans.count("LeftAnti") == 1 and "explode" not in plans
+    assert plans.count("inspection_status.parquet") == plans.count("history.parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["family_status", "new_inspections", "join_enrich"])
+def test_small_lookups_cost_no_count_of_hot_keys(spark, small_dir, monkeypatch, name):
+    monkeypatch.delattr(HotKeys, "of")
+    assert not QUERIES[name](spark, small_dir).isEmpty()
+
+
+def test_events_from_one_scan_are_the_same_even_without_seq(spark, awkward_dir):
+    stored = with_seq(read_history(spark, awkward_dir).drop("seq"))
+    plan = physical_plan(events_in_one_scan(stored))
+    assert plan.count("FileScan") == 1 and re.search("WindowGroupLimit .*Partial", plan)
+    assert_same_rows(events_in_one_scan(stored), events(stored))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from lotwatch.schemas import Schema
 from lotwatch.scratch import materialize, shared_folder
+from lotwatch.sources import editions
 from lotwatch.sources.batches import BatchTable
 from lotwatch.sources.csv_files import read_csv, write_csv
-from lotwatch.sources.tables import write_table, write_tables
+from lotwatch.sources.tables import read_results, write_table, write_tables
 from tests.support import assert_same_rows, configured, table, values
 
 ENTRIES = Schema("entries", {"key": "string", "value": "bigint"}, ())
@@ -48,6 +49,49 @@ def test_no_table_is_replaced_if_one_fails(spark, output):
     assert values(spark.read.parquet(f"{output}/sound", f"{output}/broken")) == [("a", 1)] * 2
 
 
+def test_readers_get_one_edition_wherever_publishing_stops(spark, output, monkeypatch):
+    names, move = list("abc"), editions._move
+
+    def publish(value: int, moves: int) -> None:
+        allowed = iter(range(moves))
+
+        def move_or_stop(*arguments) -> None:
+            if next(allowed, None) is None:
+                raise InterruptedError
+            move(*arguments)
+
+        monkeypatch.setattr(editions, "_move", move_or_stop)
+        write_tables(dict.fromkeys(names, spark.range(value, value + 1, 1, 1)), output)
+
+    publish(0, moves=100)
+    # One move announces the edition, two replace each table, and one ends the announcement.
+    for stop in range(2 * len(names) + 2):
+        with pytest.raises(InterruptedError):
+            publish(1, moves=stop)
+        found = [values(rows) for rows in read_results(spark, output, names).values()]
+        assert found == [[1 if stop else 0]] * len(names)
+        publish(0, moves=100)
+        assert values(spark.read.parquet(*(f"{output}/{n}" for n in names))) == [0] * len(names)
+        assert not Path(output, "_pending").exists()
+
+
+def test_csv_takes_the_callers_headers_and_order(spark, output):
+    path = write_csv(entries(spark, ("a", 1)), output, "sent", {"gone": "Gone", "value": "Qty EA"})
+    assert {file.read_text() for file in Path(path).glob("*.csv")} >= {"Qty EA,key\n1,a\n"}
+
+
+def test_appended_rows_are_folded_once_and_parts_are_read_alone(spark, output):
+    log = BatchTable(spark, output, split_by=F.col("value") % 2)
+    for batch in (0, 9, 10, 99, 100):
+        log.commit(entries(spark, ("a", batch)), batch)
+        if batch in (9, 99):
+            log.compact()
+    assert values(log.read(), "value") == [0, 9, 10, 99, 100]
+    assert values(log.read(parts=[1]), "value") == [9, 99] and log.read(parts=[]).isEmpty()
+    folders = {Path(file).parents[1].name[:-9] for file in log.read().inputFiles()}
+    assert folders == {"snapshot-0000000009", "snapshot-0000000099", "batch-0000000100"}
+
+
 def test_repeated_batch_is_skipped(spark, output):
     log = BatchTable(spark, output)
     for batch, value in [(3, 1), (3, 2), (2, 3), (None, 1)]:

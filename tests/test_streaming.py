@@ -22,7 +22,7 @@ from lotwatch.streaming.exports import (
 from lotwatch.streaming.history import DeduplicatedHistory, StaleItems, VendorSpells
 from lotwatch.streaming.job import read_stream
 from tests import awkward
-from tests.support import assert_same_rows, days_ago, run_sql, values, write_parquet
+from tests.support import assert_same_rows, days_ago, record_writes, run_sql, values, write_parquet
 
 
 def continuous_load(spark, output: str, data_dir: str) -> NewInspections:
@@ -78,7 +78,8 @@ def test_shuffled_arrivals_and_a_crash_after_the_commit(
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made up"):
         patch.setattr(job, "store", store_and_crash)
         deliver_and_run(1)
-    job.table.compact()
+    for table in job.tables():
+        table.compact()
     assert_same_rows(deliver_and_run(2, 3), run_sql(awkward_dir, sql_text(name)))
 
 
@@ -140,3 +141,43 @@ def test_stream_without_its_checkpoint_does_not_skip_batches_silently(spark, out
 def test_stream_of_the_wrong_table_is_refused(spark, empty_dir):
     with pytest.raises(MissingColumnsError, match="inspection_number"):
         read_stream(spark, f"{empty_dir}/{HISTORY.name}.parquet", EXPORTS)
+
+
+def failure(number: int, age: int) -> dict:
+    return {
+        "inspection_number": 100_000 + number,
+        "date": days_ago(age),
+        "result": "FAIL",
+        "ncmr_number": "N1",
+    }
+
+
+def test_history_is_read_once_per_start_and_side_tables_are_compacted(
+    spark, output, small_dir, tmp_path, monkeypatch
+):
+    for number in range(4):
+        write_parquet(tmp_path / "exports" / f"{number}.parquet", EXPORTS, [failure(number, 1)])
+    written = record_writes(spark, monkeypatch)
+    job = continuous_load(spark, output, small_dir)
+    job.compact_every = 2
+    job.catch_up(read_stream(spark, f"{tmp_path}/exports", EXPORTS, batch_bytes=1))
+    assert job.table.last_batch() == 3
+    assert sum(HISTORY.name in file for rows in written for file in rows.inputFiles()) == 1
+    assert all("snapshot-" in file for table in job.tables() for file in table.read().inputFiles())
+
+
+def test_late_report_reads_only_the_period_that_it_reaches(spark, output, tmp_path, monkeypatch):
+    def catch_up():
+        tables = (read_stream(spark, f"{tmp_path}/{s.name}", s) for s in (EXPORTS, REPORTS))
+        return ReportMatches(spark, output).catch_up(*tables)
+
+    failures = [failure(year, 365 * year) for year in range(6)]
+    write_parquet(tmp_path / EXPORTS.name / "0.parquet", EXPORTS, failures)
+    write_parquet(tmp_path / REPORTS.name / "0.parquet", REPORTS, [])
+    catch_up()
+    late = {"ncmr_number": "N1", "opened_on": days_ago(365 * 4 - 30)}
+    write_parquet(tmp_path / REPORTS.name / "1.parquet", REPORTS, [late])
+    written = record_writes(spark, monkeypatch)
+    assert values(catch_up().dropna(subset="opened_on"), "inspection_number") == [100_004]
+    files = {file for rows in written for file in rows.inputFiles() if "batch-0000000000" in file}
+    assert values(spark.read.parquet(*files), "inspection_number") == [100_004]

@@ -7,17 +7,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwatch import schemas
+from lotwatch.plans.history import events
 from lotwatch.settings import SITE_AUDIT, SITE_LOAD
 from lotwatch.sources.tables import read_exports, read_history, read_offline
 from lotwatch.sqltext import sql_text
 from lotwatch.upkeep.backfill import backfill
+from lotwatch.upkeep.code_backfill import backfill_codes
+from lotwatch.upkeep.compaction import compact_history
 from lotwatch.upkeep.export_upsert import CurrentInspections
 from lotwatch.upkeep.family_refresh import refresh_families
 from lotwatch.upkeep.incremental_load import IncrementalLoad
 from lotwatch.upkeep.offline_merge import merge_offline
 from lotwatch.upkeep.status_refresh import StoredItemStatus
 from tests.spreadsheets import workbook
-from tests.support import assert_same_rows, days_ago, history, run_sql, table, values
+from tests.support import assert_same_rows, days_ago, history, record_writes, run_sql, table, values
 
 
 def stop(*_):
@@ -153,3 +156,51 @@ def test_rerunning_a_month_replaces_only_that_month(spark, output):
     assert len(list(Path(output, "item_snapshots").glob("month_end=*"))) == 3
     assert rerun("AB", date(2024, 2, 29), date(2024, 2, 29)) == [(1, 1), (2, 2), (3, 1)]
     assert rerun("", date(2024, 1, 31), date(2024, 1, 31)) == [(2, 2), (3, 1)]
+
+
+def test_small_refresh_reads_only_the_inspections_that_it_can_meet(spark, output, monkeypatch):
+    stored = StoredItemStatus(spark, output, SITE_AUDIT)
+    stored.refresh(history(spark, [{"id": 10**n, "results": "AR"[n == 1]} for n in range(1, 6)]))
+    written = record_writes(spark, monkeypatch)
+    assert values(stored.refresh(history(spark, [{"seq": 9, "id": 10**5 + 1}]))) == [("XV", "N")]
+    files = {file for rows in written for file in rows.inputFiles() if "judged_inspections" in file}
+    assert values(spark.read.parquet(*files), "id") == [10**5, 10**5 + 1]
+
+
+def test_key_whose_recent_inspections_are_all_displaced_is_judged_on_older_ones(spark, output):
+    stored = StoredItemStatus(spark, output, SITE_AUDIT)
+    stored.refresh(history(spark, [{}] * 5 + [{"results": "R"}] * 12))
+    moved = {"item_number": "Y", "results": "R", "inspection_date": days_ago(9)}
+    copies = [{**moved, "seq": 100 + n, "id": n} for n in range(6, 18)]
+    older = {"seq": 99, "id": 99, "results": "R", "inspection_date": days_ago(99)}
+    assert values(stored.refresh(history(spark, [*copies, older]))) == [("XV", "N")]
+
+
+def test_compacting_again_removes_nothing_and_keeps_the_archive(spark, awkward_dir, output):
+    stored = read_history(spark, awkward_dir)
+    once = compact_history(stored, output)
+    expected = once.toArrow()
+    twice = compact_history(once.drop("inspection_year"), output)
+    assert_same_rows(twice, expected)
+    archive = spark.read.parquet(f"{output}/history_archive")
+    assert_same_rows(twice.drop("inspection_year").unionByName(archive), stored)
+    assert_same_rows(events(twice), events(stored))
+
+
+def test_backfill_prefers_the_watched_code_and_is_repeatable(spark, output):
+    rows = [{"results": "R", "item_number": item} for item in "ABC"]
+    rows += [{"results": "R", "id": 1, "path": None, "item_number": "D"}, {"id": 9}]
+    cited = [{"inspection_number": n, "ncmr_number": f"N{n}"} for n in (1, 1, 2, 9)]
+    codes = [("N1", "Dimensional"), ("N1", "Functional"), ("N2", "Visual"), ("N9", "Visual")]
+    exports = table(spark, schemas.EXPORTS, cited)
+    reports = spark.createDataFrame(codes, "ncmr_number string, defect_code string")
+    assert values(backfill_codes(history(spark, rows), exports, reports, output, SITE_AUDIT)) == [
+        (1, 1, 2, "Functional", "AV", True),
+        (2, 2, 1, "Visual", "BV", False),
+        (3, 3, 0, None, "CV", False),
+    ]
+    for _ in range(2):
+        coded = spark.read.parquet(f"{output}/coded_history")
+        filled = [code for _, code in values(coded, "seq", "reject_code")]
+        assert filled == ["Functional", "Visual", None, None, None]
+        backfill_codes(coded, exports, reports, output, SITE_AUDIT)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lotwatch import LoadInputs, plan_load, schemas
 from lotwatch.plans.history import family_dimension
 from lotwatch.plans.load import loaded_ids
+from lotwatch.quality.conflicts import row_conflicts
 from lotwatch.settings import SITE_LOAD
 from lotwatch.sources import workbooks
 from lotwatch.sources.queries import workbook_quarantine
@@ -129,10 +130,45 @@ def test_undeclared_repeated_and_unnamed_columns_are_kept_as_text(spark, output)
     content = workbook([headers, [None, None, None, 1, 42, 2, "stray"]])
     row = workbooks.ingest(files(spark, "offline", a=content), "offline", output).first()
     assert (row.id, row.vendor) == (1, None)
-    assert (row["site_no."], row.id_6, row.unnamed_7) == ("42", "2", "stray")
+    assert row.extra_columns == {"site_no.": "42", "id_6": "2", "unnamed_7": "stray"}
 
-    row = workbooks.spread_extras(read(spark, "offline", a=content).rows, at_most=2).first()
-    assert (row.id_6, row.extra_columns) == ("2", {"unnamed_7": "stray"})
+
+@pytest.mark.parametrize("count", [3, 300])
+def test_table_has_one_shape_however_many_columns_are_undeclared(spark, output, count):
+    extras = {f"c{n}": str(n) for n in range(count)}
+    content = workbook(sheet_of([*OFFLINE, *extras], [extras]))
+    rows = workbooks.ingest(files(spark, "offline", a=content), "offline", output, ["c2"])
+    assert rows.columns == [*workbooks.ORIGIN_COLUMNS, *OFFLINE, "extra_columns", "c2"]
+    assert rows.select("extra_columns", "c2").first() == (extras, "2")
+
+
+def test_hyphens_do_not_spell_offline_columns_but_pass_the_intake(spark):
+    content = workbook([["Document Links", "Item-Type", "Combine inspection"], ["a", "b", "c"]])
+    sheets = read(spark, "offline", a=content)
+    assert sheets.rows.isEmpty()
+    assert values(sheets.quarantine, "reason") == ["missing headers: item_type"]
+    assert values(workbooks.intake_report(files(spark, "offline", a=content)), "state") == ["ok"]
+
+
+@pytest.fixture
+def differing(spark):
+    row = {"inspection_number": 100_001, "date": date(2024, 1, 1), "total_quantity_received": 12}
+    again = {**row, "total_quantity_received": "12.0"}
+    other = {**row, "inspection_number": 100_002}
+    wide = sheet_of([*STATUS, "shift"], [again, {**row, "shift": "late"}, other], 6)
+    return files(spark, "status", a=workbook(sheet_of(STATUS, [row, other], 6)), b=workbook(wide))
+
+
+def test_conflicts_name_undeclared_columns_and_compare_typed_values(differing):
+    rows = workbooks.read_sheets(differing, ["status"])["status"].rows
+    assert values(row_conflicts(rows)) == [(100_001, 2, 3, 2, "shift")]
+
+
+@pytest.mark.parametrize(("compare_undeclared", "copies"), [(False, 1), (True, 2)])
+def test_load_compares_undeclared_columns_on_request(spark, differing, compare_undeclared, copies):
+    inputs = LoadInputs.from_workbooks(differing, compare_undeclared)
+    records = plan_load(inputs, spark.range(0), SITE_LOAD).records
+    assert values(records, "id") == [100_001] * copies + [100_002]
 
 
 def test_every_delivered_row_is_either_kept_or_quarantined(spark, sample_dir):
@@ -169,6 +205,7 @@ def test_tables_saved_as_workbooks_load_to_the_same_records(spark, small_dir):
 
     loaded = loaded_ids(read_history(spark, small_dir), SITE_LOAD)
     records = plan_load(LoadInputs.from_workbooks(delivered), loaded, SITE_LOAD).records
+    records = records.drop("extra_columns")
     from_tables = run_sql(small_dir, sql_text("new_inspections"))
     expected = spark.createDataFrame(from_tables, records.schema)
     # In a sheet, empty text is a missing value.
