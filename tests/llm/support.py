@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support import physical_plan, record_writes
+
 Rows = list[tuple[int | None, str | None]]
 
 ODD_TEXTS = [None, "", " \t\r\n", "\x00", "😀 é ß İ 漢字", "x" * 50_000, "again " * 20_000]
@@ -47,13 +49,6 @@ def by_id(rows: DataFrame, key: str = "doc_id") -> dict[int, dict]:
 
 def runs_python(spark: SparkSession, monkeypatch, build) -> bool:
     """Whether the result of ``build``, or any table written on the way, needs a Python worker."""
-    plans, frame = [], type(spark.range(0))
-    write = frame.write.fget
-
-    def recording(rows: DataFrame):
-        plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        return write(rows)
-
-    monkeypatch.setattr(frame, "write", property(recording))
-    build().write.format("noop").mode("overwrite").save()
-    return bool(re.search("Python|Pandas|Arrow|ExistingRDD", "".join(plans)))
+    written = record_writes(spark, monkeypatch)
+    plans = "".join(map(physical_plan, [build(), *written]))
+    return bool(re.search("Python|Pandas|Arrow|ExistingRDD", plans))
