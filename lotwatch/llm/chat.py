@@ -42,8 +42,8 @@ def format_conversations(
     that no task or row has to hold a huge one.
 
     Turns are ordered by number, with nulls first, then by role and text. Repeated rows are repeated
-    turns. A null role or text is empty, rows without ``conv_id`` are left out, other columns are
-    ignored, and no turns give no rows.
+    turns. A null role or text is empty, and long texts are never cut. Rows without ``conv_id`` and
+    other columns are ignored, and no turns give no rows.
     """
     rows = turns.where(F.isnotnull("conv_id")).select(
         F.col("conv_id").cast("bigint"),

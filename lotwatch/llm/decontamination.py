@@ -46,8 +46,9 @@ def benchmark_matches(
 
     Returns ``doc_id``, ``item_id``, the item's ``matched_tokens`` and their ``share``, and whether
     the match is ``verbatim`` or only by template. Items that are the same in a view are found under
-    their smallest id. Null or empty texts match nothing, nor do rows without an id. Rows that share
-    an id are each searched, and an empty table on either side gives no rows.
+    their smallest id. Null or empty texts match nothing, nor do rows without an id. Long texts are
+    read whole, rows that share an id are each searched, and other columns are ignored. An empty
+    table on either side gives no rows.
     """
     if window < MIN_ITEM_WORDS:
         raise ValueError(f"window must be at least {MIN_ITEM_WORDS}")

@@ -46,7 +46,8 @@ def scan_licenses(
     loses to any licence. An unrecognised licence file hides those further up.
 
     A null or empty text has no notice, and a null path inherits nothing; without a licence these
-    columns are null. Rows that share id and path are one file. No files give no rows.
+    columns are null. Long texts are read whole. Rows that share id and path are one file. Rows
+    without an id and other columns are ignored, and no files give no rows.
     """
     files = files.select(F.col("doc_id").cast("bigint"), "path", "text").dropna(subset="doc_id")
     passages = materialize(_passages(files))

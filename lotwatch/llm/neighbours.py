@@ -36,7 +36,7 @@ def nearest_neighbours(
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, with ties to the smaller id. A
     query never finds its own id. Vectors take no part if they lack an id, are null or zero, have
     null or non-finite components, or differ from the most common length. Of rows that share an id
-    the greatest vector counts. An empty table on either side gives no rows.
+    the greatest vector counts. Other columns are ignored, and an empty table gives no rows.
     """
     if k < 1 or bits < 64 or bits % 64:
         raise ValueError("k must be positive, and bits a multiple of 64")

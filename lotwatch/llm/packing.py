@@ -119,8 +119,9 @@ def pack_documents(
     A task keeps ``open_windows`` at most. Beyond that, and at its end, it completes windows by
     cutting documents, so that one sequence per partition at most is short of ``sequence_length``.
 
-    A null or empty text is its ``end_id`` alone. Repeated rows are each packed, and no documents
-    give no sequences.
+    A null or empty text is its ``end_id`` alone. A long one fills as many sequences as it needs.
+    Repeated rows are each packed. Rows without an id and other columns are ignored, and no
+    documents give no sequences.
     """
     if sequence_length < 1 or open_windows < 1:
         raise ValueError("sequence_length and open_windows must be positive")

@@ -107,7 +107,10 @@ class QualityModel:
     weights: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """The probability that the whole text is good. A null or empty text has only the bias."""
+        """The probability that the whole text, however long, is good.
+
+        A null or empty text has only the bias. Equal texts score the same, whatever their rows.
+        """
 
         @F.arrow_udf("double")
         def score_quality(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -34,7 +34,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     name and its value, and is dropped if the value is short. A ``random`` token is reported if the
     battery accepts it at that ``false_discovery_rate``, and no other match contains it.
 
-    Null or empty texts have no secrets. Repeated rows count once, and no documents give no rows.
+    Null or empty texts have no secrets, and long ones are read whole. Repeated rows count once.
+    Rows without an id and other columns are ignored, and no documents give no rows.
     """
     matches = materialize(_located(_measured_matches(texts_of(docs))))
     is_candidate = F.col("kind") == "random"

@@ -77,7 +77,8 @@ class ToxicityModel:
         """A struct of the whole text's ``score`` from 0 to 1, its ``evidence`` and its ``hits``.
 
         A hit has its ``start`` and ``end`` in code points, its ``spelling``, the ``term`` that is
-        ``edits`` away, and its ``context``. A null or empty text has no hits and a low score.
+        ``edits`` away, and its ``context``. A null or empty text has no hits and a low score. Only
+        the text counts, so equal texts score the same whatever else their rows hold.
         """
 
         @F.arrow_udf(_ASSESSMENT)

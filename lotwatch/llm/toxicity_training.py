@@ -46,7 +46,8 @@ def fit_toxicity(
 
     Up to ``max_terms`` words and stems are chosen that together account for the toxic examples, and
     ``known_terms`` are added. The clean examples show which of their near misses are ordinary
-    words. Without examples of both kinds, only the known terms are used.
+    words. Null labels are ignored and a repeated id counts once. Without examples of both kinds, as
+    from empty tables, only the known terms are used.
     """
     # Near copies of a toxic text would make all of its words look toxic.
     examples = materialize(
