@@ -2,9 +2,14 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder, whose
 labelled documents and benchmark it may consult. All but the last return the columns that they were
-given. Rows without a ``doc_id`` go, null and empty texts stay, and no documents give no rows.
+given, whatever their names. Rows without a ``doc_id`` go, null and empty texts stay, long ones are
+read whole, repeated rows stay until near duplicates are dropped, and no documents give no rows.
+
+    python corpus_pipeline.py --data FOLDER --output FOLDER
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +19,8 @@ from lotwatch.llm.queries import TOXIC_FROM, toxicity_model, training_sequences
 from lotwatch.llm.secrets import find_secrets, redact_secrets
 from lotwatch.llm.tables import read_table
 from lotwatch.scratch import materialize, release
+from lotwatch.session import build_session, size_shuffles
+from lotwatch.sources.tables import write_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +66,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, materialize(stage(spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the table of sequences")
+    args = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    size_shuffles(spark, [f"{args.data}/documents.parquet"])
+    sequences = write_table(run(spark, args.data), args.output, "sequences")
+    print(f"{args.output}/sequences: {sequences.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
