@@ -1,17 +1,20 @@
 """Token ids of whole columns of text, with each distinct word tokenized only once."""
 
 import string
+from array import array
+from collections.abc import Iterator
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from lotwatch.llm.arrays import offsets_of, ranges, string_array, utf8_bytes
 
 # The first bytes of the UTF-8 sequences among which there is white space beyond ASCII.
 _WIDE_SPACE_BYTES = b"\xc2\xe1\xe2\xe3"
-_TEXTS_PER_CALL = 256
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-Ωα-ωЀ-џ]+$"
 
 
 def _byte_set(members: bytes) -> np.ndarray:
@@ -45,6 +48,9 @@ class ColumnTokenizer:
         self.is_letter = _byte_set(string.ascii_letters.encode())
         self.is_mark = _byte_set("".join(set(string.punctuation) - reserved).encode())
         self.is_visible = ~_byte_set(bytes(range(ord(" ") + 1)) + _WIDE_SPACE_BYTES)
+        # The vocabulary spells printable bytes as themselves, and the others in order from 256 on.
+        printable = np.isin(range(256), [*map(ord, pre_tokenizers.ByteLevel.alphabet())])
+        self.spelling = np.where(printable, range(256), 255 + (~printable).cumsum()).astype("<u2")
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. A null text has none."""
@@ -57,16 +63,31 @@ class ColumnTokenizer:
         cuts = np.flatnonzero(is_cut)
 
         pieces = string_array(cuts, data).dictionary_encode()
-        ids, lengths = self._encode_each(pieces.dictionary)
-        starts, codes = offsets_of(lengths), pieces.indices.to_numpy()
+        ids, starts, lengths = self._encode_pieces(pieces.dictionary)
+        codes = pieces.indices.to_numpy()
         by_text = (codes[a:b] for a, b in pairwise(np.searchsorted(cuts, offsets)))
         return [ids[ranges(starts[own], lengths[own])] for own in by_text]
 
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, np.int32)], []
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoded = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids.append(np.fromiter(chain.from_iterable(one.ids for one in encoded), np.int32))
-            lengths += map(len, encoded)
-        return np.concatenate(ids), np.array(lengths, np.int64)
+    def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids, and where each piece's start and how many they are."""
+        is_word = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_word = is_word & self.can_cut
+        words, others = pieces.filter(is_word), pieces.filter(~is_word)
+        ids, counts = array("i"), array("q")
+        for own in chain(self._encode_words(words), self._encode_texts(others)):
+            ids.extend(own)
+            counts.append(len(own))
+        places = np.where(is_word, is_word.cumsum(), len(words) + (~is_word).cumsum()) - 1
+        return np.asarray(ids), offsets_of(counts)[places], np.asarray(counts)[places]
+
+    def _encode_words(self, words: pa.Array) -> Iterator[list[int]]:
+        """These need no splitting, which takes most of the tokenizer's time."""
+        data, offsets = utf8_bytes(words)
+        spelled = self.spelling[data].tobytes().decode("utf-16-le")
+        merge = self.tokenizer.model.tokenize
+        for start, stop in pairwise(offsets.tolist()):
+            yield [token.id for token in merge(spelled[start:stop])]
+
+    def _encode_texts(self, texts: pa.Array) -> Iterator[list[int]]:
+        for text in texts.to_numpy(zero_copy_only=False):
+            yield self.tokenizer.encode(text, add_special_tokens=False).ids

@@ -15,7 +15,7 @@ from lotwatch.llm.queries import TOKENIZER_FILE, packed_pieces
 from lotwatch.llm.tokenizing import ColumnTokenizer
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows
 
-FRAGMENTS = [*" \n\t\xa0\u2003\u3000\x85\x1f.'!é1漢😀as", "ll", "  ", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\xa0\u2003\u3000\x85\x1f.'!é×ßωя1漢😀as", "ll", "  ", "<|endoftext|>"]
 
 
 def tokenizer_file(name: str = TOKENIZER_FILE) -> str:
