@@ -13,7 +13,7 @@ earlier, different window has its fingerprint: about one in 10^8, at any size of
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -34,14 +34,15 @@ from lotwatch.llm.arrays import (
 from lotwatch.llm.tables import text_version, texts_of
 from lotwatch.operators.joins import salted_join
 from lotwatch.scratch import materialize, release, shuffles_freed
+from lotwatch.session import shuffle_partitions
 
 # An index bucket holds the windows of this much text: some two million, and six at most.
 _BUCKET_BYTES = 12 * 2**20
 # Within this much text, a task indexes each distinct window only once.
 _INDEX_SLICE_BYTES = 2**23
 _PRINT_BYTES = 6
-_NO_PRINTS = -1
 
+# Holders with their fingerprints or, without any, later and earliest holders in turn.
 _ENTRIES = "bucket int, prints binary, doc_id array<bigint>, block array<int>"
 _PAIRS = "doc_id bigint, block int, ref_id bigint, ref_block int"
 _BLOCKS = "doc_id bigint, version bigint, block int, text string"
@@ -67,7 +68,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, block_words: int = 256) ->
         raise ValueError("window and block_words must be positive")
     texts = texts_of(docs)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    parser = _Parser(window, block_words, buckets=math.ceil(size / _BUCKET_BYTES))
+    buckets = max(math.ceil(size / _BUCKET_BYTES), shuffle_partitions(docs.sparkSession))
+    parser = _Parser(window, block_words, buckets)
     versioned = texts.select("doc_id", text_version(), "text")
 
     with shuffles_freed(docs.sparkSession):
@@ -79,10 +81,16 @@ def remove_repeats(docs: DataFrame, window: int = 13, block_words: int = 256) ->
 
 
 def _reference_pairs(texts: DataFrame, parser: "_Parser") -> DataFrame:
-    entries = texts.mapInArrow(parser.index, _ENTRIES)
-    # Pairs that a task found by itself need no bucket, and are only passed on.
-    spread = F.when(F.col("bucket") == _NO_PRINTS, F.hash("doc_id")).alias("spread")
-    return entries.groupBy("bucket", spread).applyInArrow(_look_up, _PAIRS).distinct()
+    """A pair turns up in every bucket that one of its windows is in, so pairs travel as arrays."""
+    # Pairs that a task found by itself need no look-up, and are only passed on.
+    spread = F.when(F.isnull("prints"), F.hash("doc_id")).alias("spread")
+    return (
+        texts.mapInArrow(parser.index, _ENTRIES)
+        .groupBy("bucket", spread)
+        .applyInArrow(lambda entries: parser.look_up(entries), _ENTRIES)
+        .groupBy("bucket")
+        .applyInArrow(_unpack_pairs, _PAIRS)
+    )
 
 
 def _paired_blocks(versioned: DataFrame, pairs: DataFrame, parser: "_Parser") -> DataFrame:
@@ -131,17 +139,31 @@ class _Parser:
             is_first_in_block = np.diff(earliest << 32 | blocks[later], prepend=-1) != 0
             is_settled = (ids[later] != ids[earliest]) | ~is_first_in_block
             firsts = np.delete(np.arange(len(hashes)), later[is_settled])
-            buckets = (scramble(hashes[firsts]) % np.uint64(self.buckets)).astype(np.int64)
-            # The position in the low bits keeps a document's entries together, to compress well.
-            ordered = np.sort(buckets << 32 | firsts)
-            firsts, buckets = ordered & 0xFFFFFFFF, ordered >> 32
-            bounds = np.flatnonzero(np.diff(buckets, prepend=-1, append=-1))
+            order, numbers, bounds = _grouped(self._bucket(hashes[firsts]))
+            firsts = firsts[order]
             prints = hashes[firsts].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_PRINT_BYTES]
-            if len(firsts):
-                packed = [prints[a:b].tobytes() for a, b in pairwise(bounds)]
-                yield _entries(buckets[bounds[:-1]], packed, bounds, ids[firsts], blocks[firsts])
-            if len(paired := _distinct_pairs(later, earliest, ids, blocks).ravel()):
-                yield _entries([_NO_PRINTS], [b""], [0, len(paired)], ids[paired], blocks[paired])
+            packed = [prints[a:b].tobytes() for a, b in pairwise(bounds)]
+            yield _entries(numbers, packed, bounds, ids[firsts], blocks[firsts])
+            paired = _distinct_pairs(later, earliest, ids, blocks).ravel()
+            yield _entries([0], [None], [0, len(paired)], ids[paired], blocks[paired])
+
+    def look_up(self, entries: pa.Table) -> pa.Table:
+        """Pair the holders of each fingerprint with the earliest, and deal the pairs out anew."""
+        ids, blocks = _holders(entries)
+        if entries["prints"].null_count:
+            pairs = np.arange(len(ids)).reshape(-1, 2)
+        else:
+            packed = np.frombuffer(b"".join(entries["prints"].to_pylist()), np.uint8)
+            prints = np.pad(packed.reshape(-1, _PRINT_BYTES), ((0, 0), (0, 8 - _PRINT_BYTES)))
+            pairs = _distinct_pairs(*_repeats(prints.view("<u8").ravel(), ids), ids, blocks)
+        parsed = scramble(ids[pairs[:, 0]].view(np.uint64)) + blocks[pairs[:, 0]].astype(np.uint64)
+        order, numbers, bounds = _grouped(self._bucket(parsed))
+        paired = pairs[order].ravel()
+        dealt = _entries(numbers, [None] * len(numbers), 2 * bounds, ids[paired], blocks[paired])
+        return pa.table(dealt)
+
+    def _bucket(self, hashes: np.ndarray) -> np.ndarray:
+        return (scramble(hashes) % np.uint64(self.buckets)).astype(np.int64)
 
     def cut_blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -201,7 +223,23 @@ def long_factors(
         position = start + max(length - window, 0) + 1
 
 
-def _entries(buckets, prints, bounds, ids: np.ndarray, blocks: np.ndarray) -> pa.RecordBatch:
+def _grouped(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order by bucket, the buckets that occur, and their bounds in that order.
+
+    The order is stable, which keeps a document's entries together so that they compress well.
+    """
+    ordered = np.sort(buckets << 32 | np.arange(len(buckets)))
+    starts = np.flatnonzero(np.diff(ordered >> 32, prepend=-1))
+    return ordered & 0xFFFFFFFF, ordered[starts] >> 32, np.append(starts, len(buckets))
+
+
+def _entries(
+    buckets: Sequence[int],
+    prints: Sequence[bytes | None],
+    bounds: Sequence[int],
+    ids: np.ndarray,
+    blocks: np.ndarray,
+) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "bucket": pa.array(buckets, pa.int32()),
@@ -232,16 +270,13 @@ def _distinct_pairs(
     return pairs[order[np.r_[True, np.diff(keys[order], axis=0).any(axis=1)][: len(order)]]]
 
 
-def _look_up(entries: pa.Table) -> pa.Table:
-    """Pair the holders of each of a bucket's fingerprints with the earliest of them."""
-    ids, blocks = (entries[n].combine_chunks().flatten().to_numpy() for n in ("doc_id", "block"))
-    if entries["bucket"][0].as_py() == _NO_PRINTS:
-        pairs = np.arange(len(ids)).reshape(-1, 2)
-    else:
-        packed = np.frombuffer(b"".join(entries["prints"].to_pylist()), np.uint8)
-        prints = np.pad(packed.reshape(-1, _PRINT_BYTES), ((0, 0), (0, 8 - _PRINT_BYTES)))
-        pairs = _distinct_pairs(*_repeats(prints.view("<u8").ravel(), ids), ids, blocks)
-    later, earliest = pairs.T
+def _holders(entries: pa.Table) -> list[np.ndarray]:
+    return [entries[name].combine_chunks().flatten().to_numpy() for name in ("doc_id", "block")]
+
+
+def _unpack_pairs(entries: pa.Table) -> pa.Table:
+    ids, blocks = _holders(entries)
+    later, earliest = _distinct_pairs(*np.arange(len(ids)).reshape(-1, 2).T, ids, blocks).T
     columns = [ids[later], blocks[later], ids[earliest], blocks[earliest]]
     return pa.table(columns, names=["doc_id", "block", "ref_id", "ref_block"])
 
