@@ -122,7 +122,8 @@ class _Confirmer:
         connected with are one group, and need no comparing across blocks. Only the others do.
         """
         crowd = materialize(self._with_shared_part(crowd))
-        typical = _one_per(crowd, "family", F.struct("shared", F.bitwise_not("doc_id")))
+        typicality = F.struct("shared", F.bitwise_not("doc_id"))
+        typical = materialize(_one_per(crowd, "family", typicality))
         every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
         visitors = typical.withColumn("block", every_block).withColumn("is_typical", F.lit(True))
         blocks = (
@@ -131,8 +132,9 @@ class _Confirmer:
             .withColumn("is_probe", F.lit(True))
         )
         near = materialize(self._link(blocks, "family", "block"))
-        core = near.join(typical.select(F.col("doc_id").alias("leader")), "leader", "left_semi")
-        marked = crowd.join(core.select("doc_id", "leader").distinct(), "doc_id", "left")
+        leaders = typical.select(F.col("doc_id").alias("leader"))
+        core = salted_join(near, leaders, ["leader"], "left_semi", spread_by=["doc_id"])
+        marked = crowd.join(core, "doc_id", "left")
         return near.union(self._straggler_links(marked, is_core=F.isnotnull("leader")))
 
     def _with_shared_part(self, crowd: DataFrame) -> DataFrame:
