@@ -73,6 +73,7 @@ _GRANTS = {
         may be used to endorse or promote products derived from this software without specific prior
         written permission.
     """,
+    "GPL-1.0": _GNU_HEADER.format(kind="", version="1"),
     "GPL-2.0": _GNU_HEADER.format(kind="", version="2"),
     "GPL-3.0": _GNU_HEADER.format(kind="", version="3"),
     "ISC": """
@@ -80,6 +81,7 @@ _GRANTS = {
         without fee is hereby granted, provided that the above copyright notice and this permission
         notice appear in all copies.
     """,
+    "LGPL-2.0": _GNU_HEADER.format(kind="Library", version="2"),
     "LGPL-2.1": _GNU_HEADER.format(kind="Lesser", version="2.1"),
     "LGPL-3.0": _GNU_HEADER.format(kind="Lesser", version="3"),
     "MIT": """
@@ -89,6 +91,11 @@ _GRANTS = {
         publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
         to whom the Software is furnished to do so, subject to the following conditions:
     """,
+    "MPL-1.1": """
+        The contents of this file are subject to the Mozilla Public License Version 1.1 (the
+        "License"); you may not use this file except in compliance with the License. You may obtain
+        a copy of the License at
+    """,
     "MPL-2.0": """
         This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
         copy of the MPL was not distributed with this file, You can obtain one at
