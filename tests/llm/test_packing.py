@@ -83,6 +83,16 @@ def test_repeated_rows_are_each_packed_and_no_rows_give_nothing(spark, ids_of):
     assert pack_documents(documents(spark, []), tokenizer_file(), 1).count() == 0
 
 
+def test_a_rerun_packs_the_same_sequences_whatever_the_order_of_its_rows(spark):
+    draw = random.Random(0)
+    rows = [(n % 40, " ".join(prose(draw, draw.randrange(30)))) for n in range(60)]
+    first, again = (
+        pack_documents(documents(spark, order, partitions=1), tokenizer_file(), 1, 100).collect()
+        for order in (rows, rows[::-1])
+    )
+    assert first == again
+
+
 def test_sample_pieces_have_the_checksums_of_their_ids(spark, small_dir, ids_of):
     ids = {doc_id: np.array(ids_of(text), "<u4") for doc_id, text in sample_rows(small_dir)}
     pieces = packed_pieces(spark, small_dir).collect()
