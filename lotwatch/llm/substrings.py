@@ -36,10 +36,10 @@ from lotwatch.operators.joins import salted_join
 from lotwatch.scratch import materialize, release, shuffles_freed
 from lotwatch.session import shuffle_partitions
 
-# An index bucket holds the windows of this much text: some two million, and six at most.
-_BUCKET_BYTES = 12 * 2**20
+# An index bucket holds the windows of this much text: about a million, and three at most.
+_BUCKET_BYTES = 6 * 2**20
 # Within this much text, a task indexes each distinct window only once.
-_INDEX_SLICE_BYTES = 2**23
+_INDEX_SLICE_BYTES = 2**22
 _PRINT_BYTES = 6
 
 # Holders with their fingerprints or, without any, later and earliest holders in turn.
