@@ -36,8 +36,8 @@ def near_duplicate_groups(
 
     Returns one row per ``doc_id`` with ``n_shingles``, ``component_id`` (the smallest id that links
     lead to) and ``kept`` (whether that is its own). A null or empty text is linked with nothing.
-    Rows that share an id are one document, whose text is the one that hashes highest. No documents
-    give no rows.
+    Rows that share an id are one document, whose text is the one that hashes highest. Long texts
+    are read whole. Rows without an id and other columns are ignored, and no documents give no rows.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent from 1 to 100")

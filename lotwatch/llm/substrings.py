@@ -61,8 +61,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, block_words: int = 256) ->
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, the kept words joined by one space as ``text``,
     and the removed ``spans`` as word positions with the end exclusive. A null or empty text has no
-    words. Rows that share an id each get a row and take nothing from one another. No documents give
-    no rows.
+    words, and a long one is read whole. Rows that share an id each get a row and take nothing from
+    one another. Rows without an id and other columns are ignored, and no documents give no rows.
     """
     if window < 1 or block_words < 1:
         raise ValueError("window and block_words must be positive")
