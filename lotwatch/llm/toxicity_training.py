@@ -17,6 +17,7 @@ from lotwatch.llm.tables import labelled_examples
 from lotwatch.llm.toxicity import Evidence, ToxicityModel, features, word_folding
 from lotwatch.scratch import materialize, release
 
+_COUNTS = "term string, toxic array<bigint>, clean bigint"
 _STEM_LENGTHS = range(4, 9)
 # A candidate term is in this many toxic examples, which are this share of all that have it.
 _MIN_SUPPORT = 3
@@ -84,14 +85,23 @@ def _log_rate(count: int, total: int) -> float:
 
 def _candidates(examples: DataFrame, at_most: int) -> pa.Table:
     """Terms with the ids of the ``toxic`` examples that have them and the number of ``clean``."""
-    support = F.size("toxic")
-    return (
-        examples.mapInArrow(_count_terms, "term string, toxic array<bigint>, clean bigint")
+    support, clean = F.col("support"), F.col("clean")
+    best_first = [F.desc(support - clean), "term"]
+    candidates = (
+        examples.mapInArrow(_count_terms, _COUNTS)
         .groupBy("term")
-        .agg(F.flatten(F.collect_list("toxic")).alias("toxic"), F.sum("clean").alias("clean"))
-        .where((support >= _MIN_SUPPORT) & (support >= _MIN_PRECISION * (support + F.col("clean"))))
-        .orderBy(F.desc(support - F.col("clean")), "term")
+        .agg(F.sum(F.size("toxic")).alias("support"), F.sum("clean").alias("clean"))
+        .where((support >= _MIN_SUPPORT) & (support >= _MIN_PRECISION * (support + clean)))
+        .orderBy(*best_first)
         .limit(at_most)
+    )
+    # Lists for all terms would take far more memory than reading the toxic examples again.
+    holders = examples.where("label").mapInArrow(_count_terms, _COUNTS).drop("clean")
+    return (
+        holders.join(F.broadcast(candidates), "term")
+        .groupBy(*candidates.columns)
+        .agg(F.flatten(F.collect_list("toxic")).alias("toxic"))
+        .orderBy(*best_first)
         .toArrow()
     )
 
