@@ -2,6 +2,7 @@
 
 Windows of both canonical views are hash-joined. A Bloom filter of bounded size keeps nearly all of
 the corpus's windows out of that join, so its shuffle follows the matches and not the corpus.
+Wording that many items share is looked for once, and does not pair a document with each of them.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from lotwatch.llm.arrays import list_array, ranges, sliced, window_hashes
 from lotwatch.llm.tables import text_version, texts_of
 from lotwatch.llm.templates import Canonicaliser, View
+from lotwatch.operators.columns import stack
 from lotwatch.operators.joins import salted_join
 from lotwatch.scratch import materialize, release
 
@@ -29,6 +31,9 @@ _WINDOWS = (
     "doc_id bigint, version bigint, view string, n_tokens bigint, place bigint, window bigint, "
     "slots array<bigint>"
 )
+_TEXT = ["doc_id", "version"]
+_ITEM = ["item_id", "item_version", "view", "item_tokens"]
+_WORDING = ["view", "window"]
 
 
 def benchmark_matches(
@@ -37,6 +42,7 @@ def benchmark_matches(
     window: int = 8,
     min_tokens: int = 13,
     min_share: float = 0.7,
+    stock_from: int = 32,
 ) -> DataFrame:
     """The items ``(item_id, text)`` that each document contains, in whole or in part.
 
@@ -46,19 +52,26 @@ def benchmark_matches(
 
     Returns ``doc_id``, ``item_id``, the item's ``matched_tokens`` and their ``share``, and whether
     the match is ``verbatim`` or only by template. Items that are the same in a view are found under
-    their smallest id. Null or empty texts match nothing, nor do rows without an id. Long texts are
-    read whole, rows that share an id are each searched, and other columns are ignored. An empty
-    table on either side gives no rows.
+    their smallest id. Windows that ``stock_from`` or more items have, such as an instruction, are
+    stock wording. A match on that alone is ``stock_only``, and is found under the shortest of the
+    items with the same stock wording. So ``stock_from`` never lets a document through.
+
+    Null or empty texts match nothing, nor do rows without an id. Long texts are read whole, rows
+    that share an id are each searched, and other columns are ignored. An empty table on either side
+    gives no rows.
     """
     if window < MIN_ITEM_WORDS:
         raise ValueError(f"window must be at least {MIN_ITEM_WORDS}")
     items = texts_of(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    sought = materialize(_item_windows(items.withColumn("version", text_version()), window))
+    # Questions generated from one template would each pair with every document that has any.
+    sought = materialize(_one_per_form(_item_windows(items, window)))
+    holders = sought.groupBy(*_WORDING).agg(F.countDistinct("item_id", "item_version").alias("n"))
+    stock = materialize(holders.where(F.col("n") >= stock_from).drop("n"))
     texts = texts_of(docs).withColumn("version", text_version())
     seen = materialize(_passing_windows(texts, sought))
-    shared = salted_join(seen, sought, ["view", "window"], "inner", spread_by=["doc_id", "place"])
+    shared = _shared_windows(seen, sought, stock)
 
-    match = ["doc_id", "version", "item_id", "item_version", "view", "item_tokens"]
+    match = [*_TEXT, *_ITEM, "stock_only"]
     covered = F.sequence("item_place", F.col("item_place") + F.size("item_slots") - 1)
     bindings = F.filter(F.arrays_zip("item_slots", "slots"), lambda pair: pair["item_slots"] != 0)
     is_consistent = F.size("bindings") == F.size(F.array_distinct("bindings.item_slots"))
@@ -75,9 +88,10 @@ def benchmark_matches(
             F.max(matched).alias("matched_tokens"),
             F.max(share).alias("share"),
             F.bool_or(F.col("view") == "literal").alias("verbatim"),
+            F.bool_and("stock_only").alias("stock_only"),
         )
     )
-    release(sought, seen)
+    release(sought, stock, seen)
     return matches
 
 
@@ -119,26 +133,52 @@ def _item_windows(items: DataFrame, window: int) -> DataFrame:
                     starts = ranges(view.offsets[:-1], counts)
                     yield _windows(batch, name, view, width, hashes, starts)
 
-    # Questions generated from one template would each pair with every document that has any.
+    windows = items.distinct().withColumn("version", text_version()).mapInArrow(cut, _WINDOWS)
+    return windows.toDF(*_ITEM, "item_place", "window", "item_slots")
+
+
+def _one_per_form(windows: DataFrame) -> DataFrame:
+    """Of items with the same windows and pattern of slots, only the shortest and then the first."""
+    listed = F.sort_array(F.collect_list(F.struct("item_place", "window", "item_slots")))
+    origin = F.col("windows")[0]["item_place"]
+    layout = F.transform("windows", lambda one: F.struct(one["window"], one["item_place"] - origin))
     pattern = F.transform("slots", lambda slot: F.array_position("values", slot))
-    form = F.xxhash64(F.transform("windows", lambda one: one["window"]), F.col("pattern"))
-    whole_items = (
-        items.distinct()
-        .mapInArrow(cut, _WINDOWS)
-        .groupBy("doc_id", "version", "view", "n_tokens")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "window", "slots"))).alias("windows"))
-        .withColumn("slots", F.flatten("windows.slots"))
+    form = F.xxhash64(layout, F.when(F.size("values") > 1, pattern))
+    alike = Window.partitionBy("view", "form").orderBy("item_tokens", "item_id", "item_version")
+    return (
+        windows.groupBy(*_ITEM)
+        .agg(listed.alias("windows"))
+        .withColumn("slots", F.flatten("windows.item_slots"))
         .withColumn("values", F.array_distinct("slots"))
-        .withColumn("pattern", F.when(F.size("values") > 1, pattern))
+        .withColumn("form", form)
+        .withColumn("rank", F.row_number().over(alike))
+        .where(F.col("rank") == 1)
+        .select(*_ITEM, F.inline("windows"))
     )
-    first = F.row_number().over(Window.partitionBy("view", form).orderBy("doc_id", "version")) == 1
-    names = ["item_id", "item_version", "view", "item_tokens", "item_place", "window", "item_slots"]
-    return (
-        whole_items.withColumn("is_first", first)
-        .where("is_first")
-        .select("doc_id", "version", "view", "n_tokens", F.inline("windows"))
-        .toDF(*names)
+
+
+def _shared_windows(seen: DataFrame, sought: DataFrame, stock: DataFrame) -> DataFrame:
+    """Pair the windows of documents with the equal ones of items.
+
+    An item's ``stock`` windows are looked up in the documents that have one of its other windows.
+    All documents are searched for them too, but once for all items that have the same.
+    """
+
+    def anywhere(windows: DataFrame, stock_only: bool) -> DataFrame:
+        found = salted_join(seen, windows, _WORDING, "inner", spread_by=["doc_id", "place"])
+        return found.withColumn("stock_only", F.lit(stock_only))
+
+    if stock.isEmpty():
+        return anywhere(sought, stock_only=False)
+    common, rare = (
+        salted_join(sought, stock, _WORDING, how, spread_by=["item_id"])
+        for how in ("left_semi", "left_anti")
     )
+    telling = anywhere(rare, stock_only=False)
+    pairs = telling.select(*_TEXT, *_ITEM, "stock_only").distinct()
+    expected = salted_join(pairs, common, _ITEM, "inner", spread_by=["doc_id"])
+    beside = expected.join(seen, [*_TEXT, *_WORDING])
+    return stack([telling, beside, anywhere(_one_per_form(common), stock_only=True)])
 
 
 def _passing_windows(texts: DataFrame, sought: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """All questions and names here are made up for the tests."""
 
+import random
+
 from lotwatch.llm import decontamination
 from lotwatch.llm.decontamination import benchmark_matches, contamination_report, drop_contaminated
 from lotwatch.llm.queries import benchmark_contamination
-from tests.llm.support import ODD_TEXTS, by_id, documents, sample_rows
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_rows
 from tests.support import values
 
 TEMPLATE = (
@@ -13,9 +15,9 @@ TEMPLATE = (
 QUESTION = TEMPLATE.format("Ann", "3 miles", "five", "her", "Ann", "Ann")
 
 
-def matches(spark, texts: list, items: list[tuple] = ((7, QUESTION),)):
+def matches(spark, texts: list, items: list[tuple] = ((7, QUESTION),), **settings):
     benchmark = spark.createDataFrame(list(items), "item_id bigint, text string")
-    return benchmark_matches(documents(spark, enumerate(texts)), benchmark)
+    return benchmark_matches(documents(spark, enumerate(texts)), benchmark, **settings)
 
 
 def test_copies_and_reparameterised_questions_are_found(spark):
@@ -55,6 +57,27 @@ def test_short_odd_and_repeated_items(spark):
     assert values(matches(spark, texts, items), "doc_id", "item_id") == [(len(ODD_TEXTS), 1)]
 
 
+def test_a_shared_instruction_does_not_pair_every_document_with_every_item(spark):
+    draw = random.Random(0)
+    instruction = prose(draw, 16)
+    items = [(n, " ".join(instruction + prose(draw, 20 - (n == 5)))) for n in range(100)]
+    texts = [items[42][1], *(" ".join(instruction + [f"x{n}"]) for n in range(1, 100))]
+    found = values(matches(spark, texts, items).drop("share", "verbatim"))
+    assert found == sorted([(0, 42, 36, False), *((n, 5, 16, True) for n in range(100))])
+
+
+def test_stock_wording_changes_no_verdict_or_best_match(spark):
+    draw = random.Random(0)
+    phrases = [prose(draw, length) for length in (8, 9, 11, 14)]
+    items = [draw.choice(phrases) + prose(draw, 6) + draw.choice(phrases) for _ in range(40)]
+    excerpts = (draw.choice(items)[draw.randrange(12) :][: draw.randrange(25)] for _ in range(200))
+    texts, items = [*map(" ".join, excerpts)], list(enumerate(map(" ".join, items)))
+    every_pair, fewer = (matches(spark, texts, items, stock_from=n) for n in (1000, 3))
+    best = [values(found.groupBy("doc_id").max("matched_tokens")) for found in (every_pair, fewer)]
+    assert best[0] == best[1] and 40 < len(best[0]) < 160
+    assert set(values(fewer.drop("stock_only"))) < set(values(every_pair.drop("stock_only")))
+
+
 def test_report_and_filter_keep_clean_rows(spark):
     docs = documents(spark, [(1, QUESTION), (1, QUESTION), (2, None), (2, None), (None, "lost")])
     benchmark = spark.createDataFrame([(7, QUESTION)], "item_id bigint, text string")
