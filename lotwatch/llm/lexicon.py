@@ -41,10 +41,12 @@ def allowed_edits(term: str) -> int:
 class LexiconAutomaton:
     """Matches words with the term that is fewest edits away, and the first listed among equals.
 
-    An edit inserts, deletes or replaces a character, or swaps two adjacent ones.
+    An edit inserts, deletes or replaces a character, or swaps two adjacent ones. Terms that are
+    phrases of ``n_words`` are matched with every run of that many words.
     """
 
-    def __init__(self, terms: Sequence[str]):
+    def __init__(self, terms: Sequence[str], n_words: int = 1):
+        self.n_words = n_words
         letters = sorted({letter for term in terms for letter in term.removesuffix(STEM_MARK)})
         # Symbol 0 stands for every character that no term has.
         self.symbols = np.zeros(2**16, np.uint16)
@@ -73,7 +75,8 @@ class LexiconAutomaton:
         if len(self.states) > _MAX_STATES:
             self._start_afresh()
         edges = np.flatnonzero(np.diff(points != ord(" "), prepend=False, append=False))
-        starts, ends = edges[::2], edges[1::2]
+        ends = edges[2 * self.n_words - 1 :: 2]
+        starts = edges[: 2 * len(ends) : 2]
         final = np.full(len(starts), _DEAD)
         words, places, states = np.arange(len(starts)), starts, np.full(len(starts), _START)
         while len(words):

@@ -1,6 +1,7 @@
 """Scoring toxicity by a lexicon that tolerates misspellings, and by the words around each hit."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -63,8 +64,9 @@ class Evidence(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon of single words, and of stems that end in a hyphen.
+    """A lexicon of words, of phrases, and of stems that end in a hyphen.
 
+    A letter that is drawn out counts as doubled, and whatever separates two words as one space.
     ``ordinary`` words are never taken for misspellings. ``coefficients`` turn the columns of
     ``features`` into log odds; by default one plain, exact hit makes a text toxic.
     """
@@ -104,6 +106,12 @@ def _fold(character: str) -> str:
     return _LOOKALIKES.get(character) or (character.lower()[0] if character.isalnum() else " ")
 
 
+def _fold_term(term: str) -> str:
+    stem = term.removesuffix(STEM_MARK)
+    words = "".join(c if c in _MASKS else _fold(c) for c in stem).split()
+    return " ".join(words) + term[len(stem) :]
+
+
 def context_of(text: str, start: int, end: int) -> str:
     """How the word at that place is used: one of the keys of ``CONTEXT_FACTORS``."""
     before = text[start - CONTEXT_CHARS : start] if start > CONTEXT_CHARS else f"\n{text[:start]}"
@@ -121,22 +129,44 @@ class _Reader:
     def __init__(self, model: ToxicityModel):
         self.model = model
         self.terms = sorted(model.terms, key=lambda term: (-model.terms[term].exact, term))
-        marks = STEM_MARK + _MASKS
-        folded = ["".join(c if c in marks else _fold(c) for c in term) for term in self.terms]
-        self.automaton = LexiconAutomaton(folded)
+        folded = [_fold_term(term) for term in self.terms]
+        by_words = defaultdict(list)
+        for number, term in enumerate(folded):
+            by_words[len(term.removesuffix(STEM_MARK).split())].append(number)
+        self.automata = [
+            (LexiconAutomaton([folded[number] for number in numbers], n_words), np.array(numbers))
+            for n_words, numbers in by_words.items()
+            if n_words
+        ]
+        self.tripled = [ord(letter) for letter in re.findall(r"(.)\1\1", " ".join(folded))]
         self.folding = word_folding()
 
+    def _matches(self, points: np.ndarray) -> Iterator[tuple[int, int, str, str, int]]:
+        """Each match's start and end, its spelling, its term, and their edits apart."""
+        repeats = np.flatnonzero(points[1:] == points[:-1]) + 1
+        is_drawn_out = (np.diff(repeats, prepend=-1) == 1) & ~np.isin(points[repeats], self.tripled)
+        skipped = repeats[is_drawn_out | (points[repeats] == ord(" "))]
+        read = np.delete(points, skipped)
+        read_before = skipped - np.arange(len(skipped))
+        for automaton, numbers in self.automata:
+            found = automaton.find(read)
+            places = [at + np.searchsorted(read_before, at, "right") for at in found[:2]]
+            columns = [*places, found.start, found.end, numbers[found.term], found.edits]
+            for *place, start, end, number, edits in np.column_stack(columns).tolist():
+                spelling = read[start:end].tobytes().decode("utf-16-le")
+                yield *place, spelling, self.terms[number], edits
+
     def assess(self, texts: pa.Array) -> pa.StructArray:
         points, offsets = self.folding.code_points(texts)
-        found = self.automaton.find(points)
-        rows = np.searchsorted(offsets, found.start, "right") - 1
+        found = sorted(self._matches(points))
+        rows = np.searchsorted(offsets, [start for start, *_ in found], "right") - 1
         originals = texts.to_numpy(zero_copy_only=False)
 
         evidence, hits, hit_rows = np.zeros(len(texts)), [], []
-        for row, start, end, number, edits in np.column_stack([rows, *found]).tolist():
-            spelling, term = points[start:end].tobytes().decode("utf-16-le"), self.terms[number]
+        for row, (start, end, spelling, term, edits) in zip(rows.tolist(), found, strict=True):
             weight = self.model.terms[term][edits > 0] / max(edits, 1)
-            if weight > 0 and not (edits and spelling in self.model.ordinary):
+            is_in_one_text = end < offsets[row + 1]
+            if is_in_one_text and weight > 0 and not (edits and spelling in self.model.ordinary):
                 place = (start - offsets[row], end - offsets[row])
                 context = context_of(originals[row], *place)
                 evidence[row] += weight * CONTEXT_FACTORS[context]

@@ -64,6 +64,21 @@ def test_hits_have_places_and_edits(spark):
     ]
 
 
+def test_phrases_and_drawn_out_letters_are_found_where_they_stand(spark):
+    terms = ["nitwit", "go boil your head", "half-baked oaf-", "zzz", "", "?!"]
+    cases = {
+        "Oh...   niiiiitwit, nitwitttt!!": [("niiiiitwit", 1), ("nitwitttt", 1)],
+        "😀 Go,  boil\nyuor head, nitwit": [("Go,  boil\nyuor head", 1), ("nitwit", 0)],
+        "half baked oafs": [("half baked oafs", 0)],
+        "zz zzz": [("zzz", 0)],
+        "Now go boil your": [],
+        "head of cabbage": [],
+    }
+    found = assessed(spark, ToxicityModel(dict.fromkeys(terms, Evidence())), list(cases))
+    for (text, expected), own in zip(cases.items(), found, strict=True):
+        assert [(text[hit["start"] : hit["end"]], hit["edits"]) for hit in own["hits"]] == expected
+
+
 def test_quoting_an_insult_is_not_abuse(spark):
     cases = {
         "What a nitwit.": ("plain", True),
