@@ -46,8 +46,8 @@ def with_secrets_redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequences of token ids, with the pieces of documents that each is made of."""
-    return training_sequences(docs)
+    """Sequences of token ids, with the pieces that each is made of and their ``doc_ids``."""
+    return training_sequences(docs).withColumn("doc_ids", F.array_distinct("pieces.doc_id"))
 
 
 STAGES = [

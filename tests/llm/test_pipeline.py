@@ -36,8 +36,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, sample_dir):
 
     redacted = f"{clean[3]} [SECRET] end"
     assert values(docs.where("doc_id = 5"), "text", "n_chars") == [(redacted, len(redacted))]
-    pieces = STAGES[-1][1](spark, docs, sample_dir).select(F.inline("pieces"))
-    assert values(pieces.where("start = 0"), "doc_id") == [1, 5, *odd]
+    pieces = STAGES[-1][1](spark, docs, sample_dir).select("doc_ids", F.inline("pieces"))
+    firsts = pieces.where("start = 0 AND array_contains(doc_ids, doc_id)")
+    assert values(firsts, "doc_id") == [1, 5, *odd]
 
 
 @pytest.mark.parametrize("stage", dict(STAGES).values())
