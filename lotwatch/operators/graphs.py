@@ -35,9 +35,22 @@ def connected_components(edges: DataFrame, block_size: int = 2**19) -> DataFrame
     so even a long chain takes few steps. One task settles the last ``block_size`` links, for which
     further steps would mostly wait.
     """
+    merges, links = _contract(edges, block_size)
+    labelled = links.toDF("node", "component")
+    components = materialize(links.coalesce(1).mapInArrow(_settle_block, labelled.schema))
+    release(links)
+    while merges:
+        leaders, later = merges.pop(), components
+        components = materialize(_relabel(leaders, "component", later))
+        release(leaders, later)
+    return components
+
+
+def _contract(edges: DataFrame, down_to: int) -> tuple[list[DataFrame], DataFrame]:
+    """The ``component`` that each step merges a ``node`` into, and the links that are left."""
     links = materialize(_both_ways(edges).distinct())
     merges = []
-    while links.count() > block_size:
+    while links.count() > down_to:
         step = len(merges)
         lowest = F.min(F.least(_priority("a", step), _priority("b", step)))["node"]
         leaders = links.groupBy(F.col("a").alias("node")).agg(lowest.alias("component"))
@@ -51,15 +64,26 @@ def connected_components(edges: DataFrame, block_size: int = 2**19) -> DataFrame
         merged = materialize(merged.where(F.col("a") != F.col("b")).drop("origin").distinct())
         release(links)
         links = merged
+    return merges, links
 
-    labelled = links.toDF("node", "component")
-    components = materialize(links.coalesce(1).mapInArrow(_settle_block, labelled.schema))
+
+def _lineages(edges: DataFrame, down_to: int) -> DataFrame:
+    """Each ``node`` with the ``lineage`` of groups that it is merged into, the largest first.
+
+    Sorted by that, nodes that are near each other in the graph mostly lie together.
+    """
+    merges, links = _contract(edges, down_to)
     release(links)
+    none = F.array().cast("array<bigint>")
+    lineages = edges.select(F.col("a").alias("node"), none.alias("lineage")).limit(0)
+    lineage = F.array_append(F.coalesce("lineage", none), F.xxhash64("component"))
     while merges:
-        leaders, later = merges.pop(), components
-        components = materialize(_relabel(leaders, "component", later))
+        leaders, later = merges.pop(), lineages
+        above = later.withColumnRenamed("node", "component")
+        joined = salted_join(leaders, above, ["component"], "left", spread_by=["node"])
+        lineages = materialize(joined.select("node", lineage.alias("lineage")))
         release(leaders, later)
-    return components
+    return lineages
 
 
 def lowest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -112,11 +136,9 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, block_size: int = 2**1
     The edges are sorted and cut into blocks of ``block_size``, whatever the graph's shape. Each
     step searches the blocks that got news to their ends, and then passes improved distances across
     block borders. So the steps grow with the borders that a chain crosses, not with its length. If
-    chains keep crossing, each component that fits is moved into a single block.
+    chains keep crossing, the blocks are formed anew from edges that are connected.
     """
-    in_order = edges.select("a", "b").repartitionByRange("a", "b").sortWithinPartitions("a", "b")
-    block = F.expr(f"monotonically_increasing_id() div {block_size}")
-    blocks = materialize(in_order.withColumn("block", block))
+    blocks = materialize(_cut(edges, ["a", "b"], block_size))
     start = sources.withColumn("distance", F.lit(0))
     found, is_final = _search(blocks, start, max_steps=_STEPS_BEFORE_REGROUPING)
     if not is_final:
@@ -127,6 +149,11 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, block_size: int = 2**1
     return found
 
 
+def _cut(edges: DataFrame, order: list[str], block_size: int) -> DataFrame:
+    block = F.expr(f"monotonically_increasing_id() div {block_size}").alias("block")
+    return edges.repartitionByRange(*order).sortWithinPartitions(*order).select("a", "b", block)
+
+
 def _search(
     blocks: DataFrame, start: DataFrame, max_steps: int | None = None
 ) -> tuple[DataFrame, bool]:
@@ -174,18 +201,25 @@ def _best(findings: list[DataFrame]) -> DataFrame:
 
 
 def _regroup(blocks: DataFrame, block_size: int) -> DataFrame:
-    """Hash each component that fits a block into one. Larger components keep their blocks."""
+    """Hash each component that fits a block into one, and cut larger ones into neighbourhoods."""
     components = connected_components(blocks)
     labels = components.withColumnRenamed("node", "a")
     edges = materialize(salted_join(blocks, labels, ["a"], "left", spread_by=["b"]))
     sizes = edges.groupBy("component").count()
-    # New blocks get negative numbers, to keep them apart from the old.
+    too_large = materialize(sizes.where(F.col("count") > block_size))
+    small, large = (
+        salted_join(edges, too_large, ["component"], how, spread_by=["a", "b"])
+        for how in ("left_anti", "left_semi")
+    )
+    # These blocks get negative numbers, to keep them apart from those that are cut.
     block_count = blocks.select("block").distinct().count()
     shared_block = -1 - F.pmod(F.xxhash64("component"), F.lit(block_count))
-    block = F.when(F.col("count") <= block_size, shared_block).otherwise(F.col("block"))
-    sized = salted_join(edges, sizes, ["component"], "left", spread_by=["a", "b"])
-    regrouped = materialize(sized.select("a", "b", block.alias("block")))
-    release(components, edges)
+    hashed = small.select("a", "b", shared_block.alias("block"))
+
+    lineages = _lineages(large, down_to=block_count)
+    placed = salted_join(large, lineages.toDF("a", "lineage"), ["a"], "left", spread_by=["b"])
+    regrouped = materialize(hashed.union(_cut(placed, ["lineage", "a", "b"], block_size)))
+    release(components, edges, too_large, lineages)
     return regrouped
 
 

@@ -14,8 +14,9 @@ from lotwatch.session import shuffle_partitions
 CENSUS_SHARE = 0.02
 # A key with fewer rows is never worth salting.
 HOT_KEY_ROWS = 1_000
-# Keys beyond the busiest thousand each hold under 0.1% of the rows, and are joined unsalted.
-MAX_HOT_KEYS = 1_000
+# The census keeps this many keys, or one per shuffle partition if that is more. So a key that it
+# leaves unsalted is smaller than an average partition.
+MIN_CENSUS_KEYS = 1_000
 # Salts land on partitions by chance, so it takes several per partition to fill them evenly.
 SALTS_PER_PARTITION = 4
 
@@ -59,8 +60,9 @@ class HotKeys:
         size = (F.count("*") / CENSUS_SHARE).alias("size")
         counts = rows.sample(CENSUS_SHARE, seed=0).groupBy(F.xxhash64(*keys)).agg(size)
         busiest = counts.where(F.col("size") >= HOT_KEY_ROWS).orderBy(F.desc("size"))
-        sizes = dict(busiest.limit(MAX_HOT_KEYS).collect())
-        budget = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        partitions = shuffle_partitions(rows.sparkSession)
+        sizes = dict(busiest.limit(max(MIN_CENSUS_KEYS, partitions)).collect())
+        budget = SALTS_PER_PARTITION * partitions
         rows_per_salt = max(sum(sizes.values()) / budget, HOT_KEY_ROWS / 16)
         by_salts = defaultdict(list)
         for key_hash, size in sizes.items():

@@ -10,11 +10,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwatch.operators import graphs
+from lotwatch.operators import graphs, joins
 from lotwatch.operators.graphs import connected_components, nearest_sources
-from lotwatch.operators.joins import join_adjacent_day, join_on, salted_join
+from lotwatch.operators.joins import HotKeys, join_adjacent_day, join_on, salted_join
 from lotwatch.operators.running import number_rows, running_totals
-from lotwatch.scratch import shared_folder
+from lotwatch.scratch import materialize, shared_folder
 from tests.support import assert_same_rows, configured, physical_plan, values
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 16}
@@ -50,6 +50,14 @@ def test_salting_spreads_hot_keys(spark, skewed):
         assert largest_share(salted_join(skewed, sizes, ["key"], "inner", spread_by=["id"])) < 0.15
 
 
+def test_every_key_larger_than_a_partition_is_salted(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_CENSUS_KEYS", 2)
+    rows = spark.range(60_000).select((F.col("id") % 12).alias("key"))
+    with configured(spark, NO_BROADCAST):
+        salts = HotKeys.of(rows, ["key"]).salts(["key"])
+    assert rows.where(salts == 1).isEmpty()
+
+
 def test_salting_refuses_joins_that_it_would_get_wrong(skewed):
     with pytest.raises(ValueError, match="full"):
         salted_join(skewed, skewed.select("key"), ["key"], "full", spread_by=["id"])
@@ -164,3 +172,18 @@ def test_scrambled_chain_does_not_take_a_step_per_link(spark, monkeypatch):
     sources = spark.createDataFrame([(chain[0], "start")], f"node {node}, source string")
     found = values(nearest_sources(edges, sources), "distance", "node.name")
     assert found == [(distance, name) for distance, (name,) in enumerate(chain)]
+
+
+def test_chain_longer_than_a_block_is_cut_into_stretches(spark):
+    links = list(pairwise((str(n),) for n in Random(1).sample(range(3000), 3000)))
+    node = "struct<name: string>"
+    edges = spark.createDataFrame([*links, (("x",), ("y",))], f"a {node}, b {node}")
+
+    def borders_crossed(blocks: DataFrame) -> int:
+        block_of = dict(values(blocks, "a.name", "block"))
+        assert len(block_of) == blocks.count() == len(links) + 1
+        return sum(block_of[a] != block_of[b] for (a,), (b,) in links[:-1])
+
+    by_name = materialize(graphs._cut(edges, ["a", "b"], block_size=500))
+    assert borders_crossed(by_name) > 2000
+    assert borders_crossed(graphs._regroup(by_name, block_size=500)) < 100
