@@ -2,7 +2,8 @@
 
 Each tree is the corpus sorted by another rotation of the MinHash signatures. Similar documents
 share long prefixes and so lie close together. The trees are range-partitioned, so a crowded region
-spreads over as many tasks as it needs.
+spreads over as many tasks as it needs. A walk along them links close neighbours, and the pairs of a
+root region that it leaves out are then compared in tiles.
 """
 
 import math
@@ -27,13 +28,17 @@ from lotwatch.llm.arrays import (
     sliced,
     window_hashes,
 )
-from lotwatch.operators.graphs import lowest_reachable
+from lotwatch.operators.graphs import connected_components, lowest_reachable
+from lotwatch.operators.joins import salted_join
+from lotwatch.scratch import materialize, release
 
 TREES = 32
 _LABELS_PER_TREE = 4
 _HASHES = TREES * _LABELS_PER_TREE
 # Below its root region, a tree branches on one byte of each of this many further hashes.
 _PATH_LABELS = 8
+# About this many entries lie along each side of a tile.
+_TILE_SIDE = 1024
 
 _SIGNED = (
     "doc_id bigint, version bigint, n_shingles bigint, digest binary, sketch binary, "
@@ -63,8 +68,9 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 class LshForest:
     """Proposes pairs whose sets of ``width``-word shingles may be ``percent`` similar.
 
-    A pair that is exactly 80% similar is missed about once in a million times, and one of 85% next
-    to never. A document is compared with up to ``reach`` neighbours on either side in each tree.
+    Two such documents end in one family if they share a root in any tree and their sketches are
+    close, however many others share that root. At exactly 80% that fails about four times in ten
+    million, and at 85% next to never. ``reach`` only divides the work between walk and tiles.
     """
 
     width: int
@@ -75,13 +81,65 @@ class LshForest:
         """Each text's set: its size, a ``digest``, a ``sketch``, and its ``keys`` in the trees."""
         return texts.mapInArrow(lambda batches: map(self._sign, sliced(batches)), _SIGNED)
 
-    def candidates(self, signed: DataFrame) -> DataFrame:
-        """Edges ``(a, b)`` that connect every candidate pair, directly or through others."""
+    def families(self, signed: DataFrame) -> DataFrame:
+        """Each document with a candidate, as ``node``, and the ``component`` that both share."""
         entries = signed.select("doc_id", "sketch", F.inline("keys"))
         # Ties are ordered differently in each tree, so no two documents are always far apart.
         order = ["root", "path", F.xxhash64("root", "doc_id")]
         trees = entries.repartitionByRange(*order).sortWithinPartitions(*order)
-        return trees.mapInArrow(self._walk, "a bigint, b bigint")
+        walked = materialize(trees.mapInArrow(self._walk, "a bigint, b bigint, root bigint"))
+        near = connected_components(walked.where(F.isnull("root")))
+
+        unfinished = materialize(walked.select("root").dropna().distinct())
+        regions = materialize(_entries_under(unfinished, signed, near))
+        bridges = self._bridges(regions)
+        families = near
+        if not bridges.isEmpty():
+            families = connected_components(bridges.union(near))
+            release(near)
+        release(walked, unfinished, regions, bridges)
+        return families
+
+    def _bridges(self, regions: DataFrame) -> DataFrame:
+        """Edges ``(a, b)`` that connect the families of every candidate pair in these regions.
+
+        The members of a region's largest family need no comparing with each other. Every other
+        entry is a probe, and meets the whole region.
+        """
+        sizes = regions.groupBy("root", "family").count()
+        grids = sizes.groupBy("root").agg(
+            F.max(F.struct("count", "family"))["family"].alias("largest"),
+            F.ceil((F.sum("count") - F.max("count")) / _TILE_SIDE).alias("rows"),
+            F.ceil(F.sum("count") / _TILE_SIDE).alias("columns"),
+        )
+        grids = materialize(grids.where(F.col("rows") > 0))
+        placed = salted_join(regions, grids, ["root"], "inner", spread_by=["doc_id"])
+        probes = (
+            placed.where(F.col("family") != F.col("largest"))
+            .withColumns({"is_probe": F.lit(True), "row": F.pmod(F.xxhash64("doc_id"), "rows")})
+            .withColumn("column", F.explode(F.sequence(F.lit(0), F.col("columns") - 1)))
+        )
+        members = placed.withColumns(
+            {"is_probe": F.lit(False), "column": F.pmod(F.xxhash64("doc_id"), "columns")}
+        ).withColumn("row", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
+        tile = ["root", "row", "column"]
+        fields = ["is_probe", "family", "n_shingles", "sketch"]
+        tiles = probes.unionByName(members).select(*tile, *fields).groupBy(*tile)
+        found = tiles.applyInArrow(lambda rows: self._bridge_tile(rows), "a bigint, b bigint")
+        bridges = materialize(found)
+        release(grids)
+        return bridges
+
+    def _bridge_tile(self, tile: pa.Table) -> pa.Table:
+        is_probe, sizes = tile["is_probe"].to_numpy(), tile["n_shingles"].to_numpy()
+        probes, members = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
+        planes = _planes(tile["sketch"])
+        left, right = np.nonzero(self._are_close(planes[probes, None], planes[members]))
+        pairs = np.stack([probes[left], members[right]])
+        fits = 100 * sizes[pairs].min(axis=0) >= self.percent * sizes[pairs].max(axis=0)
+        families, numbers = np.unique(tile["family"].to_numpy(), return_inverse=True)
+        first = families[lowest_reachable(len(families), *numbers[pairs[:, fits]])]
+        return pa.table({"a": first, "b": families}).filter(first != families)
 
     def _sign(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         shingles, offsets = shingle_sets(batch["text"], self.width)
@@ -115,14 +173,24 @@ class LshForest:
         )
 
     def _walk(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Edges ``(a, b)`` between neighbours, and each ``root`` that may have further pairs.
+
+        Those are the roots with more than ``reach`` entries, and those that another task may share.
+        """
         before = []
         for batch in batches:
             entries = pa.concat_batches([*before, batch])
+            roots = entries["root"].to_numpy()
+            if not before:
+                yield _unfinished(roots[:1])
+            yield _unfinished(roots[self.reach :][roots[self.reach :] == roots[: -self.reach]])
             before = [entries[-self.reach :]]
             first = lowest_reachable(len(entries), *self._neighbours(entries))
             linked = np.flatnonzero(first != np.arange(len(entries)))
-            ids = entries["doc_id"]
-            yield pa.record_batch({"a": ids.take(first[linked]), "b": ids.take(linked)})
+            a, b = entries["doc_id"].take(first[linked]), entries["doc_id"].take(linked)
+            yield pa.record_batch({"a": a, "b": b, "root": pa.nulls(len(a), pa.int64())})
+        if before:
+            yield _unfinished(roots[-1:])
 
     def _neighbours(self, entries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Nearby entries that share their region's prefix, and whose sketches are close.
@@ -133,21 +201,47 @@ class LshForest:
         spans = sliding_window_view(np.pad(adjacent, self.reach), self.reach).min(axis=1)
         depth = np.maximum(sliding_window_view(spans, self.reach + 1).max(axis=1), 1)
 
-        sketches = b"".join(entries["sketch"].to_numpy(zero_copy_only=False))
-        planes = np.frombuffer(sketches, np.uint64).reshape(len(entries), 2, -1)
-        chance = 0.75 * (1 - self.percent / 100)
-        tolerated = _HASHES * chance + 5.5 * math.sqrt(_HASHES * chance * (1 - chance))
-
+        planes = _planes(entries["sketch"])
         lefts, rights, prefix = [], [], adjacent
         for gap in range(1, self.reach + 1):
             needed = 1 if gap == 1 else np.minimum(depth[:-gap], depth[gap:])
             left = np.flatnonzero(prefix >= needed)
-            unequal = np.bitwise_or.reduce(planes[left] ^ planes[left + gap], axis=1)
-            lefts.append(left[np.bitwise_count(unequal).sum(axis=1) <= tolerated])
+            lefts.append(left[self._are_close(planes[left], planes[left + gap])])
             rights.append(lefts[-1] + gap)
             prefix = np.minimum(prefix[:-1], adjacent[gap:])
         return np.concatenate(lefts), np.concatenate(rights)
 
+    def _are_close(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Whether sketches differ in no more hashes than those of a pair at the threshold can."""
+        chance = 0.75 * (1 - self.percent / 100)
+        tolerated = _HASHES * chance + 5.5 * math.sqrt(_HASHES * chance * (1 - chance))
+        unequal = 0
+        for word in range(ones.shape[-1]):
+            low, high = (ones[..., plane, word] ^ others[..., plane, word] for plane in (0, 1))
+            unequal += np.bitwise_count(low | high)
+        return unequal <= int(tolerated)
+
+
+def _entries_under(roots: DataFrame, signed: DataFrame, families: DataFrame) -> DataFrame:
+    """The entries of these root regions, each with the ``family`` that it has so far."""
+    fields = ["doc_id", "n_shingles", "sketch"]
+    labelled = signed.join(families.toDF("doc_id", "family"), "doc_id", "left")
+    family = F.coalesce("family", "doc_id").alias("family")
+    entries = labelled.select(*fields, family, F.explode("keys.root").alias("root"))
+    return salted_join(entries, roots, ["root"], "left_semi", spread_by=["doc_id"])
+
+
+def _unfinished(roots: np.ndarray) -> pa.RecordBatch:
+    roots = np.unique(roots)
+    no_ids = pa.nulls(len(roots), pa.int64())
+    return pa.record_batch({"a": no_ids, "b": no_ids, "root": roots})
+
+
+def _planes(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The two bits of each sketch's hashes, as two rows of 64-bit words."""
+    packed = b"".join(sketches.to_numpy(zero_copy_only=False))
+    return np.frombuffer(packed, np.uint64).reshape(len(sketches), 2, -1)
+
 
 def _numbers(count: int) -> np.ndarray:
     return np.arange(1, count + 1, dtype=np.uint64)

@@ -47,7 +47,7 @@ def near_duplicate_groups(
         signed = materialize(_one_per(forest.sign(texts), "doc_id", F.col("version")))
         with_words = signed.where(F.col("n_shingles") > 0)
         distinct_sets = _one_per(with_words, "digest", F.bitwise_not("doc_id"))
-        families = connected_components(forest.candidates(distinct_sets))
+        families = forest.families(distinct_sets)
         members = materialize(_full_sets(texts, signed, families, width))
         groups = materialize(_Confirmer(percent, tile_documents).groups(members))
     release(families, members)

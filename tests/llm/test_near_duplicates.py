@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from lotwatch.llm.lsh_forest import LshForest
 from lotwatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from lotwatch.llm.queries import near_duplicates
 from tests.llm.support import ODD_TEXTS, Rows, documents, prose, sample_rows, words_of
@@ -48,6 +49,31 @@ def test_no_pair_at_the_threshold_is_missed(spark):
     assert values(groups.where("kept"), "doc_id") == list(range(0, 6000, 2))
 
 
+def test_a_pair_is_found_in_a_crowd_that_shares_most_of_it(spark):
+    def text(name: int | str, own_words: int) -> str:
+        passage = (f"b-{n}" for n in range(40))
+        return " ".join([*passage, *(f"b-{name}-{n}" for n in range(own_words))])
+
+    # These two are 80% similar, and the crowd sorts between them in every tree that they share.
+    pair = [(-2, text("410x", 5)), (-1, text("410y", 5))]
+    crowd = [(doc, text(doc, 40)) for doc in range(6000)]
+    groups = near_duplicate_groups(documents(spark, pair + crowd), width=1)
+    assert values(groups.where("not kept"), "doc_id", "component_id") == [(-1, -2)]
+
+
+@pytest.mark.parametrize("pairs", [1, 1500])
+def test_every_pair_of_one_leaf_is_proposed(spark, pairs):
+    draw = random.Random(0)
+    sketches = [draw.randbytes(32) for _ in range(pairs)]
+    signed = spark.createDataFrame(
+        [(doc, 100, sketches[doc // 2], [(7, 7)]) for doc in range(2 * pairs)],
+        "doc_id long, n_shingles long, sketch binary, keys array<struct<root: long, path: long>>",
+    )
+    family = dict(values(LshForest(width=1, percent=80).families(signed)))
+    assert all(family[doc] == family[doc + 1] for doc in range(0, 2 * pairs, 2))
+    assert len(set(family.values())) == pairs
+
+
 @pytest.mark.parametrize("tile_documents", [8, 256])
 def test_stars_chains_and_templates_equal_brute_force(spark, tile_documents):
     draw = random.Random(1)
