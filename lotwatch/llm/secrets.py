@@ -23,6 +23,10 @@ PATTERNS = {
 }
 MIN_ASSIGNED_CHARS = 6
 
+# No encoding has both "+" or "/" and "-" or "_". A run that does is cut at either pair of
+# separators, which leaves a key with the other pair whole, and at all four.
+_CUTS = [rf"[A-Za-z0-9{kept}]{{20,}}={{0,2}}" for kept in ("+/", "_-", "")]
+
 _TEXT = ["doc_id", "version"]
 
 
@@ -32,18 +36,20 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     ``start`` and ``end`` count code points, and ``start_byte`` and ``end_byte`` UTF-8 bytes; ends
     are exclusive. Each kind's matches are the leftmost that do not overlap. An assignment spans its
     name and its value, and is dropped if the value is short. A ``random`` token is reported if the
-    battery accepts it at that ``false_discovery_rate``, and no other match contains it.
+    battery accepts it at that ``false_discovery_rate``, and no other match contains it. A run that
+    mixes encodings, such as a URL's path, is tested in pieces; accepted ones that overlap are one.
 
     Null or empty texts have no secrets, and long ones are read whole. Repeated rows count once.
     Rows without an id and other columns are ignored, and no documents give no rows.
     """
     matches = materialize(_located(_measured_matches(texts_of(docs))))
     is_candidate = F.col("kind") == "random"
-    accepted = discoveries(matches.where(is_candidate), false_discovery_rate)
+    accepted = _merged(discoveries(matches.where(is_candidate), false_discovery_rate))
     up_to_here = Window.partitionBy(*_TEXT).orderBy("start")
     covered_to = F.max(F.when(~is_candidate, F.col("end")).otherwise(0)).over(up_to_here)
     return (
         matches.where(~is_candidate)
+        .select(*accepted.columns)
         .unionByName(accepted)
         .withColumn("is_redundant", is_candidate & (F.col("end") <= covered_to))
         .where(~F.col("is_redundant"))
@@ -95,7 +101,7 @@ def redact_secrets(docs: DataFrame, secrets: DataFrame, marker: str = "[SECRET]"
 
 
 def _measured_matches(texts: DataFrame) -> DataFrame:
-    """Every match with the ``gap`` that separates it from the last of its kind."""
+    """Every match and its pieces, with the ``gap`` between it and the last match of its kind."""
 
     def of_kind(kind: str, pattern: str) -> Column:
         def describe(gap: Column, match: Column) -> Column:
@@ -114,6 +120,9 @@ def _measured_matches(texts: DataFrame) -> DataFrame:
         .select(*_TEXT, F.posexplode_outer(every_kind).alias("number", "found"))
         .select(*_TEXT, "number", "found.*")
         .where(F.isnotnull("match"))
+        .select(*_TEXT, "number", "kind", "gap", "gap_bytes", F.posexplode_outer(_pieces()))
+        .select(*_TEXT, "number", "kind", "gap", "gap_bytes", F.col("pos").alias("piece"), "col.*")
+        .where(F.isnotnull("match"))
         .withColumn("token", F.when(F.col("kind") == "random", F.rtrim("match", F.lit("="))))
     )
     return with_battery(matches).select(
@@ -122,6 +131,9 @@ def _measured_matches(texts: DataFrame) -> DataFrame:
         "kind",
         "gap",
         "gap_bytes",
+        "piece",
+        "cut",
+        "skipped",
         F.length("match").alias("length"),
         ((F.col("kind") != "assign") | (F.length(value) >= MIN_ASSIGNED_CHARS)).alias("is_long"),
         F.xxhash64("token").alias("token_hash"),
@@ -129,15 +141,55 @@ def _measured_matches(texts: DataFrame) -> DataFrame:
     )
 
 
+def _pieces() -> Column:
+    """The ``match`` itself as cut 0 and then, if it mixes encodings, what each cut leaves of it.
+
+    ``skipped`` counts the characters since the same cut's last piece, or since the match began.
+    """
+
+    def piece(cut: int, gap: Column, match: Column) -> Column:
+        skipped = F.length(gap).alias("skipped")
+        return F.struct(F.lit(cut).alias("cut"), skipped, match.alias("match"))
+
+    def of_cut(cut: int, pattern: str) -> Column:
+        found = F.regexp_extract_all(run, F.lit(pattern), 0)
+        return F.zip_with(F.split(run, pattern), found, lambda gap, match: piece(cut, gap, match))
+
+    run = F.col("match")
+    whole = F.array(piece(0, F.lit(""), run))
+    is_mixed = (F.col("kind") == "random") & run.rlike("[+/]") & run.rlike("[_-]")
+    every_cut = (of_cut(cut, pattern) for cut, pattern in enumerate(_CUTS, 1))
+    return F.when(is_mixed, F.concat(whole, *every_cut)).otherwise(whole)
+
+
 def _located(matches: DataFrame) -> DataFrame:
     """Add up gaps and matches to positions. Matches are ASCII, with as many bytes as characters."""
     so_far = Window.partitionBy(*_TEXT, "kind").orderBy("number")
+    in_cut = Window.partitionBy(*_TEXT, "kind", "number", "cut").orderBy("piece")
     length = F.col("length")
-    end, end_byte = (F.sum(F.col(gap) + length).over(so_far) for gap in ("gap", "gap_bytes"))
+    whole = F.when(F.col("cut") == 0, length)
+    match_length = F.max(whole).over(Window.partitionBy(*_TEXT, "kind", "number"))
+    rest = match_length - F.sum(F.col("skipped") + length).over(in_cut)
+    end, end_byte = (F.sum(F.col(gap) + whole).over(so_far) - rest for gap in ("gap", "gap_bytes"))
     return (
         matches.distinct()
         .withColumns({"end": end, "end_byte": end_byte})
         .withColumns({"start": F.col("end") - length, "start_byte": F.col("end_byte") - length})
         .where("is_long")
-        .drop("number", "gap", "gap_bytes", "is_long")
+        .drop("number", "gap", "gap_bytes", "piece", "cut", "skipped", "is_long")
+    )
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """One span for each stretch of overlapping ones."""
+    in_order = Window.partitionBy(*_TEXT).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = [F.min(name).alias(name) for name in ("start", "start_byte")]
+    ends = [F.max(name).alias(name) for name in ("end", "end_byte")]
+    return (
+        spans.withColumn("is_apart", reached <= F.col("start"))
+        .withColumn("stretch", F.count_if("is_apart").over(in_order))
+        .groupBy(*_TEXT, "kind", "stretch")
+        .agg(*starts, *ends)
+        .drop("stretch")
     )

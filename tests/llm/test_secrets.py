@@ -79,6 +79,29 @@ def test_keys_of_every_encoding_are_found_among_identifiers(spark):
     assert not any(found[n] for n in range(len(found) - 4, len(found)))
 
 
+@pytest.mark.parametrize("encoding", ["base62", "base64", "base64url"])
+def test_keys_are_found_whole_in_runs_that_mix_encodings(spark, encoding):
+    # The keys and addresses are made up for the test.
+    draw = random.Random(0)
+    drawn = [("".join(draw.choices(ENCODINGS[encoding], k=40)),) for _ in range(100)]
+    # By chance, a few random keys look like text even when they stand alone.
+    alone = with_battery(spark.createDataFrame(drawn, "token string"))
+    keys = values(alone.where("p_value < 0.01"), "token")
+    assert len(keys) >= 95
+    texts = [f"é https://host/api/web-hooks/{a} 😀 a/b_/{b}/-/{a}_c" for a, b in pairwise(keys)]
+    paths = ["/".join(draw.choices(NAME_PARTS, k=8)) + "-user_index" for _ in range(20)]
+    docs = documents(spark, enumerate(texts + paths))
+    found = spans_by_id(docs)
+    redacted = by_id(redact_secrets(docs, find_secrets(docs)))
+    for n, text in enumerate(texts):
+        assert len(found[n]) == 3
+        for (kind, start, end), key_start in zip(found[n][::-1], (120, 77, 29), strict=True):
+            assert kind == "random" and 0 <= key_start - start <= 6 and 40 <= end - key_start <= 42
+            text = f"{text[:start]}[SECRET]{text[end:]}"
+        assert redacted[n]["text"] == text
+    assert not any(found[n] for n in range(len(texts), len(found)))
+
+
 def test_false_discovery_control_is_per_length_and_counts_copies_once(spark):
     rows = [(1, 20, 0.004), (2, 40, 0.004), (3, 20, 0.0001)]
     rows += [(n, 20, 1.0) for n in range(10, 110)] + [(4, 40, 1.0)] * 100
