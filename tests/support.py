@@ -123,6 +123,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned_files(rows: DataFrame) -> set[str]:
+    """The files that ``rows`` are read from. ``inputFiles`` also lists pruned partitions."""
+    files, leaves = set(), rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.getClass().getSimpleName() == "FileSourceScanExec":
+            partitions = leaf.selectedPartitions().filePartitionIterator()
+            while partitions.hasNext():
+                selected = partitions.next().files()
+                while selected.hasNext():
+                    files.add(selected.next().getPath().toString())
+    return files
+
+
 def record_writes(spark: SparkSession, monkeypatch) -> list[DataFrame]:
     """A list that gets every table that is written from now on, intermediate ones included."""
     written, frame = [], type(spark.range(0))

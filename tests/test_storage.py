@@ -14,7 +14,7 @@ from lotwatch.sources import editions
 from lotwatch.sources.batches import BatchTable
 from lotwatch.sources.csv_files import read_csv, write_csv
 from lotwatch.sources.tables import read_results, write_table, write_tables
-from tests.support import assert_same_rows, configured, table, values
+from tests.support import assert_same_rows, configured, scanned_files, table, values
 
 ENTRIES = Schema("entries", {"key": "string", "value": "bigint"}, ())
 
@@ -92,6 +92,23 @@ def test_appended_rows_are_folded_once_and_parts_are_read_alone(spark, output):
     assert folders == {"snapshot-0000000009", "snapshot-0000000099", "batch-0000000100"}
 
 
+def test_parts_are_ordinary_partitions_that_spark_prunes(spark, output):
+    log = BatchTable(spark, output, split_by=F.col("value") % 2)
+    log.commit(entries(spark))
+    assert log.read(parts=[1]).columns == ["key", "value"] and log.read().isEmpty()
+    log.commit(entries(spark, ("a", 1), ("b", 2)))
+    log.commit(entries(spark, ("c", 3), ("d", None)))
+    with pytest.raises(Exception, match="made-up failure"):
+        log.commit(log.read().withColumn("key", F.raise_error("made-up failure").cast("string")))
+    assert log.last_batch() == 2
+    assert values(log.read(parts=[0, None])) == [("b", 2), ("d", None)]
+
+    odd = log.read(parts=[1])
+    assert sorted(odd.collect()) == [("a", 1), ("c", 3)]
+    folders = [Path(file).parent.name for file in scanned_files(odd)]
+    assert [name for name in folders if name.startswith("part=")] == ["part=1"] * 2
+
+
 def test_repeated_batch_is_skipped(spark, output):
     log = BatchTable(spark, output)
     for batch, value in [(3, 1), (3, 2), (2, 3), (None, 1)]:

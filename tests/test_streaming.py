@@ -22,7 +22,15 @@ from lotwatch.streaming.exports import (
 from lotwatch.streaming.history import DeduplicatedHistory, StaleItems, VendorSpells
 from lotwatch.streaming.job import read_stream
 from tests import awkward
-from tests.support import assert_same_rows, days_ago, record_writes, run_sql, values, write_parquet
+from tests.support import (
+    assert_same_rows,
+    days_ago,
+    record_writes,
+    run_sql,
+    scanned_files,
+    values,
+    write_parquet,
+)
 
 
 def continuous_load(spark, output: str, data_dir: str) -> NewInspections:
@@ -179,5 +187,6 @@ def test_late_report_reads_only_the_period_that_it_reaches(spark, output, tmp_pa
     write_parquet(tmp_path / REPORTS.name / "1.parquet", REPORTS, [late])
     written = record_writes(spark, monkeypatch)
     assert values(catch_up().dropna(subset="opened_on"), "inspection_number") == [100_004]
-    files = {file for rows in written for file in rows.inputFiles() if "batch-0000000000" in file}
+    scanned = {file for rows in written for file in scanned_files(rows)}
+    files = {file for file in scanned if "batch-0000000000" in file}
     assert values(spark.read.parquet(*files), "inspection_number") == [100_004]

@@ -20,7 +20,16 @@ from lotwatch.upkeep.incremental_load import IncrementalLoad
 from lotwatch.upkeep.offline_merge import merge_offline
 from lotwatch.upkeep.status_refresh import StoredItemStatus
 from tests.spreadsheets import workbook
-from tests.support import assert_same_rows, days_ago, history, record_writes, run_sql, table, values
+from tests.support import (
+    assert_same_rows,
+    days_ago,
+    history,
+    record_writes,
+    run_sql,
+    scanned_files,
+    table,
+    values,
+)
 
 
 def stop(*_):
@@ -163,7 +172,8 @@ def test_small_refresh_reads_only_the_inspections_that_it_can_meet(spark, output
     stored.refresh(history(spark, [{"id": 10**n, "results": "AR"[n == 1]} for n in range(1, 6)]))
     written = record_writes(spark, monkeypatch)
     assert values(stored.refresh(history(spark, [{"seq": 9, "id": 10**5 + 1}]))) == [("XV", "N")]
-    files = {file for rows in written for file in rows.inputFiles() if "judged_inspections" in file}
+    scanned = {file for rows in written for file in scanned_files(rows)}
+    files = {file for file in scanned if "judged_inspections" in file}
     assert values(spark.read.parquet(*files), "id") == [10**5, 10**5 + 1]
 
 
