@@ -10,8 +10,8 @@ The file system has to rename a folder in one step, as HDFS and hierarchical obj
 """
 
 import uuid
-from collections.abc import Callable, Collection, Mapping
-from contextlib import closing
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from functools import partial
 from json import dumps, loads
@@ -32,16 +32,26 @@ def publish(
     With ``parts``, only those subfolders of a result are replaced, and one that the writer does not
     create is left out.
     """
-    for name in writers:
+    with new_edition(spark, output, writers, parts) as drafts:
+        jobs = [partial(write, f"{drafts}/{name}") for name, write in writers.items()]
+        run_together(spark, jobs)
+
+
+@contextmanager
+def new_edition(
+    spark: SparkSession, output: str, names: Collection[str], parts: Collection[str] = ("",)
+) -> Iterator[str]:
+    """A folder in which a block drafts the named results. They take effect unless it raises."""
+    for name in names:
         if not name.isidentifier():
             raise ValueError(f"not a table name: {name!r}")
     edition = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     drafts = f"{output}/_drafts/{edition}"
-    run_together(spark, [partial(write, f"{drafts}/{name}") for name, write in writers.items()])
+    yield drafts
     # Only now, since the writers may have been reading an interrupted edition where it lay.
     _finish_moves(spark, output)
 
-    replaced = {name: parts if path_exists(spark, f"{output}/{name}") else [""] for name in writers}
+    replaced = {name: parts if path_exists(spark, f"{output}/{name}") else [""] for name in names}
     folders = [f"{name}/{part}".rstrip("/") for name, own in replaced.items() for part in own]
     drafted = {folder: path_exists(spark, f"{drafts}/{folder}") for folder in folders}
     file_system, listing = hadoop_path(spark, f"{drafts}/_pending")
@@ -51,6 +61,11 @@ def publish(
     _finish_moves(spark, output)
 
 
+def split_off(spark: SparkSession, drafts: str, part: str, name: str) -> None:
+    """Make a subfolder of one draft, if there is such a folder, the draft of another result."""
+    _move(spark, f"{drafts}/{part}", f"{drafts}/{name}")
+
+
 def locate(spark: SparkSession, output: str, name: str) -> str:
     """The folder that holds the current edition of a result, even after an interrupted run."""
     if pending := _pending(spark, output):

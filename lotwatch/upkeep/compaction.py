@@ -1,39 +1,83 @@
 """Rewriting the history by year, without the copies that repeated loads have piled up."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.functions.codes import INSPECTED_RESULTS
-from lotwatch.functions.predicates import not_in
+from lotwatch.functions.predicates import holds, not_in
 from lotwatch.operators.columns import column
-from lotwatch.scratch import materialize, release
+from lotwatch.operators.joins import HotKeys
 from lotwatch.session import path_exists
-from lotwatch.sources.editions import locate, publish
+from lotwatch.sources.editions import locate, new_edition, split_off
+
+# A task sorts this many history rows in memory, in a few hundred MB.
+ROWS_PER_TASK = 400_000
 
-_YEAR = "inspection_year"
+_TABLE, _ARCHIVE = "compacted_history", "history_archive"
+_YEAR, _REMOVED = "inspection_year", "removed"
 
 
-def compact_history(history: DataFrame, output: str) -> DataFrame:
+def compact_history(
+    history: DataFrame, output: str, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Write and return ``compacted_history``, and add the rows it lacks to ``history_archive``.
 
     Of accepted or rejected rows that differ only in ``seq`` the last stays, which is the one that
     the audit would pick. Exempted deliveries all stay, since the audit counts each.
+
+    Every row is shuffled once and written once: the removed rows go to a folder beside the years,
+    which then becomes the archive.
+    """
+    spark, no_rows = history.sparkSession, history.limit(0)
+    with new_edition(spark, output, (_TABLE, _ARCHIVE)) as drafts:
+        _with_folder(history, rows_per_task).write.partitionBy(_YEAR).parquet(f"{drafts}/{_TABLE}")
+        split_off(spark, drafts, f"{_TABLE}/{_YEAR}={_REMOVED}", _ARCHIVE)
+        archive = f"{drafts}/{_ARCHIVE}"
+        # An archive without rows still needs its folder and its types.
+        no_rows.write.parquet(archive, mode="append")
+        if path_exists(spark, earlier := locate(spark, output, _ARCHIVE)):
+            archived = no_rows.unionByName(spark.read.parquet(earlier))
+            removed = spark.read.schema(history.schema).parquet(archive)
+            archived.subtract(removed).write.parquet(archive, mode="append")
+    schema = history.withColumn(_YEAR, F.year("inspection_date")).schema
+    return spark.read.schema(schema).parquet(f"{output}/{_TABLE}")
+
+
+def _with_folder(history: DataFrame, rows_per_task: int) -> DataFrame:
+    """Every row with the name of its folder, which is its year unless a later copy replaces it.
+
+    Tasks get ranges of days, so each writes to few folders. A hash divides the busy days, and keeps
+    together the rows that have to be compared. The comparison itself is on the values.
     """
-    spark = history.sparkSession
-    decided = history.where(F.col("results").isin(*INSPECTED_RESULTS))
     values = [column(name) for name in history.columns if name != "seq"]
-    last_copies = materialize(decided.groupBy(*values).agg(F.max("seq").alias("seq")))
-    kept = (
-        history.where(not_in(F.col("results"), INSPECTED_RESULTS))
-        .unionByName(last_copies)
-        .withColumn(_YEAR, F.year("inspection_date"))
+    is_exempt = not_in(F.col("results"), INSPECTED_RESULTS)
+    is_settled = is_exempt | F.col("_outdated")
+    cores = history.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(history.count() / rows_per_task), cores)
+
+    copies = Window.partitionBy("inspection_date", *values, "_hash").orderBy(F.desc("seq"))
+    stays = is_exempt | (~F.col("_outdated") & (F.row_number().over(copies) == 1))
+    folder = F.when(stays, F.year("inspection_date").cast("string")).otherwise(_REMOVED)
+    return (
+        history.withColumn("_outdated", _outdated_in_large_group(history.where(~is_exempt), values))
+        .withColumn("_hash", F.when(is_settled, F.hash("seq")).otherwise(F.hash(*values)))
+        .repartitionByRange(tasks, "inspection_date", "_hash")
+        .withColumn(_YEAR, folder)
+        .drop("_outdated", "_hash")
     )
-    archive = decided.join(last_copies, "seq", "left_anti")
-    if path_exists(spark, earlier := locate(spark, output, "history_archive")):
-        archive = archive.unionByName(spark.read.parquet(earlier)).distinct()
-
-    by_year = kept.hint("rebalance", _YEAR).write.partitionBy(_YEAR)
-    writers = {"compacted_history": by_year.parquet, "history_archive": archive.write.parquet}
-    publish(spark, output, writers)
-    release(last_copies)
-    return spark.read.schema(kept.schema).parquet(f"{output}/compacted_history")
+
+
+def _outdated_in_large_group(decided: DataFrame, values: list[Column]) -> Column:
+    """Whether a row is one of very many copies and not the last, so that it need not meet them.
+
+    The census bounds the number of such groups, and one ``seq`` of each is collected.
+    """
+    census = HotKeys.of(decided, values)
+    if not census.by_salts:
+        return F.lit(False)
+    is_hot = census.salts(values) > 1
+    last_copies = decided.where(is_hot).groupBy(*values).agg(F.max("seq").alias("seq"))
+    last = [seq for (seq,) in last_copies.select("seq").dropna().collect()]
+    return holds(is_hot & ~F.col("seq").isin(last))

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from tests.support import (
     assert_same_rows,
     days_ago,
     history,
+    physical_plan,
     record_writes,
     run_sql,
     scanned_files,
@@ -197,6 +199,43 @@ def test_compacting_again_removes_nothing_and_keeps_the_archive(spark, awkward_d
     assert_same_rows(events(twice), events(stored))
 
 
+def test_compaction_shuffles_and_writes_each_row_once(spark, output, monkeypatch):
+    rows = [{"id": 1, "inspection_date": date(2020, 5, 1)}] * 2
+    rows += [{"id": 1, "inspection_date": None, "results": results} for results in "RRGG"]
+    written = record_writes(spark, monkeypatch)
+    kept = compact_history(history(spark, rows), output)
+    assert values(kept, "seq", "inspection_year") == [(2, 2020), (4, None), (5, None), (6, None)]
+    assert values(spark.read.parquet(f"{output}/history_archive"), "seq") == [1, 3]
+    assert len(list(Path(output, "compacted_history").glob("inspection_year=*"))) == 2
+    assert "".join(map(physical_plan, written)).count("Exchange ") == 1
+    assert sum(part.count() for part in written) == len(rows)
+
+
+def test_compaction_divides_the_copies_of_one_row_among_tasks(spark, output):
+    # The first two rows differ, but hash alike, because a hash skips nulls.
+    rows = [{"id": 1, "po_number": "P"}, {"id": 1, "lot_number": "P"}, {"results": "G"}]
+    copies = history(spark, rows).withColumn("seq", F.explode(F.expr("sequence(seq, 12000, 3)")))
+    kept = compact_history(copies, output, rows_per_task=1_000)
+    assert values(kept, "seq") == sorted([11_998, 11_999, *range(3, 12_001, 3)])
+    sizes = [pq.read_metadata(file).num_rows for file in Path(output).rglob("*.parquet")]
+    assert sum(sizes) == 12_000 and max(sizes) < 1_500
+
+
+def test_compaction_stopped_before_its_archive_leaves_the_last_edition(spark, output, monkeypatch):
+    def stored() -> list[list[int]]:
+        names = ("compacted_history", "history_archive")
+        return [values(spark.read.parquet(f"{output}/{name}"), "seq") for name in names]
+
+    compact_history(history(spark, [{"id": 1}]), output)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("lotwatch.upkeep.compaction.locate", stop)
+        compact_history(history(spark, [{"id": 1}] * 2), output)
+    assert stored() == [[1], []]
+    for copies in (2, 3):
+        compact_history(history(spark, [{"id": 1}] * copies), output)
+    assert stored() == [[3], [1, 2]]
+
+
 def test_backfill_prefers_the_watched_code_and_is_repeatable(spark, output):
     rows = [{"results": "R", "item_number": item} for item in "ABC"]
     rows += [{"results": "R", "id": 1, "path": None, "item_number": "D"}, {"id": 9}]
