audit_changes: deduplicate and rank the history once for both audits

Symptom: The earlier and the later audit each deduplicated, ranked and stored nearly the same history.
Evidence: On 1,950,491 history rows, two almost equal deduplications shuffled 145 and 140 MB and stored 1,820,650 and 1,767,478 events.
Fix: One deduplication and one ranking mark each event with the audits that see it. Undated system rows are first cut to one per id, so a hot id still sends two rows per task at most.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1172 -> 1006 s, shuffle 6.65 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.46 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 587 -> 587 MB; at 6 GB of input CPU 4807 -> 3736 s, shuffle 44.88 -> 32.97 GB, spill 0.00 -> 0.00 GB, read 25.84 -> 22.26 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1274 -> 956 s, shuffle 6.86 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 3.62 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 554 -> 554 MB.

@@ -1,6 +1,6 @@
 """The audit: six lists that tell the quality team what to inspect next."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -141,6 +141,41 @@ def stale_items(activity: DataFrame, settings: AuditSettings) -> DataFrame:
     )
 
 
+def _is_inspection() -> Column:
+    return F.col("branch") != EXEMPT_BRANCH
+
+
+@dataclass(frozen=True)
+class RankedHistory:
+    """A history that is deduplicated and ranked, and can serve several audits.
+
+    Attributes:
+        events: Every event.
+        recent: The newest inspections and the newest exemptions of each pair.
+    """
+
+    events: DataFrame
+    recent: DataFrame
+
+    @classmethod
+    def of(
+        cls, events: DataFrame, settings: AuditSettings, marks: Sequence[str] = ()
+    ) -> "RankedHistory":
+        """Rank the events, and store both tables in the shared folder.
+
+        Events that differ in the Boolean columns ``marks`` are ranked apart, so that the newest
+        with any one mark are all kept.
+        """
+        stored = materialize(events)
+        keys = [*PAIR, _is_inspection(), *marks]
+        depth = max(settings.recent_n, settings.events_to_clear)
+        return cls(stored, materialize(first_n_per_key(stored, keys, newest_first(), depth)))
+
+    def marked(self, mark: str) -> "RankedHistory":
+        """The part of the history that bears one of the ``marks``."""
+        return RankedHistory(self.events.where(F.col(mark)), self.recent.where(F.col(mark)))
+
+
 @dataclass(frozen=True)
 class Evidence:
     """One state of the history, reduced to what the lists need.
@@ -173,19 +208,20 @@ class Evidence:
         }
 
 
-def gather_evidence(history: DataFrame, family_map: DataFrame, settings: AuditSettings) -> Evidence:
-    """Deduplicate and rank the history, and store both results in the shared folder."""
+def gather_evidence(
+    history: DataFrame | RankedHistory, family_map: DataFrame, settings: AuditSettings
+) -> Evidence:
+    """Deduplicate and rank the history, unless that is done already, and look up the families."""
     family_map = schemas.FAMILY_MAP.conform(family_map)
-    activity = materialize(events_in_one_scan(schemas.HISTORY.conform(history)))
-    inspected = F.col("branch") != EXEMPT_BRANCH
-    depth = max(settings.recent_n, settings.events_to_clear)
-    recent = materialize(first_n_per_key(activity, [*PAIR, inspected], newest_first(), depth))
-    keyed = recent.where(inspected).withColumn("item_key", vendor_key("item_number"))
-    return Evidence(activity.where(inspected), recent, keyed, with_family(keyed, family_map))
+    if not isinstance(history, RankedHistory):
+        history = RankedHistory.of(events_in_one_scan(schemas.HISTORY.conform(history)), settings)
+    inspections = history.events.where(_is_inspection())
+    keyed = history.recent.where(_is_inspection()).withColumn("item_key", vendor_key("item_number"))
+    return Evidence(inspections, history.recent, keyed, with_family(keyed, family_map))
 
 
 def audit_lists(
-    history: DataFrame, family_map: DataFrame, settings: AuditSettings
+    history: DataFrame | RankedHistory, family_map: DataFrame, settings: AuditSettings
 ) -> dict[str, DataFrame]:
     """The six lists by name, all from the same state of the history."""
     return gather_evidence(history, family_map, settings).lists(settings)

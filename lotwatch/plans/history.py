@@ -4,6 +4,8 @@ An *inspection* is an accepted or rejected row, cleaned and counted once. An *ev
 inspection or a delivery that was exempted from inspection.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from lotwatch.functions.codes import (
     KNOWN_RESULTS,
     is_from_system,
 )
+from lotwatch.functions.predicates import holds
 from lotwatch.functions.text import normalize_key, strip, vendor_key
 from lotwatch.operators.joins import salted_join
 from lotwatch.operators.ranking import first_per_key
@@ -123,20 +126,49 @@ def events(history: DataFrame) -> DataFrame:
     return inspections(history).select(*_EVENT_COLUMNS).unionByName(exempt)
 
 
-def events_in_one_scan(history: DataFrame) -> DataFrame:
-    """The same as ``events``, for a job that stores them all and so gains nothing from pruning."""
+def events_in_one_scan(history: DataFrame, runners_up: bool = False) -> DataFrame:
+    """The same as ``events``, for a job that stores them all and so gains nothing from pruning.
+
+    With ``runners_up``, a dated copy that comes second to an undated one stays too, and the column
+    ``survives`` tells them apart.
+    """
     is_inspected = F.col("results").isin(*INSPECTED_RESULTS)
     cleaned = {n: F.when(is_inspected, new).otherwise(F.col(n)) for n, new in _clean_pair().items()}
     branch = F.when(is_inspected, _source_branch()).otherwise(EXEMPT_BRANCH)
     # Identical rows may share a derived seq. Exempt ones then tie for first place, and all stay.
     copy = F.when(is_inspected, F.monotonically_increasing_id())
     group = Window.partitionBy(*_duplicate_key(), F.when(~is_inspected, F.col("seq")))
-    return (
+    copies = group.orderBy(*survivor_order(), "copy")
+    so_far = copies.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    places = {"place": F.rank().over(copies), "of_dated": F.count("inspection_date").over(so_far)}
+    ranked = (
         history.where(F.col("results").isin(*KNOWN_RESULTS))
         .withColumns({**cleaned, "branch": branch, "copy": copy})
-        .withColumn("place", F.rank().over(group.orderBy(*survivor_order(), "copy")))
-        .where(F.col("place") == 1)
-        .select(*_EVENT_COLUMNS)
+        .withColumns(places)
+    )
+    survives = F.col("place") == 1
+    if not runners_up:
+        return ranked.where(survives).select(*_EVENT_COLUMNS)
+    kept = ranked.where((F.col("place") <= 2) & (survives | (F.col("of_dated") == 1)))
+    return kept.select(*_EVENT_COLUMNS, survives.alias("survives"))
+
+
+def events_then_and_now(history: DataFrame, since: date) -> DataFrame:
+    """The events of the rows dated before ``since`` and of all rows, marked ``then`` and ``now``.
+
+    Copies share their date or the earliest is kept, so cutting the rows is cutting the events. The
+    exception is a system inspection with an undated copy, which wins now and was unknown then.
+    """
+    history = history.select("seq", *AUDIT_COLUMNS)
+    is_inspected = F.col("results").isin(*INSPECTED_RESULTS)
+    undated = is_inspected & is_from_system() & F.isnull("inspection_date")
+    # With one undated copy per id left, the best two rows of each id are all that is shuffled.
+    best_undated = first_per_key(history.where(undated), ["id"], survivor_order())
+    rows = history.where(~holds(undated)).unionByName(best_undated)
+    return (
+        events_in_one_scan(rows, runners_up=True)
+        .withColumn("then", holds(F.col("inspection_date") < since))
+        .withColumnRenamed("survives", "now")
     )
 
 

@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch import schemas
 from lotwatch.functions.codes import CLEARED
 from lotwatch.operators.joins import join_on, salted_join
 from lotwatch.operators.running import running_totals
-from lotwatch.plans.audit import audit_entries, audit_lists, gather_evidence
-from lotwatch.plans.history import PAIR
+from lotwatch.plans.audit import RankedHistory, audit_entries, audit_lists, gather_evidence
+from lotwatch.plans.history import PAIR, events_then_and_now
 from lotwatch.scratch import materialize
 from lotwatch.session import run_together
 from lotwatch.settings import AuditSettings
@@ -61,10 +62,11 @@ def audit_changes(
     history: DataFrame, family_map: DataFrame, since: date, settings: AuditSettings
 ) -> DataFrame:
     """What entered, left or changed verdict, against an audit of the rows before ``since``."""
-    known_then = history.where(F.col("inspection_date") < since)
+    events = events_then_and_now(schemas.HISTORY.conform(history), since)
+    ranked = RankedHistory.of(events, settings, marks=("then", "now"))
     audits = [
-        partial(audit_lists, known_then, family_map, replace(settings, as_of=since)),
-        partial(audit_lists, history, family_map, settings),
+        partial(audit_lists, ranked.marked("then"), family_map, replace(settings, as_of=since)),
+        partial(audit_lists, ranked.marked("now"), family_map, settings),
     ]
     earlier, later = map(audit_entries, run_together(history.sparkSession, audits))
 

@@ -78,3 +78,13 @@ def test_events_from_one_scan_are_the_same_even_without_seq(spark, awkward_dir):
     plan = physical_plan(events_in_one_scan(stored))
     assert plan.count("FileScan") == 1 and re.search("WindowGroupLimit .*Partial", plan)
     assert_same_rows(events_in_one_scan(stored), events(stored))
+
+
+def test_two_audits_share_one_deduplication_and_one_ranking(spark, small_dir, monkeypatch):
+    written = record_writes(spark, monkeypatch)
+    changes = QUERIES["audit_changes"](spark, small_dir)
+    assert len(written) == 2
+    assert not any("inspection_history" in file for file in changes.inputFiles())
+    plans = "".join(map(physical_plan, written))
+    cut_down = re.findall(r"Exchange .*\n.*WindowGroupLimit .*Partial", plans)
+    assert plans.count("Exchange ") == len(cut_down) == 3
