@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwatch import LoadInputs, LoadSettings, plan_load, run_cycle, run_load, schemas
+from lotwatch.operators.profile import profile
 from lotwatch.plans import cycle
 from lotwatch.plans.load import loaded_ids
 from lotwatch.settings import SITE_AUDIT, ReportRules
-from tests.support import days_ago, history, table, values
+from tests.support import assert_same_rows, days_ago, history, table, values
 
 SETTINGS = LoadSettings(date(2022, 1, 1), 10, excluded_ids=(99,), excluded_inspectors="Guest|Temp")
 
@@ -150,3 +151,18 @@ def test_cycle_appends_each_load_once_across_a_restart(spark, output, monkeypatc
     assert values(run(2, all_exports, [])["items"]) == [("XV", "N")]
     grown = values(cycle.grown_history(stored, output), "seq", "id")
     assert grown == [(40, 1), (41, None), (42, 11), (43, 12), (44, 13), (45, 14)]
+
+
+@pytest.mark.parametrize(
+    ("rows", "last_seq"),
+    [([], 0), ([{"seq": 7, "id": None, "vendor": None, "results": None}] * 2, 7)],
+)
+def test_cycle_profiles_the_whole_grown_history(spark, output, rows, last_seq):
+    stored, families = history(spark, rows), table(spark, schemas.FAMILY_MAP)
+    loads = [(1, [{"id": None}, {"id": 5}, {"id": 5}]), (3, []), (4, [{"vendor": "W"}]), (4, [])]
+    for number, offline in loads:
+        delivered = inputs(spark, offline=offline)
+        run_cycle(delivered, stored, families, output, SETTINGS, SITE_AUDIT, number)
+        grown = cycle.grown_history(stored, output).select(*schemas.HISTORY.required)
+        assert_same_rows(spark.read.parquet(f"{output}/history_profile"), profile(grown))
+    assert values(grown, "seq")[len(rows) :] == [last_seq + n for n in (1, 2, 3, 4)]

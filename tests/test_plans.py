@@ -88,3 +88,18 @@ def test_two_audits_share_one_deduplication_and_one_ranking(spark, small_dir, mo
     plans = "".join(map(physical_plan, written))
     cut_down = re.findall(r"Exchange .*\n.*WindowGroupLimit .*Partial", plans)
     assert plans.count("Exchange ") == len(cut_down) == 3
+
+
+def test_cycle_numbers_and_profiles_the_history_in_one_scan(spark, small_dir, monkeypatch):
+    computed, frame = record_writes(spark, monkeypatch), type(spark.range(0))
+    collect = frame.collect
+
+    def recording(rows):
+        computed.append(rows)
+        return collect(rows)
+
+    monkeypatch.setattr(frame, "collect", recording)
+    QUERIES["load_then_audit"](spark, small_dir)
+    scans = [rows for rows in computed if "inspection_history" in "".join(rows.inputFiles())]
+    # The other two fetch the loaded ids and deduplicate the events.
+    assert len(scans) == 3
