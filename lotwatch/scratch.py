@@ -81,8 +81,14 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for the length of a block. Lost partitions are computed again."""
+def cached(rows: DataFrame, read_once: bool = False) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for the length of a block. Lost partitions are computed again.
+
+    With ``read_once`` the block promises a single pass over all of them, which needs no copy.
+    """
+    if read_once:
+        yield rows
+        return
     try:
         rows.persist().count()
         yield rows

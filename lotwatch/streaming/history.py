@@ -27,6 +27,7 @@ class DeduplicatedHistory(StreamJob):
 
     name = "inspections"
     keys = ("duplicate_group",)
+    stores_in_one_pass = True
 
     def changes(self, history: DataFrame) -> DataFrame:
         row = F.struct("seq", "id", *PAIR, "inspection_date", "results", "reject_code", "path")

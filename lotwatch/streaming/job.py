@@ -61,6 +61,8 @@ class StreamJob(ABC):
     name: str
     keys: tuple[str, ...] = ()
     compact_every = 100
+    # Whether ``store`` does nothing with a batch but write all of it to the job's table.
+    stores_in_one_pass = False
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.output = output
@@ -108,7 +110,8 @@ class StreamJob(ABC):
 
     def _take_batch(self, changes: DataFrame, batch: int) -> None:
         # State advances only if the whole batch is computed, even when the table skips it.
-        with cached(changes):
+        read_once = self.stores_in_one_pass and batch > self.table.last_batch()
+        with cached(changes, read_once):
             self.store(changes, batch)
         if (batch + 1) % self.compact_every == 0:
             for table in self.tables():

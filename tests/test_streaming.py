@@ -25,6 +25,7 @@ from tests import awkward
 from tests.support import (
     assert_same_rows,
     days_ago,
+    history_rows,
     record_writes,
     run_sql,
     scanned_files,
@@ -190,3 +191,28 @@ def test_late_report_reads_only_the_period_that_it_reaches(spark, output, tmp_pa
     scanned = {file for rows in written for file in scanned_files(rows)}
     files = {file for file in scanned if "batch-0000000000" in file}
     assert values(spark.read.parquet(*files), "inspection_number") == [100_004]
+
+
+def test_survivors_are_written_without_a_copy_and_a_replay_still_reaches_the_state(
+    spark, output, tmp_path, monkeypatch
+):
+    job, copied = DeduplicatedHistory(spark, output), []
+
+    def store(changes, batch):
+        copied.append(changes.is_cached)
+        DeduplicatedHistory.store(job, changes, batch)
+        if len(copied) == 1:
+            raise InterruptedError("a crash made up for the test")
+
+    def deliver(name: str, rows: list[dict]) -> list[int]:
+        write_parquet(tmp_path / "arriving" / f"{name}.parquet", HISTORY, history_rows(rows))
+        return values(job.catch_up(read_stream(spark, f"{tmp_path}/arriving", HISTORY)), "seq")
+
+    monkeypatch.setattr(job, "store", store)
+    blank = {"seq": 2, "id": None, "vendor": None, "item_number": None, "inspection_date": None}
+    with pytest.raises(StreamingQueryException, match="made up"):
+        deliver("first", [{"seq": 1, "id": 7}, blank, blank])
+    assert deliver("empty", []) == [1, 2]
+    worse, better = {"seq": 3, "id": None}, {"seq": 4, "id": 7, "inspection_date": days_ago(9)}
+    assert deliver("late", [worse, better]) == [2, 4]
+    assert copied == [False, True, False, False]
