audit_changes: hand each audit only its own newest events

Symptom: With the shared ranking, the later audit's lists also sorted events that only the earlier audit needs. On large histories that raised their tasks' memory.
Evidence: Events before and after the earlier audit's date are ranked apart, so a pair could bring ten inspections to the later audit instead of five.
Fix: A window over the few events left per pair keeps each audit's mark on its newest five only. The lists get the same rows as from separate rankings.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1172 -> 1006 s, shuffle 6.65 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.46 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 587 -> 587 MB; at 6 GB of input CPU 4807 -> 3736 s, shuffle 44.88 -> 32.97 GB, spill 0.00 -> 0.00 GB, read 25.84 -> 22.26 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1274 -> 956 s, shuffle 6.86 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 3.62 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 554 -> 554 MB.

@@ -163,13 +163,17 @@ class RankedHistory:
     ) -> "RankedHistory":
         """Rank the events, and store both tables in the shared folder.
 
-        Events that differ in the Boolean columns ``marks`` are ranked apart, so that the newest
-        with any one mark are all kept.
+        ``marks`` are Boolean columns that say which audits see an event. In ``recent`` an event
+        keeps a mark only if it is among the newest that bear it.
         """
         stored = materialize(events)
-        keys = [*PAIR, _is_inspection(), *marks]
+        keys = [*PAIR, _is_inspection()]
         depth = max(settings.recent_n, settings.events_to_clear)
-        return cls(stored, materialize(first_n_per_key(stored, keys, newest_first(), depth)))
+        candidates = first_n_per_key(stored, [*keys, *marks], newest_first(), depth)
+        timeline = Window.partitionBy(*keys).orderBy(*newest_first())
+        so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        kept = {mark: F.col(mark) & (F.count_if(mark).over(so_far) <= depth) for mark in marks}
+        return cls(stored, materialize(candidates.withColumns(kept)))
 
     def marked(self, mark: str) -> "RankedHistory":
         """The part of the history that bears one of the ``marks``."""

@@ -6,7 +6,7 @@ from itertools import combinations_with_replacement, product
 import pytest
 
 from lotwatch import AuditSettings, audit_lists, run_audit, schemas
-from lotwatch.plans.audit import audit_entries
+from lotwatch.plans.audit import RankedHistory, audit_entries
 from lotwatch.plans.history import (
     events_in_one_scan,
     events_then_and_now,
@@ -190,3 +190,11 @@ def test_events_then_and_now_equal_two_separate_deduplications(spark):
     known_then = twice.where(twice.inspection_date < days_ago(91))
     for mark, known in (("then", known_then), ("now", twice)):
         assert_same_rows(both.where(both[mark]).drop("then", "now"), events_in_one_scan(known))
+
+
+def test_shared_ranking_gives_each_audit_only_its_own_newest_events(spark):
+    stored = history(spark, events("A1 A2 A92 A93 A94 A95 A96 A97"))
+    both = events_then_and_now(stored, days_ago(91))
+    ranked = RankedHistory.of(both, SITE_AUDIT, marks=("then", "now"))
+    assert values(ranked.marked("then").recent, "seq") == [3, 4, 5, 6, 7]
+    assert values(ranked.marked("now").recent, "seq") == [1, 2, 3, 4, 5]

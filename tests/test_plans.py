@@ -87,7 +87,8 @@ def test_two_audits_share_one_deduplication_and_one_ranking(spark, small_dir, mo
     assert not any("inspection_history" in file for file in changes.inputFiles())
     plans = "".join(map(physical_plan, written))
     cut_down = re.findall(r"Exchange .*\n.*WindowGroupLimit .*Partial", plans)
-    assert plans.count("Exchange ") == len(cut_down) == 3
+    # The fourth shuffle moves only the few events per pair that the ranking has left.
+    assert (len(cut_down), plans.count("Exchange ")) == (3, 4)
 
 
 def test_cycle_numbers_and_profiles_the_history_in_one_scan(spark, small_dir, monkeypatch):
